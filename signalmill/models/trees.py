@@ -78,7 +78,8 @@ class TreeEncoder(Saved):
         values = [F.expr(f"double(if(abs({n}) < float('inf'), {n}, {MISSING_NUMBER}))") for n in numbers]
         slots = [{"idx": index, "name": name} for index, name in enumerate(self.names)]
         nominal = [{**slot, "num_vals": max(len(levels) + 1, 2)} for slot, levels in zip(slots, self.levels.values())]
-        layout = {"attrs": {"nominal": nominal, "numeric": slots[len(nominal) :]}, "num_attrs": len(slots)}
+        kinds = {"nominal": nominal, "numeric": slots[len(nominal) :]}
+        layout = {"attrs": {kind: members for kind, members in kinds.items() if members}, "num_attrs": len(slots)}
         vector = array_to_vector(F.array(*codes, *values).cast("array<double>"))
         return rows.select("*", vector.alias("features", metadata={"ml_attr": layout}))
 

@@ -6,14 +6,14 @@ WITH pairs AS (
     FROM user_profiles
 ), user_fields AS (
     SELECT user_id, list_position(['LBS', 'interest1', 'interest2', 'kw1', 'topic1'], words[1]) + 1 AS field,
-           arg_max(words[2:], place) AS words
+           words[2:] AS members
     FROM pieces
-    GROUP BY ALL
-    HAVING field >= 2
+    WHERE field >= 2
+    QUALIFY place = max(place) OVER (PARTITION BY user_id, words[1])
 ), tokens AS (
     SELECT *, 0 AS field, creative_id::TEXT AS token FROM pairs
     UNION SELECT pairs.*, 1, advertiser_id::TEXT FROM pairs JOIN ad_creatives USING (creative_id)
-    UNION SELECT pairs.*, field, unnest(words) FROM pairs JOIN user_fields USING (user_id)
+    UNION SELECT pairs.*, field, unnest(members) FROM pairs JOIN user_fields USING (user_id)
 ), vocabulary AS (
     SELECT field, token, row_number() OVER (ORDER BY field, token) + 1 AS slot
     FROM tokens
