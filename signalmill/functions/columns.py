@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,14 @@ def named(**columns: ColumnLike) -> list[Column]:
     return [as_column(column).alias(name) for name, column in columns.items()]
 
 
+def bind(value: ColumnLike, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row and hand it to ``body``.
+
+    Spark inlines expressions into the lambdas of array functions, where they would run once per element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def literal_array(values: Iterable, element: str) -> Column:
     """A constant array of the given element type, built in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element}>")

@@ -8,7 +8,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from signalmill.functions.columns import ColumnLike, as_column
+from signalmill.functions.columns import ColumnLike, as_column, bind
 
 
 def finite(value: ColumnLike) -> Column:
@@ -102,6 +102,11 @@ def dot(left: ColumnLike, right: ColumnLike) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda s, x: s + x)
 
 
+def unit_vector(vector: ColumnLike) -> Column:
+    """An array scaled to Euclidean length 1; its members are null if all were zero."""
+    return bind(vector, lambda v: bind(F.sqrt(dot(v, v)), lambda length: F.transform(v, lambda x: ratio(x, length))))
+
+
 def cosine(left: ColumnLike, right: ColumnLike) -> Column:
     """The cosine between two arrays; null if either is all zero."""
     return ratio(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))

@@ -33,6 +33,11 @@ def training_set(
     return cached(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 
+def batch_share(training: DataFrame, steps: int, epochs: int, min_rows: int) -> float:
+    """The share of rows per stochastic step that gives ``epochs`` passes in all, and more over a small table."""
+    return min(1.0, max(epochs / steps, min_rows / max(training.count(), 1)))
+
+
 @dataclass(frozen=True)
 class Predictor:
     """A binary classifier or a regressor over ``features``.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType, StringType
 
 from signalmill.functions.codes import recode
-from signalmill.functions.columns import ColumnLike, named, quoted, sql_double
+from signalmill.functions.columns import ColumnLike, quoted, sql_double
 from signalmill.functions.hashing import random_below
 from signalmill.functions.numeric import clip, finite, or_else
 from signalmill.operators.encoding import Dictionary

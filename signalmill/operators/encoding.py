@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from signalmill.functions.codes import recode
-from signalmill.functions.columns import ColumnLike, named
+from signalmill.functions.columns import ColumnLike, bind, named
 from signalmill.functions.hashing import md5_bucket
 from signalmill.functions.numeric import or_else
 from signalmill.operators.ordered import number_rows
@@ -135,18 +135,38 @@ def hashed_buckets(fields: Sequence[str], buckets: int) -> Column:
     return F.array(*[md5_bucket(text, buckets) for text in texts])
 
 
-def with_tally(rows: DataFrame, column: str) -> DataFrame:
-    """Replace an array of indices by its distinct members, ascending, as ``(index, value)`` with their counts.
+def level_tokens(columns: Sequence[str]) -> Column:
+    """A ``name=value`` token for each of the columns that is not null."""
+    return F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns]))
+
+
+def hashed_entries(tokens: ColumnLike, block: int, buckets: int, unit_length: bool = False) -> Column:
+    """Ascending ``(index, value)`` indicators of the tokens, hashed into the ``block``-th range of ``buckets`` slots."""
+    hashed = F.transform(F.coalesce(tokens, F.array()), lambda token: F.pmod(F.hash(token), F.lit(buckets)))
+
+    def entries(slots: Column) -> Column:
+        value = 1 / F.sqrt(F.size(slots)) if unit_length else F.lit(1.0)
+        return F.transform(slots, lambda slot: F.struct(*named(index=slot + block * buckets, value=value)))
+
+    return bind(F.sort_array(F.array_distinct(hashed)), entries)
+
+
+def tally(indices: ColumnLike) -> Column:
+    """The distinct members of an array, ascending, as ``(index, value)`` with their counts.
 
     The array is sorted and its runs are measured, so this needs no shuffle and suits documents of any length.
     """
-    indices, ends = F.col(column), F.col("_ends")
-    run_ends = F.transform(indices, lambda index, at: F.when(~index.eqNullSafe(F.get(indices, at + 1)), at))
-    entries = F.transform(
-        ends, lambda end, run: F.struct(*named(index=F.get(indices, end), value=end - or_else(F.get(ends, run - 1), -1)))
-    )
-    marked = rows.withColumn(column, F.sort_array(indices)).withColumn("_ends", F.array_compact(run_ends))
-    return marked.withColumn(column, entries).drop("_ends")
+
+    def run_ends(ordered: Column) -> Column:
+        return F.array_compact(F.transform(ordered, lambda x, at: F.when(~x.eqNullSafe(F.get(ordered, at + 1)), at)))
+
+    def runs(ordered: Column, ends: Column) -> Column:
+        def entry(end: Column, run: Column) -> Column:
+            return F.struct(*named(index=F.get(ordered, end), value=end - or_else(F.get(ends, run - 1), -1)))
+
+        return F.transform(ends, entry)
+
+    return bind(F.sort_array(indices), lambda ordered: bind(run_ends(ordered), lambda ends: runs(ordered, ends)))
 
 
 def with_sparse_vectors(rows: DataFrame, entries: str, width: int, name: str = "features") -> DataFrame:

@@ -1,7 +1,7 @@
 """Linear algebra on tables of vectors. Spark cuts the work into tiles of bounded size and NumPy does each tile."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,20 +44,18 @@ def best_per_group(groups: np.ndarray, keys: np.ndarray, tie_breakers: np.ndarra
 
 
 def apply_to_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    tiles: int,
-    kernel: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    left: DataFrame, right: DataFrame, tile: Column, tiles: int, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Run a kernel on both sides' rows of each tile.
+    """Run a kernel on both sides' rows of each tile; ``tile`` gives a row's tile on either side, from 0.
 
-    The number of tasks follows the number of tiles: adaptive execution goes by bytes and would put many
-    small but compute-heavy tiles into one task.
+    Tiles are dealt to tasks by number. Hashing would leave some tasks with several and others with none, and
+    adaptive execution goes by bytes and would put many small but compute-heavy tiles into one task.
     """
     tasks = max(1, min(tiles, MAX_TILE_TASKS))
-    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (left, right))
+    left, right = (
+        side.toDF(*side.columns).withColumn("_tile", tile.cast("int")).repartitionById(tasks, "_tile").groupBy("_tile")
+        for side in (left, right)
+    )
     return left.cogroup(right).applyInArrow(kernel, schema)
 
 
@@ -102,6 +100,7 @@ def map_vectors(column: ColumnLike, width: int, function: Callable[[np.ndarray],
 
 def svd_features(rows: DataFrame, key: str, column: str, width: int, count: int) -> DataFrame:
     """``(key, component, singular_value, value)``: each uncentred vector on the top singular directions."""
+    rows = materialize(rows.select(key, column))
     values, axes = principal_axes(gram_matrix(rows, column, width), count)
     projected = rows.select(key, map_vectors(column, width, lambda matrix: matrix @ axes, "double").alias(column))
     singular_value = F.get(F.lit(values.tolist()).cast("array<double>"), "component")
@@ -149,7 +148,7 @@ class SparseMatrix:
         neither side is broadcast and a row with entries in every column is spread over all column blocks.
         """
         col_blocks = max(1, math.ceil(vector_count * width / TILE_FLOATS))
-        tiles = max(2 * parallelism(vectors.sparkSession), self.entry_count / TILE_ENTRIES)
+        tiles = max(parallelism(vectors.sparkSession), self.entry_count / TILE_ENTRIES)
         row_blocks = math.ceil(max(tiles / col_blocks, self.row_count * width / TILE_FLOATS))
         entries = self.entries.withColumns(
             {"row_block": random_below(row_blocks, "rows", "row"), "col_block": random_below(col_blocks, "cols", "col")}
@@ -177,7 +176,7 @@ class SparseMatrix:
             return _product_table(rows, parts["weight"].to_numpy(), *sums)
 
         tiles = row_blocks * col_blocks
-        parts = apply_to_tiles(entries, copies, ["row_block", "col_block"], tiles, multiply, _PRODUCT)
+        parts = apply_to_tiles(entries, copies, F.col("row_block") * col_blocks + F.col("col_block"), tiles, multiply, _PRODUCT)
         if col_blocks == 1:
             return parts
         return parts.withColumn("block", random_below(tiles, "sums", "id")).groupBy("block").applyInArrow(add_up, _PRODUCT)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.columns import named
 from signalmill.functions.numeric import flag, log_square_bucket
-from signalmill.operators.encoding import Dictionary, hashed_buckets, with_tally
+from signalmill.operators.encoding import Dictionary, hashed_buckets, tally
 from signalmill.operators.skew import lookup
 from signalmill.plans.ads.inputs import CLICK_FIELDS, is_labelled, is_unlabelled, read_clicks
 from signalmill.runtime import map_concurrently
@@ -30,7 +30,7 @@ EXPORT_FIELDS = (
 
 def with_hashed_entries(clicks: DataFrame, buckets: int) -> DataFrame:
     """Add ``entries``: the buckets that a click's fields fall in, each with its number of fields."""
-    return with_tally(clicks.withColumn("entries", hashed_buckets(CLICK_FIELDS, buckets)), "entries")
+    return clicks.withColumn("entries", tally(hashed_buckets(CLICK_FIELDS, buckets)))
 
 
 def hashed_click_features(spark: SparkSession, data_dir: str, buckets: int = HASH_BUCKETS) -> DataFrame:

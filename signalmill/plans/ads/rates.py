@@ -13,8 +13,8 @@ from signalmill.operators.aggregates import attach_group_statistics
 from signalmill.operators.history import history_rate
 from signalmill.operators.reshape import stack_tables
 from signalmill.operators.skew import KeyProfile
-from signalmill.operators.target_stats import BetaPrior, leave_one_out_lists, with_out_of_fold_counts
-from signalmill.plans.ads.inputs import AD_ATTRIBUTES, click_days, is_labelled, read_clicks, read_pairs
+from signalmill.operators.target_stats import BetaPrior, leave_one_out_lists, target_encode, with_out_of_fold_counts
+from signalmill.plans.ads.inputs import AD_ATTRIBUTES, USER_ATTRIBUTES, VALIDATION_DAY, click_days, is_labelled, read_clicks, read_pairs
 from signalmill.sources.storage import materialize
 from signalmill.sources.tables import read_table
 from signalmill.sources.workspace import Workspace
@@ -25,6 +25,7 @@ KEY_SETS = {
     "position_connection": ("position_id", "connection_type"),
     "app_connection_position": ("app_id", "connection_type", "position_id"),
 }
+CROSSES = (("app_id", "connection_type"), ("position_id", "advertiser_id"), ("app_category", "age_band", "gender"))
 
 
 def history_rates(
@@ -104,3 +105,24 @@ def conversion_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_group_statistics(materialize(creatives.join(totals, "creative_id", "left")), statistics).select(
         "creative_id", "app_id", "conversions", *named(mean_delay=F.coalesce("app", "category"), source=source)
     )
+
+
+def cross_target_encoding(
+    spark: SparkSession,
+    data_dir: str,
+    crosses: Sequence[Sequence[str]] = CROSSES,
+    validation_day: int = VALIDATION_DAY,
+    shrinkage: float = 20.0,
+) -> DataFrame:
+    """Encode combinations of attributes by their mean label before ``validation_day``, for the clicks from then on.
+
+    A rare combination is shrunk towards the overall rate, and an unseen one gets that rate.
+    """
+    clicks = read_clicks(spark, data_dir, AD_ATTRIBUTES, USER_ATTRIBUTES)
+    columns = dict.fromkeys(["click_id", "day", "label", *[column for keys in crosses for column in keys]])
+    clicks = materialize(clicks.select(*columns))
+    training, encoded = clicks.where(is_labelled() & (F.col("day") < validation_day)), clicks.where(F.col("day") >= validation_day)
+    names = ["_".join([*[key.removesuffix("_id") for key in keys], "mean"]) for keys in crosses]
+    for name, keys in zip(names, crosses):
+        encoded = target_encode(encoded, training, keys, "label", name, shrinkage)
+    return encoded.select("click_id", *names)

@@ -1,23 +1,26 @@
 """Models of loan default."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.functions.codes import first_rule
+from signalmill.functions.codes import first_rule, recode
 from signalmill.functions.columns import named
-from signalmill.functions.numeric import non_negative
-from signalmill.models.ensembles import cross_validated_auc
+from signalmill.functions.numeric import flag, non_negative
+from signalmill.models.ensembles import cross_validated_auc, refitted_scores
 from signalmill.models.scorecard import ScorecardBins, ScorecardModel, ScorecardRules
 from signalmill.models.training import Predictor, training_set
-from signalmill.models.trees import TreeEncoder, TreeModel, boosted_trees
-from signalmill.operators.cleaning import tidy_text
+from signalmill.models.trees import TreeEncoder, TreeModel, boosted_trees, random_forest
+from signalmill.operators.blending import weighted_vote
+from signalmill.operators.cleaning import Imputer, tidy_text
 from signalmill.operators.evaluation import binary_metrics
-from signalmill.operators.resampling import neighbour_votes, synthesize_between_neighbours
+from signalmill.operators.ordered import number_rows
+from signalmill.operators.resampling import edit_by_neighbours, neighbour_votes, synthesize_between_neighbours
 from signalmill.operators.sampling import ClassBalance, stratified_folds
 from signalmill.plans.credit.activity import with_lookbacks
-from signalmill.plans.credit.inputs import IDENTITY, has_outcome, read_loans
+from signalmill.plans.credit.inputs import IDENTITY, NUMERIC_FEATURES, POINT, has_outcome, read_loans
 from signalmill.plans.credit.preparation import JUNK
 from signalmill.runtime import concurrently, map_concurrently, small_table
 from signalmill.sources.storage import materialize
@@ -26,7 +29,7 @@ from signalmill.sources.workspace import Workspace
 
 # The settings that the search tries by default, as (tree depth, number of trees, learning rate).
 TRIALS = ((1, 12, 0.3), (2, 6, 0.3), (2, 12, 0.15), (3, 6, 0.2), (4, 4, 0.2))
-POINT = ("third_party_1", "third_party_3", "third_party_4")
+VOTE_WEIGHTS = {"logit": 2.0, "tree": 1.0, "forest": 2.0}
 
 
 def _text_columns(loans: DataFrame) -> list[str]:
@@ -124,6 +127,34 @@ def loan_default_search(
     return small_table(spark, rows, schema)
 
 
+def loan_vote_ensemble(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = NUMERIC_FEATURES, weights: Mapping[str, float] = VOTE_WEIGHTS
+) -> DataFrame:
+    """Have a logit, a tree and a forest, all class-weighted, vote on each loan without an outcome.
+
+    ``hard_vote`` is the weighted majority of their decisions, and ``soft_vote`` the class with the higher weighted mean
+    probability, which is its ``confidence``.
+    """
+    loans = read_loans(spark, data_dir).select("loan_id", "target", *features)
+    train = loans.where(has_outcome())
+    imputer, balance = concurrently(spark, lambda: Imputer.fit(train, median=features), lambda: ClassBalance.of(train, "target"))
+    encoded = TreeEncoder({}, list(features)).transform(imputer.transform(loans).fillna(0.0, list(features)))
+    weighted = encoded.where(has_outcome()).withColumns({"label": F.col("target"), "weight": balance.row_weight("target")})
+    voters = {
+        "logit": LogisticRegression(regParam=0.01, weightCol="weight"),
+        "tree": DecisionTreeClassifier(maxDepth=4, minInstancesPerNode=30, weightCol="weight"),
+        "forest": random_forest(20, 5, weightCol="weight"),
+    }
+    with training_set(weighted, ["loan_id"]) as training:
+        scored = refitted_scores(training, {name: voters[name] for name in weights}, encoded.where(~has_outcome()))
+    opinions = materialize(scored.unpivot("loan_id", list(weights), "voter", "prob"))
+    weight = recode("voter", weights) / sum(weights.values())
+    hard = weighted_vote(opinions.withColumn("hard_vote", flag(F.col("prob") > 0.5)), "loan_id", "hard_vote", weight)
+    chances = opinions.selectExpr("loan_id", "voter", "stack(2, 0, 1 - prob, 1, prob) as (soft_vote, chance)")
+    soft = weighted_vote(chances, "loan_id", "soft_vote", weight * F.col("chance"))
+    return hard.drop("support").join(soft.withColumnRenamed("support", "confidence"), "loan_id")
+
+
 def read_points(spark: SparkSession, data_dir: str, features: Sequence[str] = POINT) -> DataFrame:
     """``(id, vector, label)`` for the loans that have a real figure in each of the features."""
     loans = read_loans(spark, data_dir).withColumns({name: non_negative(name) for name in features})
@@ -139,6 +170,21 @@ def minority_oversampling(spark: SparkSession, data_dir: str, features: Sequence
     return invented.withColumns({name: F.col("vector")[index] for index, name in enumerate(features)}).drop("vector")
 
 
+def edited_oversampling(spark: SparkSession, data_dir: str, features: Sequence[str] = POINT) -> DataFrame:
+    """Balance the classes with invented defaults, then drop every point that its three nearest outvote.
+
+    That clears the border between the classes, which oversampling blurs. Real loans are ``copy`` 0 of themselves.
+    """
+    real = read_points(spark, data_dir, features).where("label in (0, 1)")
+    invented = minority_oversampling(spark, data_dir, features)
+    points = real.select(*named(base_id="id", copy=F.lit(0)), "label", "vector").union(
+        invented.select("base_id", "copy", F.lit(1), F.array(*features))
+    )
+    kept = edit_by_neighbours(materialize(number_rows(materialize(points), [], ["copy", "base_id"], "id")), len(features))
+    figures = [F.col("vector")[index].alias(name) for index, name in enumerate(features)]
+    return kept.select("base_id", "copy", F.col("label").alias("target"), *figures)
+
+
 def neighbour_vote_classifier(
     spark: SparkSession, data_dir: str, features: Sequence[str] = POINT, neighbours: int = 5
 ) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from signalmill.functions.columns import named
 from signalmill.functions.numeric import finite
 from signalmill.operators.correlation import pairwise_correlations
-from signalmill.operators.outliers import flag_outliers
+from signalmill.operators.outliers import flag_distant_rows, flag_outliers
 from signalmill.operators.profiling import summarise_columns, value_kinds
 from signalmill.operators.reshape import melt_numbers
-from signalmill.plans.credit.inputs import BUREAU, NO_RECORD, NUMERIC_FEATURES, TEXT_FEATURES, read_loans
+from signalmill.plans.credit.inputs import BUREAU, NO_RECORD, NUMERIC_FEATURES, POINT, TEXT_FEATURES, read_loans
 from signalmill.runtime import spread
 from signalmill.sources.workspace import Workspace
 
@@ -45,3 +45,10 @@ def outlier_flags(spark: SparkSession, data_dir: str, features: Sequence[str] =
     """Flag each real bureau figure by three common outlier rules, so that their verdicts can be compared."""
     values = melt_numbers(read_loans(spark, data_dir), features, keep=["loan_id"])
     return flag_outliers(values.where(F.col("value") != NO_RECORD))
+
+
+def distant_loans(spark: SparkSession, data_dir: str, features: Sequence[str] = POINT) -> DataFrame:
+    """Flag loans whose bureau figures are unusual together, even if none is on its own; only complete loans are judged."""
+    real = {name: F.nullif(name, F.lit(NO_RECORD)) for name in features}
+    flagged = flag_distant_rows(read_loans(spark, data_dir).withColumns(real), features)
+    return flagged.select("loan_id", "distance", "is_outlier").dropna()

@@ -12,6 +12,8 @@ IDENTITY = ("loan_id", "listing_date", "target")
 BUREAU = tuple(f"third_party_{number}" for number in range(1, 9))
 NUMERIC_FEATURES = ("social_1", "weblog_1", "weblog_2", *BUREAU)
 TEXT_FEATURES = ("city", "education", "marriage_status", "job_category")
+# The bureau figures by which loans are near or far from each other.
+POINT = ("third_party_1", "third_party_3", "third_party_4")
 
 
 def has_outcome() -> Column:

@@ -1,15 +1,16 @@
 """How well a user fits an ad: field-aware exports and a factorisation machine on creative and user pairs."""
 
 from pyspark.ml.classification import FMClassifier
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.codes import first_rule, recode
 from signalmill.functions.columns import named
 from signalmill.functions.entries import last_entries
 from signalmill.functions.numeric import band, or_else
-from signalmill.models.training import SEED, Predictor, training_set
-from signalmill.operators.encoding import Dictionary, with_sparse_vectors
+from signalmill.models.machines import fit_machine
+from signalmill.models.training import Predictor, training_set
+from signalmill.operators.encoding import Dictionary, hashed_entries, level_tokens, with_sparse_vectors
 from signalmill.operators.evaluation import mean_group_auc
 from signalmill.operators.joins import attach_tables
 from signalmill.operators.skew import lookup
@@ -75,16 +76,6 @@ def _encoded(tokens: DataFrame, owner: str, vocabulary: DataFrame) -> DataFrame:
     return materialize(indexed.groupBy(owner).agg(items.alias(f"{owner}_items")))
 
 
-def _tokens(*columns: str) -> Column:
-    return F.array_compact(F.array(*[F.concat(F.lit(f"{name} "), F.col(name).cast("string")) for name in columns]))
-
-
-def _hashed(tokens: Column, start: int, buckets: int, weight: Column) -> Column:
-    """Ascending ``(index, value)`` entries for the tokens, within ``buckets`` slots from ``start``."""
-    slots = F.sort_array(F.array_distinct(F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(buckets)))))
-    return F.transform(slots, lambda slot: F.struct(*named(index=slot + start, value=weight)))
-
-
 def lookalike_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, factors: int = 8, buckets: int = 2**13
 ) -> DataFrame:
@@ -96,15 +87,13 @@ def lookalike_scores(
     workspace = Workspace.open(spark, "lookalike_scores", output_dir)
 
     def encode() -> DataFrame:
-        ad = _hashed(_tokens("creative_id", *AD_IDS), 0, buckets, F.lit(1.0)).alias("ad")
+        ad = hashed_entries(level_tokens(["creative_id", *AD_IDS]), 0, buckets).alias("ad")
         fields = F.filter(last_entries("entries"), lambda entry: entry["key"] != "uid")
         tokens = F.transform(fields, lambda entry: F.transform(entry["value"], lambda t: F.concat_ws(" ", entry["key"], t)))
-        users = read_profiles(spark, data_dir).withColumns(
-            {"age_band": band("age", AGE_EDGES), "tokens": F.array_distinct(F.coalesce(F.flatten(tokens), F.array()))}
-        )
+        users = read_profiles(spark, data_dir).withColumn("age_band", band("age", AGE_EDGES))
         person = F.concat(
-            _hashed(_tokens("age_band", *DEMOGRAPHICS), buckets, buckets, F.lit(1.0)),
-            _hashed(F.col("tokens"), 2 * buckets, buckets, F.pow(F.size("tokens"), -0.5)),
+            hashed_entries(level_tokens(["age_band", *DEMOGRAPHICS]), 1, buckets),
+            hashed_entries(F.flatten(tokens), 2, buckets, unit_length=True),
         )
         sides = [
             (["user_id"], materialize(users.select("user_id", person.alias("person")))),
@@ -120,9 +109,8 @@ def lookalike_scores(
         pairs = encode()
 
         def fit() -> Predictor:
-            machine = FMClassifier(factorSize=factors, maxIter=30, stepSize=0.05, regParam=0.01, seed=SEED)
             with training_set(pairs.where("split = 'train'"), ["creative_id", "user_id"], 5000) as training:
-                return Predictor.fit(machine, training)
+                return fit_machine(FMClassifier, training, factors, step=0.03)
 
         return workspace.model("model", Predictor, fit).score(pairs.where("split != 'train'"), "score").drop("features")
 

@@ -29,7 +29,8 @@ def score_blend_submission(
     A report counts the scores that are no probabilities and the instances that some model did not score.
     """
     workspace = Workspace.open(spark, "score_blend_submission", output_dir)
-    files = read_csv(spark, f"{input_dir}/*/*.csv*", "instance_id bigint, prob double", {"model_name": "([^/]+)/[^/]+$"})
+    files = read_csv(spark, f"{input_dir}/*/*.csv*", "instance_id bigint, prob double", path_column="path")
+    files = files.withColumn("model_name", F.substring_index(F.substring_index("path", "/", -2), "/", 1)).drop("path")
     scores = materialize(files.where(F.col("model_name").isin(*weights)).distinct())
     means = mean_blends(scores.where(is_probability()), "instance_id", "model_name", "prob", weights)
     columns = named(prob="weighted", mean_prob="arithmetic", geometric_prob="geometric", logit_prob="log_odds")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import named
-from signalmill.functions.numeric import band, finite, or_else, ratio
+from signalmill.functions.numeric import band, flag, or_else, ratio
 from signalmill.functions.times import calendar_features, midnight, whole_hours
 from signalmill.operators.aggregates import count_spread
 from signalmill.operators.evaluation import pooled_t_test
@@ -29,6 +29,7 @@ from signalmill.sources.workspace import Workspace
 PRICE_EDGES = (1000, 10_000, 50_000, 100_000, 300_000, 500_000, 1_000_000)
 PERIOD_EDGES = (7, 30, 60, 90, 180, 360, 450, 540, 720, 900, 1080)
 SPANS = (1, 3, 7, 15, 30)
+HOUR_SPANS = (2, 4, 8, 12, 24, 48, 72, 168)
 # The shorter spans, in days, over which a snapshot repeats some of its totals.
 SNAPSHOT_SPANS = {"browses": (1, 3, 7, 15), "purchases": (7,)}
 
@@ -95,6 +96,18 @@ def product_group_windows(
     return totals.withColumnsRenamed({"span": "span_days", "active": "active_days"})
 
 
+def recent_hour_activity(
+    spark: SparkSession, data_dir: str, last_day: date = LAST_DAY, spans: Sequence[int] = HOUR_SPANS
+) -> DataFrame:
+    """Count each user's actions of every type over the last hours of the log, when intent to buy is freshest."""
+    cutoff = last_day + timedelta(1)
+    in_reach = F.col("action_time") >= midnight(last_day - timedelta(max(spans) // 24))
+    counts = {f"type_{kind}": flag(is_action(kind)) for kind in inputs.ACTION_TYPES}
+    actions = read_actions(spark, data_dir, before=cutoff).where(in_reach)
+    totals = span_totals(actions, ["user_id"], whole_hours("action_time", midnight(cutoff)), spans, counts)
+    return totals.withColumnsRenamed({"span": "span_hours", "active": "active_hours"})
+
+
 def build_snapshots(
     actions: DataFrame, users: DataFrame, dates: Sequence[date], period_days: int
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CONCURRENT_ACTIONS = 8
+SPLIT_BYTES = 128 * 2**20
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -18,21 +19,25 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, from file sizes and without running anything."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that has too few files, ahead of costly work per row.
 
     A scan with enough files or splits is returned unchanged, so large inputs are never shuffled for this.
     """
     cores = parallelism(scan.sparkSession)
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
+    if estimated_bytes(scan) > cores * SPLIT_BYTES or len(scan.inputFiles()) >= cores:
         return scan
     return scan.repartition(cores, *keys)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
-    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -9,7 +9,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.legacy.javaCharsets": "true",
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording a Python call site for every column expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -13,9 +13,8 @@ from pyspark.sql.types import StructType
 from signalmill.functions.entries import colon_entries, last_value
 
 
-def _with_source(rows: DataFrame, from_path: dict[str, str] | None) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    return rows.select("*", *[F.regexp_extract(path, regex, 1).alias(name) for name, regex in (from_path or {}).items()])
+def _with_source(rows: DataFrame, path_column: str | None) -> DataFrame:
+    return rows.withColumn(path_column, F.col("_metadata.file_path")) if path_column else rows
 
 
 def _ordered(rows: DataFrame, order_by: Sequence) -> DataFrame:
@@ -23,19 +22,19 @@ def _ordered(rows: DataFrame, order_by: Sequence) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, pattern: str, schema: str, from_path: dict[str, str] | None = None, **options: object
+    spark: SparkSession, pattern: str, schema: str | StructType, path_column: str | None = None, **options: object
 ) -> DataFrame:
     """Read delimited files, by default comma-separated with a header.
 
-    ``from_path`` adds columns taken from each file's path, by a regex with one group. Other keywords are
+    ``path_column`` names a column for each row's file, whose path may carry a category. Other keywords are
     Spark's CSV options, such as ``sep="::"``, ``encoding="GBK"`` or ``dateFormat``.
     """
-    return _with_source(spark.read.schema(schema).options(**{"header": True, **options}).csv(pattern), from_path)
+    return _with_source(spark.read.schema(schema).options(**{"header": True, **options}).csv(pattern), path_column)
 
 
-def read_json(spark: SparkSession, pattern: str, schema: str, from_path: dict[str, str] | None = None) -> DataFrame:
+def read_json(spark: SparkSession, pattern: str, schema: str, path_column: str | None = None) -> DataFrame:
     """Read plain or compressed JSON lines from all files below the matching paths."""
-    return _with_source(spark.read.schema(schema).json(pattern, recursiveFileLookup=True), from_path)
+    return _with_source(spark.read.schema(schema).json(pattern, recursiveFileLookup=True), path_column)
 
 
 def read_records(spark: SparkSession, pattern: str, schema: str) -> DataFrame:

@@ -110,3 +110,32 @@ def read_report(output: Path, name: str) -> list[dict]:
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def kendall_tau(left: np.ndarray, right: np.ndarray) -> float:
+    """Kendall's tau-b from all pairs."""
+    a, b = (np.sign(values[:, None] - values) for values in (left, right))
+    return (a * b).sum() / np.sqrt((a * a).sum() * (b * b).sum())
+
+
+def fit_logit(features: np.ndarray, labels: np.ndarray, ridge: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients and standard errors, the intercept last, by plain Newton steps."""
+    design = np.column_stack([features, np.ones(len(labels))]).astype(float)
+    weights, penalty = np.zeros(design.shape[1]), np.diag([ridge] * (design.shape[1] - 1) + [0])
+    for _ in range(12):
+        chance = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * (chance * (1 - chance)) @ design + penalty
+        weights += np.linalg.solve(curvature, design.T @ (labels - chance) - penalty @ weights)
+    return weights, np.sqrt(np.linalg.inv(curvature).diagonal())
+
+
+def log_loss(labels: pd.Series, chances: pd.Series | float) -> float:
+    """The mean negative log-likelihood of 0/1 labels."""
+    return float(-np.log(np.where(labels == 1, chances, 1 - chances)).mean())
+
+
+def ranks_follow(result: pd.DataFrame, groups: list[str], score: str, tie_breaker: str) -> bool:
+    """Whether ``rank`` counts from 1 within each group by falling score, then by the tie-breaker."""
+    ordered = result.sort_values([*groups, score, tie_breaker], ascending=[*[True] * len(groups), False, True])
+    expected = ordered.groupby(groups).cumcount() + 1 if groups else np.arange(1, len(ordered) + 1)
+    return bool((ordered["rank"] == expected).all())
