@@ -185,7 +185,11 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut
         searched = searched.withColumn("_below", below + step)
     # Rows that tie with a cut point in the first order column get slices of their own. A slice then holds
     # either whole ties or part of a single one, which is what strictly-earlier sums need.
-    left, right = (F.get(edges, at)[order[0]] == point[order[0]] for at in (below - 1, below))
+    tie, before, after = (
+        F.struct(*[row[column].alias(column) for column in (*keys, order[0])])
+        for row in (point, F.get(edges, below - 1), F.get(edges, below))
+    )
+    left, right = (below > 0) & (tie == before), (below < len(cuts)) & (tie == after)
     number = 3 * below + F.when(left, 0).when(right, 2).otherwise(1)
     return searched.withColumn(_SLICE, number).drop("_point", "_below")
 

@@ -1,18 +1,19 @@
 """A first look at the loan table: what its columns hold, how they move together and where they are extreme."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import named
-from signalmill.functions.numeric import finite
+from signalmill.functions.numeric import finite, or_else
 from signalmill.operators.correlation import pairwise_correlations
 from signalmill.operators.outliers import flag_distant_rows, flag_outliers
 from signalmill.operators.profiling import summarise_columns, value_kinds
 from signalmill.operators.reshape import melt_numbers
 from signalmill.plans.credit.inputs import BUREAU, NO_RECORD, NUMERIC_FEATURES, POINT, TEXT_FEATURES, read_loans
-from signalmill.runtime import spread
+from signalmill.runtime import small_table, spread
 from signalmill.sources.workspace import Workspace
 
 
@@ -38,7 +39,8 @@ def correlation_matrix(
     values = F.array(*[finite(F.col(name).cast("double")) for name in names]).alias("values")
     loans = spread(read_loans(spark, data_dir), "loan_id").select("loan_id", values)
     pairs = pairwise_correlations(loans, "loan_id", "values", names)
-    return pairs.select(*named(column_a="a", column_b="b", loans="rows"), "pearson", "spearman")
+    every = small_table(spark, combinations(names, 2), "a string, b string").join(pairs, ["a", "b"], "left")
+    return every.select(*named(column_a="a", column_b="b", loans=or_else("rows", 0)), "pearson", "spearman")
 
 
 def outlier_flags(spark: SparkSession, data_dir: str, features: Sequence[str] = BUREAU) -> DataFrame:

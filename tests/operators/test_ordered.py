@@ -69,6 +69,14 @@ def test_sliced_scans_are_exact(table, at_scale, seed, within_part):
     assert_same_rows(result, scan_by_hand(skewed_rows(seed), within_part))
 
 
+def test_cut_points_of_one_key_do_not_disturb_the_next(table, at_scale):
+    """The first key ends on a time in the middle of the second key's first slice, and the third begins on one."""
+    times = {"a": [3] * 600, "b": range(600), "c": [596] * 600}
+    rows = [(key, time, at, None, None) for key in times for at, time in enumerate(times[key])]
+    numbered = number_rows(table(SCHEMA, rows), ["key"], ["time", "id"], "number")
+    assert numbered.where("number != id").isEmpty()
+
+
 def test_without_hot_groups_the_plan_is_one_plain_shuffle(table):
     result = scan(table(SCHEMA, skewed_rows(1)), within_part=False)
     assert plan_of(result).count("Exchange") == 1

@@ -78,16 +78,21 @@ def test_exported_lines_are_in_click_order(spark, rough, tmp_path):
         assert read_lines(tmp_path / split) == lines.line[lines.split == split].tolist()
 
 
-def test_the_slot_prior_is_a_fixed_point(spark, rough):
-    slots = ads.bayesian_smoothed_rates(spark, rough).toPandas()
-    alpha, beta = slots.alpha[0], slots.beta[0]
-
-    def digamma_gaps(counts: pd.Series, start: float) -> float:
-        return sum((1 / (start + np.arange(count))).sum() for count in counts)
-
-    whole = digamma_gaps(slots.clicks, alpha + beta)
-    assert alpha * digamma_gaps(slots.conversions, alpha) / whole == pytest.approx(alpha, abs=1e-8)
-    assert beta * digamma_gaps(slots.clicks - slots.conversions, beta) / whole == pytest.approx(beta, abs=1e-8)
+@pytest.mark.parametrize("tables", ["rough", "data"], ids=["stopped at the limit", "converged"])
+def test_the_slot_prior_matches_iterating_by_hand(spark, request, tables):
+    slots = ads.bayesian_smoothed_rates(spark, request.getfixturevalue(tables)).toPandas()
+    hits, misses, clicks = (
+        np.concatenate([np.arange(count) for count in counts])
+        for counts in (slots.conversions, slots.clicks - slots.conversions, slots.clicks)
+    )
+    alpha = beta = 1.0
+    for _ in range(10_000):
+        whole = (1 / (clicks + alpha + beta)).sum()
+        following = alpha * (1 / (hits + alpha)).sum() / whole, beta * (1 / (misses + beta)).sum() / whole
+        if max(abs(following[0] - alpha), abs(following[1] - beta)) < 1e-8:
+            break
+        alpha, beta = following
+    assert (slots.alpha[0], slots.beta[0]) == pytest.approx((alpha, beta), rel=1e-8)
     assert np.allclose(slots.rate, (slots.conversions + alpha) / (slots.clicks + alpha + beta))
 
 
