@@ -128,7 +128,9 @@ class AutoCleaner:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Fill gaps, noting them in ``<column>_missing``, and add ``<column>_code``, which is 0 for unseen text."""
-        return self.dictionary.encode(self.imputer.transform(rows, indicators=True), unseen=0)
+        encoded = self.dictionary.encode(self.imputer.transform(rows, indicators=True), unseen=0)
+        codes = {f"{name}_code": F.when(F.col(name).isNotNull(), F.col(f"{name}_code")) for name in self.dictionary.sizes}
+        return encoded.withColumns(codes)
 
     def save(self, path: str) -> None:
         """Write the fill values and the dictionaries."""

@@ -9,14 +9,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.functions.columns import ColumnLike
+from signalmill.functions.columns import ColumnLike, as_column, sql_double
 from signalmill.functions.hashing import random_below
+from signalmill.operators.reshape import token_rows
 from signalmill.runtime import parallelism
 from signalmill.sources.storage import materialize
 
 TILE_ENTRIES = 2_000_000
 TILE_FLOATS = 16_000_000
 MAX_TILE_TASKS = 50_000
+# Vectors up to this width are multiplied faster in the JVM than they can be sent to NumPy.
+NARROW = 32
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
@@ -61,6 +64,11 @@ def apply_to_tiles(
 
 def gram_matrix(rows: DataFrame, column: ColumnLike, width: int) -> np.ndarray:
     """``XᵀX`` of a vector column. Every task sums its own rows, and only the final square is collected."""
+    if width <= NARROW:
+        sums = F.expr(f"array({', '.join(f'sum(double(col) * vector[{j}])' for j in range(width))})")
+        members = rows.select(as_column(column).alias("vector")).selectExpr("vector", "posexplode_outer(vector)")
+        found = dict(members.groupBy("pos").agg(sums).collect())
+        return np.array([found.get(row, [0.0] * width) for row in range(width)])
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.zeros((width, width))
@@ -87,24 +95,24 @@ def principal_axes(gram: np.ndarray, count: int, tolerance: float = 1e-12) -> tu
     return np.sqrt(values[kept]), vectors * np.sign(vectors[largest, np.arange(len(kept))])
 
 
-def map_vectors(column: ColumnLike, width: int, function: Callable[[np.ndarray], np.ndarray], element: str) -> Column:
-    """Apply a row-wise matrix function to a vector column, a batch at a time; ``element`` is float or double."""
-    dtype = {"float": np.float32, "double": np.float64}[element]
+def project(column: str, matrix: np.ndarray) -> Column:
+    """A column of wide vectors times a small matrix, in single precision and a batch at a time."""
 
-    @F.arrow_udf(f"array<{element}>")
-    def apply(vectors: pa.Array) -> pa.Array:
-        return to_vectors(function(to_matrix(vectors, width)).astype(dtype))
+    @F.arrow_udf("array<float>")
+    def multiply(vectors: pa.Array) -> pa.Array:
+        return to_vectors((to_matrix(vectors, len(matrix)) @ matrix).astype(np.float32))
 
-    return apply(column)
+    return multiply(column)
 
 
 def svd_features(rows: DataFrame, key: str, column: str, width: int, count: int) -> DataFrame:
     """``(key, component, singular_value, value)``: each uncentred vector on the top singular directions."""
     rows = materialize(rows.select(key, column))
     values, axes = principal_axes(gram_matrix(rows, column, width), count)
-    projected = rows.select(key, map_vectors(column, width, lambda matrix: matrix @ axes, "double").alias(column))
+    products = [" + ".join(f"{column}[{j}] * {sql_double(weight)}" for j, weight in enumerate(axis)) for axis in axes.T]
+    projected = rows.selectExpr(key, f"cast(array({', '.join(products)}) as array<double>) as {column}")
     singular_value = F.get(F.lit(values.tolist()).cast("array<double>"), "component")
-    spread = projected.select(key, F.posexplode(column).alias("component", "value"))
+    spread = token_rows(projected, [key], column, "value").withColumnRenamed("at", "component")
     return spread.select(key, "component", singular_value.alias("singular_value"), "value")
 
 

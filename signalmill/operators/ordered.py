@@ -228,6 +228,10 @@ class OrderedGroups:
         """Add or replace columns between scans; keys and order columns must stay as they are."""
         return replace(self, _rows=self._rows.withColumns(columns))
 
+    def drop(self, *columns: str) -> "OrderedGroups":
+        """Remove helper columns."""
+        return replace(self, _rows=self._rows.drop(*columns))
+
     def scan(self, **measures: Measure) -> "OrderedGroups":
         """Add one column per measure. A later scan may use the columns of an earlier one."""
         rows = self._rows
@@ -265,7 +269,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return OrderedGroups.of(rows, keys, order).scan(**{name: position()}).rows
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], k: int, name: str = "rank") -> DataFrame:
+def top_k(rows: DataFrame, keys: Sequence[ColumnLike], order: Sequence[ColumnLike], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group, ranked from 1.
 
     Spark keeps only ``k`` rows per group in every map task (for ``k`` up to

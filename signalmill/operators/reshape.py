@@ -18,6 +18,15 @@ def stack_tables(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
 
+def token_rows(rows: DataFrame, keep: Sequence[ColumnLike], tokens: ColumnLike, name: str) -> DataFrame:
+    """``(*keep, at, name)`` for every non-null member of an array, with its place from 0.
+
+    From a plain explode Spark infers a filter on the array's size and pushes it to the scan, which would
+    tokenise every text twice. It infers none from an outer one.
+    """
+    return rows.select(*keep, F.posexplode_outer(tokens).alias("at", name)).where(F.col(name).isNotNull())
+
+
 def melt_numbers(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One ``(*keep, feature, value)`` row per row and feature; a value that is not finite becomes null."""
     doubles = rows.selectExpr(*map(quoted, keep), *[f"cast({name} as double) as {name}" for name in map(quoted, features)])

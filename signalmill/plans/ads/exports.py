@@ -1,31 +1,24 @@
 """Clicks as sparse features, for trainers inside and outside Spark."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import named
 from signalmill.functions.numeric import flag, log_square_bucket
 from signalmill.operators.encoding import Dictionary, hashed_buckets, tally
-from signalmill.operators.skew import lookup
-from signalmill.plans.ads.inputs import CLICK_FIELDS, is_labelled, is_unlabelled, read_clicks
-from signalmill.runtime import map_concurrently
+from signalmill.operators.skew import KeyProfile, lookup
+from signalmill.plans.ads.inputs import CLICK_FIELDS, is_labelled, is_unlabelled, read_clicks, read_creatives, read_users
+from signalmill.runtime import map_concurrently, spread
 from signalmill.sources.sparse_text import field_item, hashed_index, read_sparse_lines, sparse_item, sparse_line
-from signalmill.sources.storage import measured
+from signalmill.sources.storage import materialize
 from signalmill.sources.workspace import Workspace
 
 HASH_BUCKETS = 2**15
 FIELD_BUCKETS = 99_999
-EXPORT_FIELDS = (
-    "creative_id",
-    "position_id",
-    "connection_type",
-    "telecoms_operator",
-    "advertiser_id",
-    "app_id",
-    "age",
-    "gender",
-    "user_clicks",
-)
+# The exported fields in order, grouped by what they depend on.
+EXPORT_CONTEXT = ("position_id", "connection_type", "telecoms_operator")
+EXPORT_AD, EXPORT_USER = ("advertiser_id", "app_id"), ("age", "gender", "user_clicks")
+EXPORT_FIELDS = ("creative_id", *EXPORT_CONTEXT, *EXPORT_AD, *EXPORT_USER)
 
 
 def with_hashed_entries(clicks: DataFrame, buckets: int) -> DataFrame:
@@ -44,17 +37,29 @@ def conversion_field_export(
 ) -> DataFrame:
     """Write ``train`` and ``test`` folders of hashed ``field:index:1`` lines for a field-aware factorisation machine.
 
-    The format demands a label, so clicks without one are written with a 1.
+    The format demands a label, so clicks without one are written with a 1. Hashing is the costly part, so it
+    is done once per creative, context and user, and a click only joins finished pieces of text.
     """
     workspace = Workspace.open(spark, "conversion_field_export", output_dir)
 
+    def items(*fields: str) -> Column:
+        return F.array(*[field_item(EXPORT_FIELDS.index(field), hashed_index(field, buckets)) for field in fields])
+
     def build() -> DataFrame:
-        clicks = read_clicks(spark, data_dir, ad=["advertiser_id", "app_id"], user=["age", "gender"], heavy=True)
-        activity = read_clicks(spark, data_dir).groupBy("user_id").agg(log_square_bucket(F.count("*")).alias("user_clicks"))
-        items = [field_item(number, hashed_index(field, buckets)) for number, field in enumerate(EXPORT_FIELDS)]
-        split = F.when(is_unlabelled(), "test").otherwise("train")
-        line = sparse_line(flag(F.col("label") != 0), items)
-        return lookup(clicks, measured(activity), ["user_id"]).select("click_id", *named(split=split, line=line))
+        clicks = read_clicks(spark, data_dir).select("click_id", "label", "creative_id", "user_id", *EXPORT_CONTEXT)
+        users = clicks.groupBy("user_id").agg(log_square_bucket(F.count("*")).alias("user_clicks"))
+        users = users.join(read_users(spark, data_dir), "user_id", "left")
+        ads = clicks.select("creative_id").distinct().join(read_creatives(spark, data_dir), "creative_id", "left")
+        pieces = {
+            ("user_id",): users.select("user_id", items(*EXPORT_USER).alias("user")),
+            ("creative_id",): ads.select("creative_id", *named(creative=items("creative_id"), ad=items(*EXPORT_AD))),
+            EXPORT_CONTEXT: clicks.select(*EXPORT_CONTEXT).distinct().withColumn("context", items(*EXPORT_CONTEXT)),
+        }
+        joined, profile = spread(clicks, "click_id"), KeyProfile(clicks, clicks.columns)
+        for keys, piece in zip(pieces, map_concurrently(spark, materialize, pieces.values())):
+            joined = lookup(joined, piece, keys, profile=profile, null_safe=keys == EXPORT_CONTEXT)
+        line = sparse_line(flag(F.col("label") != 0), ["creative", "context", "ad", "user"])
+        return joined.select("click_id", *named(split=F.when(is_unlabelled(), "test").otherwise("train"), line=line))
 
     lines = workspace.table("lines", build)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import named
@@ -12,7 +12,7 @@ from signalmill.operators.cleaning import fill_with_medians
 from signalmill.operators.reshape import melt_numbers
 from signalmill.operators.woe import WoeEncoder, level_weights
 from signalmill.plans.credit.inputs import BUREAU, NO_RECORD, TEXT_FEATURES, read_loans, read_training_loans
-from signalmill.runtime import small_table
+from signalmill.runtime import small_table, spread
 from signalmill.sources.workspace import Workspace
 
 
@@ -87,9 +87,9 @@ def woe_encoding(
     saved = workspace.output("bins", lambda path: WoeEncoder.at_percentiles(train, features, "target", [NO_RECORD]).save(path))
     encoder = WoeEncoder.load(saved)
 
-    def cell(name: str):
+    def cell(name: str) -> Column:
         monotone = F.lit(encoder.is_monotone(name))
         return F.struct(*named(feature=F.lit(name), bin=encoder.bin(name), woe=encoder.woe(name), monotone=monotone))
 
-    loans = read_loans(spark, data_dir).where(F.lit(encoder.saw_both_outcomes))
+    loans = spread(read_loans(spark, data_dir), "loan_id").where(F.lit(encoder.saw_both_outcomes))
     return loans.select("loan_id", F.inline(F.array(*map(cell, encoder.bins))))
