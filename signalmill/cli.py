@@ -15,7 +15,9 @@ from signalmill.session import build_session
 from signalmill.sources.workspace import Workspace
 
 DOMAINS = (ads, bidding, lookalike, credit, targeting, scores, text, recommend, streaming)
-JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(domain, name) for domain in DOMAINS for name in domain.__all__}
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: getattr(domain, name) for domain in DOMAINS for name in domain.__all__
+}
 
 
 def _settings_of(job: Callable) -> dict[str, inspect.Parameter]:

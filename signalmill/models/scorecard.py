@@ -153,7 +153,9 @@ def _screen(features: DataFrame, rules: ScorecardRules) -> tuple[int, dict[str,
 def _numeric_layouts(train: DataFrame, features: list[str], rules: ScorecardRules) -> list[list[WoeBin]]:
     ordinary = melt_numbers(train, features, keep=["label"]).where(~F.col("value").isin(*rules.special_values))
     merged = chi_merge(outcome_distribution(ordinary, "label"), rules.max_bins)
-    return [numeric_layout(name, [part.high for part in bins[:-1]], rules.special_values) for name, bins in merged.items()]
+    return [
+        numeric_layout(name, [part.high for part in bins[:-1]], rules.special_values) for name, bins in merged.items()
+    ]
 
 
 def _level_layouts(train: DataFrame, features: list[str], count: int, rules: ScorecardRules) -> list[list[WoeBin]]:

@@ -61,7 +61,9 @@ class Predictor:
             return rows.withColumn(name, F.lit(self.constant).cast("double"))
         if not model.hasParam("probabilityCol"):
             return model.transform(rows, {model.predictionCol: name})
-        scored = model.transform(rows, {model.probabilityCol: name, model.predictionCol: "", model.rawPredictionCol: ""})
+        scored = model.transform(
+            rows, {model.probabilityCol: name, model.predictionCol: "", model.rawPredictionCol: ""}
+        )
         return scored.withColumn(name, vector_to_array(name)[1])
 
     def save(self, path: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import literal_array, quoted
+from signalmill.functions.numeric import finite, or_else
 from signalmill.models.training import SEED, Predictor, training_set
 from signalmill.operators.ordered import top_k
 from signalmill.operators.reshape import level_counts
@@ -71,17 +72,20 @@ class TreeEncoder(Saved):
         """Add ``features``. Numbers go through single precision, so the order of a sum cannot move a split."""
         types = dict(rows.dtypes)
         codes = [
-            F.coalesce(F.array_position(literal_array(levels, "string").cast(f"array<{types[c]}>"), F.col(c)), F.lit(0))
-            for c, levels in self.levels.items()
+            F.array_position(literal_array(levels, "string").cast(f"array<{types[column]}>"), F.col(column))
+            for column, levels in self.levels.items()
         ]
-        numbers = [f"float({quoted(column)})" for column in self.numeric]
-        values = [F.expr(f"double(if(abs({n}) < float('inf'), {n}, {MISSING_NUMBER}))") for n in numbers]
+        numbers = F.expr(f"array({', '.join(f'float({quoted(column)})' for column in self.numeric)})")
+        # One loop over each array keeps the generated code small enough for the JVM to compile at any width.
+        values = F.concat(
+            F.transform(F.array(*codes).cast("array<double>"), lambda code: or_else(code, 0.0)),
+            F.transform(numbers.cast("array<double>"), lambda number: or_else(finite(number), MISSING_NUMBER)),
+        )
         slots = [{"idx": index, "name": name} for index, name in enumerate(self.names)]
         nominal = [{**slot, "num_vals": max(len(levels) + 1, 2)} for slot, levels in zip(slots, self.levels.values())]
         kinds = {"nominal": nominal, "numeric": slots[len(nominal) :]}
         layout = {"attrs": {kind: members for kind, members in kinds.items() if members}, "num_attrs": len(slots)}
-        vector = array_to_vector(F.array(*codes, *values).cast("array<double>"))
-        return rows.select("*", vector.alias("features", metadata={"ml_attr": layout}))
+        return rows.select("*", array_to_vector(values).alias("features", metadata={"ml_attr": layout}))
 
 
 @dataclass(frozen=True)

@@ -47,7 +47,9 @@ def rate_breakdown(events: DataFrame, dimensions: Sequence[Sequence[str]], label
         *named(_set=F.grouping_id(), events=F.count("*"), positives=F.count_if(F.col(label) == 1))
     )
     levels = [
-        F.when(F.col("_set") == number, F.concat_ws("|", *[or_else(F.col(c).cast("string"), "missing") for c in members]))
+        F.when(
+            F.col("_set") == number, F.concat_ws("|", *[or_else(F.col(c).cast("string"), "missing") for c in members])
+        )
         for number, members in zip(names, dimensions)
     ]
     return counts.select(

@@ -92,7 +92,9 @@ def finest_monotone_bins(distribution: DataFrame, max_quantiles: int = 20) -> di
     """Per feature, the most quantiles whose bins have strictly monotone rates, and those bins."""
 
     def finest(binnings: dict[int, list[Bin]]) -> tuple[int, list[Bin]]:
-        parts = max((n for n, bins in binnings.items() if len(bins) > 1 and is_monotone(bins, strictly=True)), default=1)
+        parts = max(
+            (n for n, bins in binnings.items() if len(bins) > 1 and is_monotone(bins, strictly=True)), default=1
+        )
         return parts, binnings[parts]
 
     found = equal_frequency_bins(distribution, range(1, max_quantiles + 1))
@@ -107,7 +109,9 @@ def chi_merge(distribution: DataFrame, max_bins: int = 5, max_groups: int = 100)
     """
     at, distinct = F.col("position"), F.col("distinct")
     group = F.when(distinct > max_groups, _cuts_below(at, distinct, max_groups)).otherwise(at)
-    groups = {feature: list(cells.values()) for (feature,), cells in _collect_cells(distribution, ["feature"], group).items()}
+    groups = {
+        feature: list(cells.values()) for (feature,), cells in _collect_cells(distribution, ["feature"], group).items()
+    }
     return {feature: _merge_weakest(bins, max_bins) for feature, bins in groups.items() if Bin.union(bins).bads > 0}
 
 
@@ -136,7 +140,9 @@ def tree_bins(
     on those counts; they split by squared error, which for a 0/1 target is Gini impurity.
     """
     fold, outcome = random_below(folds, "tree folds", key), F.col(target)
-    sums = {f"{name}_{k}": flag(fold == k) * value for k in range(folds) for name, value in (("rows", 1), ("bads", outcome))}
+    sums = {
+        f"{name}_{k}": flag(fold == k) * value for k in range(folds) for name, value in (("rows", 1), ("bads", outcome))
+    }
     histogram = (
         value_distribution(values, sums)
         .groupBy("feature", _cuts_below(F.col("before"), F.col("total") - 1, cells).alias("cell"))

@@ -34,7 +34,9 @@ def matching_columns(rows: DataFrame, pattern: str) -> list[str]:
 
 def fill_by_pattern(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Fill missing values with the default of the first regex that matches the column's name."""
-    fills = {column: value for pattern, value in reversed(defaults.items()) for column in matching_columns(rows, pattern)}
+    fills = {
+        column: value for pattern, value in reversed(defaults.items()) for column in matching_columns(rows, pattern)
+    }
     return rows.withColumns({column: or_else(_present(rows, column), value) for column, value in fills.items()})
 
 
@@ -129,7 +131,9 @@ class AutoCleaner:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Fill gaps, noting them in ``<column>_missing``, and add ``<column>_code``, which is 0 for unseen text."""
         encoded = self.dictionary.encode(self.imputer.transform(rows, indicators=True), unseen=0)
-        codes = {f"{name}_code": F.when(F.col(name).isNotNull(), F.col(f"{name}_code")) for name in self.dictionary.sizes}
+        codes = {
+            f"{name}_code": F.when(F.col(name).isNotNull(), F.col(f"{name}_code")) for name in self.dictionary.sizes
+        }
         return encoded.withColumns(codes)
 
     def save(self, path: str) -> None:

@@ -41,7 +41,9 @@ class CorrelationMatrix:
 
     def among(self, rows: Sequence[str], columns: Sequence[str]) -> np.ndarray:
         """The block of the matrix for the named rows and columns."""
-        return self.values[np.ix_([self.names.index(name) for name in rows], [self.names.index(name) for name in columns])]
+        return (
+            self.values[np.ix_([self.names.index(name) for name in rows], [self.names.index(name) for name in columns])]
+        )
 
 
 def _ranked_pairs(rows: DataFrame, key: str, values: str, width: int, grid: int | None) -> DataFrame:
@@ -91,7 +93,9 @@ def _tau_b(table: pd.DataFrame) -> pd.DataFrame:
     return table[["a", "b"]].head(1).assign(kendall=tau)
 
 
-def pairwise_correlations(rows: DataFrame, key: str, values: str, names: Sequence[str], kendall: bool = False) -> DataFrame:
+def pairwise_correlations(
+    rows: DataFrame, key: str, values: str, names: Sequence[str], kendall: bool = False
+) -> DataFrame:
     """``(a, b, rows, pearson, spearman)`` for every two series that share a row, over the rows they share.
 
     ``values`` is an array with one member per name, null where a series has a gap. Ties get their mean rank.

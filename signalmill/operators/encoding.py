@@ -38,7 +38,9 @@ class Dictionary:
     sizes: dict[str, int]
 
     @classmethod
-    def fit(cls, rows: DataFrame, fields: Sequence[str], null_is_level: bool = True, min_count: int = 1) -> "Dictionary":
+    def fit(
+        cls, rows: DataFrame, fields: Sequence[str], null_is_level: bool = True, min_count: int = 1
+    ) -> "Dictionary":
         """Number the levels seen at least ``min_count`` times: null first, then by value."""
         counts = level_counts(rows, fields).where(F.col("count") >= min_count)
         counts = counts if null_is_level else counts.dropna(subset=["level"])
@@ -182,4 +184,6 @@ def with_sparse_vectors(rows: DataFrame, entries: str, width: int, name: str = "
         values=F.col(entries)["value"].cast("array<double>"),
     )
     laid_out = rows.withColumn(name, F.struct(*layout)).drop(entries)
-    return materialize(laid_out, StructType([StructField(name, VectorUDT()) if f.name == name else f for f in laid_out.schema]))
+    return materialize(
+        laid_out, StructType([StructField(name, VectorUDT()) if f.name == name else f for f in laid_out.schema])
+    )

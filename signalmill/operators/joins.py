@@ -87,5 +87,7 @@ def key_overlap(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return (
         stacked.groupBy(*keys)
         .agg(F.bit_or("_side").alias("_sides"))
-        .agg(*named(left_only=F.count_if(sides == 1), in_both=F.count_if(sides == 3), right_only=F.count_if(sides == 2)))
+        .agg(
+            *named(left_only=F.count_if(sides == 1), in_both=F.count_if(sides == 3), right_only=F.count_if(sides == 2))
+        )
     )

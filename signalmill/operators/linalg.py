@@ -162,7 +162,9 @@ class SparseMatrix:
             {"row_block": random_below(row_blocks, "rows", "row"), "col_block": random_below(col_blocks, "cols", "col")}
         )
         if vector_count * row_blocks <= self.entry_count:
-            copies = vectors.withColumn("row_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(row_blocks - 1))))
+            copies = vectors.withColumn(
+                "row_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(row_blocks - 1)))
+            )
         else:
             copies = vectors.join(entries.select(F.col("col").alias("id"), "row_block").distinct(), "id")
         copies = copies.select("id", "vector", "row_block", random_below(col_blocks, "cols", "id").alias("col_block"))
@@ -184,7 +186,11 @@ class SparseMatrix:
             return _product_table(rows, parts["weight"].to_numpy(), *sums)
 
         tiles = row_blocks * col_blocks
-        parts = apply_to_tiles(entries, copies, F.col("row_block") * col_blocks + F.col("col_block"), tiles, multiply, _PRODUCT)
+        parts = apply_to_tiles(
+            entries, copies, F.col("row_block") * col_blocks + F.col("col_block"), tiles, multiply, _PRODUCT
+        )
         if col_blocks == 1:
             return parts
-        return parts.withColumn("block", random_below(tiles, "sums", "id")).groupBy("block").applyInArrow(add_up, _PRODUCT)
+        return parts.withColumn("block", random_below(tiles, "sums", "id")).groupBy("block").applyInArrow(
+            add_up, _PRODUCT
+        )

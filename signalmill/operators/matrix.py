@@ -49,7 +49,10 @@ class MatrixEncoder:
         """Add the row's non-zero ``(slot, feature, value)`` entries, in slot order from 1."""
 
         def entry(feature: str, offset: int):
-            slot, value = (F.lit(1), feature) if feature in self.imputer.fills else (F.col(f"{feature}_code"), F.lit(1.0))
+            slot, value = (F.lit(1), feature) if feature in self.imputer.fills else (
+                F.col(f"{feature}_code"),
+                F.lit(1.0),
+            )
             return F.struct(*named(slot=(slot + offset).cast("long"), feature=F.lit(feature), value=value))
 
         entries = F.array(*[entry(feature, offset) for feature, offset in self.offsets.items()])

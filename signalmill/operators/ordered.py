@@ -174,7 +174,9 @@ def _carry(measure: Measure, summary: str, partition: Sequence[str]) -> Column:
             return _over(replace(measure, frame=_Frame.BEFORE), partition, [_SLICE])
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[dict], hot: Column) -> DataFrame:
+def _with_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[dict], hot: Column
+) -> DataFrame:
     """Number each hot row's slice by a binary search among the cut points; other rows get one number."""
     columns = [*keys, *order]
     edges = F.sort_array(F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(rows.select(columns).schema)))
@@ -269,7 +271,9 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return OrderedGroups.of(rows, keys, order).scan(**{name: position()}).rows
 
 
-def top_k(rows: DataFrame, keys: Sequence[ColumnLike], order: Sequence[ColumnLike], k: int, name: str = "rank") -> DataFrame:
+def top_k(
+    rows: DataFrame, keys: Sequence[ColumnLike], order: Sequence[ColumnLike], k: int, name: str = "rank"
+) -> DataFrame:
     """The first ``k`` rows of each group, ranked from 1.
 
     Spark keeps only ``k`` rows per group in every map task (for ``k`` up to

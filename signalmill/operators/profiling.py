@@ -137,7 +137,9 @@ def drop_uninformative(rows: DataFrame, protect: Sequence[str] = (), **limits: f
 def value_kinds(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, kind, value_count, share, mixed)`` for the trimmed, non-empty values of text columns."""
     values = rows.unpivot([], list(columns), "column_name", "value").withColumn("value", F.trim("value"))
-    kind = first_rule({name: F.col("value").rlike(rf"(?i)\A({regex})\z") for name, regex in VALUE_KINDS.items()}, "text")
+    kind = first_rule(
+        {name: F.col("value").rlike(rf"(?i)\A({regex})\z") for name, regex in VALUE_KINDS.items()}, "text"
+    )
     counts = values.where(F.col("value") != "").groupBy("column_name", kind.alias("kind")).count()
     column = Window.partitionBy("column_name")
     shares = named(share=F.col("count") / F.sum("count").over(column), mixed=F.count("*").over(column) > 1)

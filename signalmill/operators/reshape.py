@@ -29,7 +29,9 @@ def token_rows(rows: DataFrame, keep: Sequence[ColumnLike], tokens: ColumnLike,
 
 def melt_numbers(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One ``(*keep, feature, value)`` row per row and feature; a value that is not finite becomes null."""
-    doubles = rows.selectExpr(*map(quoted, keep), *[f"cast({name} as double) as {name}" for name in map(quoted, features)])
+    doubles = rows.selectExpr(
+        *map(quoted, keep), *[f"cast({name} as double) as {name}" for name in map(quoted, features)]
+    )
     long = doubles.unpivot(list(keep), list(map(quoted, features)), "feature", "value")
     return long.withColumn("value", finite("value"))
 

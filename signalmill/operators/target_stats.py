@@ -58,7 +58,9 @@ def with_out_of_fold_counts(
     known = positives + negatives > 0
     return (
         lookup(rows, table, keys, profile=profile)
-        .withColumns({f"{prefix}_{name}": F.when(known, value).otherwise(NO_EVIDENCE) for name, value in features.items()})
+        .withColumns(
+            {f"{prefix}_{name}": F.when(known, value).otherwise(NO_EVIDENCE) for name, value in features.items()}
+        )
         .drop(*outcomes)
     )
 

@@ -1,13 +1,42 @@
 """Ad clicks and app installs: ingestion, features, exports, reports and conversion models."""
 
 from signalmill.plans.ads.audiences import approx_audience_reach, audience_tfidf, install_hour_svd
-from signalmill.plans.ads.behaviour import click_group_features, daily_install_counts, install_history_features, installed_category_pivot, neighbour_click_features, prior_click_counts, repeat_click_features
-from signalmill.plans.ads.conversion_models import conversion_balanced_bagging, conversion_baseline_submission, conversion_boosted_scores, conversion_leaf_factorization, conversion_leaf_logistic, conversion_logistic_scores, conversion_stacked_scores, hashed_click_model
+from signalmill.plans.ads.behaviour import (
+    click_group_features,
+    daily_install_counts,
+    install_history_features,
+    installed_category_pivot,
+    neighbour_click_features,
+    prior_click_counts,
+    repeat_click_features,
+)
+from signalmill.plans.ads.conversion_models import (
+    conversion_balanced_bagging,
+    conversion_baseline_submission,
+    conversion_boosted_scores,
+    conversion_leaf_factorization,
+    conversion_leaf_logistic,
+    conversion_logistic_scores,
+    conversion_stacked_scores,
+    hashed_click_model,
+)
 from signalmill.plans.ads.exports import conversion_field_export, hashed_click_features, one_hot_sparse_export
 from signalmill.plans.ads.feature_tables import conversion_feature_table, conversion_full_matrix
 from signalmill.plans.ads.ingest import click_enrichment, click_log_ingest
-from signalmill.plans.ads.rates import bayesian_smoothed_rates, conversion_delay, cross_target_encoding, history_rates, leave_one_out_history, out_of_fold_counts
-from signalmill.plans.ads.reports import approx_frequent_values, conversion_breakdown, feature_sparsity_profile, key_overlap_report
+from signalmill.plans.ads.rates import (
+    bayesian_smoothed_rates,
+    conversion_delay,
+    cross_target_encoding,
+    history_rates,
+    leave_one_out_history,
+    out_of_fold_counts,
+)
+from signalmill.plans.ads.reports import (
+    approx_frequent_values,
+    conversion_breakdown,
+    feature_sparsity_profile,
+    key_overlap_report,
+)
 from signalmill.plans.ads.samples import stratified_click_sample
 
 __all__ = [

@@ -7,7 +7,14 @@ from signalmill.functions.columns import named
 from signalmill.functions.numeric import flag, log_square_bucket
 from signalmill.operators.encoding import Dictionary, hashed_buckets, tally
 from signalmill.operators.skew import KeyProfile, lookup
-from signalmill.plans.ads.inputs import CLICK_FIELDS, is_labelled, is_unlabelled, read_clicks, read_creatives, read_users
+from signalmill.plans.ads.inputs import (
+    CLICK_FIELDS,
+    is_labelled,
+    is_unlabelled,
+    read_clicks,
+    read_creatives,
+    read_users,
+)
 from signalmill.runtime import map_concurrently, spread
 from signalmill.sources.sparse_text import field_item, hashed_index, read_sparse_lines, sparse_item, sparse_line
 from signalmill.sources.storage import materialize
@@ -83,7 +90,9 @@ def one_hot_sparse_export(spark: SparkSession, data_dir: str, output_dir: str |
     def build() -> DataFrame:
         encoded = dictionary.encode(read_clicks(spark, data_dir, heavy=True))
         items = [sparse_item(F.col(f"{field}_code") + offset) for field, offset in dictionary.offsets.items()]
-        return encoded.select("click_id", "label", *named(indices=dictionary.indices(), line=sparse_line("label", items)))
+        return encoded.select(
+            "click_id", "label", *named(indices=dictionary.indices(), line=sparse_line("label", items))
+        )
 
     lines = workspace.table("lines", build)
     parts = {"train": lines.where(is_labelled()), "test": lines.where(~is_labelled())}
@@ -95,7 +104,9 @@ def one_hot_sparse_export(spark: SparkSession, data_dir: str, output_dir: str |
             raise RuntimeError(f"the {split} export does not read back as it was written")
 
     map_concurrently(spark, export, parts)
-    return lines.select("click_id", "line", *named(active=F.size("indices"), width=F.lit(dictionary.width).cast("long")))
+    return lines.select(
+        "click_id", "line", *named(active=F.size("indices"), width=F.lit(dictionary.width).cast("long"))
+    )
 
 
 def _fingerprint(rows: DataFrame) -> tuple:

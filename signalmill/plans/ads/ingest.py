@@ -74,5 +74,7 @@ def click_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None
     columns = ("click_id", "day", "hour", *ad, *user)
     workspace = Workspace.open(spark, "click_enrichment", output_dir)
     days = click_days(spark, data_dir)
-    stored = workspace.partitions("clicks", ["day"], days, lambda _: read_clicks(spark, data_dir, ad, user).select(*columns))
+    stored = workspace.partitions(
+        "clicks", ["day"], days, lambda _: read_clicks(spark, data_dir, ad, user).select(*columns)
+    )
     return stored.select(*columns)

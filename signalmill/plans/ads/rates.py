@@ -14,7 +14,15 @@ from signalmill.operators.history import history_rate
 from signalmill.operators.reshape import stack_tables
 from signalmill.operators.skew import KeyProfile
 from signalmill.operators.target_stats import BetaPrior, leave_one_out_lists, target_encode, with_out_of_fold_counts
-from signalmill.plans.ads.inputs import AD_ATTRIBUTES, USER_ATTRIBUTES, VALIDATION_DAY, click_days, is_labelled, read_clicks, read_pairs
+from signalmill.plans.ads.inputs import (
+    AD_ATTRIBUTES,
+    USER_ATTRIBUTES,
+    VALIDATION_DAY,
+    click_days,
+    is_labelled,
+    read_clicks,
+    read_pairs,
+)
 from signalmill.sources.storage import materialize
 from signalmill.sources.tables import read_table
 from signalmill.sources.workspace import Workspace
@@ -121,7 +129,10 @@ def cross_target_encoding(
     clicks = read_clicks(spark, data_dir, AD_ATTRIBUTES, USER_ATTRIBUTES)
     columns = dict.fromkeys(["click_id", "day", "label", *[column for keys in crosses for column in keys]])
     clicks = materialize(clicks.select(*columns))
-    training, encoded = clicks.where(is_labelled() & (F.col("day") < validation_day)), clicks.where(F.col("day") >= validation_day)
+    training, encoded = (
+        clicks.where(is_labelled() & (F.col("day") < validation_day)),
+        clicks.where(F.col("day") >= validation_day),
+    )
     names = ["_".join([*[key.removesuffix("_id") for key in keys], "mean"]) for keys in crosses]
     for name, keys in zip(names, crosses):
         encoded = target_encode(encoded, training, keys, "label", name, shrinkage)

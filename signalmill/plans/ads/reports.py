@@ -34,7 +34,9 @@ DIMENSIONS = (
 FREQUENCY_BUCKETS = [2**power for power in range(11)]
 
 
-def conversion_breakdown(spark: SparkSession, data_dir: str, dimensions: Sequence[Sequence[str]] = DIMENSIONS) -> DataFrame:
+def conversion_breakdown(
+    spark: SparkSession, data_dir: str, dimensions: Sequence[Sequence[str]] = DIMENSIONS
+) -> DataFrame:
     """Show how volume and conversion rate vary along click, creative and user columns, and pairs of them."""
     wanted = {column for dimension in dimensions for column in dimension}
     ad, user = ([column for column in columns if column in wanted] for columns in (AD_ATTRIBUTES, USER_ATTRIBUTES))
@@ -74,4 +76,6 @@ def feature_sparsity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Find the users, creatives and slots that each account for a noticeable share of all clicks."""
     clicks = read_table(spark, data_dir, "ad_clicks")
-    return frequent_values(clicks, ["user_id", "creative_id", "position_id"], min_share).withColumnRenamed("count", "clicks")
+    return frequent_values(clicks, ["user_id", "creative_id", "position_id"], min_share).withColumnRenamed(
+        "count", "clicks"
+    )

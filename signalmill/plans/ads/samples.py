@@ -33,5 +33,7 @@ def stratified_click_sample(
         return workspace.table(name, samples[name].mark(clicks, "chosen").where("chosen").drop("chosen"))
 
     map_concurrently(spark, store, samples)
-    marked = downsampled.mark(stratified.mark(clicks.select("click_id", "day", "label"), "in_stratified"), "in_downsampled")
+    marked = downsampled.mark(
+        stratified.mark(clicks.select("click_id", "day", "label"), "in_stratified"), "in_downsampled"
+    )
     return marked.withColumn("class_weight", balance.row_weight("label"))

@@ -2,10 +2,36 @@
 
 from signalmill.plans.credit.activity import loan_lookback_features, log_gap_histogram
 from signalmill.plans.credit.bins import category_woe_table, chimerge_bins, monotone_bins, tree_bins, woe_encoding
-from signalmill.plans.credit.default_models import credit_scorecard, edited_oversampling, loan_default_search, loan_vote_ensemble, minority_oversampling, neighbour_vote_classifier
-from signalmill.plans.credit.exploration import column_summary, correlation_matrix, distant_loans, outlier_flags, value_kind_profile
-from signalmill.plans.credit.preparation import auto_feature_matrix, capped_and_random_fill, loan_auto_clean, scaled_polynomial_features, sparse_row_filter, wide_deep_inputs
-from signalmill.plans.credit.selection import iv_correlation_selection, model_feature_ranking, stepwise_logit, univariate_feature_scores, vif_elimination
+from signalmill.plans.credit.default_models import (
+    credit_scorecard,
+    edited_oversampling,
+    loan_default_search,
+    loan_vote_ensemble,
+    minority_oversampling,
+    neighbour_vote_classifier,
+)
+from signalmill.plans.credit.exploration import (
+    column_summary,
+    correlation_matrix,
+    distant_loans,
+    outlier_flags,
+    value_kind_profile,
+)
+from signalmill.plans.credit.preparation import (
+    auto_feature_matrix,
+    capped_and_random_fill,
+    loan_auto_clean,
+    scaled_polynomial_features,
+    sparse_row_filter,
+    wide_deep_inputs,
+)
+from signalmill.plans.credit.selection import (
+    iv_correlation_selection,
+    model_feature_ranking,
+    stepwise_logit,
+    univariate_feature_scores,
+    vif_elimination,
+)
 
 __all__ = [
     "auto_feature_matrix",

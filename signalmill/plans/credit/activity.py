@@ -64,7 +64,9 @@ def with_lookbacks(loans: DataFrame, logs: DataFrame, windows: Sequence[int] = W
         flags={name: ("changed_field", field) for name, field in WATCHED_FIELDS.items()},
         weight="count",
     )
-    ratios = [f"try_divide({a}_{days}, {b}_{days}) as {name}_{days}" for name, (a, b) in RATIOS.items() for days in windows]
+    ratios = [
+        f"try_divide({a}_{days}, {b}_{days}) as {name}_{days}" for name, (a, b) in RATIOS.items() for days in windows
+    ]
     return loans.join(counts, "loan_id", "left").fillna(0, counts.columns[1:]).selectExpr("*", *ratios)
 
 
@@ -85,7 +87,9 @@ def loan_lookback_features(
         lambda: workspace.table("loans", lambda: with_lookbacks(read_loans(spark, data_dir), logs, windows)),
         lambda: workspace.report("dates", quality),
     )
-    periods = [f"struct({days} as window_days, {', '.join(f'{m}_{days} as {m}' for m in MEASURES)})" for days in windows]
+    periods = [
+        f"struct({days} as window_days, {', '.join(f'{m}_{days} as {m}' for m in MEASURES)})" for days in windows
+    ]
     return wide.selectExpr("loan_id", f"inline(array({', '.join(periods)}))")
 
 

@@ -25,11 +25,15 @@ def chimerge_bins(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, features: Sequence[str] = BUREAU, max_bins: int = 5
 ) -> DataFrame:
     """Merge each feature's values into a few bins along which the default rate moves one way; save the cuts."""
-    merged = binning.chi_merge(binning.outcome_distribution(_ordinary_values(spark, data_dir, features), "target"), max_bins)
+    merged = binning.chi_merge(
+        binning.outcome_distribution(_ordinary_values(spark, data_dir, features), "target"), max_bins
+    )
     cuts = [(feature, [part.high for part in bins[:-1]], [NO_RECORD]) for feature, bins in merged.items()]
     table = small_table(spark, cuts, "feature string, cut_points array<double>, special_values array<double>")
     Workspace.open(spark, "chimerge_bins", output_dir).table("cut_points", table.coalesce(1))
-    rows = [(feature, n, part.high, part.rows, part.bads) for feature, bins in merged.items() for n, part in enumerate(bins)]
+    rows = [
+        (feature, n, part.high, part.rows, part.bads) for feature, bins in merged.items() for n, part in enumerate(bins)
+    ]
     return small_table(spark, rows, "feature string, bin int, upper_value double, loans bigint, bads bigint")
 
 
@@ -72,7 +76,9 @@ def category_woe_table(
 
     def build() -> DataFrame:
         texts = [or_else(F.upper(F.trim(F.col(name).cast("string"))), "missing").alias(name) for name in features]
-        levels = read_training_loans(spark, data_dir).select("target", *texts).unpivot("target", None, "feature", "level")
+        levels = read_training_loans(spark, data_dir).select("target", *texts).unpivot(
+            "target", None, "feature", "level"
+        )
         return level_weights(levels, "target").withColumnRenamed("rows", "loans")
 
     return Workspace.open(spark, "category_woe_table", output_dir).table("weights", build)
@@ -84,7 +90,9 @@ def woe_encoding(
     """Save percentile bins with their weights of evidence, and encode every loan from the saved table."""
     workspace = Workspace.open(spark, "woe_encoding", output_dir)
     train = read_training_loans(spark, data_dir)
-    saved = workspace.output("bins", lambda path: WoeEncoder.at_percentiles(train, features, "target", [NO_RECORD]).save(path))
+    saved = workspace.output(
+        "bins", lambda path: WoeEncoder.at_percentiles(train, features, "target", [NO_RECORD]).save(path)
+    )
     encoder = WoeEncoder.load(saved)
 
     def cell(name: str) -> Column:

@@ -106,14 +106,20 @@ def loan_default_search(
         return small_table(spark, [], schema)
     weight = F.when(F.col("target") == 1, balance.positive_weight).otherwise(1.0)
     encoded = encoder.transform(train).select("loan_id", "features", *named(label="target", weight=weight))
-    boosters = {n: boosted_trees(trees, depth, rate, weightCol="weight") for n, (depth, trees, rate) in enumerate(trials, 1)}
+    boosters = {
+        n: boosted_trees(trees, depth, rate, weightCol="weight") for n, (depth, trees, rate) in enumerate(trials, 1)
+    }
 
     with training_set(materialize(stratified_folds(encoded, ["label"], "loan_id", folds)), ["loan_id"]) as training:
 
         def run(trial: int) -> Row:
-            setting = [F.lit(v).alias(name) for name, v in zip(("max_depth", "trees", "learning_rate"), trials[trial - 1])]
+            setting = [
+                F.lit(v).alias(name) for name, v in zip(("max_depth", "trees", "learning_rate"), trials[trial - 1])
+            ]
             result = workspace.table(
-                f"trials/trial={trial}", lambda: cross_validated_auc(training, boosters[trial], folds).select(*setting, "*")
+                f"trials/trial={trial}", lambda: cross_validated_auc(training, boosters[trial], folds).select(
+                    *setting, "*"
+                )
             )
             return result.first()
 
@@ -137,9 +143,13 @@ def loan_vote_ensemble(
     """
     loans = read_loans(spark, data_dir).select("loan_id", "target", *features)
     train = loans.where(has_outcome())
-    imputer, balance = concurrently(spark, lambda: Imputer.fit(train, median=features), lambda: ClassBalance.of(train, "target"))
+    imputer, balance = concurrently(
+        spark, lambda: Imputer.fit(train, median=features), lambda: ClassBalance.of(train, "target")
+    )
     encoded = TreeEncoder({}, list(features)).transform(imputer.transform(loans).fillna(0.0, list(features)))
-    weighted = encoded.where(has_outcome()).withColumns({"label": F.col("target"), "weight": balance.row_weight("target")})
+    weighted = encoded.where(has_outcome()).withColumns(
+        {"label": F.col("target"), "weight": balance.row_weight("target")}
+    )
     voters = {
         "logit": LogisticRegression(regParam=0.01, weightCol="weight"),
         "tree": DecisionTreeClassifier(maxDepth=4, minInstancesPerNode=30, weightCol="weight"),
@@ -166,7 +176,9 @@ def minority_oversampling(spark: SparkSession, data_dir: str, features: Sequence
     """Invent as many defaults as it takes to match the repaid loans, each between two similar real ones."""
     points = read_points(spark, data_dir, features)
     balance = ClassBalance.of(points, "label")
-    invented = synthesize_between_neighbours(points.where("label = 1"), len(features), balance.negatives - balance.positives)
+    invented = synthesize_between_neighbours(
+        points.where("label = 1"), len(features), balance.negatives - balance.positives
+    )
     return invented.withColumns({name: F.col("vector")[index] for index, name in enumerate(features)}).drop("vector")
 
 
@@ -180,7 +192,9 @@ def edited_oversampling(spark: SparkSession, data_dir: str, features: Sequence[s
     points = real.select(*named(base_id="id", copy=F.lit(0)), "label", "vector").union(
         invented.select("base_id", "copy", F.lit(1), F.array(*features))
     )
-    kept = edit_by_neighbours(materialize(number_rows(materialize(points), [], ["copy", "base_id"], "id")), len(features))
+    kept = edit_by_neighbours(
+        materialize(number_rows(materialize(points), [], ["copy", "base_id"], "id")), len(features)
+    )
     figures = [F.col("vector")[index].alias(name) for index, name in enumerate(features)]
     return kept.select("base_id", "copy", F.col("label").alias("target"), *figures)
 

@@ -41,7 +41,9 @@ def loan_auto_clean(spark: SparkSession, data_dir: str, output_dir: str | None =
     workspace = Workspace.open(spark, "loan_auto_clean", output_dir)
     numbers = ("weblog_1", "third_party_1", "third_party_5")
     loans = read_loans(spark, data_dir).select("loan_id", "target", *PERSONAL, *numbers)
-    train, test = clean_train_and_test(workspace, loans.where(has_outcome()), loans.where(~has_outcome()), PERSONAL, numbers)
+    train, test = clean_train_and_test(
+        workspace, loans.where(has_outcome()), loans.where(~has_outcome()), PERSONAL, numbers
+    )
     gaps = total(f"{name}_missing" for name in (*PERSONAL, *numbers))
     return train.unionByName(test).select(
         "loan_id",
@@ -129,7 +131,9 @@ def auto_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     workspace = Workspace.open(spark, "auto_feature_matrix", output_dir)
     loans = read_loans(spark, data_dir)
-    saved = workspace.output("encoder", lambda path: MatrixEncoder.fit(loans.where(has_outcome()).drop(*IDENTITY)).save(path))
+    saved = workspace.output(
+        "encoder", lambda path: MatrixEncoder.fit(loans.where(has_outcome()).drop(*IDENTITY)).save(path)
+    )
     encoded = MatrixEncoder.load(saved).transform(spread(loans, "loan_id"))
     matrix = workspace.table("matrix", encoded.select("loan_id", "target", "entries"))
     items = F.transform("entries", lambda entry: sparse_item(entry["slot"], entry["value"]))

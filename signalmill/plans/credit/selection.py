@@ -65,7 +65,9 @@ def vif_elimination(
     return small_table(spark, rows, "feature string, dropped_round int, vif double")
 
 
-def univariate_feature_scores(spark: SparkSession, data_dir: str, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+def univariate_feature_scores(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = NUMERIC_FEATURES
+) -> DataFrame:
     """Score each feature on its own against default, by chi-square and mutual information; gaps count as 0."""
     values = melt_numbers(read_training_loans(spark, data_dir), features, keep=["target"])
     scores = univariate_scores(values.withColumn("value", or_else(non_negative("value"), 0.0)), "target")
@@ -75,7 +77,10 @@ def univariate_feature_scores(spark: SparkSession, data_dir: str, features: Sequ
 
 
 def model_feature_ranking(
-    spark: SparkSession, data_dir: str, features: Sequence[str] = ("weblog_4", *NUMERIC_FEATURES), penalty: float = 0.002
+    spark: SparkSession, data_dir: str, features: Sequence[str] = (
+        "weblog_4",
+        *NUMERIC_FEATURES,
+    ), penalty: float = 0.002
 ) -> DataFrame:
     """Rank features by a forest's importances, beside their weights per standard deviation in a lasso logit.
 
@@ -91,7 +96,10 @@ def model_feature_ranking(
         )
     weights = dict.fromkeys(features, 0.0)
     if lasso:
-        weights = {name: float(raw) * scaler.statistics[name]["sd"] for name, raw in zip(features, lasso.coefficients.toArray())}
+        weights = {
+            name: float(raw) * scaler.statistics[name]["sd"]
+            for name, raw in zip(features, lasso.coefficients.toArray())
+        }
     importances = TreeModel(encoder, forest).importances()
     ranks, median = _ranks(importances), statistics.median(importances.values())
     rows = [(name, share, weights[name], ranks[name], share > median) for name, share in importances.items()]

@@ -89,7 +89,9 @@ def lookalike_scores(
     def encode() -> DataFrame:
         ad = hashed_entries(level_tokens(["creative_id", *AD_IDS]), 0, buckets).alias("ad")
         fields = F.filter(last_entries("entries"), lambda entry: entry["key"] != "uid")
-        tokens = F.transform(fields, lambda entry: F.transform(entry["value"], lambda t: F.concat_ws(" ", entry["key"], t)))
+        tokens = F.transform(
+            fields, lambda entry: F.transform(entry["value"], lambda t: F.concat_ws(" ", entry["key"], t))
+        )
         users = read_profiles(spark, data_dir).withColumn("age_band", band("age", AGE_EDGES))
         person = F.concat(
             hashed_entries(level_tokens(["age_band", *DEMOGRAPHICS]), 1, buckets),
@@ -115,7 +117,10 @@ def lookalike_scores(
         return workspace.model("model", Predictor, fit).score(pairs.where("split != 'train'"), "score").drop("features")
 
     scores = workspace.table("scores", score)
-    valid, test = scores.where("split = 'valid'"), scores.where("split = 'test'").select("creative_id", "user_id", "score")
+    valid, test = (
+        scores.where("split = 'valid'"),
+        scores.where("split = 'test'").select("creative_id", "user_id", "score"),
+    )
     concurrently(
         spark,
         lambda: workspace.report("validation", lambda: mean_group_auc(valid, "score", "label", "creative_id")),

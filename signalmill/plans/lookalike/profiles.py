@@ -38,7 +38,9 @@ def lookalike_profile_parse(spark: SparkSession, data_dir: str, output_dir: str
     )
     workspace.table("users", lambda: widen_map(parsed, "fields"))
     long = parsed.select("user_id", F.explode("fields").alias("field", "tokens"))
-    return long.select("user_id", "field", *named(field_values=F.array_join("tokens", " "), value_count=F.size("tokens")))
+    return long.select(
+        "user_id", "field", *named(field_values=F.array_join("tokens", " "), value_count=F.size("tokens"))
+    )
 
 
 def interest_embeddings(

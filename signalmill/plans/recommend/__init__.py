@@ -1,8 +1,19 @@
 """Similar products, neighbour tables and recommenders."""
 
 from signalmill.plans.recommend.interactions import interaction_sequences, interaction_splits, latest_rating_merge
-from signalmill.plans.recommend.recommenders import rating_factorization, rating_factorization_machine, topic_recommender
-from signalmill.plans.recommend.similar_items import approx_nearest_neighbours, item_context_lines, item_embeddings, nearest_neighbours, similar_product_search, word_product_search
+from signalmill.plans.recommend.recommenders import (
+    rating_factorization,
+    rating_factorization_machine,
+    topic_recommender,
+)
+from signalmill.plans.recommend.similar_items import (
+    approx_nearest_neighbours,
+    item_context_lines,
+    item_embeddings,
+    nearest_neighbours,
+    similar_product_search,
+    word_product_search,
+)
 
 __all__ = [
     "approx_nearest_neighbours",

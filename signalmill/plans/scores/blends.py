@@ -53,7 +53,9 @@ def rank_average_blend(spark: SparkSession, data_dir: str, output_dir: str | Non
     workspace = Workspace.open(spark, "rank_average_blend", output_dir)
 
     def build() -> DataFrame:
-        return rank_blend(read_scores(spark, data_dir), "instance_id", "model_name", "prob").withColumnRenamed("blend", "prob")
+        return rank_blend(read_scores(spark, data_dir), "instance_id", "model_name", "prob").withColumnRenamed(
+            "blend", "prob"
+        )
 
     blend = workspace.table("blend", build)
     workspace.csv("submission", blend.select("instance_id", "prob"), ["instance_id"])
@@ -72,7 +74,9 @@ def holdout_linear_blend(
     labelled = F.col("label").isin(0, 1)
     split = first_rule({"fit": labelled & (F.pmod("instance_id", F.lit(10)) < 3), "check": labelled}, "unlabelled")
     instances = workspace.table("instances", wide.dropna(subset=list(models)).withColumn("split", split))
-    blend = workspace.model("weights", LinearBlend, lambda: LinearBlend.fit(instances.where("split = 'fit'"), models, "label"))
+    blend = workspace.model(
+        "weights", LinearBlend, lambda: LinearBlend.fit(instances.where("split = 'fit'"), models, "label")
+    )
     blended = instances.where(F.lit(blend.rows > 0)).withColumn("blend", blend.score())
     check = blended.where("split = 'check'").unpivot(["creative_id", "label"], [*models, "blend"], "model", "score")
     workspace.report("check", lambda: mean_group_auc(check, "score", "label", "creative_id", ["model"]))

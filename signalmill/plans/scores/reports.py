@@ -48,7 +48,9 @@ def classification_report(spark: SparkSession, data_dir: str, threshold: float =
 def score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two models on the instances that both scored; the less they agree, the more a blend gains."""
     scores = read_table(spark, data_dir, "model_scores").where(is_probability())
-    models = sorted(row[0] for row in collect_bounded(scores.select(*BY_MODEL).distinct(), MAX_COMPARED_MODELS, "models"))
+    models = sorted(
+        row[0] for row in collect_bounded(scores.select(*BY_MODEL).distinct(), MAX_COMPARED_MODELS, "models")
+    )
     probs = F.array(*[F.max(F.when(F.col("model_name") == model, F.col("prob"))) for model in models])
     wide = materialize(scores.groupBy("instance_id").agg(probs.cast("array<double>").alias("probs")))
     pairs = pairwise_correlations(wide, "instance_id", "probs", models, kendall=True)

@@ -1,7 +1,16 @@
 """Customer targeting from shop actions."""
 
 from signalmill.plans.targeting.audience import churn_segment_models, targeting_audience
-from signalmill.plans.targeting.behaviour import ab_test, action_log_cleanup, approx_quantile_bins, preference_flatten, product_group_windows, recent_hour_activity, targeting_snapshots, user_activity_profile
+from signalmill.plans.targeting.behaviour import (
+    ab_test,
+    action_log_cleanup,
+    approx_quantile_bins,
+    preference_flatten,
+    product_group_windows,
+    recent_hour_activity,
+    targeting_snapshots,
+    user_activity_profile,
+)
 from signalmill.plans.targeting.offers import next_category_model, product_recommendations
 
 __all__ = [

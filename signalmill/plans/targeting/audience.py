@@ -62,11 +62,15 @@ class _Campaign:
     @cached_property
     def encoder(self) -> TreeEncoder:
         numeric = self.sample.drop(*SNAPSHOT_KEYS, *PROFILE_LEVELS, "label").columns
-        return self.workspace.model("encoder", TreeEncoder, lambda: TreeEncoder.fit(self.sample, PROFILE_LEVELS, numeric))
+        return self.workspace.model(
+            "encoder", TreeEncoder, lambda: TreeEncoder.fit(self.sample, PROFILE_LEVELS, numeric)
+        )
 
     @cached_property
     def encoded(self) -> DataFrame:
-        return self.workspace.table("encoded", self.encoder.transform(self.sample).select(*SNAPSHOT_KEYS, "label", "features"))
+        return self.workspace.table(
+            "encoded", self.encoder.transform(self.sample).select(*SNAPSHOT_KEYS, "label", "features")
+        )
 
     @cached_property
     def model(self) -> Predictor:
@@ -139,7 +143,9 @@ def _churn_examples(spark: SparkSession, data_dir: str, cutoff: date, period_day
     users = daily.groupBy("user_id").agg(*named(**features, label=F.max(flag(age <= 0)))).where("active_days > 0")
     profiled = users.join(read_table(spark, data_dir, "user_profiles"), "user_id", "left")
     logs = [F.log1p(or_else(non_negative(name), 0)) for name in (*features, "age", "education", "have_baby")]
-    return profiled.select("user_id", "label", *named(segment=or_else("gender", 0), features=array_to_vector(F.array(*logs))))
+    return profiled.select(
+        "user_id", "label", *named(segment=or_else("gender", 0), features=array_to_vector(F.array(*logs)))
+    )
 
 
 def churn_segment_models(

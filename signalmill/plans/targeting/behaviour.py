@@ -48,7 +48,9 @@ def action_log_cleanup(spark: SparkSession, data_dir: str, start: date = FIRST_D
     filled = fill_from_neighbours(browses, ["browser"], ["action_time", "action_id"], "filled_duration")
     days_from_start = F.datediff(F.col("action_time").cast("date"), F.lit(start))
     return filled.unionByName(actions.where(F.col("browser").isNull())).select(
-        "action_id", "copies", *named(**calendar_features("action_time"), days_from_start=days_from_start), "filled_duration"
+        "action_id", "copies", *named(
+            **calendar_features("action_time"), days_from_start=days_from_start
+        ), "filled_duration"
     )
 
 
@@ -92,7 +94,9 @@ def product_group_windows(
     in_reach = F.col("action_time") >= midnight(last_day - timedelta(max(spans) - 1))
     recent = actions.where(in_reach & (is_action(BROWSE) | is_action(PURCHASE)))
     banded = lookup(recent, segments, ["product_id"]).fillna(-1, list(bands))
-    totals = span_totals(banded, ["user_id", *bands], F.datediff(F.lit(last_day), "day"), spans, inputs.shopping_measures())
+    totals = span_totals(
+        banded, ["user_id", *bands], F.datediff(F.lit(last_day), "day"), spans, inputs.shopping_measures()
+    )
     return totals.withColumnsRenamed({"span": "span_days", "active": "active_days"})
 
 
@@ -149,7 +153,9 @@ def preference_flatten(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Give every user a weight for every category that any preference object names; also stored as a wide table."""
     workspace = Workspace.open(spark, "preference_flatten", output_dir)
     profiles = spread(read_table(spark, data_dir, "user_profiles"), "user_id")
-    users = workspace.table("preferences", inputs.with_preferences(profiles).select("user_id", "readable", "preferences"))
+    users = workspace.table(
+        "preferences", inputs.with_preferences(profiles).select("user_id", "readable", "preferences")
+    )
     workspace.table("users", lambda: widen_map(users, "preferences", default=0.0))
     categories = users.select(F.explode(F.map_keys("preferences")).alias("category")).distinct()
     weight = or_else(F.try_element_at("preferences", "category"), 0.0)

@@ -15,7 +15,14 @@ from signalmill.operators.evaluation import confusion_matrix
 from signalmill.operators.joins import attach_tables, for_each
 from signalmill.operators.ordered import number_rows, top_k
 from signalmill.operators.skew import lookup
-from signalmill.plans.targeting.inputs import CUTOFF, PROFILE_LEVELS, PURCHASE, is_action, read_actions, with_preferences
+from signalmill.plans.targeting.inputs import (
+    CUTOFF,
+    PROFILE_LEVELS,
+    PURCHASE,
+    is_action,
+    read_actions,
+    with_preferences,
+)
 from signalmill.runtime import concurrently, spread
 from signalmill.sources.storage import materialize
 from signalmill.sources.tables import read_table
@@ -59,11 +66,15 @@ def product_recommendations(
     users = _store_profiles(workspace, data_dir)
     catalogue = read_table(spark, data_dir, "products")
     attributes = ["price", "period_days", "item_condition", "shipping", "featured"]
-    products = catalogue.select("product_id", or_else(path_level("category_path", 0), "missing").alias("category"), *attributes)
+    products = catalogue.select(
+        "product_id", or_else(path_level("category_path", 0), "missing").alias("category"), *attributes
+    )
 
     def fit() -> TreeModel:
         bought = read_actions(spark, data_dir, "product_id", before=cutoff).where(is_action(PURCHASE))
-        purchases = lookup(bought.select("user_id", "product_id").distinct(), products.select("product_id"), ["product_id"], "semi")
+        purchases = lookup(
+            bought.select("user_id", "product_id").distinct(), products.select("product_id"), ["product_id"], "semi"
+        )
         sides = [(["user_id"], users), (["product_id"], products)]
         examples = materialize(_with_preference(attach_tables(_purchase_examples(purchases, products), sides)))
         encoder = TreeEncoder.fit(examples, ["category", *PROFILE_LEVELS], ["preference", "age", *attributes])
@@ -80,7 +91,9 @@ def product_recommendations(
         return best.select("user_id", "category", "rank", "product_id", "score")
 
     best = workspace.table("recommendations", recommend)
-    workspace.csv("offers", lambda: attach_tables(best, [(["product_id"], catalogue.select("product_id", "title", "price"))]))
+    workspace.csv(
+        "offers", lambda: attach_tables(best, [(["product_id"], catalogue.select("product_id", "title", "price"))])
+    )
     return best
 
 
@@ -93,12 +106,16 @@ def _category_rows(cases: DataFrame, past: DataFrame, categories: DataFrame, use
     """One row per ``(user_id, as_of)`` case and category, with what the user had done in that category by then."""
     case = ["user_id", "as_of"]
     activity = past.where(F.col("day") < F.col("as_of")).groupBy(*case, "category").agg(
-        *named(actions=F.count("*"), purchases=F.count_if(is_action(PURCHASE)), idle_days=F.datediff("as_of", F.max("day")))
+        *named(
+            actions=F.count("*"), purchases=F.count_if(is_action(PURCHASE)), idle_days=F.datediff("as_of", F.max("day"))
+        )
     )
     rows = _with_preference(for_each(cases.join(users, "user_id", "left"), categories))
     rows = rows.join(activity, [*case, "category"], "left").fillna(0, ["actions", "purchases"])
     whole = Window.partitionBy(*case)
-    return rows.withColumns({f"{name}_share": ratio(name, F.sum(name).over(whole)) for name in ("actions", "purchases")})
+    return rows.withColumns(
+        {f"{name}_share": ratio(name, F.sum(name).over(whole)) for name in ("actions", "purchases")}
+    )
 
 
 def next_category_model(
@@ -111,11 +128,15 @@ def next_category_model(
     the predictions with the purchases that followed.
     """
     workspace = Workspace.open(spark, "next_category_model", output_dir)
-    products = read_table(spark, data_dir, "products").select("product_id", path_level("category_path", 0).alias("category"))
+    products = read_table(spark, data_dir, "products").select(
+        "product_id", path_level("category_path", 0).alias("category")
+    )
     users, actions = concurrently(
         spark,
         lambda: _store_profiles(workspace, data_dir),
-        lambda: workspace.table("actions", lambda: lookup(read_actions(spark, data_dir, "product_id"), products, ["product_id"])),
+        lambda: workspace.table(
+            "actions", lambda: lookup(read_actions(spark, data_dir, "product_id"), products, ["product_id"])
+        ),
     )
     past, categories = actions.where(F.col("day") < cutoff), products.select("category").dropna().distinct()
 
@@ -136,14 +157,21 @@ def next_category_model(
             lambda: _category_rows(current.select("user_id", "as_of").distinct(), current, categories, users),
         )
         case = ["user_id", "as_of"]
-        scored = model.score(rows, "prob").withColumn("prob", ratio("prob", F.sum("prob").over(Window.partitionBy(*case)), 0))
+        scored = model.score(rows, "prob").withColumn(
+            "prob", ratio("prob", F.sum("prob").over(Window.partitionBy(*case)), 0)
+        )
         return top_k(scored, case, [F.desc("prob"), "category"], choices).select("user_id", "rank", "category", "prob")
 
     predictions = workspace.table("predictions", predict)
     judged = predictions.join(_first_purchases(actions.where(F.col("day") >= cutoff), ["user_id"]), "user_id")
     hit, first = F.col("category") == F.col("bought"), F.col("rank") == 1
-    rates = [ratio(F.count_if(hit & (F.col("rank") <= n)), F.count_if(first)).alias(f"hit_rate_{n}") for n in range(1, choices + 1)]
-    errors = confusion_matrix(judged.where(first & ~hit), "bought", "category").orderBy(F.desc("count"), "bought", "category")
+    rates = [
+        ratio(F.count_if(hit & (F.col("rank") <= n)), F.count_if(first)).alias(f"hit_rate_{n}")
+        for n in range(1, choices + 1)
+    ]
+    errors = confusion_matrix(judged.where(first & ~hit), "bought", "category").orderBy(
+        F.desc("count"), "bought", "category"
+    )
     concurrently(
         spark,
         lambda: workspace.report("hit_rates", judged.agg(F.count_if(first).alias("users"), *rates)),

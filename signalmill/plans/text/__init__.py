@@ -1,6 +1,11 @@
 """Reviews and product texts: corpora, term weights, topics and text models."""
 
-from signalmill.plans.text.corpora import category_labelled_corpus, clean_token_corpus, review_record_scan, review_tagged_corpus
+from signalmill.plans.text.corpora import (
+    category_labelled_corpus,
+    clean_token_corpus,
+    review_record_scan,
+    review_tagged_corpus,
+)
 from signalmill.plans.text.prices import listing_price_model, listing_price_stack
 from signalmill.plans.text.term_features import keyword_profiles, listing_ngram_features, review_phrases, review_tfidf
 from signalmill.plans.text.text_models import review_word_embeddings, text_category_network

@@ -47,7 +47,10 @@ def _listings(workspace: Workspace, data_dir: str) -> DataFrame:
 def _store_prices(workspace: Workspace, scored: DataFrame, log_price: Column) -> DataFrame:
     suggestion = F.expm1(clip(log_price, 0.0, 700.0)).alias("predicted_price")
     prices = workspace.table("prices", scored.select("product_id", "split", suggestion, "price"))
-    valid, test = prices.where("split = 'valid'"), prices.where("split = 'test'").select("product_id", "predicted_price")
+    valid, test = (
+        prices.where("split = 'valid'"),
+        prices.where("split = 'test'").select("product_id", "predicted_price"),
+    )
     concurrently(
         workspace.spark,
         lambda: workspace.report("validation", regression_metrics(valid, "price", "predicted_price")),
@@ -58,7 +61,9 @@ def _store_prices(workspace: Workspace, scored: DataFrame, log_price: Column) ->
 
 def _text_vectors(listings: DataFrame) -> DataFrame:
     """Sparse ``features``: indicators of the attributes, and a unit-length bag of terms for each text field."""
-    bags = [hashed_entries(field, block, TEXT_BUCKETS, unit_length=True) for block, field in enumerate(LISTING_FIELDS, 1)]
+    bags = [
+        hashed_entries(field, block, TEXT_BUCKETS, unit_length=True) for block, field in enumerate(LISTING_FIELDS, 1)
+    ]
     entries = F.concat(hashed_entries(level_tokens(ATTRIBUTES), 0, TEXT_BUCKETS), *bags).alias("entries")
     rows = with_listing_terms(listings).select("product_id", "split", "price", "label", *ATTRIBUTES, entries)
     return with_sparse_vectors(rows, "entries", (1 + len(bags)) * TEXT_BUCKETS)
@@ -76,7 +81,9 @@ def listing_price_model(spark: SparkSession, data_dir: str, output_dir: str | No
 
     def fit_linear() -> Predictor:
         with training_set(listings.where(is_train), ["product_id"]) as training:
-            ridge = LinearRegression(regParam=2 / max(training.count(), 1), standardization=False, maxIter=40, solver="l-bfgs")
+            ridge = LinearRegression(
+                regParam=2 / max(training.count(), 1), standardization=False, maxIter=40, solver="l-bfgs"
+            )
             return Predictor.fit(ridge, training, if_empty=0.0)
 
     def fit_trees() -> TreeModel:
@@ -85,7 +92,9 @@ def listing_price_model(spark: SparkSession, data_dir: str, output_dir: str | No
         return TreeModel.fit(train, ["product_id"], TreeEncoder.fit(train, ATTRIBUTES, [], min_count=3), booster)
 
     linear, trees = concurrently(
-        spark, lambda: workspace.model("linear", Predictor, fit_linear), lambda: workspace.model("trees", TreeModel, fit_trees)
+        spark, lambda: workspace.model("linear", Predictor, fit_linear), lambda: workspace.model(
+            "trees", TreeModel, fit_trees
+        )
     )
     scored = trees.score(linear.score(listings, "by_text").drop("features"), "by_attributes")
     blend = LINEAR_SHARE * F.col("by_text") + (1 - LINEAR_SHARE) * F.col("by_attributes")
@@ -121,7 +130,9 @@ def listing_price_stack(
         return models.out_of_fold(train).unionByName(rest).drop("features")
 
     def build() -> DataFrame:
-        by_linear, by_trees = concurrently(spark, lambda: first_level(sparse, linear), lambda: first_level(coded, trees))
+        by_linear, by_trees = concurrently(
+            spark, lambda: first_level(sparse, linear), lambda: first_level(coded, trees)
+        )
         return by_linear.join(by_trees.select("product_id", *trees), "product_id")
 
     base = workspace.table("out_of_fold", build).withColumn("features", array_to_vector(F.array(*linear, *trees)))

@@ -89,7 +89,9 @@ class KeyedTable:
         spark = self._workspace.spark
         if not paths:
             return small_table(spark, [], self._stored_schema)
-        return spark.read.schema(self._stored_schema).parquet(*[self._workspace.path(f"{self._name}/{p}") for p in paths])
+        return spark.read.schema(self._stored_schema).parquet(
+            *[self._workspace.path(f"{self._name}/{p}") for p in paths]
+        )
 
     def _write(self, folder: str, rows: DataFrame, version: int) -> None:
         """Rows are sorted by key within each file, so that Parquet statistics can skip on the leading keys."""

@@ -29,7 +29,11 @@ def stream_user_hour_counts(
     workspace = Workspace.open(spark, "stream_user_hour_counts", output_dir)
     schema = "user_id bigint, day int, hour int, clicks bigint, conversions bigint, last_click_time bigint"
     hours = KeyedTable(workspace, "hours", schema, ["day", "hour", "user_id"])
-    combine = {"clicks": F.sum("clicks"), "conversions": F.sum("conversions"), "last_click_time": F.max("last_click_time")}
+    combine = {
+        "clicks": F.sum("clicks"),
+        "conversions": F.sum("conversions"),
+        "last_click_time": F.max("last_click_time"),
+    }
 
     def handle(batch: DataFrame, number: int) -> None:
         times = named(day=packed_day("click_time"), hour=packed_hour("click_time"), last_click_time="click_time")
@@ -55,7 +59,9 @@ def stream_trailing_installs(
     def handle(batch: DataFrame, number: int) -> None:
         daily = batch.dropna(subset=["install_time"]).groupBy("app_id", packed_day("install_time").alias("day")).count()
         following = F.explode(F.sequence(F.col("day") + 1, F.col("day") + span_days))
-        days.merge(number, daily.select("app_id", *named(day=following, installs="count")), {"installs": F.sum("installs")})
+        days.merge(
+            number, daily.select("app_id", *named(day=following, installs="count")), {"installs": F.sum("installs")}
+        )
 
     run_file_stream(workspace, input_dir, "app_installs", handle, files_per_batch, every)
     return days.read()
@@ -88,7 +94,9 @@ def stream_click_bursts(
             nearby.unionByName(clicks), ["user_id"], ("start_second", "end_second"), max_gap, ["clicks", "conversions"]
         )
         compared = merged.join(nearby.select(*bursts.keys, F.col("clicks").alias("stored")), bursts.keys, "full")
-        return compared.where(~F.col("clicks").eqNullSafe(F.col("stored"))).withColumn("_deleted", F.col("clicks").isNull())
+        return compared.where(~F.col("clicks").eqNullSafe(F.col("stored"))).withColumn(
+            "_deleted", F.col("clicks").isNull()
+        )
 
     def handle(batch: DataFrame, number: int) -> None:
         bursts.apply(number, lambda: changes(batch))

@@ -17,7 +17,9 @@ NAN, INF = math.nan, math.inf
 @pytest.fixture
 def apply(table):
     """Evaluates an expression of the column ``x`` for each given value."""
-    return lambda kind, values, expression: [row[0] for row in table(f"x {kind}", zip(values)).select(expression).collect()]
+    return lambda kind, values, expression: [
+        row[0] for row in table(f"x {kind}", zip(values)).select(expression).collect()
+    ]
 
 
 def test_only_real_numbers_are_finite(apply):
@@ -58,7 +60,12 @@ def test_dates_and_times_are_read_strictly(apply):
 
 
 def test_compound_values_are_split(apply):
-    assert apply("int", [0, 2, 203, None], F.array(codes.main_category("x"), codes.sub_category("x"))) == [[0, 0], [2, 0], [2, 3], [None, None]]
+    assert apply("int", [0, 2, 203, None], F.array(codes.main_category("x"), codes.sub_category("x"))) == [
+        [0, 0],
+        [2, 0],
+        [2, 3],
+        [None, None],
+    ]
     assert apply("string", ["a/b/c", "a", "a/", None], codes.path_level("x", 1)) == ["b", None, "", None]
     sizes = ["320x50", "320x", "99999999999x1"]
     assert apply("string", sizes, F.array(*codes.width_and_height("x"))) == [[320, 50], [None, None], [None, 1]]
@@ -67,7 +74,9 @@ def test_compound_values_are_split(apply):
 
 
 def test_crosses_never_collide(table):
-    pairs = table("a string, b string", [("1", "23"), ("12", "3"), ('1","', "2"), ("1", '","2'), (None, "1"), ("1", None)])
+    pairs = table(
+        "a string, b string", [("1", "23"), ("12", "3"), ('1","', "2"), ("1", '","2'), (None, "1"), ("1", None)]
+    )
     assert pairs.select(codes.cross("a", "b")).distinct().count() == 6
 
 
@@ -102,18 +111,40 @@ def test_phrases_touch_no_other_letter(apply):
 def test_only_one_complete_object_is_json(apply):
     # Made-up lines, most of them broken on purpose.
     good = ['{"a": 1}', " {} ", '{"a": {"b": [1, 2]}}', '{"_end": "x"}']
-    bad = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}, {}', "{'a': 1}", '{"a": 1', '{"a": NaN}', "[{}]", "null", "3", "", None]
+    bad = [
+        '{"a": 1} x',
+        '{"a": 1}]',
+        '{"a": 1}, {}',
+        "{'a': 1}",
+        '{"a": 1',
+        '{"a": NaN}',
+        "[{}]",
+        "null",
+        "3",
+        "",
+        None,
+    ]
     assert apply("string", good + bad, json_text.is_json_object("x")) == [True] * len(good) + [False] * len(bad)
 
 
 def test_the_last_entry_of_a_key_wins(apply):
-    assert apply("string", ["a 1|b|a 2  3", "b 1", None], entries.last_value(entries.field_entries("x"), "a")) == [["2", "3"], None, None]
+    assert apply("string", ["a 1|b|a 2  3", "b 1", None], entries.last_value(entries.field_entries("x"), "a")) == [
+        ["2", "3"],
+        None,
+        None,
+    ]
     blocks = ["k: a: b \nj: 1", "k: ", "k:x", "k"]
     assert apply("string", blocks, entries.last_value(entries.colon_entries("x"), "k")) == ["a: b ", "", "x", None]
 
 
 def test_labels_become_distinct_column_names():
-    assert column_names(["a", "A", "id", "x.y", ""], taken=["ID"]) == {"a": "a", "A": "A_", "id": "id_", "x.y": "x_y", "": "_"}
+    assert column_names(["a", "A", "id", "x.y", ""], taken=["ID"]) == {
+        "a": "a",
+        "A": "A_",
+        "id": "id_",
+        "x.y": "x_y",
+        "": "_",
+    }
 
 
 def test_digamma_meets_known_values():

@@ -29,7 +29,9 @@ def planted(spark):
 
 def test_trees_are_repeatable_survive_saving_and_accept_odd_rows(planted, table, tmp_path):
     encoder = TreeEncoder.fit(planted, ["shop"], ["amount"])
-    first, second = (TreeModel.fit(rows, ["id"], encoder, random_forest(5, 3)) for rows in (planted, planted.repartition(5)))
+    first, second = (
+        TreeModel.fit(rows, ["id"], encoder, random_forest(5, 3)) for rows in (planted, planted.repartition(5))
+    )
     second.save(str(tmp_path / "model"))
     scores = first.score(planted, "prob")
     assert_same_rows(scores, TreeModel.load(str(tmp_path / "model")).score(planted, "prob"))
@@ -54,7 +56,9 @@ def test_extra_columns_reach_the_leaf_model(planted):
     rows = TreeEncoder({}, ["amount"]).transform(planted.withColumn("hint", F.col("label") * 1.0))
     with training_set(rows, ["id"]) as training:
         model = ensembles.LeafModel.fit(
-            training, ["id"], boosted_trees(2, 1, 0.5), lambda leaves: Predictor.fit(LogisticRegression(maxIter=5), leaves), ["hint"]
+            training, ["id"], boosted_trees(2, 1, 0.5), lambda leaves: Predictor.fit(
+                LogisticRegression(maxIter=5), leaves
+            ), ["hint"]
         )
     assert auc(*zip(*rows_of(model.score(rows).select("label", "prob")))) == 1
 
@@ -128,7 +132,9 @@ def test_the_reported_factorisation_error_is_the_objective(table):
     seen, priors = draw.random((12, 9)) < 0.3, draw.dirichlet(np.ones(3), 9)
     seen[:, 0], seen[:, 8] = True, False
     model = factorize_towards_priors(
-        table("user bigint, item bigint", zip(*seen.nonzero())), table("id bigint, vector array<double>", enumerate(priors.tolist())), 3, sweeps=2
+        table("user bigint, item bigint", zip(*seen.nonzero())), table(
+            "id bigint, vector array<double>", enumerate(priors.tolist())
+        ), 3, sweeps=2
     )
     users, items = (np.array([vector for _, vector in sorted(rows_of(side))]) for side in (model.users, model.items))
     objective = (np.where(seen, 1, 0.01) * (seen - users @ items.T) ** 2).sum()

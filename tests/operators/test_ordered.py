@@ -31,12 +31,20 @@ def scan_by_hand(rows: list[tuple], within_part: bool) -> list[tuple]:
 
     results = []
     for row in rows:
-        group = sorted((r for r in rows if r[0] == row[0] and (not within_part or r[3] == row[3])), key=lambda r: r[1:3])
+        group = sorted(
+            (r for r in rows if r[0] == row[0] and (not within_part or r[3] == row[3])), key=lambda r: r[1:3]
+        )
         at = group.index(row)
         whole, before, through = present(group), present(group[:at]), present(group[: at + 1])
         neighbours = [None, *[member[2] for member in group], None]
         totals = (len(group), sum(whole), min(whole, default=None), max(whole, default=None))
-        running = (at, sum(through), sum(before), max(before, default=None), sum(present([r for r in group if r[1] < row[1]])))
+        running = (
+            at,
+            sum(through),
+            sum(before),
+            max(before, default=None),
+            sum(present([r for r in group if r[1] < row[1]])),
+        )
         nearest = ([None, *through][-1], [*present(group[at:]), None][0], neighbours[at], neighbours[at + 2])
         results.append((*row, *totals, *running, *nearest))
     return results
@@ -84,7 +92,9 @@ def test_without_hot_groups_the_plan_is_one_plain_shuffle(table):
 
 
 def test_a_global_order_is_spread_over_tasks(spark, at_scale):
-    rows = spark.range(0, 400_000, 1, 4).select((F.col("id") * 7919 % 400_000).alias("id"), F.sha1(F.col("id").cast("string")).alias("load"))
+    rows = spark.range(0, 400_000, 1, 4).select(
+        (F.col("id") * 7919 % 400_000).alias("id"), F.sha1(F.col("id").cast("string")).alias("load")
+    )
     numbered = number_rows(rows, [], ["id"], "number").withColumn("task", F.spark_partition_id()).toPandas()
     assert (numbered.number == numbered.id).all()
     assert numbered.task.value_counts().max() < len(numbered) / 3
@@ -95,7 +105,9 @@ def test_the_profile_finds_hot_keys_only(spark, at_scale):
     assert list(KeyProfile(rows, ["key"]).hot_keys(["key"])) == [(-1,)]
 
 
-@pytest.mark.parametrize(("how", "null_safe"), [("left", False), ("left", True), ("inner", False), ("semi", True), ("anti", False)])
+@pytest.mark.parametrize(
+    ("how", "null_safe"), [("left", False), ("left", True), ("inner", False), ("semi", True), ("anti", False)]
+)
 def test_salted_joins_are_exact(table, at_scale, how, null_safe):
     rows = table(SCHEMA, skewed_rows(4))
     other = table("key string, extra int", [("hot", 1), ("hot", 2), (None, 3), ("cold 1", 4), ("absent", 5)])

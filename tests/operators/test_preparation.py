@@ -24,10 +24,19 @@ def test_the_narrowest_range_wins(table, at_scale):
     starts = [draw.randrange(-500, 5000) for _ in range(80)]
     ranges = [(n, start, start + draw.choice([-1, 0, 15, 16, 255, 3000])) for n, start in enumerate(starts)]
     ranges += [(80, 2000, 2**40), (81, 2000, 2**40)]
-    points = [None, 2**40, 2**40 + 1, *[77] * 60, *[edge + step for r in ranges for edge in r[1:] for step in (-1, 0, 1)]]
+    points = [
+        None,
+        2**40,
+        2**40 + 1,
+        *[77] * 60,
+        *[edge + step for r in ranges for edge in r[1:] for step in (-1, 0, 1)],
+    ]
 
     def narrowest(point: int | None) -> int | None:
-        return min(((high - low, n) for n, low, high in ranges if point is not None and low <= point <= high), default=(0, None))[1]
+        return min(
+            ((high - low, n) for n, low, high in ranges if point is not None and low <= point <= high),
+            default=(0, None),
+        )[1]
 
     known = table("id int, low bigint, high bigint", ranges).withColumn("name", F.col("id"))
     found = range_lookup(table("point bigint", zip(points)), "point", known, ("low", "high"), "id", ["name"])
@@ -42,12 +51,16 @@ def test_every_row_meets_every_option(table, at_scale):
 
 def test_a_long_interval_bridges_later_ones(table):
     intervals = [(1, 0, 100, 1), (1, 10, 10, 1), (1, 10, 10, 1), (1, 105, 106, 1), (1, 112, 112, 1), (2, 101, 101, 1)]
-    merged = merge_intervals(table("key int, start int, end int, n int", intervals), ["key"], ("start", "end"), 5, ["n"])
+    merged = merge_intervals(
+        table("key int, start int, end int, n int", intervals), ["key"], ("start", "end"), 5, ["n"]
+    )
     assert_same_rows(merged, [(1, 0, 106, 4), (1, 112, 112, 1), (2, 101, 101, 1)])
 
 
 def test_spans_can_look_ahead_to_scheduled_amounts(table):
-    due = table("user int, day int, amount double", [(1, 9, 1.0), (1, 10, 2.0), (1, 12, 4.0), (1, 13, 8.0), (2, 11, None)])
+    due = table(
+        "user int, day int, amount double", [(1, 9, 1.0), (1, 10, 2.0), (1, 12, 4.0), (1, 13, 8.0), (2, 11, None)]
+    )
     totals = span_totals(due, ["user"], F.col("day") - 10, [1, 3], {"due": F.col("amount")})
     assert_same_rows(totals, [(1, 1, 2.0, 1), (1, 3, 6.0, 2), (2, 3, 0.0, 1)])
 
@@ -87,7 +100,9 @@ def test_ordinal_scales_are_recognised(table):
 @pytest.mark.parametrize("broadcast_levels", [0, 100])
 def test_a_dictionary_survives_saving_and_can_be_reversed(table, tmp_path, monkeypatch, at_scale, broadcast_levels):
     monkeypatch.setattr(encoding, "BROADCAST_LEVELS", broadcast_levels)
-    Dictionary.fit(table("n int, s string", [(10, "b"), (9, "a"), (None, "b")]), ["n", "s"]).save(str(tmp_path / "levels"))
+    Dictionary.fit(table("n int, s string", [(10, "b"), (9, "a"), (None, "b")]), ["n", "s"]).save(
+        str(tmp_path / "levels")
+    )
     dictionary = Dictionary.load(str(tmp_path / "levels"))
     encoded = dictionary.encode(table("n int, s string", [(10, "a"), (None, "new")] * 10), unseen=0)
     assert_same_rows(encoded.select("n_code", "s_code", dictionary.indices()), [(3, 1, [3, 4]), (1, 0, [1])] * 10)
@@ -96,7 +111,9 @@ def test_a_dictionary_survives_saving_and_can_be_reversed(table, tmp_path, monke
 
 def test_rare_levels_are_left_out(table):
     rows = table("s string", zip("ccbbaaad"))
-    assert_same_rows(Dictionary.most_frequent(level_counts(rows, ["s"]), {"s": 2}).table, [("s", "a", 3, 1), ("s", "b", 2, 2)])
+    assert_same_rows(
+        Dictionary.most_frequent(level_counts(rows, ["s"]), {"s": 2}).table, [("s", "a", 3, 1), ("s", "b", 2, 2)]
+    )
     assert Dictionary.fit(rows, ["s"], min_count=2).sizes == {"s": 3}
 
 
@@ -112,7 +129,14 @@ def test_weights_of_evidence_keep_special_values_apart_and_can_be_edited(table,
     layouts = [numeric_layout("x", [2.0, 3.0], special=[0, 1]), level_layout("s", [["a"], ["b", OTHER_LEVELS]])]
     WoeEncoder.fit(train, layouts, "target").save(str(tmp_path / "bins"))
     encoder = WoeEncoder.load(str(tmp_path / "bins"))
-    assert rows_of(train.select(encoder.bin("x"), encoder.bin("s"))) == [(-1, 0), (-3, 0), (0, 1), (1, 1), (2, -2), (-2, 0)]
+    assert rows_of(train.select(encoder.bin("x"), encoder.bin("s"))) == [
+        (-1, 0),
+        (-3, 0),
+        (0, 1),
+        (1, 1),
+        (2, -2),
+        (-2, 0),
+    ]
     assert encoder.transform(train).first().x == pytest.approx(math.log((0.5 / 4) / (0.5 / 2)))
     edited = encoder.merge("x", 0).override("x", {1: 9.0})
     assert [row.x for row in edited.transform(train).collect()[2:5]] == pytest.approx([math.log(0.5), math.log(0.5), 9])
@@ -120,7 +144,9 @@ def test_weights_of_evidence_keep_special_values_apart_and_can_be_edited(table,
 
 @pytest.mark.parametrize("share", [Fraction(0), Fraction(1, 3), Fraction(1)])
 def test_samples_have_exact_sizes(spark, at_scale, share):
-    rows = spark.range(20_000).selectExpr("id", "case when id = 0 then 'lone' when id % 3 = 0 then 'third' end as stratum")
+    rows = spark.range(20_000).selectExpr(
+        "id", "case when id = 0 then 'lone' when id % 3 = 0 then 'third' end as stratum"
+    )
     marked = sampling.StratifiedSample.draw(rows, ["stratum"], "id", share, "seed").mark(rows, "chosen")
     for _, size, chosen in marked.groupBy("stratum").agg(F.count("*"), F.count_if("chosen")).collect():
         assert chosen == math.floor(share * size)

@@ -24,7 +24,9 @@ def test_quantiles_interpolate_like_numpy(table, at_scale):
     smooth, tied = draw.normal(size=501), draw.integers(0, 3, 501).astype(float)
     rows = [(a, b, None, None) for a, b in zip(smooth, tied)] + [(math.nan, math.inf, None, 4.0)]
     shares = [0, 0.025, 0.5, 0.333, 1]
-    found = column_quantiles(table("a double, b double, none double, one double", rows), ["a", "b", "none", "one"], shares)
+    found = column_quantiles(
+        table("a double, b double, none double, one double", rows), ["a", "b", "none", "one"], shares
+    )
     assert found["a"] == pytest.approx(np.quantile(smooth, shares))
     assert found["b"] == pytest.approx(np.quantile(tied, shares))
     assert (found["none"], found["one"]) == ([None] * 5, [4.0] * 5)
@@ -81,7 +83,9 @@ def test_metrics_that_need_both_labels_are_null_without_them(table):
 
 
 def test_a_t_test_needs_both_arms_and_some_variance(table):
-    rows = table("arm string, flat double, x double", [("A", 0.1, 1.0), ("A", 0.1, 3.0), ("B", 0.1, 0.0), ("C", 5.0, 9.0)])
+    rows = table(
+        "arm string, flat double, x double", [("A", 0.1, 1.0), ("A", 0.1, 3.0), ("B", 0.1, 0.0), ("C", 5.0, 9.0)]
+    )
     flat, varied = evaluation.pooled_t_test(rows, ["flat", "x"], "arm").collect()
     assert (flat.t, flat.p_value) == (None, None)
     assert (varied.degrees, varied.t) == (1, pytest.approx(2 / math.sqrt(3)))
@@ -98,7 +102,9 @@ def test_blends_of_a_worked_example(table):
 
 
 def test_tied_votes_go_to_the_smallest_choice(table):
-    votes = table("id int, choice int, weight double", [(1, 9, 0.1), (1, 9, 0.2), (1, 4, 0.3), (2, 9, 1.0), (2, 4, 0.5)])
+    votes = table(
+        "id int, choice int, weight double", [(1, 9, 0.1), (1, 9, 0.2), (1, 4, 0.3), (2, 9, 1.0), (2, 4, 0.5)]
+    )
     assert_same_rows(weighted_vote(votes, "id", "choice", F.col("weight")), [(1, 4, 0.3), (2, 9, 1.0)])
 
 

@@ -46,7 +46,9 @@ def test_exact_cosine_search_when_shelves_are_smaller_than_k(vectors):
 def test_tiny_corpora(vectors, size):
     corpus = vectors(np.eye(2)[:size])
     index = NeighbourIndex(corpus, 2, 3, cosine=True)
-    assert index.exact(corpus, skip_self=True).count() == index.approximate(corpus, 0.8, skip_self=True).count() == size * (size - 1)
+    assert index.exact(corpus, skip_self=True).count() == index.approximate(
+        corpus, 0.8, skip_self=True
+    ).count() == size * (size - 1)
 
 
 def test_approximate_search_reaches_its_recall_whatever_the_partitioning(vectors):
@@ -65,7 +67,9 @@ def test_top_items_skip_what_was_seen(table, vectors, block_items):
     draw = np.random.default_rng(3)
     users, items = draw.integers(-3, 4, (30, 4)), draw.integers(-3, 4, (60, 4)) * draw.choice([1, 1, 9], (60, 1))
     users[2] = 0
-    seen = {(0, item) for item in range(58)} | {(1, item) for item in range(60)} | {(n, n) for n in range(30)} | {(3, 999)}
+    seen = (
+        {(0, item) for item in range(58)} | {(1, item) for item in range(60)} | {(n, n) for n in range(30)} | {(3, 999)}
+    )
     found = top_unseen_items(vectors(users), vectors(items), table("user bigint, item bigint", seen), 4, 5, block_items)
     expected = []
     for user, scores in enumerate(users @ items.T):
@@ -94,5 +98,7 @@ def test_oversampling_needs_two_points(vectors):
 
 def test_editing_drops_points_among_the_other_class(table):
     places = [(0.0, 0), (1.0, 0), (1.5, 1), (2.0, 0), (3.0, 0), (10.0, 1), (11.0, 1), (12.0, 1)]
-    points = table("id bigint, vector array<double>, label int", [(n, [x], label) for n, (x, label) in enumerate(places)])
+    points = table(
+        "id bigint, vector array<double>, label int", [(n, [x], label) for n, (x, label) in enumerate(places)]
+    )
     assert sorted(row.id for row in edit_by_neighbours(points, 1).collect()) == [0, 1, 3, 4, 5, 6, 7]

@@ -32,17 +32,38 @@ def on_day_30(data: str, scores) -> pd.DataFrame:
 def test_ingest_numbers_good_clicks_and_a_rerun_adds_nothing(spark, tmp_path):
     rest = "creative_id,user_id,position_id,site_set,position_type,connection_type,telecoms_operator"
     inputs = {
-        "train": ["click_id,label,click_time,conversion_time," + rest, "9,0,17000001,", "3,1,18010203,18010203", "4,1,18000000,", "5,0,16000000,", "6,0,17000060,", "7,5,17000000,", "8,0,noon,"],
+        "train": [
+            "click_id,label,click_time,conversion_time," + rest,
+            "9,0,17000001,",
+            "3,1,18010203,18010203",
+            "4,1,18000000,",
+            "5,0,16000000,",
+            "6,0,17000060,",
+            "7,5,17000000,",
+            "8,0,noon,",
+        ],
         "test": ["click_id,label,click_time," + rest, "1,-1,31000000"],
     }
     for name, lines in inputs.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "clicks.csv").write_text("\n".join(lines))
-    verdicts = [(3, "ok", 0), (9, "ok", 1), (1, "ok", 2), (4, "bad_conversion", None), (5, "early", None), (6, "bad_time", None), (7, "bad_label", None), (8, "bad_time", None)]
+    verdicts = [
+        (3, "ok", 0),
+        (9, "ok", 1),
+        (1, "ok", 2),
+        (4, "bad_conversion", None),
+        (5, "early", None),
+        (6, "bad_time", None),
+        (7, "bad_label", None),
+        (8, "bad_time", None),
+    ]
     for _ in range(2):
         result = ads.click_log_ingest(spark, str(tmp_path), str(tmp_path / "out"))
         assert_same_rows(result.select("click_id", "status", "global_index"), verdicts)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out/clicks")).select("split", "day"), [("train", 17), ("train", 18), ("test", 31)])
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "out/clicks")).select("split", "day"),
+        [("train", 17), ("train", 18), ("test", 31)],
+    )
 
 
 def test_stored_rates_are_extended_by_new_days_only(spark, rough, tmp_path):
@@ -50,7 +71,10 @@ def test_stored_rates_are_extended_by_new_days_only(spark, rough, tmp_path):
     ads.history_rates(spark, early, str(tmp_path / "out"))
     stored = set((tmp_path / "out/rates").rglob("*.parquet"))
     assert_same_rows(ads.history_rates(spark, rough, str(tmp_path / "out")), ads.history_rates(spark, rough))
-    assert {file.parts[-3] for file in stored ^ set((tmp_path / "out/rates").rglob("*.parquet"))} == {"day=30", "day=31"}
+    assert {file.parts[-3] for file in stored ^ set((tmp_path / "out/rates").rglob("*.parquet"))} == {
+        "day=30",
+        "day=31",
+    }
 
 
 def test_the_feature_store_serves_other_day_ranges(spark, rough, tmp_path):
@@ -68,7 +92,10 @@ def test_the_full_matrix_keeps_every_click_and_looks_only_at_earlier_labels(spar
     known = matrix[matrix.label.isin([0, 1])]
     for click in matrix.dropna(subset=["app_id"]).sample(40, random_state=0).itertuples():
         earlier = known[(known.day < click.day) & (known.app_id == click.app_id)]
-        for rate, same in [(click.user_app_rate, earlier.user_id == click.user_id), (click.app_hour_rate, earlier.hour == click.hour)]:
+        for rate, same in [
+            (click.user_app_rate, earlier.user_id == click.user_id),
+            (click.app_hour_rate, earlier.hour == click.hour),
+        ]:
             assert rate == pytest.approx((earlier.label[same].sum() + 0.25) / (same.sum() + 0.5))
 
 
@@ -97,13 +124,17 @@ def test_the_slot_prior_matches_iterating_by_hand(spark, request, tables):
 
 
 def test_install_profiles_match_a_dense_svd(spark, rough):
-    installs = query(rough, "SELECT app_id, install_time // 10000 % 100 AS hour FROM app_installs WHERE hour BETWEEN 0 AND 23")
+    installs = query(
+        rough, "SELECT app_id, install_time // 10000 % 100 AS hour FROM app_installs WHERE hour BETWEEN 0 AND 23"
+    )
     counts = pd.crosstab(installs.app_id, installs.hour)
     weights = (counts * (np.log((1 + len(counts)) / (1 + (counts > 0).sum())) + 1)).to_numpy()
     weights /= np.linalg.norm(weights, axis=1, keepdims=True)
     _, values, axes = np.linalg.svd(weights, full_matrices=False)
     signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes]
-    expected = [(app, k, values[k], row @ axes[k] * signs[k]) for app, row in zip(counts.index, weights) for k in range(8)]
+    expected = [
+        (app, k, values[k], row @ axes[k] * signs[k]) for app, row in zip(counts.index, weights) for k in range(8)
+    ]
     assert_same_rows(ads.install_hour_svd(spark, rough), expected)
 
 
@@ -157,7 +188,12 @@ def test_stacking_learns_and_base_scores_ignore_their_own_fold(spark, data, tmp_
     valid = on_day_30(data, scores)
     assert auc(valid.label, valid.prob) > 0.65 and valid.fold.isna().all()
     flipped = variant(data, tmp_path, ad_clicks=FLIPPED.format("click_id % 2 = 0 OR click_time >= 30000000"))
-    assert_same_rows(*[rows.where("fold = 0").drop("prob") for rows in (scores, ads.conversion_stacked_scores(spark, flipped, folds=2))])
+    assert_same_rows(
+        *[
+            rows.where("fold = 0").drop("prob")
+            for rows in (scores, ads.conversion_stacked_scores(spark, flipped, folds=2))
+        ]
+    )
 
 
 def test_balanced_bagging_ranks_conversions(spark, data):

@@ -39,7 +39,13 @@ def test_the_summary_matches_pandas(spark, rough):
         if loans[name].dtype == float:
             assert row["mean":"maximum"].tolist() == pytest.approx(loans[name].describe().tolist()[1:], nan_ok=True)
         assert row.top_value == (min(counts[counts == counts.max()].index) if loans[name].dtype == object else None)
-    roles = {"loan_id": "id", "listing_date": "time", "is_verified": "categorical", "weblog_5": "empty", "social_1": "numerical"}
+    roles = {
+        "loan_id": "id",
+        "listing_date": "time",
+        "is_verified": "categorical",
+        "weblog_5": "empty",
+        "social_1": "numerical",
+    }
     assert summary.role[list(roles)].to_dict() == roles
     assert summary.keep["social_1"] and not summary.keep[["listing_date", "weblog_4", "weblog_5"]].any()
 
@@ -54,7 +60,9 @@ def test_the_automatic_matrix_gives_each_column_its_slots(spark, rough, tmp_path
             continue
         levels = [None] * int(train[name].isna().any()) + sorted(train[name].dropna().unique())
         known = {loan: None if pd.isna(level) else level for loan, level in loans[name].items()}
-        expected += [(loan, offset + 1 + levels.index(level), name, 1.0) for loan, level in known.items() if level in levels]
+        expected += [
+            (loan, offset + 1 + levels.index(level), name, 1.0) for loan, level in known.items() if level in levels
+        ]
         offset += len(levels)
     assert_same_rows(credit.auto_feature_matrix(spark, rough, str(tmp_path)), expected)
     assert len(read_lines(tmp_path / "train")) == len(train)
@@ -86,7 +94,9 @@ def test_chi_merge_matches_merging_by_hand(spark, request, tables):
             left, _, right = np.pad(bins.score, 1, constant_values=np.inf)[at : at + 3]
             first = at - 1 if left <= right + 1e-9 else at
             bins = bins.rename({bins.index[first]: bins.index[first + 1]}).groupby(level=0).sum()
-        expected += [(feature, n, end, int(size), int(bads)) for n, (end, size, bads, _) in enumerate(bins.itertuples())]
+        expected += [
+            (feature, n, end, int(size), int(bads)) for n, (end, size, bads, _) in enumerate(bins.itertuples())
+        ]
     assert_same_rows(credit.chimerge_bins(spark, folder), expected)
 
 
@@ -127,7 +137,9 @@ def test_collinear_features_go_worst_first(spark, rough):
     while (factors := pd.Series(np.linalg.inv(features.corr()).diagonal(), features.columns)).max() > 5:
         expected.append((factors.idxmax(), len(expected), factors.max()))
         features = features.drop(columns=factors.idxmax())
-    assert_same_rows(credit.vif_elimination(spark, rough), expected + [(name, None, vif) for name, vif in factors.items()])
+    assert_same_rows(
+        credit.vif_elimination(spark, rough), expected + [(name, None, vif) for name, vif in factors.items()]
+    )
 
 
 def test_univariate_scores_follow_their_definitions(spark, rough):
@@ -172,7 +184,9 @@ def test_the_scorecard_predicts_explains_itself_and_resumes(spark, data, tmp_pat
     scores = read_loans(data).join(result.toPandas().set_index("loan_id"))
     valid = scores[scores.split == "valid"]
     assert scores.prob.between(0, 1, inclusive="neither").all() and auc(valid.target, valid.prob) > 0.68
-    assert read_report(tmp_path, "validation")[0]["accuracy_ratio"] == pytest.approx(2 * auc(valid.target, valid.prob) - 1)
+    assert read_report(tmp_path, "validation")[0]["accuracy_ratio"] == pytest.approx(
+        2 * auc(valid.target, valid.prob) - 1
+    )
     kept = {row["term"]: row["p_value"] for row in read_report(tmp_path, "coefficients") if row["term"] != "intercept"}
     dropped = {row["feature"]: row["reason"] for row in read_report(tmp_path, "dropped")}
     assert max(kept.values()) < 0.1 and (dropped["weblog_4"], dropped["weblog_5"]) == ("constant", "too often missing")
@@ -185,7 +199,9 @@ def test_the_scorecard_predicts_explains_itself_and_resumes(spark, data, tmp_pat
 def test_a_search_keeps_its_finished_trials(spark, data, tmp_path):
     credit.loan_default_search(spark, data, str(tmp_path), trials=[(1, 1, 0.3)], folds=3)
     stored = set((tmp_path / "trials").rglob("*.parquet"))
-    trials = credit.loan_default_search(spark, data, str(tmp_path), trials=[(1, 1, 0.3), (2, 6, 0.3)], folds=3).toPandas()
+    trials = (
+        credit.loan_default_search(spark, data, str(tmp_path), trials=[(1, 1, 0.3), (2, 6, 0.3)], folds=3).toPandas()
+    )
     assert stored < set((tmp_path / "trials").rglob("*.parquet"))
     assert trials.best.tolist() == [False, True] and 0.62 < trials.mean_auc.max() < 0.9
     assert trials.positive_weight[0] == pytest.approx(1 / training(data).target.mean() - 1)
@@ -201,7 +217,10 @@ def test_votes_single_out_held_back_defaults(spark, data, tmp_path):
 def test_invented_defaults_lie_between_true_neighbours(spark, rough):
     loans = training(rough)
     loans = loans[(loans[list(POINT)] >= 0).all(axis=1)]
-    defaults, invented = loans.loc[loans.target == 1, list(POINT)], credit.minority_oversampling(spark, rough).toPandas()
+    defaults, invented = (
+        loans.loc[loans.target == 1, list(POINT)],
+        credit.minority_oversampling(spark, rough).toPandas(),
+    )
     copies = invented.groupby("base_id")["copy"].agg(["max", "nunique"]).reindex(defaults.index, fill_value=0)
     assert len(invented) == len(loans) - 2 * len(defaults) == copies["max"].sum() == copies["nunique"].sum()
     assert np.ptp(copies["max"]) <= 1

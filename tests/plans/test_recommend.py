@@ -11,7 +11,9 @@ from tests.support import assert_same_rows, connect, query, ranks_follow, read_r
 
 
 def categories(data: str) -> pd.Series:
-    return query(data, "SELECT product_id, split(category_path, '/')[1] AS top FROM products").set_index("product_id").top
+    return (
+        query(data, "SELECT product_id, split(category_path, '/')[1] AS top FROM products").set_index("product_id").top
+    )
 
 
 def test_a_new_delivery_replaces_or_removes_context_lines(spark, tmp_path):
@@ -20,7 +22,10 @@ def test_a_new_delivery_replaces_or_removes_context_lines(spark, tmp_path):
         (tmp_path / "in" / name).write_text("\n".join(lines))
 
     (tmp_path / "in").mkdir()
-    deliver("1.json", {5: {"bought_together": [9], "also_viewed": [12, None]}, 6: {"also_bought": [1]}, 7: {"also_bought": [2]}})
+    deliver(
+        "1.json",
+        {5: {"bought_together": [9], "also_viewed": [12, None]}, 6: {"also_bought": [1]}, 7: {"also_bought": [2]}},
+    )
     recommend.item_context_lines(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     deliver("2.json", {6: {"also_viewed": [6, 6]}, 7: None})
     lines = recommend.item_context_lines(spark, str(tmp_path / "in"), str(tmp_path / "out"))
@@ -36,7 +41,9 @@ def test_late_and_repeated_reviews_do_not_replace_newer_ratings(spark, tmp_path)
     deliver("b.parquet", [(1, 3.0, 100), (2, 4.0, 100)])
     recommend.latest_rating_merge(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     deliver("a.parquet", [(2, 4.0, 100), (3, 1.0, 50), (4, np.inf, 200)])
-    assert_same_rows(recommend.latest_rating_merge(spark, str(tmp_path / "in"), str(tmp_path / "out")), [(1, 2, 2, 4.0, 100, 3)])
+    assert_same_rows(
+        recommend.latest_rating_merge(spark, str(tmp_path / "in"), str(tmp_path / "out")), [(1, 2, 2, 4.0, 100, 3)]
+    )
 
 
 def test_reviews_fall_into_all_three_schemes(spark, rough, at_scale):
@@ -46,7 +53,9 @@ def test_reviews_fall_into_all_three_schemes(spark, rough, at_scale):
                if(count(*) OVER product < 5, NULL, (row_number() OVER (product ORDER BY review_id) - 1) % 5)
         FROM reviews WINDOW product AS (PARTITION BY product_id)"""
     assert_same_rows(splits.drop("user_split"), connect(rough).sql(expected).fetchall())
-    users = splits.toPandas().merge(query(rough, "SELECT review_id, user_id FROM reviews")).groupby("user_id").user_split
+    users = (
+        splits.toPandas().merge(query(rough, "SELECT review_id, user_id FROM reviews")).groupby("user_id").user_split
+    )
     assert users.nunique().max() == 1 and 0.65 < (users.first() == "train").mean() < 0.95
 
 
@@ -58,8 +67,12 @@ def test_product_vectors_and_both_searches_stay_within_a_category(spark, data, t
     assert (learned.top.to_numpy()[cosines.argmax(axis=1)] == learned.top).mean() > 0.8
 
     found = recommend.similar_product_search(spark, data, str(tmp_path)).toPandas()
-    assert ranks_follow(found, ["query_id"], "similarity", "product_id") and (found.groupby("query_id").product_id.nunique() == 16).all()
-    assert (found.product_id != found.query_id).all() and (found.product_id != found.seed_id).all() and (found.price > 0).all()
+    assert ranks_follow(found, ["query_id"], "similarity", "product_id") and (
+        found.groupby("query_id").product_id.nunique() == 16
+    ).all()
+    assert (found.product_id != found.query_id).all() and (found.product_id != found.seed_id).all() and (
+        found.price > 0
+    ).all()
     assert (found.product_id.map(top) == found.query_id.map(top)).mean() > 0.8
 
     by_words = recommend.word_product_search(spark, data, str(tmp_path)).toPandas()
@@ -67,7 +80,9 @@ def test_product_vectors_and_both_searches_stay_within_a_category(spark, data, t
 
 
 def test_approximate_neighbours_are_mostly_true_ones(spark, data):
-    exact, found = (job(spark, data).toPandas() for job in (recommend.nearest_neighbours, recommend.approx_nearest_neighbours))
+    exact, found = (
+        job(spark, data).toPandas() for job in (recommend.nearest_neighbours, recommend.approx_nearest_neighbours)
+    )
     both = exact.merge(found, on=["vec_id", "neighbour_id"], validate="1:1")
     assert len(both) > 0.75 * len(exact) and np.allclose(both.cosine_x, both.cosine_y)
     assert ranks_follow(found, ["vec_id"], "cosine", "neighbour_id")
@@ -82,7 +97,9 @@ def test_rating_factors_predict_and_recommend_only_unrated_products(spark, data,
     assert users.map(len).eq(30).all()
     assert np.allclose(warm.predicted, [users[user] @ items[item] for user, item in zip(warm.user_id, warm.product_id)])
     offers = pd.read_parquet(tmp_path / "recommendations")
-    assert len(offers) == 10 * len(users) and set(zip(offers.user_id, offers.product_id)).isdisjoint(zip(train.user, train.item))
+    assert len(offers) == 10 * len(users) and set(zip(offers.user_id, offers.product_id)).isdisjoint(
+        zip(train.user, train.item)
+    )
 
 
 def test_a_factorisation_machine_beats_the_mean_rating(spark, data):

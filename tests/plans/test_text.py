@@ -25,12 +25,20 @@ def with_known_words(data: str) -> pd.DataFrame:
 def test_reviews_become_tagged_lines(spark, rough, tmp_path):
     # Made-up reviews.
     body = "one two three four five six seven eight nine Blue\tLake"
-    reviews = [{"summary": "Fine", "review_text": body}, {"review_text": body}, {"summary": "Short", "review_text": "too short"}]
+    reviews = [
+        {"summary": "Fine", "review_text": body},
+        {"review_text": body},
+        {"summary": "Short", "review_text": "too short"},
+    ]
     (tmp_path / "reviews").mkdir()
-    (tmp_path / "reviews/a.json").write_text("\n".join(json.dumps({"review_id": n, "product_id": -4, **r}) for n, r in enumerate(reviews)))
+    (tmp_path / "reviews/a.json").write_text(
+        "\n".join(json.dumps({"review_id": n, "product_id": -4, **r}) for n, r in enumerate(reviews))
+    )
     text.review_tagged_corpus(spark, str(tmp_path), str(tmp_path / "out"), catalogue_dir=rough)
     tags = "<0> <missing> <-4>"
-    assert read_lines(tmp_path / "out/corpus") == [f"{tags} Fine. one two three four five six seven eight nine Blue_Lake {tags}"]
+    assert read_lines(tmp_path / "out/corpus") == [
+        f"{tags} Fine. one two three four five six seven eight nine Blue_Lake {tags}"
+    ]
     assert read_report(tmp_path / "out", "corpus") == [{"lines": 1}]
     assert pd.read_parquet(tmp_path / "out/incomplete").review_id.tolist() == [1]
 
@@ -38,7 +46,9 @@ def test_reviews_become_tagged_lines(spark, rough, tmp_path):
 def test_review_dumps_become_typed_rows(spark, tmp_path):
     # A made-up dump with stray blank lines and an unreadable rating.
     (tmp_path / "dump.txt").write_text("review_id: 1\nhelpful: 2/3\nsummary: a: b\n\n\n\nrating: good\nreview_id: 2\n")
-    rows = text.review_record_scan(spark, str(tmp_path)).select("review_id", "rating", "helpful_votes", "all_votes", "summary")
+    rows = text.review_record_scan(spark, str(tmp_path)).select(
+        "review_id", "rating", "helpful_votes", "all_votes", "summary"
+    )
     assert_same_rows(rows, [(1, None, 2, 3, "a: b"), (2, None, None, None, None)])
 
 
@@ -54,10 +64,14 @@ def test_a_tree_of_files_becomes_a_corpus(spark, tmp_path):
 
 def test_reviews_of_one_product_share_their_topic(spark, data):
     reviews = with_known_words(data)
-    topics = reviews[reviews.words.map(bool)].merge(text.review_topics(spark, data).toPandas(), how="outer", validate="1:1")
+    topics = reviews[reviews.words.map(bool)].merge(
+        text.review_topics(spark, data).toPandas(), how="outer", validate="1:1"
+    )
     mixes = np.stack(topics.mix)
     assert np.allclose(mixes.sum(axis=1), 1) and (mixes.argmax(axis=1) == topics.top_topic).all()
-    assert (topics.terms == topics.words.map(set).map(len)).all() and (topics.top_words.str.split().map(len) == 10).all()
+    assert (
+        (topics.terms == topics.words.map(set).map(len)).all() and (topics.top_words.str.split().map(len) == 10).all()
+    )
     together, sizes = topics.groupby(["product_id", "top_topic"]).size(), topics.groupby("product_id").size()
     by_chance = (topics.top_topic.value_counts(normalize=True) ** 2).sum()
     assert (together * (together - 1)).sum() / (sizes * (sizes - 1)).sum() > 2 * by_chance
@@ -71,13 +85,20 @@ def test_halves_of_one_review_are_more_alike_than_strangers(spark, data):
 
 
 def test_product_tags_lie_near_the_words_of_their_reviews(spark, data):
-    reviews, learned = query(data, REVIEW_TERMS).query("length > 10"), text.review_word_embeddings(spark, data).toPandas()
+    reviews, learned = (
+        query(data, REVIEW_TERMS).query("length > 10"),
+        text.review_word_embeddings(spark, data).toPandas(),
+    )
     sentences = [[f"<{product}>", *words, f"<{product}>"] for product, words in zip(reviews.product_id, reviews.words)]
     counts = pd.Series(sentences).explode().value_counts()
     assert dict(zip(learned.token, learned.occurrences)) == counts[counts >= 10].to_dict()
     assert np.allclose(np.linalg.norm(np.stack(learned.vector), axis=1), 1, atol=1e-5)
     vectors = dict(zip(learned.token, learned.vector))
-    pairs = [(vectors[s[0]], np.mean([vectors[w] for w in s[1:-1] if w in vectors], axis=0)) for s in sentences if s[0] in vectors]
+    pairs = [
+        (vectors[s[0]], np.mean([vectors[w] for w in s[1:-1] if w in vectors], axis=0))
+        for s in sentences
+        if s[0] in vectors
+    ]
     tags, words = map(np.stack, zip(*pairs))
     assert (tags * words).sum(axis=1).mean() > 3 * (tags * words[::-1]).sum(axis=1).mean() > 0
 
@@ -85,12 +106,18 @@ def test_product_tags_lie_near_the_words_of_their_reviews(spark, data):
 def test_the_network_tells_the_category_of_held_out_reviews(spark, data, tmp_path):
     verdicts = text.text_category_network(spark, data, str(tmp_path)).toPandas()
     assert (verdicts.review_id % 5 == 0).all()
-    assert 0.8 < read_report(tmp_path, "held_out")[0]["accuracy"] == pytest.approx((verdicts.category == verdicts.predicted).mean())
+    assert 0.8 < read_report(tmp_path, "held_out")[0]["accuracy"] == pytest.approx(
+        (verdicts.category == verdicts.predicted).mean()
+    )
 
 
-@pytest.mark.parametrize(("job", "settings"), [(text.listing_price_model, {}), (text.listing_price_stack, {"folds": 2, "refit": True})])
+@pytest.mark.parametrize(
+    ("job", "settings"), [(text.listing_price_model, {}), (text.listing_price_stack, {"folds": 2, "refit": True})]
+)
 def test_suggested_prices_beat_the_mean(spark, data, job, settings):
-    prices = query(data, "SELECT product_id, ln(1 + price) AS actual FROM products").merge(job(spark, data, **settings).toPandas(), how="left")
+    prices = query(data, "SELECT product_id, ln(1 + price) AS actual FROM products").merge(
+        job(spark, data, **settings).toPandas(), how="left"
+    )
     valid, mean = prices[prices.split == "valid"], prices.actual[prices.split == "train"].mean()
     assert prices.predicted_price.between(0, 1e9).all()
     assert np.linalg.norm(valid.actual - np.log1p(valid.predicted_price)) < 0.6 * np.linalg.norm(valid.actual - mean)

@@ -78,7 +78,9 @@ def test_sorted_exports_are_in_order_across_files(spark, tmp_path):
 def test_delimited_files_with_other_separators_and_encodings(spark, tmp_path):
     (tmp_path / "cities.dat").write_bytes("1::北京::2023/01/31\n".encode("gbk"))
     options = {"header": False, "sep": "::", "encoding": "GBK", "dateFormat": "yyyy/MM/dd"}
-    assert rows_of(files.read_csv(spark, str(tmp_path), "id int, city string, day date", **options)) == [(1, "北京", date(2023, 1, 31))]
+    assert rows_of(files.read_csv(spark, str(tmp_path), "id int, city string, day date", **options)) == [
+        (1, "北京", date(2023, 1, 31))
+    ]
 
 
 def test_json_rows_know_their_file(spark, tmp_path):
@@ -98,4 +100,7 @@ def test_sparse_lines_read_back_as_vectors(spark, table, tmp_path):
     assert rows_of(rows.select(field_item(2, "index", F.col("value")))) == [("2:3:0.5",), (None,)]
     lines = rows.select(sparse_line("label", [sparse_item("index", F.col("value"))]).alias("line"))
     files.write_lines(lines, "line", str(tmp_path / "lines"))
-    assert dict(read_sparse_lines(spark, str(tmp_path / "lines"), 4).collect()) == {1: SparseVector(4, {2: 0.5}), 0: SparseVector(4, {})}
+    assert dict(read_sparse_lines(spark, str(tmp_path / "lines"), 4).collect()) == {
+        1: SparseVector(4, {2: 0.5}),
+        0: SparseVector(4, {}),
+    }

@@ -54,7 +54,9 @@ def _close(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
         return len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right))
     if isinstance(left, float) and isinstance(right, (int, float)):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (
+            math.isnan(left) and math.isnan(right)
+        )
     return left == right
 
 
@@ -93,7 +95,9 @@ def auc(labels: Iterable, scores: Iterable) -> float:
 
 def read_lines(folder: Path) -> list[str]:
     """The lines of a folder's plain part files, in file order."""
-    return [line for file in sorted(folder.glob("part-*")) for line in file.read_text(encoding="utf-8").split("\n")[:-1]]
+    return [
+        line for file in sorted(folder.glob("part-*")) for line in file.read_text(encoding="utf-8").split("\n")[:-1]
+    ]
 
 
 def read_csv_export(folder: Path) -> pd.DataFrame:

@@ -40,18 +40,27 @@ def replay(spark, table, tmp_path: Path, monkeypatch):
 
 
 def test_a_late_click_counts_in_its_own_hour(replay):
-    hours = replay(streaming.stream_user_hour_counts, CLICKS, [(1, 17013000, 1), (1, 30000000, 0)], [(1, 17010000, 0)] * 2)
+    hours = replay(
+        streaming.stream_user_hour_counts, CLICKS, [(1, 17013000, 1), (1, 30000000, 0)], [(1, 17010000, 0)] * 2
+    )
     assert_same_rows(hours, [(1, 17, 1, 3, 1, 17013000), (1, 30, 0, 1, 0, 30000000)])
 
 
 def test_an_install_counts_on_the_seven_days_after_it(replay):
-    days = replay(streaming.stream_trailing_installs, "app_id bigint, install_time bigint", [(1, 5000000), (1, None)], [(1, 1000000)])
+    days = replay(
+        streaming.stream_trailing_installs,
+        "app_id bigint, install_time bigint",
+        [(1, 5000000), (1, None)],
+        [(1, 1000000)],
+    )
     assert_same_rows(days, [(1, day, 1 + (6 <= day <= 8)) for day in range(2, 13)])
 
 
 def test_a_late_click_unites_two_bursts(replay):
     first = [(1, 17235600, 0), (1, 17235700, 1), (1, 18000300, 0), (1, 18000400, 0), (2, 18000000, 0), (3, 18000000, 0)]
-    bursts = replay(streaming.stream_click_bursts, CLICKS, first, [(1, 18000000, 0), (2, 17235900, 0), (3, 18000301, 0)])
+    bursts = replay(
+        streaming.stream_click_bursts, CLICKS, first, [(1, 18000000, 0), (2, 17235900, 0), (3, 18000301, 0)]
+    )
     midnight = 18 * 86_400
     assert_same_rows(bursts, [(1, midnight - 240, midnight + 240, 5, 1), (2, midnight - 60, midnight, 2, 0)])
 
@@ -67,7 +76,12 @@ def test_notices_may_come_before_their_request(spark, replay, tmp_path):
 
 
 def test_a_redelivered_action_counts_once(replay):
-    schema = "action_id bigint, user_id bigint, product_id bigint, action_time timestamp_ntz, action_type int, amount double"
+    schema = (
+        "action_id bigint, user_id bigint, product_id bigint, action_time timestamp_ntz, action_type int, amount double"
+    )
     purchase = (1, 7, 50, at(5), 4, 10.0)
-    first, second = [purchase, (2, 7, None, at(5), 1, None)], [purchase, (3, 7, 51, at(2), 4, float("nan")), (4, None, 1, at(9), 4, 1.0)]
+    first, second = (
+        [purchase, (2, 7, None, at(5), 1, None)],
+        [purchase, (3, 7, 51, at(2), 4, float("nan")), (4, None, 1, at(9), 4, 1.0)],
+    )
     assert_same_rows(replay(streaming.stream_user_totals, schema, first, second), [(7, 3, 2, 10.0, at(2), at(5), None)])
