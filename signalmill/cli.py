@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--input", required=True, help="the folder with the job's tables or delivered files")
     run.add_argument("--output", required=True, help="the folder for its outputs; give it again to resume")
+    run.add_argument("--result", metavar="FOLDER", help="a new folder in which to keep the returned table as well")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting of the job")
     run.add_argument("--master", help="the Spark master, unless spark-submit provides it")
     run.add_argument("--show", type=int, default=10, metavar="ROWS", help="how many result rows to print")
@@ -83,4 +84,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = job(spark, options.input, options.output, **settings)
     else:
         result = Workspace(spark, options.output).table(options.job, lambda: job(spark, options.input, **settings))
+    if options.result:
+        result.write.parquet(options.result)
+        result = spark.read.parquet(options.result)
     result.show(options.show)

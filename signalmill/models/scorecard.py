@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from signalmill.functions.columns import named, quoted
+from signalmill.functions.codes import first_rule
+from signalmill.functions.columns import named
 from signalmill.functions.numeric import clip
 from signalmill.models.logit import StepwiseLogit
 from signalmill.models.training import training_set
@@ -50,17 +51,26 @@ class ScorecardBins:
     @classmethod
     def fit(cls, train: DataFrame, rules: ScorecardRules) -> "ScorecardBins":
         """Bin all columns of a stored table but its ``label``. Text levels are ordered by their default rate."""
-        count, dropped = _screen(train.drop("label"), rules)
-        usable = [field for field in train.drop("label").schema if field.name not in dropped]
-        text = [field.name for field in usable if isinstance(field.dataType, StringType)]
-        numbers = [field.name for field in usable if field.name not in text]
-        by_value, by_level = concurrently(
-            train.sparkSession,
-            lambda: _numeric_layouts(train, numbers, rules) if numbers else [],
-            lambda: _level_layouts(train, text, count, rules) if text else [],
+        features, count = train.drop("label").schema, train.count()
+        text = [field.name for field in features if isinstance(field.dataType, StringType)]
+        numbers = [name for name in features.names if name not in text]
+
+        def bin_numbers() -> tuple[dict, list]:
+            cells = melt_numbers(train, numbers, keep=["label"])
+            unfit = _screen(cells, count, rules.max_missing_numbers)
+            return unfit, _numeric_layouts(cells.where(~F.col("feature").isin(*unfit)), rules)
+
+        def bin_text() -> tuple[dict, list]:
+            cells = train.unpivot(["label"], text, "feature", "value")
+            unfit = _screen(cells, count, rules.max_missing_text)
+            return unfit, _level_layouts(cells.where(~F.col("feature").isin(*unfit)), count, rules)
+
+        found = concurrently(
+            train.sparkSession, *[step for step, names in ((bin_numbers, numbers), (bin_text, text)) if names]
         )
-        encoder = WoeEncoder.fit(train, by_value + by_level, "label")
-        for name in (*numbers, *text):
+        dropped = {name: reason for unfit, _ in found for name, reason in unfit.items()}
+        encoder = WoeEncoder.fit(train, [layout for _, layouts in found for layout in layouts], "label")
+        for name in [name for name in features.names if name not in dropped]:
             if name not in encoder.bins:
                 dropped[name] = "no defaults among its ordinary values"
             elif encoder.largest_share(name) > rules.max_bin_share:
@@ -131,37 +141,28 @@ class ScorecardModel:
         return cls(**{**state, "logit": state["logit"] and StepwiseLogit(**state["logit"])})
 
 
-def _screen(features: DataFrame, rules: ScorecardRules) -> tuple[int, dict[str, str]]:
-    """The number of rows, and the columns that are constant or too often missing."""
-    checks = []
-    for name, kind in features.dtypes:
-        column = quoted(name)
-        value = column if kind == "string" else f"if(abs(double({column})) < double('inf'), {column}, null)"
-        # Differing values are told by their hashes, which keeps the aggregation buffer fixed in width.
-        mark = f"if({value} is null, null, xxhash64({column}))"
-        checks.append(f"struct(count({value}), min({mark}) < max({mark}))")
-    count, *found = features.selectExpr("count(*)", *checks).first()
-    dropped = {}
-    for (name, kind), (present, varies) in zip(features.dtypes, found):
-        if count - present > count * (rules.max_missing_text if kind == "string" else rules.max_missing_numbers):
-            dropped[name] = "too often missing"
-        elif not varies:
-            dropped[name] = "constant"
-    return count, dropped
-
-
-def _numeric_layouts(train: DataFrame, features: list[str], rules: ScorecardRules) -> list[list[WoeBin]]:
-    ordinary = melt_numbers(train, features, keep=["label"]).where(~F.col("value").isin(*rules.special_values))
+def _screen(cells: DataFrame, count: int, max_missing: float) -> dict[str, str]:
+    """The features among ``(feature, value)`` cells that are too often missing or constant, with the reason."""
+    value = F.col("value")
+    reasons = {
+        "too often missing": F.count_if(value.isNull()) > max_missing * count,
+        "constant": F.min(value) == F.max(value),
+    }
+    return dict(cells.groupBy("feature").agg(first_rule(reasons).alias("reason")).dropna().collect())
+
+
+def _numeric_layouts(cells: DataFrame, rules: ScorecardRules) -> list[list[WoeBin]]:
+    ordinary = cells.where(F.col("value").isNotNull() & ~F.col("value").isin(*rules.special_values))
     merged = chi_merge(outcome_distribution(ordinary, "label"), rules.max_bins)
     return [
         numeric_layout(name, [part.high for part in bins[:-1]], rules.special_values) for name, bins in merged.items()
     ]
 
 
-def _level_layouts(train: DataFrame, features: list[str], count: int, rules: ScorecardRules) -> list[list[WoeBin]]:
+def _level_layouts(cells: DataFrame, count: int, rules: ScorecardRules) -> list[list[WoeBin]]:
     """Pooling leaves at most ``1 / min_level_share`` levels per feature, so they can be collected."""
-    cells = train.unpivot(["label"], features, "feature", "level").dropna(subset=["level"])
-    levels = cells.groupBy("feature", "level").agg(*named(rows=F.count("*"), bads=F.sum("label")))
+    present = cells.dropna(subset=["value"]).withColumnRenamed("value", "level")
+    levels = present.groupBy("feature", "level").agg(*named(rows=F.count("*"), bads=F.sum("label")))
     common = F.col("rows") >= max(rules.min_level_rows, rules.min_level_share * count)
     pooled = levels.groupBy("feature", F.when(common, F.col("level")).otherwise(OTHER_LEVELS).alias("level"))
     rates = materialize(pooled.agg(*named(rows=F.sum("rows"), bads=F.sum("bads"), value=F.sum("bads") / F.sum("rows"))))

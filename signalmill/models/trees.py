@@ -27,7 +27,13 @@ def boosted_trees(trees: int, depth: int, step: float, min_leaf: int = 30, **set
     Spark takes plain gradient steps, which are short when positives are rare; rare outcomes want a large ``step``.
     """
     return GBTClassifier(
-        maxIter=trees, maxDepth=depth, stepSize=step, minInstancesPerNode=min_leaf, maxBins=MAX_BINS, seed=SEED, **settings
+        maxIter=trees,
+        maxDepth=depth,
+        stepSize=step,
+        minInstancesPerNode=min_leaf,
+        maxBins=MAX_BINS,
+        seed=SEED,
+        **settings,
     )
 
 

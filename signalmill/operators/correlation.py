@@ -5,12 +5,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import literal_array, named, quoted, sql_double
 from signalmill.functions.numeric import pearson
-from signalmill.operators.linalg import gram_matrix
 from signalmill.operators.ordered import OrderedGroups, group_sum, sum_before
 from signalmill.operators.scaling import Scaler
 from signalmill.operators.skew import lookup
@@ -36,8 +37,8 @@ class CorrelationMatrix:
             return cls([], np.empty((0, 0)), scaler)
         figures = [(quoted(name), scaler.statistics[name]) for name in names]
         scores = ", ".join(f"({name} - {sql_double(s['mean'])}) / {sql_double(s['sd'])}" for name, s in figures)
-        gram = gram_matrix(rows, F.expr(f"array({scores}) as scores"), len(names))
-        return cls(names, gram / np.sqrt(np.outer(gram.diagonal(), gram.diagonal())), scaler)
+        vectors = rows.select(array_to_vector(F.expr(f"array({scores})")).alias("scores"))
+        return cls(names, Correlation.corr(vectors, "scores").first()[0].toArray(), scaler)
 
     def among(self, rows: Sequence[str], columns: Sequence[str]) -> np.ndarray:
         """The block of the matrix for the named rows and columns."""

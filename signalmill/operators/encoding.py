@@ -143,7 +143,7 @@ def level_tokens(columns: Sequence[str]) -> Column:
 
 
 def hashed_entries(tokens: ColumnLike, block: int, buckets: int, unit_length: bool = False) -> Column:
-    """Ascending ``(index, value)`` indicators of the tokens, hashed into the ``block``-th range of ``buckets`` slots."""
+    """Ascending ``(index, value)`` indicators of the tokens, hashed into the ``block``-th ``buckets`` slots."""
     hashed = F.transform(F.coalesce(tokens, F.array()), lambda token: F.pmod(F.hash(token), F.lit(buckets)))
 
     def entries(slots: Column) -> Column:

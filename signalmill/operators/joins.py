@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import ColumnLike, named, quoted
@@ -41,23 +41,29 @@ def range_lookup(
 ) -> DataFrame:
     """Add the ``payload`` of the narrowest inclusive integer range that contains ``point``; null on a miss.
 
-    Ranges may nest and differ in width by many orders of magnitude. Each is filed under at most 17 buckets of
-    a size that suits its width (1, 16, 256, ...), and each distinct point probes one bucket per size in use.
-    That makes it an equi-join whose candidates lie within a bucket's width of the point.
+    Ranges may nest and differ in width by many orders of magnitude. Each is filed under at most five buckets of
+    a size that suits its width (1, 4, 16, ...), and each distinct point probes one bucket per size in use.
+    That makes it an equi-join whose candidates lie within a bucket's width of the point. Of the ranges that
+    cover the same part of a bucket only the narrowest is filed, so piles of them cost nothing per point.
     """
     lower, upper = map(F.col, bounds)
 
-    def bucket(value: ColumnLike):
+    def bucket(value: ColumnLike) -> Column:
         return F.call_function("shiftright", value, F.col("_bits"))
 
-    bits = (int_div(F.length(F.bin(upper - lower)) - 1, 4) * 4).cast("int")
+    bits = (int_div(F.length(F.bin(upper - lower)) - 1, 2) * 2).cast("int")
     ranges = ranges.where(lower <= upper).withColumn("_bits", bits)
     sizes = F.lit([row[0] for row in ranges.select("_bits").distinct().collect()]).cast("array<int>")
-    filed = ranges.withColumn("_bucket", F.explode(F.sequence(bucket(lower), bucket(upper))))
+    cut = {
+        "_from": F.greatest(lower, F.call_function("shiftleft", F.col("_bucket"), F.col("_bits"))),
+        "_to": F.least(upper, F.call_function("shiftleft", F.col("_bucket") + 1, F.col("_bits")) - 1),
+    }
+    pieces = ranges.withColumn("_bucket", F.explode(F.sequence(bucket(lower), bucket(upper)))).withColumns(cut)
+    narrowest = F.min(F.struct((upper - lower).alias("_width"), tie_breaker, *payload)).alias("_range")
+    filed = pieces.groupBy("_bits", "_bucket", *cut).agg(narrowest)
     probes = rows.select(point).distinct().withColumn("_bits", F.explode(sizes)).withColumn("_bucket", bucket(point))
-    best = F.min(F.struct((upper - lower).alias("_width"), tie_breaker, *payload))
-    matches = probes.join(filed, ["_bits", "_bucket"]).where(F.col(point).between(lower, upper))
-    located = matches.groupBy(point).agg(*[best[column].alias(column) for column in payload])
+    matches = probes.join(filed, ["_bits", "_bucket"]).where(F.col(point).between(F.col("_from"), F.col("_to")))
+    located = matches.groupBy(point).agg(*[F.min("_range")[column].alias(column) for column in payload])
     return lookup(rows, materialize(located), [point])
 
 

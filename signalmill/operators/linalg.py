@@ -47,7 +47,12 @@ def best_per_group(groups: np.ndarray, keys: np.ndarray, tie_breakers: np.ndarra
 
 
 def apply_to_tiles(
-    left: DataFrame, right: DataFrame, tile: Column, tiles: int, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    left: DataFrame,
+    right: DataFrame,
+    tile: Column,
+    tiles: int,
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
     """Run a kernel on both sides' rows of each tile; ``tile`` gives a row's tile on either side, from 0.
 

@@ -7,7 +7,8 @@ WITH clicks AS (
                    'app_category|connection_type']) AS dimension,
            unnest([click_time // 1000000, click_time // 10000 % 100, position_type, connection_type, advertiser_id,
                    app_category, gender]::TEXT[]
-                  || [coalesce(app_category::TEXT, 'missing') || '|' || coalesce(connection_type::TEXT, 'missing')]) AS value
+                  || [coalesce(app_category::TEXT, 'missing') || '|' || coalesce(connection_type::TEXT, 'missing')])
+                      AS value
     FROM clicks
 )
 SELECT dimension, coalesce(value, 'missing') AS level, count(*) AS clicks, sum(label)::BIGINT AS conversions,

@@ -10,7 +10,8 @@ WITH clicks AS (
            count(*) OVER (PARTITION BY user_id) AS user_clicks,
            count(*) OVER (PARTITION BY creative_id) AS creative_clicks,
            count(*) OVER (PARTITION BY position_id) AS position_clicks,
-           (coalesce(sum(c) OVER by_creative, 0) + 0.25) / (coalesce(sum(n) OVER by_creative, 0) + 0.5) AS creative_rate,
+           (coalesce(sum(c) OVER by_creative, 0) + 0.25) / (coalesce(sum(n) OVER by_creative, 0) + 0.5)
+               AS creative_rate,
            (coalesce(sum(c) OVER by_app, 0) + 0.25) / (coalesce(sum(n) OVER by_app, 0) + 0.5) AS any_app_rate,
            (coalesce(sum(c) OVER by_user, 0) + 0.25) / (coalesce(sum(n) OVER by_user, 0) + 0.5) AS user_rate
     FROM clicks

@@ -1,6 +1,7 @@
 WITH fields AS (
     SELECT unnest(range(7)) AS field,
-           unnest([creative_id, user_id, position_id, site_set, position_type, connection_type, telecoms_operator]) AS value
+           unnest([creative_id, user_id, position_id, site_set, position_type, connection_type, telecoms_operator])
+               AS value
     FROM ad_clicks
     WHERE label IN (0, 1)
 ), counted AS (

@@ -9,11 +9,13 @@ from signalmill.functions.codes import main_category, parent_code, sub_category
 from signalmill.functions.numeric import band
 from signalmill.functions.times import packed_day, packed_hour
 from signalmill.operators.joins import attach_tables
-from signalmill.runtime import spread
+from signalmill.runtime import collect_bounded, spread
 from signalmill.sources.tables import read_table
 
 UNLABELLED = -1
 FIRST_CLICK_DAY, VALIDATION_DAY, TEST_DAY = 17, 30, 31
+# Every day becomes a partition. More than a century of them means that the times are not packed times.
+MAX_DAYS = 36_600
 AGE_EDGES = (0, 18, 25, 35, 45, 55, 65)
 
 CONTEXT_FIELDS = ("position_id", "site_set", "position_type", "connection_type", "telecoms_operator")
@@ -70,7 +72,8 @@ def read_clicks(
 
 def click_days(spark: SparkSession, data_dir: str) -> list[int]:
     """The days that have a click."""
-    return sorted(row.day for row in read_clicks(spark, data_dir).select("day").distinct().collect())
+    days = read_clicks(spark, data_dir).select("day").distinct()
+    return sorted(row.day for row in collect_bounded(days, MAX_DAYS, "days"))
 
 
 def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 WITH timed AS (
-    SELECT *, t // 1000000 AS day, (t // 1000000 * 86400 + t // 10000 % 100 * 3600 + t // 100 % 100 * 60 + t % 100) AS second,
+    SELECT *, t // 1000000 AS day,
+           (t // 1000000 * 86400 + t // 10000 % 100 * 3600 + t // 100 % 100 * 60 + t % 100) AS second,
            [t // 100, creative_id, position_id, connection_type, telecoms_operator]::TEXT AS kind
     FROM (SELECT *, click_time AS t FROM ad_clicks LEFT JOIN ad_creatives USING (creative_id))
 ), spaced AS (
-    SELECT *, coalesce(second - lag(second) OVER w, -1) AS prev_gap, coalesce(lead(second) OVER w - second, -1) AS next_gap,
+    SELECT *, coalesce(second - lag(second) OVER w, -1) AS prev_gap,
+           coalesce(lead(second) OVER w - second, -1) AS next_gap,
            if(app_id IS NULL, -1, coalesce(second - lag(second) OVER a, -1)) AS prev_app_gap,
            if(app_id IS NULL, -1, coalesce(lead(second) OVER a - second, -1)) AS next_app_gap,
            (lag(kind) OVER w IS DISTINCT FROM kind)::INT AS opens,

@@ -1,6 +1,7 @@
 WITH fields AS (
     SELECT click_id, label, unnest(range(7)) AS field,
-           unnest([creative_id, user_id, position_id, site_set, position_type, connection_type, telecoms_operator]) AS value
+           unnest([creative_id, user_id, position_id, site_set, position_type, connection_type, telecoms_operator])
+               AS value
     FROM ad_clicks
 ), dictionary AS (
     SELECT *, row_number() OVER (ORDER BY field, value NULLS FIRST) AS slot

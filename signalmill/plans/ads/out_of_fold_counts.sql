@@ -1,5 +1,6 @@
 WITH clicks AS (
-    SELECT *, if(label IN (0, 1), (click_id % 5 + 5) % 5, NULL)::INT AS fold, (label = 1)::INT AS p, (label = 0)::INT AS n
+    SELECT *, if(label IN (0, 1), (click_id % 5 + 5) % 5, NULL)::INT AS fold, (label = 1)::INT AS p,
+           (label = 0)::INT AS n
     FROM ad_clicks LEFT JOIN ad_creatives USING (creative_id)
 ), evidence AS (
     SELECT click_id, fold, advertiser_id,

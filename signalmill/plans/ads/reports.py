@@ -47,7 +47,7 @@ def conversion_breakdown(
 
 
 def key_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the keys that train and test, or a log and its dimension, do and do not share; this predicts cold starts."""
+    """Count the keys that train and test, or a log and its dimension, share or lack; this foretells cold starts."""
     clicks = read_table(spark, data_dir, "ad_clicks")
     train, test = clicks.where(is_labelled()), clicks.where(is_unlabelled())
     comparisons = {

@@ -22,7 +22,11 @@ def _ordinary_values(spark: SparkSession, data_dir: str, features: Sequence[str]
 
 
 def chimerge_bins(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, features: Sequence[str] = BUREAU, max_bins: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: Sequence[str] = BUREAU,
+    max_bins: int = 5,
 ) -> DataFrame:
     """Merge each feature's values into a few bins along which the default rate moves one way; save the cuts."""
     merged = binning.chi_merge(

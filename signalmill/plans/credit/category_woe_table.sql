@@ -1,12 +1,14 @@
 WITH levels AS (
     SELECT feature, level, count(*) AS loans, sum(target)::BIGINT AS bads
     FROM (SELECT target, coalesce(upper(trim(
-                     COLUMNS('^(city|education|marriage_status|job_category|is_verified|weblog_2)$')::TEXT, ' ')), 'missing')
+                     COLUMNS('^(city|education|marriage_status|job_category|is_verified|weblog_2)$')::TEXT, ' ')),
+                         'missing')
           FROM loans WHERE target IN (0, 1))
     UNPIVOT (level FOR feature IN (COLUMNS(* EXCLUDE target)))
     GROUP BY ALL
 ), joined AS (
-    SELECT *, if(bads > 0, level, first(level) OVER (PARTITION BY feature ORDER BY bads = 0, bads / loans, level)) AS bin
+    SELECT *, if(bads > 0, level, first(level) OVER (PARTITION BY feature ORDER BY bads = 0, bads / loans, level))
+               AS bin
     FROM levels
 ), bins AS (
     SELECT feature, bin, sum(loans - bads) AS g, sum(bads) AS b,

@@ -134,7 +134,10 @@ def loan_default_search(
 
 
 def loan_vote_ensemble(
-    spark: SparkSession, data_dir: str, features: Sequence[str] = NUMERIC_FEATURES, weights: Mapping[str, float] = VOTE_WEIGHTS
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = NUMERIC_FEATURES,
+    weights: Mapping[str, float] = VOTE_WEIGHTS,
 ) -> DataFrame:
     """Have a logit, a tree and a forest, all class-weighted, vote on each loan without an outcome.
 

@@ -50,7 +50,7 @@ def outlier_flags(spark: SparkSession, data_dir: str, features: Sequence[str] =
 
 
 def distant_loans(spark: SparkSession, data_dir: str, features: Sequence[str] = POINT) -> DataFrame:
-    """Flag loans whose bureau figures are unusual together, even if none is on its own; only complete loans are judged."""
+    """Flag complete loans whose bureau figures are unusual together, even if none is on its own."""
     real = {name: F.nullif(name, F.lit(NO_RECORD)) for name in features}
     flagged = flag_distant_rows(read_loans(spark, data_dir).withColumns(real), features)
     return flagged.select("loan_id", "distance", "is_outlier").dropna()

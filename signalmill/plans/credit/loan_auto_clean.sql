@@ -16,13 +16,15 @@ SELECT loan_id,
        if(city IS NULL, (SELECT code FROM levels WHERE field = 'city' AND commonest),
           coalesce((SELECT code FROM levels WHERE field = 'city' AND level = city), 0)) AS city_code,
        if(marriage_status IS NULL, (SELECT code FROM levels WHERE field = 'marriage_status' AND commonest),
-          coalesce((SELECT code FROM levels WHERE field = 'marriage_status' AND level = marriage_status), 0)) AS marriage_code,
+          coalesce((SELECT code FROM levels WHERE field = 'marriage_status' AND level = marriage_status), 0))
+              AS marriage_code,
        CASE coalesce(education, (SELECT level FROM levels WHERE field = 'education' AND commonest))
            WHEN 'low' THEN 1 WHEN 'medium' THEN 2 WHEN 'high' THEN 3 END AS education_rank,
        coalesce(r.weblog_1, (SELECT median(weblog_1) FROM repaired WHERE training)) AS weblog_1,
        coalesce(r.third_party_1, (SELECT median(third_party_1) FROM repaired WHERE training)) AS third_party_1,
        coalesce(r.third_party_5, (SELECT median(third_party_5) FROM repaired WHERE training)) AS third_party_5,
        (r.third_party_5 IS NULL)::INT AS was_missing,
-       (6 - list_count([city, education, marriage_status]) - list_count([r.weblog_1, r.third_party_1, r.third_party_5]))::INT
+       (6 - list_count([city, education, marriage_status]) - list_count([r.weblog_1, r.third_party_1,
+           r.third_party_5]))::INT
            AS missing_fields
 FROM repaired r

@@ -1,6 +1,7 @@
 WITH logs AS (
     SELECT loan_id, if(kind = 'login', op_code, NULL) AS code, if(kind = 'login', op_type, NULL) AS type,
-           CASE WHEN kind = 'update' THEN if(upper(changed_field) = '_MOBILEPHONE', '_PHONE', upper(changed_field)) END AS field,
+           CASE WHEN kind = 'update' THEN if(upper(changed_field) = '_MOBILEPHONE', '_PHONE', upper(changed_field)) END
+               AS field,
            try_cast(replace(event_date, '/', '-') AS DATE) AS day
     FROM loan_logs
     WHERE regexp_full_match(event_date, '\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d')

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT feature, target,
-           coalesce(if(isfinite(raw), raw, NULL), median(raw) FILTER (isfinite(raw)) OVER (PARTITION BY feature)) AS value
+           coalesce(if(isfinite(raw), raw, NULL), median(raw) FILTER (isfinite(raw)) OVER (PARTITION BY feature))
+               AS value
     FROM loans UNPIVOT INCLUDE NULLS (raw FOR feature IN (COLUMNS('^third_party_[1-8]$')))
     WHERE target IN (0, 1)
 ), grids AS (

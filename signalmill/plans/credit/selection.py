@@ -38,7 +38,7 @@ def iv_correlation_selection(
     min_iv: float = 0.02,
     max_correlation: float = 0.6,
 ) -> DataFrame:
-    """Mark each feature ``weak``, ``correlated`` with a stronger ``rival``, or ``kept``, judging by weights of evidence."""
+    """Mark each feature ``weak``, ``correlated`` with a stronger ``rival`` or ``kept``, by its weights of evidence."""
     schema = "feature string, iv double, status string, rival string"
     train = read_training_loans(spark, data_dir)
     encoder = WoeEncoder.at_percentiles(train, features, "target", [NO_RECORD])

@@ -3,7 +3,8 @@ WITH cells AS (
     FROM loans UNPIVOT INCLUDE NULLS (raw FOR feature IN (COLUMNS('^third_party_[1-8]$')))
 ), cuts AS (
     SELECT feature, [sorted[(len(sorted) - 1) * p // 100 + 1] FOR p IN [5, 10, 20, 30, 50, 70, 80, 90, 95]] AS edges
-    FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM cells WHERE target IN (0, 1) AND value <> -1 GROUP BY feature)
+    FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM cells WHERE target IN (0, 1) AND value <> -1
+        GROUP BY feature)
 ), binned AS (
     SELECT loan_id, target, feature,
            CASE WHEN value IS NULL THEN -2 WHEN value = -1 THEN -1

@@ -21,7 +21,8 @@ WITH pairs AS (
     GROUP BY field, token
     HAVING count(*) >= 100
 )
-SELECT creative_id, user_id, label, label || ' ' || string_agg(field || ':' || slot || ':1', ' ' ORDER BY field, slot) AS line
+SELECT creative_id, user_id, label,
+       label || ' ' || string_agg(field || ':' || slot || ':1', ' ' ORDER BY field, slot) AS line
 FROM (SELECT DISTINCT creative_id, user_id, label, field, coalesce(slot, 1) AS slot
       FROM tokens LEFT JOIN vocabulary USING (field, token))
 GROUP BY creative_id, user_id, label

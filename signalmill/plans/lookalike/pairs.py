@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from signalmill.functions.codes import first_rule, recode
 from signalmill.functions.columns import named
 from signalmill.functions.entries import last_entries
-from signalmill.functions.numeric import band, or_else
+from signalmill.functions.numeric import or_else
 from signalmill.models.machines import fit_machine
 from signalmill.models.training import Predictor, training_set
 from signalmill.operators.encoding import Dictionary, hashed_entries, level_tokens, with_sparse_vectors
 from signalmill.operators.evaluation import mean_group_auc
 from signalmill.operators.joins import attach_tables
 from signalmill.operators.skew import lookup
-from signalmill.plans.ads.inputs import AD_IDS, AGE_EDGES, DEMOGRAPHICS, is_labelled, read_creatives, read_pairs
+from signalmill.plans.ads.inputs import AD_IDS, DEMOGRAPHICS, is_labelled, read_creatives, read_pairs
 from signalmill.plans.lookalike.profiles import profile_tokens, read_profiles
 from signalmill.runtime import concurrently, map_concurrently, spread
 from signalmill.sources.sparse_text import field_item, sparse_line
@@ -92,9 +92,9 @@ def lookalike_scores(
         tokens = F.transform(
             fields, lambda entry: F.transform(entry["value"], lambda t: F.concat_ws(" ", entry["key"], t))
         )
-        users = read_profiles(spark, data_dir).withColumn("age_band", band("age", AGE_EDGES))
+        users = read_profiles(spark, data_dir)
         person = F.concat(
-            hashed_entries(level_tokens(["age_band", *DEMOGRAPHICS]), 1, buckets),
+            hashed_entries(level_tokens(["age_band", *DEMOGRAPHICS, "residence_province"]), 1, buckets),
             hashed_entries(F.flatten(tokens), 2, buckets, unit_length=True),
         )
         sides = [

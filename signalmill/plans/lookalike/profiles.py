@@ -11,15 +11,15 @@ from signalmill.models.embeddings import learn_vectors, mean_vectors
 from signalmill.operators.encoding import Dictionary
 from signalmill.operators.reshape import entry_map, widen_map
 from signalmill.operators.skew import lookup
+from signalmill.plans.ads.inputs import read_users
 from signalmill.runtime import spread
 from signalmill.sources.storage import materialize
-from signalmill.sources.tables import read_table
 from signalmill.sources.workspace import Workspace
 
 
 def read_profiles(spark: SparkSession, data_dir: str, separator: str = " ") -> DataFrame:
     """User profiles with their feature line parsed into ``entries``."""
-    users = spread(read_table(spark, data_dir, "user_profiles"), "user_id")
+    users = spread(read_users(spark, data_dir), "user_id")
     return users.withColumn("entries", field_entries("feature_line", separator))
 
 

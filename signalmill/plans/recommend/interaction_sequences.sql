@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT user_id, product_id, row_number() OVER (PARTITION BY user_id ORDER BY action_time DESC, action_id DESC) - 1 AS back
+    SELECT user_id, product_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY action_time DESC, action_id DESC) - 1 AS back
     FROM (SELECT DISTINCT * FROM user_actions WHERE user_id IS NOT NULL AND product_id IS NOT NULL)
 )
 SELECT user_id, (back // 200)::INT AS piece, count(*)::INT AS length,

@@ -3,7 +3,8 @@ WITH decided AS (
     FROM (SELECT DISTINCT * FROM model_scores WHERE prob BETWEEN 0 AND 1 AND label IN (0, 1))
 )
 SELECT model_name, class AS label, count(*) FILTER (actual = class) AS support,
-       count(*) FILTER (decision = class) AS predicted, count(*) FILTER (actual = class AND decision = class) AS correct,
+       count(*) FILTER (decision = class) AS predicted,
+       count(*) FILTER (actual = class AND decision = class) AS correct,
        correct / greatest(predicted, 1) AS precision, correct / greatest(support, 1) AS recall,
        2 * correct / greatest(support + predicted, 1) AS f1, avg((actual = decision)::INT) AS accuracy
 FROM decided

@@ -1,7 +1,9 @@
 WITH points AS (
     SELECT DISTINCT model_name, prob AS threshold,
-           (sum(label) OVER falling)::BIGINT AS true_positives, (sum(1 - label) OVER falling)::BIGINT AS false_positives,
-           sum(label) OVER (PARTITION BY model_name) AS positives, sum(1 - label) OVER (PARTITION BY model_name) AS negatives
+           (sum(label) OVER falling)::BIGINT AS true_positives,
+           (sum(1 - label) OVER falling)::BIGINT AS false_positives,
+           sum(label) OVER (PARTITION BY model_name) AS positives,
+           sum(1 - label) OVER (PARTITION BY model_name) AS negatives
     FROM (SELECT DISTINCT * FROM model_scores WHERE prob BETWEEN 0 AND 1 AND label IN (0, 1))
     WINDOW falling AS (PARTITION BY model_name ORDER BY prob DESC)
 )

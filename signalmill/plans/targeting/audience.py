@@ -102,8 +102,8 @@ def targeting_audience(
 ) -> DataFrame:
     """Rank recently active users by their chance to buy in the month from ``cutoff``, and select the best ``size``.
 
-    ``stage`` runs one step (``snapshots``, ``sampling``, ``encoding`` or ``training``) and returns its table; steps that it
-    needs are reused or made. A new ``version`` trains a new model on the stored steps.
+    ``stage`` runs one step (``snapshots``, ``sampling``, ``encoding`` or ``training``) and returns its table.
+    The steps that it needs are reused or made. A new ``version`` trains a new model on the stored steps.
     """
     if stage not in STAGES:
         raise ValueError(f"stage must be one of {STAGES}")
@@ -149,7 +149,11 @@ def _churn_examples(spark: SparkSession, data_dir: str, cutoff: date, period_day
 
 
 def churn_segment_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF, period_days: int = PERIOD_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    period_days: int = PERIOD_DAYS,
 ) -> DataFrame:
     """Predict who stays active after ``cutoff`` with one logistic model per gender, and score every fourth user.
 

@@ -1,9 +1,11 @@
 WITH users AS (
     SELECT user_id,
-           if(json_valid(category_preference) AND regexp_matches(category_preference, '^\s*\{'), category_preference, NULL) AS object
+           if(json_valid(category_preference) AND regexp_matches(category_preference, '^\s*\{'), category_preference,
+               NULL) AS object
     FROM user_profiles
 ), weights AS (
-    SELECT user_id, key AS category, arg_max(if(type IN ('DOUBLE', 'BIGINT', 'UBIGINT'), try_cast(value AS DOUBLE), 0), id) AS weight
+    SELECT user_id, key AS category,
+           arg_max(if(type IN ('DOUBLE', 'BIGINT', 'UBIGINT'), try_cast(value AS DOUBLE), 0), id) AS weight
     FROM users, json_each(object)
     GROUP BY ALL
 )

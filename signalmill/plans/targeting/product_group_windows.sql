@@ -1,9 +1,11 @@
 WITH actions AS (
     SELECT *, DATE '2024-04-29' - action_time::DATE AS ago, unnest([1, 3, 7, 15, 30]) AS span_days,
            if(NOT isnan(price),
-              len([e FOR e IN [1000, 10000, 50000, 100000, 300000, 500000, 1000000] IF e < price]), -1)::INT AS price_band,
+              len([e FOR e IN [1000, 10000, 50000, 100000, 300000, 500000, 1000000] IF e < price]), -1)::INT
+                  AS price_band,
            if(period_days IS NOT NULL,
-              len([e FOR e IN [7, 30, 60, 90, 180, 360, 450, 540, 720, 900, 1080] IF e < period_days]), -1)::INT AS period_band
+              len([e FOR e IN [7, 30, 60, 90, 180, 360, 450, 540, 720, 900, 1080] IF e < period_days]), -1)::INT
+                  AS period_band
     FROM (SELECT DISTINCT * FROM user_actions) LEFT JOIN products USING (product_id)
     WHERE user_id IS NOT NULL AND action_type IN (1, 4)
 )

@@ -13,7 +13,8 @@ WITH actions AS (
     FROM actions
     GROUP BY user_id
 ), spread AS (
-    SELECT user_id, avg(n) AS product_mean, min(n) AS product_min, max(n) AS product_max, var_samp(n) AS product_variance
+    SELECT user_id, avg(n) AS product_mean, min(n) AS product_min, max(n) AS product_max,
+           var_samp(n) AS product_variance
     FROM (SELECT user_id, count(*) AS n FROM actions WHERE product_id IS NOT NULL GROUP BY user_id, product_id)
     GROUP BY user_id
 )

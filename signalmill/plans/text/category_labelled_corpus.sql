@@ -1,6 +1,7 @@
 WITH cleaned AS (
     SELECT review_id, split(category_path, '/')[1] AS category,
-           replace(review_text, '<br>', ' ').regexp_replace('/:[a-z]+', ' ', 'g').regexp_replace('%[0-9A-Z]+', ' ', 'g') AS text
+           replace(review_text, '<br>', ' ').regexp_replace('/:[a-z]+', ' ', 'g').regexp_replace('%[0-9A-Z]+', ' ',
+               'g') AS text
     FROM reviews JOIN products USING (product_id)
 ), tokenised AS (
     SELECT *, [t FOR t IN regexp_extract_all(lower(text), '[\p{L}\p{Nd}]{2,}')

@@ -1,7 +1,8 @@
 -- Without look-around, the text is cut into words and gaps; a phrase is every other link in a chain of names.
 WITH cut AS (
     SELECT review_id, product_id,
-           regexp_extract_all(regexp_replace(review_text, '[\t-\r ]+', ' ', 'g'), '[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+') AS pieces
+           regexp_extract_all(regexp_replace(review_text, '[\t-\r ]+', ' ', 'g'), '[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+')
+               AS pieces
     FROM reviews
 ), links AS (
     SELECT review_id, product_id, place, lag(piece) OVER w || '_' || lead(piece) OVER w AS phrase

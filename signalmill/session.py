@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Slices of hot groups are far longer than the default, beyond which each one sets up a spilling sorter.
     "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
+    # Iterative jobs run the same generated code again, after more than the default of 100 other classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -8,8 +8,8 @@ from signalmill.functions.numeric import flag
 from signalmill.functions.times import packed_day, packed_hour, packed_seconds
 from signalmill.operators.events import merge_intervals
 from signalmill.plans.ads.behaviour import BURST_GAP_SECONDS
+from signalmill.runtime import cached
 from signalmill.sources.keyed_table import KeyedTable
-from signalmill.sources.storage import materialize
 from signalmill.sources.workspace import Workspace
 from signalmill.streaming.runner import FILES_PER_BATCH, run_file_stream, within_range_of
 
@@ -84,22 +84,20 @@ def stream_click_bursts(
     schema = "user_id bigint, start_second bigint, end_second bigint, clicks bigint, conversions bigint"
     bursts = KeyedTable(workspace, "bursts", schema, ["start_second", "user_id"])
 
-    def changes(batch: DataFrame) -> DataFrame:
+    def changes(stored: DataFrame, clicks: DataFrame) -> DataFrame:
+        bounds, counts = ("start_second", "end_second"), ["clicks", "conversions"]
+        merged = merge_intervals(stored.unionByName(clicks), ["user_id"], bounds, max_gap, counts)
+        compared = merged.join(stored.select(*bursts.keys, F.col("clicks").alias("stored")), bursts.keys, "full")
+        changed = compared.where(~F.col("clicks").eqNullSafe(F.col("stored")))
+        return changed.withColumn("_deleted", F.col("clicks").isNull())
+
+    def handle(batch: DataFrame, number: int) -> None:
         second = packed_seconds("click_time")
         clicks = batch.select("user_id", *named(start_second=second, end_second=second), *_click_counts())
         earliest, latest = map(F.lit, batch.agg(F.min(second) - max_gap, F.max(second) + max_gap).first())
-        nearby = bursts.read(clicks.select("user_id").distinct(), F.col("start_second") <= latest)
-        nearby = materialize(nearby.where(F.col("end_second") >= earliest))
-        merged = merge_intervals(
-            nearby.unionByName(clicks), ["user_id"], ("start_second", "end_second"), max_gap, ["clicks", "conversions"]
-        )
-        compared = merged.join(nearby.select(*bursts.keys, F.col("clicks").alias("stored")), bursts.keys, "full")
-        return compared.where(~F.col("clicks").eqNullSafe(F.col("stored"))).withColumn(
-            "_deleted", F.col("clicks").isNull()
-        )
-
-    def handle(batch: DataFrame, number: int) -> None:
-        bursts.apply(number, lambda: changes(batch))
+        begun = bursts.read(clicks.select("user_id").distinct(), F.col("start_second") <= latest)
+        with cached(begun.where(F.col("end_second") >= earliest)) as nearby:
+            bursts.apply(number, lambda: changes(nearby, clicks))
 
     run_file_stream(workspace, input_dir, "ad_clicks", handle, files_per_batch, every)
     return bursts.read().where(F.col("clicks") > 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from signalmill.models import ensembles
 from signalmill.models.embeddings import learn_vectors, mean_vectors
-from signalmill.models.factorization import factorize_towards_priors
+from signalmill.models.factorization import factorize_ratings, factorize_towards_priors
 from signalmill.models.logit import IndicatorLogit, StepwiseLogit
 from signalmill.models.topics import TermSlots
 from signalmill.models.training import Predictor, training_set
@@ -23,7 +23,10 @@ from tests.support import assert_same_rows, auc, fit_logit, rows_of
 def planted(spark):
     """The label follows a scattered set of ids, or a missing amount."""
     return spark.range(2000).selectExpr(
-        "id", "id % 10 as shop", "if(id % 7 = 0, null, double(id % 13)) as amount", "int(id % 10 in (1, 4, 8) or id % 7 = 0) as label"
+        "id",
+        "id % 10 as shop",
+        "if(id % 7 = 0, null, double(id % 13)) as amount",
+        "int(id % 10 in (1, 4, 8) or id % 7 = 0) as label",
     )
 
 
@@ -127,6 +130,14 @@ def test_terms_beyond_the_model_width_share_slots(table):
     assert bags[1].features.toArray().tolist() == [2, 1, 3, 2]
 
 
+def test_tastes_are_learned_when_busy_ids_are_split(table):
+    pairs = [(user, item, 3.0 + (-1) ** (user + item)) for user in range(60) for item in range(20)]
+    ratings = table("user bigint, item bigint, rating double", pairs)
+    model = factorize_ratings(ratings, 4, penalty=0.01, max_ratings_per_id=25)
+    assert model.items.count() == 20
+    assert all(row.score == pytest.approx(row.rating, abs=0.1) for row in model.predict(ratings, "score").collect())
+
+
 def test_the_reported_factorisation_error_is_the_objective(table):
     draw = np.random.default_rng(1)
     seen, priors = draw.random((12, 9)) < 0.3, draw.dirichlet(np.ones(3), 9)

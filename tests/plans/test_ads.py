@@ -139,7 +139,7 @@ def test_install_profiles_match_a_dense_svd(spark, rough):
 
 
 def test_small_audiences_are_counted_exactly(spark, rough):
-    clicks = query(rough, "SELECT advertiser_id, click_time // 1000000 AS day, user_id FROM ad_clicks JOIN ad_creatives USING (creative_id)")
+    clicks = query(rough, "SELECT *, click_time // 1000000 AS day FROM ad_clicks JOIN ad_creatives USING (creative_id)")
     expected = [
         (advertiser, day, len(today), today.user_id.nunique(), own.user_id[own.day <= day].nunique())
         for advertiser, own in clicks.groupby("advertiser_id")

@@ -42,8 +42,10 @@ ROUGH_TABLES = {
             '{"Flag":"device","bid":"x"}'] AS lines)""",
     "loans": """
         SELECT * REPLACE (
-            CASE WHEN loan_id % 3 = 0 THEN 400 WHEN loan_id = 4 THEN 'inf'::DOUBLE ELSE third_party_1 END AS third_party_1,
-            CASE WHEN loan_id % 3 = 0 THEN 150 WHEN loan_id = 5 THEN '-inf'::DOUBLE ELSE third_party_3 END AS third_party_3,
+            CASE WHEN loan_id % 3 = 0 THEN 400 WHEN loan_id = 4 THEN 'inf'::DOUBLE
+                 ELSE third_party_1 END AS third_party_1,
+            CASE WHEN loan_id % 3 = 0 THEN 150 WHEN loan_id = 5 THEN '-inf'::DOUBLE
+                 ELSE third_party_3 END AS third_party_3,
             if(loan_id % 3 = 0, 300, third_party_4) AS third_party_4,
             if(loan_id % 10 = 0, third_party_6, 7) AS third_party_6,
             NULL AS third_party_7,
@@ -58,18 +60,20 @@ ROUGH_TABLES = {
         UNION ALL SELECT 9, 'other', '2023-01-02', 1, 1, NULL""",
     "products": """
         SELECT * REPLACE (
-            CASE product_id WHEN 1 THEN 'nan'::DOUBLE WHEN 2 THEN 'inf'::DOUBLE WHEN 3 THEN 1000 ELSE price END AS price,
+            CASE product_id WHEN 1 THEN 'nan'::DOUBLE WHEN 2 THEN 'inf'::DOUBLE WHEN 3 THEN 1000
+                            ELSE price END AS price,
             if(product_id IN (4, 5), 'ab' || chr(8490) || 'cd THE ab ab', title) AS title,
             if(product_id = 6, '/Lone', category_path) AS category_path,
-            if(product_id = 7, {'bought_together': [NULL, 7], 'also_bought': NULL, 'also_viewed': []}, related) AS related)
+            if(product_id = 7, {'bought_together': [NULL, 7], 'also_bought': NULL, 'also_viewed': []}, related)
+                AS related)
         FROM products""",
     "user_actions": """
         SELECT * REPLACE (
             if(action_id % 3 = 0, 1, user_id) AS user_id,
             CASE WHEN action_id % 12 = 0 THEN TIMESTAMP '2024-04-29 23:00:00'
                  WHEN action_id = 5 THEN TIMESTAMP '2024-04-30' ELSE action_time END AS action_time,
-            CASE WHEN action_id % 9 = 0 THEN 'nan'::DOUBLE WHEN action_id BETWEEN 300 AND 600 THEN NULL ELSE duration END
-                AS duration,
+            CASE WHEN action_id % 9 = 0 THEN 'nan'::DOUBLE WHEN action_id BETWEEN 300 AND 600 THEN NULL
+                 ELSE duration END AS duration,
             if(action_id % 11 = 0, 'inf'::DOUBLE, amount) AS amount)
         FROM user_actions""",
     "reviews": """
@@ -94,7 +98,8 @@ ROUGH_TABLES = {
         SELECT * REPLACE (
             CASE WHEN vec_id % 3 = 0 THEN (SELECT embedding FROM embeddings WHERE vec_id = 1)
                  WHEN vec_id = 2 THEN embedding[2:] WHEN vec_id = 4 THEN [0 * x FOR x IN embedding]
-                 WHEN vec_id = 5 THEN embedding[2:] || ['nan'::FLOAT] WHEN vec_id = 7 THEN embedding[2:] || [NULL::FLOAT]
+                 WHEN vec_id = 5 THEN embedding[2:] || ['nan'::FLOAT]
+                 WHEN vec_id = 7 THEN embedding[2:] || [NULL::FLOAT]
                  WHEN vec_id = 8 THEN NULL ELSE embedding END AS embedding)
         FROM embeddings""",
 }

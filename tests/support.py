@@ -77,7 +77,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
         for side in (actual, expected)
     )
     differing = [(a, b) for a, b in zip(left, right) if a != b and not _close(a, b, tolerance)]
-    assert len(left) == len(right) and not differing, f"{len(left)} vs {len(right)} rows; first differences: {differing[:2]}"
+    assert not differing, f"first differences: {differing[:2]}"
+    assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
 def assert_matches_sql(job: Callable, result: DataFrame, folder: str | Path) -> None:
