@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from signalmill.runtime import estimated_bytes, fits_broadcast
+from signalmill.runtime import estimated_bytes, fits_broadcast, shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.signalmill.skew.minSliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -35,12 +35,12 @@ class KeyProfile:
     @cached_property
     def _sample(self) -> tuple[pa.Table | None, int]:
         """The sampled rows (none if the whole table is one slice) and how many of them stand for a slice."""
-        conf = self._rows.sparkSession.conf
-        min_rows = int(conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        spark = self._rows.sparkSession
+        min_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         if estimated_bytes(self._rows) <= min_rows * _ROW_BYTES:
             return None, 1
         count = self._rows.count()
-        slices = min(4 * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+        slices = min(4 * shuffle_partitions(spark), MAX_SLICES)
         slice_rows = max(min_rows, math.ceil(count / slices))
         step = min(SAMPLES_PER_SLICE, slice_rows)
         return (self._rows.sample(step / slice_rows, seed=0).toArrow() if count > slice_rows else None), step

@@ -19,6 +19,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before adaptive execution merges any."""
+    return spark._jconf.numShufflePartitions()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a table's size, from file sizes and without running anything."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
@@ -11,9 +12,11 @@ from signalmill.models import ensembles
 from signalmill.models.embeddings import learn_vectors, mean_vectors
 from signalmill.models.factorization import factorize_ratings, factorize_towards_priors
 from signalmill.models.logit import IndicatorLogit, StepwiseLogit
+from signalmill.models.stages import Stage
 from signalmill.models.topics import TermSlots
 from signalmill.models.training import Predictor, training_set
 from signalmill.models.trees import TreeEncoder, TreeModel, boosted_trees, random_forest
+from signalmill.operators.cleaning import Imputer
 from signalmill.operators.correlation import CorrelationMatrix
 from signalmill.operators.weighting import Vocabulary
 from tests.support import assert_same_rows, auc, fit_logit, rows_of
@@ -43,6 +46,19 @@ def test_trees_are_repeatable_survive_saving_and_accept_odd_rows(planted, table,
     assert all(0 <= row.prob <= 1 for row in first.score(odd, "prob").collect())
 
 
+def test_transformations_work_as_pipeline_stages(planted, tmp_path):
+    stages = [
+        Stage(lambda rows: Imputer.fit(rows, mean=["amount"])),
+        Stage(lambda rows: TreeEncoder.fit(rows, ["shop"], ["amount"])),
+        random_forest(3, 3),
+    ]
+    fitted = Pipeline(stages=stages).fit(planted)
+    fitted.save(str(tmp_path / "model"))
+    scores = fitted.transform(planted).select("id", "amount", "prediction")
+    assert scores.where("amount is null").isEmpty()
+    assert_same_rows(scores, PipelineModel.load(str(tmp_path / "model")).transform(planted).select(scores.columns))
+
+
 def test_one_class_gives_a_constant(planted, tmp_path):
     rows = TreeEncoder({}, ["amount"]).transform(planted)
     Predictor.fit(boosted_trees(2, 2, 0.5), rows.where("label = 1")).save(str(tmp_path / "model"))
