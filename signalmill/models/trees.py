@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +38,18 @@ def boosted_trees(trees: int, depth: int, step: float, min_leaf: int = 30, **set
     )
 
 
-def random_forest(trees: int, depth: int, min_leaf: int = 20, **settings: object) -> RandomForestClassifier:
-    """A random forest sized for :class:`TreeEncoder` features."""
-    return RandomForestClassifier(
+def decision_tree(depth: int, **settings: object) -> DecisionTreeRegressor:
+    """One tree whose prediction for a 0/1 label is the probability of 1.
+
+    On such a label a regression tree splits exactly as Gini impurity does. Spark's classifiers merge leaves that
+    favour the same class, which for a rare outcome is all of them, and would leave a constant.
+    """
+    return DecisionTreeRegressor(maxDepth=depth, maxBins=MAX_BINS, seed=SEED, **settings)
+
+
+def random_forest(trees: int, depth: int, min_leaf: int = 20, **settings: object) -> RandomForestRegressor:
+    """A random forest of trees like :func:`decision_tree`, for probabilities or for numbers."""
+    return RandomForestRegressor(
         numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf, maxBins=MAX_BINS, seed=SEED, **settings
     )
 

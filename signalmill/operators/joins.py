@@ -1,5 +1,6 @@
 """Joins that are not plain equi-joins: by range, as of a time, and between key sets."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,19 +9,24 @@ from pyspark.sql import functions as F
 from signalmill.functions.columns import ColumnLike, named, quoted
 from signalmill.functions.numeric import int_div
 from signalmill.operators.ordered import Measure, OrderedGroups, number_rows
-from signalmill.operators.skew import KeyProfile, lookup
+from signalmill.operators.skew import KeyProfile, lookup, lookup_all
 from signalmill.sources.storage import materialize, measured
 
 
 def attach_tables(
-    rows: DataFrame, tables: Iterable[tuple[Sequence[str], DataFrame]], profile: KeyProfile | None = None
+    rows: DataFrame, tables: Iterable[tuple[Sequence[str], DataFrame]], row_id: str | None = None
 ) -> DataFrame:
-    """Left-join ``(keys, table)`` pairs, dimensions or feature tables, to rows. One sample guards all joins."""
-    tables = list(tables)
-    profile = profile or KeyProfile(rows, [key for keys, _ in tables for key in keys])
-    joined = rows
+    """Left-join ``(keys, table)`` pairs, dimensions or feature tables, to rows that ``row_id`` may identify.
+
+    One sample guards all the joins against hot keys, and tables with the same keys share a shuffle.
+    """
+    by_keys = defaultdict(list)
     for keys, table in tables:
-        joined = lookup(joined, table, keys, profile=profile)
+        by_keys[tuple(keys)].append(table)
+    profile = KeyProfile(rows, [key for keys in by_keys for key in keys], row_id)
+    joined = rows
+    for keys, alike in by_keys.items():
+        joined = lookup_all(joined, alike, keys, profile=profile)
     return joined.selectExpr(*map(quoted, dict.fromkeys(rows.columns + joined.columns)))
 
 

@@ -14,9 +14,9 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from signalmill.functions.columns import ColumnLike, as_column
+from signalmill.functions.columns import ColumnLike, as_column, bind, literal_array
 from signalmill.functions.numeric import or_else
 from signalmill.operators.skew import KeyProfile, equi_join
 from signalmill.sources.storage import measured
@@ -174,26 +174,31 @@ def _carry(measure: Measure, summary: str, partition: Sequence[str]) -> Column:
             return _over(replace(measure, frame=_Frame.BEFORE), partition, [_SLICE])
 
 
-def _with_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[dict], hot: Column
-) -> DataFrame:
-    """Number each hot row's slice by a binary search among the cut points; other rows get one number."""
-    columns = [*keys, *order]
-    edges = F.sort_array(F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(rows.select(columns).schema)))
-    below, point = F.col("_below"), F.col("_point")
-    searched = rows.withColumns({"_point": F.when(hot, F.struct(*columns)), "_below": F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        step = F.when(F.get(edges, below + (2**bit - 1)) < point, 2**bit).otherwise(0)
-        searched = searched.withColumn("_below", below + step)
-    # Rows that tie with a cut point in the first order column get slices of their own. A slice then holds
-    # either whole ties or part of a single one, which is what strictly-earlier sums need.
-    tie, before, after = (
-        F.struct(*[row[column].alias(column) for column in (*keys, order[0])])
-        for row in (point, F.get(edges, below - 1), F.get(edges, below))
-    )
-    left, right = (below > 0) & (tie == before), (below < len(cuts)) & (tie == after)
-    number = 3 * below + F.when(left, 0).when(right, 2).otherwise(1)
-    return searched.withColumn(_SLICE, number).drop("_point", "_below")
+def _slice_number(place: StructType, tie_columns: Sequence[str], cuts: list[dict]) -> Column:
+    """A row's slice, by a binary search for its ``place`` columns among the cut points.
+
+    Rows that equal a cut point in ``tie_columns``, the keys and the first order column, get slices of their own.
+    A slice then holds either whole ties or part of a single one, which is what strictly-earlier sums need. The
+    search is a loop rather than a chain of columns, which the optimiser would expand to exponential size.
+    """
+    steps = literal_array([2**bit for bit in reversed(range(len(cuts).bit_length()))], "int")
+
+    def tie(row: Column) -> Column:
+        return F.struct(*[row[column].alias(column) for column in tie_columns])
+
+    def search(edges: Column, point: Column) -> Column:
+        def advance(below: Column, step: Column) -> Column:
+            return F.when(F.get(edges, below + step - 1) < point, below + step).otherwise(below)
+
+        def number(below: Column) -> Column:
+            ties_left = (below > 0) & (tie(point) == tie(F.get(edges, below - 1)))
+            ties_right = (below < len(cuts)) & (tie(point) == tie(F.get(edges, below)))
+            return 3 * below + F.when(ties_left, 0).when(ties_right, 2).otherwise(1)
+
+        return F.aggregate(steps, F.lit(0), advance, number)
+
+    sorted_cuts = F.sort_array(F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(place)))
+    return bind(sorted_cuts, lambda edges: bind(F.struct(*place.names), lambda point: search(edges, point)))
 
 
 @dataclass(frozen=True)
@@ -219,7 +224,8 @@ class OrderedGroups:
         if not cuts:
             return cls(rows, tuple(keys), tuple(order), None)
         hot = profile.is_hot(keys)
-        return cls(_with_slices(rows, keys, order, cuts, hot), tuple(keys), tuple(order), hot)
+        number = _slice_number(rows.select(*keys, *order).schema, [*keys, order[0]], cuts)
+        return cls(rows.withColumn(_SLICE, or_else(F.when(hot, number), 0)), tuple(keys), tuple(order), hot)
 
     @property
     def rows(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from signalmill.runtime import estimated_bytes, fits_broadcast, shuffle_partitions
+from signalmill.runtime import estimated_bytes, fits_broadcast, shuffle_partitions, small_table
 
 SLICE_ROWS_SETTING = "spark.signalmill.skew.minSliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -27,10 +27,13 @@ class KeyProfile:
     ``spark.signalmill.skew.minSliceRows``. The profile samples about 32 rows per slice, so the sample stays near
     or below ``32 * MAX_SLICES`` rows for a table of any size. It is drawn on first use and serves every
     combination of the profiled columns. It decides only where rows are processed, never what is computed.
+
+    Name a ``row_id`` column if there is one. Without it, salting has to hash, and so to read, all columns.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+    def __init__(self, rows: DataFrame, columns: Sequence[str], row_id: str | None = None):
         self._rows = rows.select(*dict.fromkeys(columns))
+        self.row_id = row_id
 
     @cached_property
     def _sample(self) -> tuple[pa.Table | None, int]:
@@ -57,13 +60,10 @@ class KeyProfile:
         """A condition that holds for the hot keys, in this table or in any other with these columns."""
         if not keys:
             return F.lit(True)
-        types = [self._rows.schema[key].dataType for key in keys]
-
-        def hashed(values: Sequence[Column]) -> Column:
-            return F.xxhash64(*[value.try_cast(kind) for value, kind in zip(values, types)])
-
-        hot = [hashed([F.lit(value) for value in key]) for key in self.hot_keys(keys)]
-        return hashed([F.col(key) for key in keys]).isin(hot)
+        schema = self._rows.select(*keys).schema.toNullable()
+        hashed = F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in schema])
+        hot = small_table(self._rows.sparkSession, self.hot_keys(keys), schema).select(hashed).collect()
+        return hashed.isin([row[0] for row in hot])
 
     def cut_points(self, keys: Sequence[str], order: Sequence[str]) -> list[dict]:
         """Rows of key and order values that cut every hot group into slices; at most one per slice."""
@@ -107,14 +107,29 @@ def lookup(
     table rows of those keys are repeated. Pass the ``profile`` of a cheaper table with the same keys to
     avoid computing ``rows`` for the sample.
     """
+    return lookup_all(rows, [table], on, how, profile, null_safe)
+
+
+def lookup_all(
+    rows: DataFrame,
+    tables: Sequence[DataFrame],
+    on: Sequence[str],
+    how: str = "left",
+    profile: KeyProfile | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """:func:`lookup` for several tables with the same keys. They share one salt, so the rows are shuffled once."""
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"cannot salt a {how} join")
     profile = profile or KeyProfile(rows, on)
-    hot = {} if fits_broadcast(table) else profile.hot_keys(on)
-    if not hot:
-        return equi_join(rows, table, on, how, null_safe)
-    salts = F.when(profile.is_hot(on), 2 * max(hot.values())).otherwise(1)
-    content = F.hash(*[field.name for field in rows.schema if isinstance(field.dataType, AtomicType)])
-    salted = rows.withColumn("_salt", F.pmod(content, salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return equi_join(salted, repeated, [*on, "_salt"], how, null_safe).drop("_salt")
+    hot = {} if all(map(fits_broadcast, tables)) else profile.hot_keys(on)
+    if hot:
+        salts = F.when(profile.is_hot(on), 2 * max(hot.values())).otherwise(1)
+        plain_columns = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        identity = [profile.row_id] if profile.row_id else plain_columns
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*identity), salts).cast("int"))
+        tables = [table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))) for table in tables]
+        on = [*on, "_salt"]
+    for table in tables:
+        rows = equi_join(rows, table, on, how, null_safe)
+    return rows.drop("_salt")

@@ -62,7 +62,7 @@ def conversion_field_export(
             ("creative_id",): ads.select("creative_id", *named(creative=items("creative_id"), ad=items(*EXPORT_AD))),
             EXPORT_CONTEXT: clicks.select(*EXPORT_CONTEXT).distinct().withColumn("context", items(*EXPORT_CONTEXT)),
         }
-        joined, profile = spread(clicks, "click_id"), KeyProfile(clicks, clicks.columns)
+        joined, profile = spread(clicks, "click_id"), KeyProfile(clicks, clicks.columns, "click_id")
         for keys, piece in zip(pieces, map_concurrently(spark, materialize, pieces.values())):
             joined = lookup(joined, piece, keys, profile=profile, null_safe=keys == EXPORT_CONTEXT)
         line = sparse_line(flag(F.col("label") != 0), ["creative", "context", "ad", "user"])

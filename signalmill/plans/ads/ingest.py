@@ -10,7 +10,7 @@ from signalmill.functions.codes import first_rule
 from signalmill.functions.numeric import or_else
 from signalmill.functions.times import is_packed_time, packed_day, packed_hour, packed_minute, packed_seconds
 from signalmill.operators.ordered import number_rows
-from signalmill.plans.ads.inputs import AD_IDS, FIRST_CLICK_DAY, UNLABELLED, click_days, read_clicks
+from signalmill.plans.ads.inputs import AD_IDS, FIRST_CLICK_DAY, UNLABELLED, click_days, on_days, read_clicks
 from signalmill.runtime import concurrently
 from signalmill.sources.files import read_csv
 from signalmill.sources.storage import materialize
@@ -57,7 +57,7 @@ def click_log_ingest(
         good = good.withColumn("global_index", F.col("global_index") + first_index)
         stored = concurrently(
             spark,
-            lambda: workspace.table(accepted, good, partition_by=["day"]),
+            lambda: workspace.table(accepted, good, partition_by=["day"], rebalance=False),
             lambda: workspace.table(rejected, checked.where("status != 'ok'")),
         )
         return [table.withColumn("split", F.lit(split)) for table in stored]
@@ -73,8 +73,9 @@ def click_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None
     user = ("gender", "age_band", "home_province", "residence_province")
     columns = ("click_id", "day", "hour", *ad, *user)
     workspace = Workspace.open(spark, "click_enrichment", output_dir)
-    days = click_days(spark, data_dir)
-    stored = workspace.partitions(
-        "clicks", ["day"], days, lambda _: read_clicks(spark, data_dir, ad, user).select(*columns)
-    )
+
+    def build(days: list[int]) -> DataFrame:
+        return read_clicks(spark, data_dir, ad, user).where(on_days(days)).select(*columns)
+
+    stored = workspace.partitions("clicks", ["day"], click_days(spark, data_dir), build, rebalance=False)
     return stored.select(*columns)

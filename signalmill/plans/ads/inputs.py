@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.codes import main_category, parent_code, sub_category
 from signalmill.functions.numeric import band
-from signalmill.functions.times import packed_day, packed_hour
+from signalmill.functions.times import PACKED_DAY, packed_day, packed_hour
 from signalmill.operators.joins import attach_tables
 from signalmill.runtime import collect_bounded, spread
 from signalmill.sources.tables import read_table
@@ -36,6 +36,13 @@ def is_unlabelled() -> Column:
     return F.col("label") == UNLABELLED
 
 
+def on_days(days: Sequence[int]) -> Column:
+    """Whether a click falls on one of the days. The added range of raw times lets the scan skip the other days."""
+    first, last = min(days, default=0), max(days, default=0)
+    in_range = F.col("click_time").between((first - 1) * PACKED_DAY, (last + 1) * PACKED_DAY)
+    return in_range & F.col("day").isin(*days)
+
+
 def read_creatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creatives with their app category decoded."""
     decoded = {"main_category": main_category("app_category"), "sub_category": sub_category("app_category")}
@@ -67,7 +74,7 @@ def read_clicks(
     if ad:
         dimensions.append((["creative_id"], read_creatives(spark, data_dir).select("creative_id", *ad)))
     timed = clicks.withColumns({"day": packed_day("click_time"), "hour": packed_hour("click_time")})
-    return attach_tables(timed, dimensions)
+    return attach_tables(timed, dimensions, "click_id")
 
 
 def click_days(spark: SparkSession, data_dir: str) -> list[int]:

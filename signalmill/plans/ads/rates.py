@@ -81,7 +81,7 @@ def out_of_fold_counts(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
     fold = F.when(is_labelled(), F.pmod("click_id", F.lit(folds))).cast("int")
     clicks = read_clicks(spark, data_dir, ad=["advertiser_id"])
     clicks = clicks.select("click_id", "user_id", "advertiser_id", "label", fold.alias("fold"))
-    encoded, profile = clicks, KeyProfile(clicks, ["user_id", "advertiser_id"])
+    encoded, profile = clicks, KeyProfile(clicks, ["user_id", "advertiser_id"], "click_id")
     for prefix, keys in {"user": ["user_id"], "pair": ["user_id", "advertiser_id"]}.items():
         encoded = with_out_of_fold_counts(encoded, clicks.where(is_labelled()), keys, "label", folds, prefix, profile)
     counts = ["user_positives", "user_negatives", "user_rate", "pair_positives", "pair_negatives"]

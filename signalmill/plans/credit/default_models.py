@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from signalmill.functions.numeric import flag, non_negative
 from signalmill.models.ensembles import cross_validated_auc, refitted_scores
 from signalmill.models.scorecard import ScorecardBins, ScorecardModel, ScorecardRules
 from signalmill.models.training import Predictor, training_set
-from signalmill.models.trees import TreeEncoder, TreeModel, boosted_trees, random_forest
+from signalmill.models.trees import TreeEncoder, TreeModel, boosted_trees, decision_tree, random_forest
 from signalmill.operators.blending import weighted_vote
 from signalmill.operators.cleaning import Imputer, tidy_text
 from signalmill.operators.evaluation import binary_metrics
@@ -155,7 +155,7 @@ def loan_vote_ensemble(
     )
     voters = {
         "logit": LogisticRegression(regParam=0.01, weightCol="weight"),
-        "tree": DecisionTreeClassifier(maxDepth=4, minInstancesPerNode=30, weightCol="weight"),
+        "tree": decision_tree(4, minInstancesPerNode=30, weightCol="weight"),
         "forest": random_forest(20, 5, weightCol="weight"),
     }
     with training_set(weighted, ["loan_id"]) as training:

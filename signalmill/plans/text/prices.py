@@ -1,7 +1,7 @@
 """Suggesting prices from what a listing says about its product."""
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +11,7 @@ from signalmill.functions.hashing import random_below
 from signalmill.functions.numeric import clip, finite
 from signalmill.models.ensembles import FoldModels, refitted_scores
 from signalmill.models.training import SEED, Predictor, training_set
-from signalmill.models.trees import MAX_BINS, TreeEncoder, TreeModel
+from signalmill.models.trees import MAX_BINS, TreeEncoder, TreeModel, random_forest
 from signalmill.operators.cleaning import tidy_text
 from signalmill.operators.encoding import Dictionary, hashed_entries, level_tokens, with_sparse_vectors
 from signalmill.operators.evaluation import regression_metrics
@@ -120,7 +120,7 @@ def listing_price_stack(
         "elastic_net": LinearRegression(regParam=0.01, elasticNetParam=0.5, maxIter=12),
         "huber": LinearRegression(regParam=0.01, loss="huber", maxIter=20),
     }
-    trees = {"forest": RandomForestRegressor(numTrees=12, maxDepth=6, maxBins=MAX_BINS, seed=SEED)}
+    trees = {"forest": random_forest(12, 6, min_leaf=2)}
 
     def first_level(encoded: DataFrame, estimators: dict) -> DataFrame:
         train, rest = encoded.where(is_train), encoded.where(~is_train)

@@ -62,9 +62,12 @@ def read_documents(spark: SparkSession, root: str, per_file: bool = False) -> Da
     return lines.select(F.get(halves, 0).alias("document"), F.get(halves, 1).alias("text"))
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet. Partitions are rebalanced first, so small ones get one file and large ones many tasks."""
-    if partition_by:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
+    """Write Parquet. Rebalancing gives a small partition one file and a large one many tasks.
+
+    That takes a shuffle, which rows that already lie together by partition, like a log by day, can do without.
+    """
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
 

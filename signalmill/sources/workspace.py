@@ -58,12 +58,12 @@ class Workspace:
             storage.publish(self.spark, staged, self.path(name))
         return self.path(name)
 
-    def table(self, name: str, rows: Rows, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store a Parquet table and return it as stored."""
+    def table(self, name: str, rows: Rows, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
+        """Store a Parquet table, as :func:`signalmill.sources.files.write_parquet` does, and return it as stored."""
         if self.has(name) and not partition_by:
             return self.read(name)
         rows = resolve(rows)
-        path = self.output(name, lambda folder: files.write_parquet(rows, folder, partition_by))
+        path = self.output(name, lambda folder: files.write_parquet(rows, folder, partition_by, rebalance))
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:
@@ -71,7 +71,7 @@ class Workspace:
         return self.spark.read.parquet(self.path(name))
 
     def partitions(
-        self, name: str, by: Sequence[str], wanted: Iterable, build: Callable[[list], DataFrame]
+        self, name: str, by: Sequence[str], wanted: Iterable, build: Callable[[list], DataFrame], rebalance: bool = True
     ) -> DataFrame:
         """The wanted partitions of a growing table; only those not stored yet are computed.
 
@@ -85,7 +85,7 @@ class Workspace:
         if missing or not folders:
             rows = build(missing)
             rows, staged = rows.where(rows[by[0]].isin(missing)), self._staging()
-            files.write_parquet(rows, staged, by)
+            files.write_parquet(rows, staged, by, rebalance)
             for folder in set(storage.children(self.spark, staged)).intersection(folders.values()):
                 storage.publish(self.spark, f"{staged}/{folder}", self.path(f"{name}/{folder}"))
                 stored.add(folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalmill.operators import ordered
 from signalmill.operators.ordered import OrderedGroups, number_rows, top_k
-from signalmill.operators.skew import KeyProfile, lookup
+from signalmill.operators.skew import KeyProfile, lookup, lookup_all
 from tests.support import assert_same_rows, plan_of
 
 SCHEMA = "key string, time int, id int, part int, value int"
@@ -100,6 +100,17 @@ def test_a_global_order_is_spread_over_tasks(spark, at_scale):
     assert numbered.task.value_counts().max() < len(numbered) / 3
 
 
+def test_thousands_of_slices_still_give_a_small_plan(spark, at_scale):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "500")
+    try:
+        rows = spark.range(0, 20_000, 1, 2).selectExpr("id", "id % 2 as key")
+        groups = OrderedGroups.of(rows, ["key"], ["id"]).scan(place=ordered.position())
+        wrong = groups.scan(before=ordered.previous_row("place")).rows.where("before != id div 2 - 1")
+        assert len(plan_of(wrong)) < 500_000 and wrong.count() == 0
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+
 def test_the_profile_finds_hot_keys_only(spark, at_scale):
     rows = spark.range(90_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
     assert list(KeyProfile(rows, ["key"]).hot_keys(["key"])) == [(-1,)]
@@ -117,6 +128,12 @@ def test_salted_joins_are_exact(table, at_scale, how, null_safe):
     assert_same_rows(result, rows.join(other, same, how).drop(other.key))
 
 
+def test_tables_with_the_same_keys_share_one_shuffle_of_the_rows(table, at_scale):
+    tables = [table(f"key string, {name} int", [("hot", 1)]) for name in "abc"]
+    plan = plan_of(lookup_all(table(SCHEMA, skewed_rows(4)), tables, ["key"]))
+    assert "_salt" in plan and plan.count("Exchange") == 1 + len(tables)
+
+
 def test_top_k_is_reduced_before_the_shuffle(table):
     best = top_k(table(SCHEMA, skewed_rows(5)), ["key"], ["time", "id"], 2)
     assert "Partial" in plan_of(best)

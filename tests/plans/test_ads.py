@@ -186,7 +186,8 @@ def test_boosted_scores_beat_the_constant_and_a_rerun_needs_no_input(spark, data
 def test_stacking_learns_and_base_scores_ignore_their_own_fold(spark, data, tmp_path):
     scores = ads.conversion_stacked_scores(spark, data, folds=2)
     valid = on_day_30(data, scores)
-    assert auc(valid.label, valid.prob) > 0.65 and valid.fold.isna().all()
+    assert all(auc(valid.label, valid[score]) > 0.65 for score in ("base_a", "base_b", "prob"))
+    assert valid.fold.isna().all()
     flipped = variant(data, tmp_path, ad_clicks=FLIPPED.format("click_id % 2 = 0 OR click_time >= 30000000"))
     assert_same_rows(
         *[

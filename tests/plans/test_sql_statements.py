@@ -36,3 +36,8 @@ def test_result_matches_sql_without_slow_operators(spark, rough, name):
 @pytest.mark.parametrize("name", SENSITIVE_TO_SKEW)
 def test_result_is_the_same_when_hot_keys_are_split(spark, rough, at_scale, name):
     assert_matches_sql(JOBS[name], JOBS[name](spark, rough), rough)
+
+
+def test_salted_joins_still_read_only_the_columns_that_they_need(spark, rough, at_scale):
+    plan = plan_of(JOBS["approx_audience_reach"](spark, rough))
+    assert "_salt" in plan and "conversion_time" not in plan and "campaign_id" not in plan
