@@ -56,7 +56,9 @@ def damped_ratio(numerator: ColumnLike, denominator: ColumnLike) -> Column:
 
 def clip(value: ColumnLike, lower: Column | float | None, upper: Column | float | None) -> Column:
     """Pull a value into a range. A null value stays null and a null bound does not apply."""
-    value, lower, upper = as_column(value), F.lit(lower), F.lit(upper)
+    value = as_column(value)
+    lower = F.lit(lower)
+    upper = F.lit(upper)
     return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
 
 

@@ -70,7 +70,8 @@ def whole_hours(start: ColumnLike, end: ColumnLike) -> Column:
 
 def calendar_features(time: ColumnLike) -> dict[str, Column]:
     """Calendar parts of a timestamp by name. Monday is weekday 0 and a day part is six hours."""
-    day, hour = as_column(time).cast("date"), F.hour(time)
+    day = as_column(time).cast("date")
+    hour = F.hour(time)
     return {
         "year": F.year(day),
         "quarter": F.quarter(day),

@@ -51,7 +51,8 @@ class ScorecardBins:
     @classmethod
     def fit(cls, train: DataFrame, rules: ScorecardRules) -> "ScorecardBins":
         """Bin all columns of a stored table but its ``label``. Text levels are ordered by their default rate."""
-        features, count = train.drop("label").schema, train.count()
+        features = train.drop("label").schema
+        count = train.count()
         text = [field.name for field in features if isinstance(field.dataType, StringType)]
         numbers = [name for name in features.names if name not in text]
 

@@ -43,8 +43,9 @@ def rate_breakdown(events: DataFrame, dimensions: Sequence[Sequence[str]], label
         sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in dimension): "|".join(dimension)
         for dimension in dimensions
     }
-    counts = events.groupingSets([list(dimension) for dimension in dimensions], *columns).agg(
-        *named(_set=F.grouping_id(), events=F.count("*"), positives=F.count_if(F.col(label) == 1))
+    counts = (
+        events.groupingSets([list(dimension) for dimension in dimensions], *columns)
+        .agg(*named(_set=F.grouping_id(), events=F.count("*"), positives=F.count_if(F.col(label) == 1)))
     )
     levels = [
         F.when(
@@ -64,7 +65,8 @@ def equal_width_histogram(counts: DataFrame, key: str, value: str, bins: int) ->
     Each key's range of integer values is cut evenly; its largest value falls in the last bin, and empty bins
     are reported too.
     """
-    low, width = F.col("_low"), F.col("_high") - F.col("_low")
+    low = F.col("_low")
+    width = F.col("_high") - F.col("_low")
     ranges = counts.groupBy(key).agg(*named(_low=F.min(value).cast("long"), _high=F.max(value)))
     number = F.when(F.col(value) == F.col("_high"), bins - 1).otherwise(int_div(bins * (F.col(value) - low), width))
     per_bin = F.array(*[F.sum(F.when(F.col("_bin") == index, F.col("count")).otherwise(0)) for index in range(bins)])

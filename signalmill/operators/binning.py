@@ -127,7 +127,8 @@ def _merge_weakest(bins: list[Bin], max_bins: int) -> list[Bin]:
         chosen = weakest(range(len(bins)))
         start = min(chosen, weakest([place for place in (chosen - 1, chosen + 1) if 0 <= place < len(bins)]))
         pair = slice(start, start + 2)
-        bins[pair], scores[pair] = [Bin.union(bins[pair])], [sum(scores[pair])]
+        bins[pair] = [Bin.union(bins[pair])]
+        scores[pair] = [sum(scores[pair])]
     return bins
 
 
@@ -139,7 +140,8 @@ def tree_bins(
     One pass counts every fold in ``cells`` equal-frequency cells. The trees of all folds and depths are grown
     on those counts; they split by squared error, which for a 0/1 target is Gini impurity.
     """
-    fold, outcome = random_below(folds, "tree folds", key), F.col(target)
+    fold = random_below(folds, "tree folds", key)
+    outcome = F.col(target)
     sums = {
         f"{name}_{k}": flag(fold == k) * value for k in range(folds) for name, value in (("rows", 1), ("bads", outcome))
     }
@@ -163,7 +165,8 @@ def _leaves(counts: np.ndarray, depth: int, min_rows: int, start: int = 0) -> li
     left = counts.cumsum(axis=0)[:-1]
     right = counts.sum(axis=0) - left
     allowed = np.flatnonzero((left[:, 0] >= min_rows) & (right[:, 0] >= min_rows))
-    (left_rows, left_bads), (right_rows, right_bads) = left[allowed].T, right[allowed].T
+    (left_rows, left_bads) = left[allowed].T
+    (right_rows, right_bads) = right[allowed].T
     gains = (left_bads / left_rows - right_bads / right_rows) ** 2 * left_rows * right_rows
     if depth == 0 or not gains.any():
         return [slice(start, start + len(counts))]
@@ -177,7 +180,8 @@ def _held_out_error(counts: np.ndarray, depth: int, min_rows: int) -> float:
     for held in counts.transpose(1, 0, 2):
         rest = counts.sum(axis=1) - held
         for leaf in _leaves(rest, depth, min_rows):
-            (rows, bads), (held_rows, held_bads) = rest[leaf].sum(axis=0), held[leaf].sum(axis=0)
+            (rows, bads) = rest[leaf].sum(axis=0)
+            (held_rows, held_bads) = held[leaf].sum(axis=0)
             rate = bads / max(rows, 1)
             error += held_rows * rate**2 - 2 * held_bads * rate
     return error

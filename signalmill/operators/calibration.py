@@ -26,12 +26,14 @@ def calibrate(scores: DataFrame, model: str, score: str, target: float, max_shif
     scores are read once for it rather than once per step.
     """
     value = clipped(score)
-    histogram = scores.groupBy(model, F.floor(logit(value) / _CELL_WIDTH).alias("cell")).agg(
-        *named(rows=F.count("*"), mass=F.sum(value), log_odds=F.avg(logit(value)))
+    histogram = (
+        scores.groupBy(model, F.floor(logit(value) / _CELL_WIDTH).alias("cell"))
+        .agg(*named(rows=F.count("*"), mass=F.sum(value), log_odds=F.avg(logit(value))))
     )
 
     def solve(cells: pd.DataFrame) -> pd.DataFrame:
-        shares, log_odds = (cells["rows"] / cells["rows"].sum()).to_numpy(), cells["log_odds"].to_numpy()
+        shares = (cells["rows"] / cells["rows"].sum()).to_numpy()
+        log_odds = cells["log_odds"].to_numpy()
         low, high = -max_shift, max_shift
         while high - low > 1e-11:
             middle = (low + high) / 2

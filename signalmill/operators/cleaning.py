@@ -94,7 +94,8 @@ class Imputer(Saved):
         """Fill the gaps; numeric columns become doubles. ``indicators`` adds a 0/1 ``<column>_missing``."""
         filled = {}
         for column, fill in self.fills.items():
-            kind, name = rows.schema[column].dataType, quoted(column)
+            kind = rows.schema[column].dataType
+            name = quoted(column)
             if isinstance(kind, NumericType):
                 filled[column] = F.expr(f"if(abs(double({name})) < double('inf'), double({name}), {sql_double(fill)})")
             else:
@@ -162,7 +163,8 @@ def fill_with_draws(values: DataFrame, key: str, name: str) -> DataFrame:
 
     The rows that have a value are numbered, and each gap joins the number that a hash of its key selects.
     """
-    present, gaps = values.where(F.col("value").isNotNull()), values.where(F.col("value").isNull())
+    present = values.where(F.col("value").isNotNull())
+    gaps = values.where(F.col("value").isNull())
     donors = number_rows(present, ["feature"], [key], "_donor").select("feature", "_donor", F.col("value").alias(name))
     available = recode("feature", dict(present.groupBy("feature").count().collect()), 1)
     drawing = gaps.withColumn("_donor", random_below(available, "donor", key, "feature"))

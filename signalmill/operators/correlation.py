@@ -104,8 +104,9 @@ def pairwise_correlations(
     many is taken for a tie, and the table of a pair stays bounded for any number of rows.
     """
     pairs = _ranked_pairs(rows, key, values, max(len(names), 1), KENDALL_GRID if kendall else None)
-    result = pairs.groupBy("a", "b").agg(
-        *named(rows=F.count("*"), pearson=pearson("value_a", "value_b"), spearman=pearson("rank_a", "rank_b"))
+    result = (
+        pairs.groupBy("a", "b")
+        .agg(*named(rows=F.count("*"), pearson=pearson("value_a", "value_b"), spearman=pearson("rank_a", "rank_b")))
     )
     if kendall:
         tables = pairs.groupBy("a", "b", "cell_a", "cell_b").count()

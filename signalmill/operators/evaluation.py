@@ -69,7 +69,10 @@ def binary_metrics(scored: DataFrame, score: str, label: str, by: Sequence[str]
 
     Metrics that need both labels are null without them.
     """
-    hits, misses, threshold, rates = F.col("hits"), F.col("misses"), F.col("threshold"), _curve_rates()
+    hits = F.col("hits")
+    misses = F.col("misses")
+    threshold = F.col("threshold")
+    rates = _curve_rates()
     instances = F.sum(hits + misses)
     base_rate = F.sum(hits) / instances
 
@@ -121,12 +124,14 @@ def class_report(rows: DataFrame, label: str, predicted: str, classes: Sequence,
     """Support, precision, recall and F1 for each of ``classes``, beside overall accuracy. Empty ratios are 0."""
 
     def counts(value: object) -> Column:
-        actual, chosen = F.col(label) == value, F.col(predicted) == value
+        actual = F.col(label) == value
+        chosen = F.col(predicted) == value
         cells = {"support": actual, "predicted": chosen, "correct": actual & chosen}
         return F.struct(F.lit(value).alias(label), *[F.count_if(cell).alias(name) for name, cell in cells.items()])
 
-    summary = rows.groupBy(*by).agg(
-        *named(_classes=F.array(*map(counts, classes)), accuracy=F.avg(flag(F.col(label) == F.col(predicted))))
+    summary = (
+        rows.groupBy(*by)
+        .agg(*named(_classes=F.array(*map(counts, classes)), accuracy=F.avg(flag(F.col(label) == F.col(predicted)))))
     )
     rates = named(
         precision=ratio("correct", "predicted", 0),
@@ -166,7 +171,8 @@ def pooled_t_test(units: DataFrame, metrics: Sequence[str], arm: str, arms: tupl
 
     def test(metric: str) -> tuple:
         a, b = (found.get((metric, name), empty) for name in arms)
-        degrees, squares = a.units + b.units - 2, a.units * a.variance + b.units * b.variance
+        degrees = a.units + b.units - 2
+        squares = a.units * a.variance + b.units * b.variance
         t = p_value = None
         if a.units and b.units and degrees >= 1 and squares > 0:
             t = (a.mean - b.mean) / math.sqrt(squares / degrees * (1 / a.units + 1 / b.units))

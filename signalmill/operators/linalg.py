@@ -181,7 +181,9 @@ class SparseMatrix:
             picks = np.searchsorted(ids, cols)
             known = picks < len(ids)
             known[known] = ids[picks[known]] == cols[known]
-            rows, picks, weights = rows[known], picks[known], weights[known]
+            rows = rows[known]
+            picks = picks[known]
+            weights = weights[known]
             sums = _weighted_sums(rows, picks, weights, to_matrix(block["vector"], width, np.float32))
             return _product_table(rows, weights, *sums)
 
@@ -196,6 +198,8 @@ class SparseMatrix:
         )
         if col_blocks == 1:
             return parts
-        return parts.withColumn("block", random_below(tiles, "sums", "id")).groupBy("block").applyInArrow(
-            add_up, _PRODUCT
+        return (
+            parts.withColumn("block", random_below(tiles, "sums", "id"))
+            .groupBy("block")
+            .applyInArrow(add_up, _PRODUCT)
         )

@@ -30,7 +30,8 @@ class MatrixEncoder:
             if (column.missing_share or 0) > max_missing:
                 continue
             if column.name not in categorical and is_quantity(train.schema[column.name], column.distinct_values):
-                roles[column.name], medians[column.name] = "numerical", column.median
+                roles[column.name] = "numerical"
+                medians[column.name] = column.median
             else:
                 roles[column.name] = "categorical"
         return cls(roles, Imputer(medians), Dictionary.fit(train, [name for name in roles if name not in medians]))

@@ -129,7 +129,8 @@ def next_row(value: ColumnLike) -> Measure:
 
 def _over(measure: Measure, partition: Sequence[str], order: Sequence[str]) -> Column:
     """The measure as a plain window expression."""
-    groups, start = Window.partitionBy(*partition), Window.unboundedPreceding
+    groups = Window.partitionBy(*partition)
+    start = Window.unboundedPreceding
     ordered = groups.orderBy(*order)
     match measure.frame:
         case _Frame.PREVIOUS:

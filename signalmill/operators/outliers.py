@@ -27,7 +27,8 @@ def flag_outliers(values: DataFrame, central: float = 0.95, mad_limit: float = 3
     def per_feature(found: dict[str, list[float]], index: int) -> Column:
         return recode("feature", {feature: figures[index] for feature, figures in found.items()}).cast("double")
 
-    value, distribution = F.col("value"), value_distribution(values)
+    value = F.col("value")
+    distribution = value_distribution(values)
     cuts = quantiles_of(distribution, [(1 - central) / 2, 0.25, 0.5, 0.75, (1 + central) / 2])
     low, q1, median, q3, high = (per_feature(cuts, index) for index in range(5))
     deviation = F.abs(value - median)
@@ -43,7 +44,7 @@ def flag_outliers(values: DataFrame, central: float = 0.95, mad_limit: float = 3
 
 
 def flag_distant_rows(rows: DataFrame, columns: Sequence[str], mad_limit: float = 3.5) -> DataFrame:
-    """Judge several columns together: add each row's ``distance`` from the column medians and ``is_outlier``.
+    """Consider several columns together: add each row's ``distance`` from the column medians and ``is_outlier``.
 
     Both are null for a row that misses one of the columns.
     """

@@ -44,7 +44,8 @@ def level_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
 
     def slots(name: str) -> str:
-        kind, column = rows.schema[name].dataType, quoted(name)
+        kind = rows.schema[name].dataType
+        column = quoted(name)
         whole = column if isinstance(kind, IntegralType) else "null"
         real = f"if(abs({column}) < double('inf'), {column}, null)" if isinstance(kind, FractionalType) else "null"
         text = column if whole == real == "null" else "null"

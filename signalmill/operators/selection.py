@@ -47,7 +47,8 @@ def inflation_factors(matrix: CorrelationMatrix, features: Sequence[str]) -> dic
 
 def eliminate_collinear(matrix: CorrelationMatrix, limit: float = 5.0) -> tuple[dict[str, float], dict[str, float]]:
     """Drop the most inflated feature until none exceeds ``limit``: the dropped, in order, and the survivors."""
-    dropped, factors = {}, inflation_factors(matrix, matrix.names)
+    dropped = {}
+    factors = inflation_factors(matrix, matrix.names)
     while factors and max(factors.values()) > limit:
         worst = largest(factors)
         dropped[worst] = factors.pop(worst)
@@ -64,8 +65,9 @@ def univariate_scores(values: DataFrame, target: str, max_bins: int = 10) -> dic
     """
     distribution = outcome_distribution(values, target)
     value = F.col("value")
-    sums = distribution.groupBy("feature").agg(
-        F.sum("count"), F.sum("bads"), F.sum(value * F.col("count")), F.sum(value * F.col("bads"))
+    sums = (
+        distribution.groupBy("feature")
+        .agg(F.sum("count"), F.sum("bads"), F.sum(value * F.col("count")), F.sum(value * F.col("bads")))
     )
     totals, grids = concurrently(
         values.sparkSession, sums.collect, lambda: equal_frequency_bins(distribution, range(2, max_bins + 1))

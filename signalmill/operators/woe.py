@@ -175,7 +175,8 @@ class WoeEncoder:
 
     def _per_bin(self, feature: str, results: Mapping[int, str]) -> Column:
         """Choose among SQL literals by the row's bin."""
-        lines, value = self.bins[feature], f"double({quoted(feature)})"
+        lines = self.bins[feature]
+        value = f"double({quoted(feature)})"
         if any(line.levels for line in lines):
             choice = F.when(F.col(feature).isNull(), F.expr(results[MISSING_BIN]))
             for line in (line for line in lines if line.levels):
@@ -200,7 +201,10 @@ def level_weights(levels: DataFrame, target: str, max_share: float = 0.9) -> Dat
     holds more than ``max_share`` of the rows. Features that lack either outcome are left out.
     """
     counts = materialize(levels.groupBy("feature", "level").agg(*named(rows=F.count("*"), bads=F.sum(target))))
-    rows, bads, level, host = F.col("rows"), F.col("bads"), F.col("level"), F.col("_host")
+    rows = F.col("rows")
+    bads = F.col("bads")
+    level = F.col("level")
+    host = F.col("_host")
     features = counts.groupBy("feature").agg(
         *named(
             _goods=F.sum(rows - bads),
@@ -212,7 +216,8 @@ def level_weights(levels: DataFrame, target: str, max_share: float = 0.9) -> Dat
     merged = (bads == 0) | (level == host["level"])
     bin_rows = F.when(merged, host["rows"] + F.col("_spotless")).otherwise(rows)
     bin_bads = F.when(merged, host["bads"]).otherwise(bads)
-    good_share, bad_share = ratio(bin_rows - bin_bads, "_goods"), ratio(bin_bads, "_bads")
+    good_share = ratio(bin_rows - bin_bads, "_goods")
+    bad_share = ratio(bin_bads, "_bads")
     woe = F.log(ratio(F.greatest(bin_rows - bin_bads, F.lit(ZERO_COUNT)), "_goods") / bad_share)
     weighted = counts.join(features.where("_goods > 0 and _bads > 0"), "feature").select(
         *counts.columns,

@@ -24,7 +24,8 @@ HASH_BUCKETS = 2**15
 FIELD_BUCKETS = 99_999
 # The exported fields in order, grouped by what they depend on.
 EXPORT_CONTEXT = ("position_id", "connection_type", "telecoms_operator")
-EXPORT_AD, EXPORT_USER = ("advertiser_id", "app_id"), ("age", "gender", "user_clicks")
+EXPORT_AD = ("advertiser_id", "app_id")
+EXPORT_USER = ("age", "gender", "user_clicks")
 EXPORT_FIELDS = ("creative_id", *EXPORT_CONTEXT, *EXPORT_AD, *EXPORT_USER)
 
 
@@ -62,18 +63,16 @@ def conversion_field_export(
             ("creative_id",): ads.select("creative_id", *named(creative=items("creative_id"), ad=items(*EXPORT_AD))),
             EXPORT_CONTEXT: clicks.select(*EXPORT_CONTEXT).distinct().withColumn("context", items(*EXPORT_CONTEXT)),
         }
-        joined, profile = spread(clicks, "click_id"), KeyProfile(clicks, clicks.columns, "click_id")
+        joined = spread(clicks, "click_id")
+        profile = KeyProfile(clicks, clicks.columns, "click_id")
         for keys, piece in zip(pieces, map_concurrently(spark, materialize, pieces.values())):
             joined = lookup(joined, piece, keys, profile=profile, null_safe=keys == EXPORT_CONTEXT)
         line = sparse_line(flag(F.col("label") != 0), ["creative", "context", "ad", "user"])
         return joined.select("click_id", *named(split=F.when(is_unlabelled(), "test").otherwise("train"), line=line))
 
     lines = workspace.table("lines", build)
-
-    def export(split: str) -> str:
-        return workspace.text(split, lines.where(F.col("split") == split), "line", order_by=["click_id"])
-
-    map_concurrently(spark, export, ["train", "test"])
+    parts = {split: lines.where(F.col("split") == split) for split in ("train", "test")}
+    workspace.texts(parts, "line", order_by=["click_id"])
     return lines
 
 

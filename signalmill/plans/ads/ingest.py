@@ -1,7 +1,5 @@
 """Getting click logs in: validation, numbering and enrichment."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +8,7 @@ from signalmill.functions.codes import first_rule
 from signalmill.functions.numeric import or_else
 from signalmill.functions.times import is_packed_time, packed_day, packed_hour, packed_minute, packed_seconds
 from signalmill.operators.ordered import number_rows
+from signalmill.operators.reshape import stack_tables
 from signalmill.plans.ads.inputs import AD_IDS, FIRST_CLICK_DAY, UNLABELLED, click_days, on_days, read_clicks
 from signalmill.runtime import concurrently
 from signalmill.sources.files import read_csv
@@ -23,7 +22,9 @@ INPUTS = {"train": (), "test": ("conversion_time",)}
 
 def check_clicks(clicks: DataFrame, first_day: int = FIRST_CLICK_DAY) -> DataFrame:
     """Decode click times and add a ``status``: the first thing wrong with the click, or ``ok``."""
-    label, converted_at, valid = F.col("label"), F.col("conversion_time"), is_packed_time("click_time")
+    label = F.col("label")
+    converted_at = F.col("conversion_time")
+    valid = is_packed_time("click_time")
     parts = {"day": packed_day, "hour": packed_hour, "minute": packed_minute, "seconds": packed_seconds}
     in_order = or_else(converted_at >= F.col("click_time"), False)
     problems = {
@@ -36,6 +37,27 @@ def check_clicks(clicks: DataFrame, first_day: int = FIRST_CLICK_DAY) -> DataFra
     return clicks.withColumns({**decoded, "status": first_rule(problems, "ok")})
 
 
+def _ingest_input(workspace: Workspace, input_dir: str, split: str, first_day: int, first_index: int) -> DataFrame:
+    """Store one input's good and bad clicks unless both are stored, and return them together."""
+    accepted = f"clicks/split={split}"
+    rejected = f"quarantine/split={split}"
+    fields = [field for field in StructType.fromDDL(SCHEMAS["ad_clicks"]) if field.name not in INPUTS[split]]
+    absent = {column: F.lit(None).cast("bigint") for column in INPUTS[split]}
+    delivered = read_csv(workspace.spark, f"{input_dir}/{split}", StructType(fields)).withColumns(absent)
+    checked = check_clicks(delivered, first_day)
+    finished = workspace.has(accepted) and workspace.has(rejected)
+    checked = checked.limit(0) if finished else materialize(checked)
+
+    numbered = number_rows(checked.where("status = 'ok'"), [], ["click_id"], "global_index")
+    numbered = numbered.withColumn("global_index", F.col("global_index") + first_index)
+    good, bad = concurrently(
+        workspace.spark,
+        lambda: workspace.table(accepted, numbered, partition_by=["day"], rebalance=False),
+        lambda: workspace.table(rejected, checked.where("status != 'ok'")),
+    )
+    return good.unionByName(bad, allowMissingColumns=True)
+
+
 def click_log_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, first_day: int = FIRST_CLICK_DAY
 ) -> DataFrame:
@@ -45,25 +67,9 @@ def click_log_ingest(
     inputs without gaps. The others go to ``quarantine`` with their status. A finished input is not read again.
     """
     workspace = Workspace.open(spark, "click_log_ingest", output_dir)
-
-    def ingest(split: str, first_index: int) -> list[DataFrame]:
-        schema = StructType([f for f in StructType.fromDDL(SCHEMAS["ad_clicks"]) if f.name not in INPUTS[split]])
-        absent = {column: F.lit(None).cast("bigint") for column in INPUTS[split]}
-        checked = check_clicks(read_csv(spark, f"{input_dir}/{split}", schema).withColumns(absent), first_day)
-        accepted, rejected = (f"{table}/split={split}" for table in ("clicks", "quarantine"))
-        finished = workspace.has(accepted) and workspace.has(rejected)
-        checked = checked.limit(0) if finished else materialize(checked)
-        good = number_rows(checked.where("status = 'ok'"), [], ["click_id"], "global_index")
-        good = good.withColumn("global_index", F.col("global_index") + first_index)
-        stored = concurrently(
-            spark,
-            lambda: workspace.table(accepted, good, partition_by=["day"], rebalance=False),
-            lambda: workspace.table(rejected, checked.where("status != 'ok'")),
-        )
-        return [table.withColumn("split", F.lit(split)) for table in stored]
-
-    train = ingest("train", 0)
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), train + ingest("test", train[0].count()))
+    train = _ingest_input(workspace, input_dir, "train", first_day, first_index=0)
+    test = _ingest_input(workspace, input_dir, "test", first_day, first_index=train.where("status = 'ok'").count())
+    stacked = stack_tables({"train": train, "test": test}, "split")
     return stacked.select("click_id", "split", "day", "hour", "minute", "seconds", "status", "global_index")
 
 

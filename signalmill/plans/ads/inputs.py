@@ -13,7 +13,9 @@ from signalmill.runtime import collect_bounded, spread
 from signalmill.sources.tables import read_table
 
 UNLABELLED = -1
-FIRST_CLICK_DAY, VALIDATION_DAY, TEST_DAY = 17, 30, 31
+FIRST_CLICK_DAY = 17
+VALIDATION_DAY = 30
+TEST_DAY = 31
 # Every day becomes a partition. More than a century of them means that the times are not packed times.
 MAX_DAYS = 36_600
 AGE_EDGES = (0, 18, 25, 35, 45, 55, 65)
@@ -38,7 +40,8 @@ def is_unlabelled() -> Column:
 
 def on_days(days: Sequence[int]) -> Column:
     """Whether a click falls on one of the days. The added range of raw times lets the scan skip the other days."""
-    first, last = min(days, default=0), max(days, default=0)
+    first = min(days, default=0)
+    last = max(days, default=0)
     in_range = F.col("click_time").between((first - 1) * PACKED_DAY, (last + 1) * PACKED_DAY)
     return in_range & F.col("day").isin(*days)
 

@@ -81,7 +81,8 @@ def out_of_fold_counts(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
     fold = F.when(is_labelled(), F.pmod("click_id", F.lit(folds))).cast("int")
     clicks = read_clicks(spark, data_dir, ad=["advertiser_id"])
     clicks = clicks.select("click_id", "user_id", "advertiser_id", "label", fold.alias("fold"))
-    encoded, profile = clicks, KeyProfile(clicks, ["user_id", "advertiser_id"], "click_id")
+    encoded = clicks
+    profile = KeyProfile(clicks, ["user_id", "advertiser_id"], "click_id")
     for prefix, keys in {"user": ["user_id"], "pair": ["user_id", "advertiser_id"]}.items():
         encoded = with_out_of_fold_counts(encoded, clicks.where(is_labelled()), keys, "label", folds, prefix, profile)
     counts = ["user_positives", "user_negatives", "user_rate", "pair_positives", "pair_negatives"]
@@ -110,8 +111,9 @@ def conversion_delay(spark: SparkSession, data_dir: str) -> DataFrame:
         ("app_category",): {"category": mean},
     }
     source = first_rule({name: F.col(name).isNotNull() for name in ("app", "category")}, "none")
-    return attach_group_statistics(materialize(creatives.join(totals, "creative_id", "left")), statistics).select(
-        "creative_id", "app_id", "conversions", *named(mean_delay=F.coalesce("app", "category"), source=source)
+    return (
+        attach_group_statistics(materialize(creatives.join(totals, "creative_id", "left")), statistics)
+        .select("creative_id", "app_id", "conversions", *named(mean_delay=F.coalesce("app", "category"), source=source))
     )
 
 
@@ -129,10 +131,8 @@ def cross_target_encoding(
     clicks = read_clicks(spark, data_dir, AD_ATTRIBUTES, USER_ATTRIBUTES)
     columns = dict.fromkeys(["click_id", "day", "label", *[column for keys in crosses for column in keys]])
     clicks = materialize(clicks.select(*columns))
-    training, encoded = (
-        clicks.where(is_labelled() & (F.col("day") < validation_day)),
-        clicks.where(F.col("day") >= validation_day),
-    )
+    training = clicks.where(is_labelled() & (F.col("day") < validation_day))
+    encoded = clicks.where(F.col("day") >= validation_day)
     names = ["_".join([*[key.removesuffix("_id") for key in keys], "mean"]) for keys in crosses]
     for name, keys in zip(names, crosses):
         encoded = target_encode(encoded, training, keys, "label", name, shrinkage)

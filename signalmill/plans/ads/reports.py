@@ -49,7 +49,8 @@ def conversion_breakdown(
 def key_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the keys that train and test, or a log and its dimension, share or lack; this foretells cold starts."""
     clicks = read_table(spark, data_dir, "ad_clicks")
-    train, test = clicks.where(is_labelled()), clicks.where(is_unlabelled())
+    train = clicks.where(is_labelled())
+    test = clicks.where(is_unlabelled())
     comparisons = {
         "train_test_users": key_overlap(train, test, ["user_id"]),
         "train_test_pairs": key_overlap(train, test, ["user_id", "creative_id"]),
@@ -61,7 +62,7 @@ def key_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_sparsity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the one-hot features of training clicks by frequency, to judge whether hashing or pruning pays.
+    """Count the one-hot features of training clicks by frequency, to see whether hashing or pruning pays.
 
     Buckets are powers of two, and -1 holds the features beyond the largest.
     """
@@ -76,6 +77,7 @@ def feature_sparsity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Find the users, creatives and slots that each account for a noticeable share of all clicks."""
     clicks = read_table(spark, data_dir, "ad_clicks")
-    return frequent_values(clicks, ["user_id", "creative_id", "position_id"], min_share).withColumnRenamed(
-        "count", "clicks"
+    return (
+        frequent_values(clicks, ["user_id", "creative_id", "position_id"], min_share)
+        .withColumnRenamed("count", "clicks")
     )

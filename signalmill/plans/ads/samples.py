@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalmill.operators.sampling import ClassBalance, StratifiedSample
 from signalmill.plans.ads.inputs import is_labelled, read_clicks
-from signalmill.runtime import concurrently, map_concurrently
+from signalmill.runtime import concurrently
 from signalmill.sources.workspace import Workspace
 
 
@@ -28,11 +28,7 @@ def stratified_click_sample(
         lambda: ClassBalance.of(clicks, "label"),
     )
     samples = {"stratified": stratified, "downsampled": downsampled}
-
-    def store(name: str) -> DataFrame:
-        return workspace.table(name, samples[name].mark(clicks, "chosen").where("chosen").drop("chosen"))
-
-    map_concurrently(spark, store, samples)
+    workspace.tables({name: sample.take(clicks) for name, sample in samples.items()})
     marked = downsampled.mark(
         stratified.mark(clicks.select("click_id", "day", "label"), "in_stratified"), "in_downsampled"
     )

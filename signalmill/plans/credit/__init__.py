@@ -2,14 +2,7 @@
 
 from signalmill.plans.credit.activity import loan_lookback_features, log_gap_histogram
 from signalmill.plans.credit.bins import category_woe_table, chimerge_bins, monotone_bins, tree_bins, woe_encoding
-from signalmill.plans.credit.default_models import (
-    credit_scorecard,
-    edited_oversampling,
-    loan_default_search,
-    loan_vote_ensemble,
-    minority_oversampling,
-    neighbour_vote_classifier,
-)
+from signalmill.plans.credit.default_models import loan_default_search, loan_vote_ensemble
 from signalmill.plans.credit.exploration import (
     column_summary,
     correlation_matrix,
@@ -25,6 +18,7 @@ from signalmill.plans.credit.preparation import (
     sparse_row_filter,
     wide_deep_inputs,
 )
+from signalmill.plans.credit.scorecard import credit_scorecard
 from signalmill.plans.credit.selection import (
     iv_correlation_selection,
     model_feature_ranking,
@@ -32,6 +26,7 @@ from signalmill.plans.credit.selection import (
     univariate_feature_scores,
     vif_elimination,
 )
+from signalmill.plans.credit.similar_loans import edited_oversampling, minority_oversampling, neighbour_vote_classifier
 
 __all__ = [
     "auto_feature_matrix",

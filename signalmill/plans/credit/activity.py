@@ -48,7 +48,8 @@ def aged_logs(logs: DataFrame, loans: DataFrame) -> DataFrame:
 
 def with_lookbacks(loans: DataFrame, logs: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """Add a ``<measure>_<window>`` column to the loans for each of MEASURES and each look-back period."""
-    login, update = F.col("kind") == "login", F.col("kind") == "update"
+    login = F.col("kind") == "login"
+    update = F.col("kind") == "update"
     values = {
         "op_code": F.when(login, F.col("op_code")),
         "op_type": F.when(login, F.col("op_type")),

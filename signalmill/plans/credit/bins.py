@@ -1,6 +1,7 @@
 """Binning loan features against default, and their weights of evidence."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,8 +81,10 @@ def category_woe_table(
 
     def build() -> DataFrame:
         texts = [or_else(F.upper(F.trim(F.col(name).cast("string"))), "missing").alias(name) for name in features]
-        levels = read_training_loans(spark, data_dir).select("target", *texts).unpivot(
-            "target", None, "feature", "level"
+        levels = (
+            read_training_loans(spark, data_dir)
+            .select("target", *texts)
+            .unpivot("target", None, "feature", "level")
         )
         return level_weights(levels, "target").withColumnRenamed("rows", "loans")
 
@@ -94,10 +97,8 @@ def woe_encoding(
     """Save percentile bins with their weights of evidence, and encode every loan from the saved table."""
     workspace = Workspace.open(spark, "woe_encoding", output_dir)
     train = read_training_loans(spark, data_dir)
-    saved = workspace.output(
-        "bins", lambda path: WoeEncoder.at_percentiles(train, features, "target", [NO_RECORD]).save(path)
-    )
-    encoder = WoeEncoder.load(saved)
+    fit = partial(WoeEncoder.at_percentiles, train, features, "target", special=[NO_RECORD])
+    encoder = workspace.model("bins", WoeEncoder, fit, reload=True)
 
     def cell(name: str) -> Column:
         monotone = F.lit(encoder.is_monotone(name))

@@ -1,83 +1,54 @@
-"""Models of loan default."""
+"""Models of loan default that trade a scorecard's transparency for flexibility."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.functions.codes import first_rule, recode
+from signalmill.functions.codes import recode
 from signalmill.functions.columns import named
-from signalmill.functions.numeric import flag, non_negative
+from signalmill.functions.numeric import flag
 from signalmill.models.ensembles import cross_validated_auc, refitted_scores
-from signalmill.models.scorecard import ScorecardBins, ScorecardModel, ScorecardRules
 from signalmill.models.training import Predictor, training_set
 from signalmill.models.trees import TreeEncoder, TreeModel, boosted_trees, decision_tree, random_forest
 from signalmill.operators.blending import weighted_vote
-from signalmill.operators.cleaning import Imputer, tidy_text
-from signalmill.operators.evaluation import binary_metrics
-from signalmill.operators.ordered import number_rows
-from signalmill.operators.resampling import edit_by_neighbours, neighbour_votes, synthesize_between_neighbours
+from signalmill.operators.cleaning import Imputer
 from signalmill.operators.sampling import ClassBalance, stratified_folds
-from signalmill.plans.credit.activity import with_lookbacks
-from signalmill.plans.credit.inputs import IDENTITY, NUMERIC_FEATURES, POINT, has_outcome, read_loans
-from signalmill.plans.credit.preparation import JUNK
+from signalmill.plans.credit.inputs import IDENTITY, NUMERIC_FEATURES, has_outcome, read_loans
+from signalmill.plans.credit.preparation import text_columns, with_tidy_text
 from signalmill.runtime import concurrently, map_concurrently, small_table
 from signalmill.sources.storage import materialize
-from signalmill.sources.tables import read_table
 from signalmill.sources.workspace import Workspace
 
-# The settings that the search tries by default, as (tree depth, number of trees, learning rate).
-TRIALS = ((1, 12, 0.3), (2, 6, 0.3), (2, 12, 0.15), (3, 6, 0.2), (4, 4, 0.2))
-VOTE_WEIGHTS = {"logit": 2.0, "tree": 1.0, "forest": 2.0}
 
+class Setting(NamedTuple):
+    """One way to set up boosted trees."""
 
-def _text_columns(loans: DataFrame) -> list[str]:
-    return [name for name, kind in loans.dtypes if kind == "string"]
+    max_depth: int
+    trees: int
+    learning_rate: float
 
+    def booster(self) -> GBTClassifier:
+        """The estimator, weighing rows by their ``weight``."""
+        return boosted_trees(self.trees, self.max_depth, self.learning_rate, weightCol="weight")
 
-def _tidied(loans: DataFrame) -> DataFrame:
-    return loans.withColumns({name: tidy_text(name, JUNK) for name in _text_columns(loans)})
 
+TRIALS = (Setting(1, 12, 0.3), Setting(2, 6, 0.3), Setting(2, 12, 0.15), Setting(3, 6, 0.2), Setting(4, 4, 0.2))
+VOTE_WEIGHTS = {"logit": 2.0, "tree": 1.0, "forest": 2.0}
 
-def credit_scorecard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: ScorecardRules | None = None
-) -> DataFrame:
-    """Build a scorecard from loans and their logs, and give every loan its probability of default.
+_TRIAL_SCHEMA = """
+    trial int, max_depth int, trees int, learning_rate double, positive_weight double, loans bigint,
+    mean_auc double, min_auc double, best boolean"""
 
-    Two in five loans with an outcome are kept for validation. Each stage (``derived``, ``cleaned``, ``bins``,
-    ``encoded``, ``model``) is stored and the next one reads it back, so a rerun resumes and the scores are those that
-    the stored scorecard gives. ``reports`` explains it: dropped features, coefficients, inflation and validation.
-    """
-    workspace, rules = Workspace.open(spark, "credit_scorecard", output_dir), rules or ScorecardRules()
-    derived = workspace.table(
-        "derived", lambda: with_lookbacks(read_loans(spark, data_dir), read_table(spark, data_dir, "loan_logs"))
+
+def _run_trial(workspace: Workspace, training: DataFrame, setting: Setting, folds: int) -> Row:
+    """The AUCs of a setting. They are stored under the setting itself, so no list of trials can mistake them."""
+    partition = "/".join(f"{name}={value}" for name, value in {"folds": folds, **setting._asdict()}.items())
+    return (
+        workspace.table(f"trials/{partition}", lambda: cross_validated_auc(training, setting.booster(), folds)).first()
     )
-    split = first_rule({"test": ~has_outcome(), "valid": F.pmod("loan_id", F.lit(5)) < 2}, "train")
-    tidy = _tidied(derived).withColumn("split", split).withColumnRenamed("target", "label").drop("listing_date")
-    cleaned, is_train = workspace.table("cleaned", tidy), F.col("split") == "train"
-
-    def fit_bins(path: str) -> None:
-        ScorecardBins.fit(cleaned.where(is_train).drop("loan_id", "split"), rules).save(path)
-
-    bins = ScorecardBins.load(workspace.output("bins", fit_bins))
-    encoder = bins.candidates
-    encoded = workspace.table("encoded", encoder.transform(cleaned).select("loan_id", "split", "label", *encoder.bins))
-
-    def fit_model(path: str) -> None:
-        ScorecardModel.fit(encoded.where(is_train), "loan_id", encoder, rules).save(path)
-
-    model = ScorecardModel.load(workspace.output("model", fit_model))
-    scores = encoded.withColumn("prob", model.probability())
-    reports = {
-        "dropped": small_table(spark, (bins.dropped | model.dropped).items(), "feature string, reason string"),
-        "inflation": small_table(spark, model.inflation.items(), "feature string, vif double"),
-        "validation": lambda: binary_metrics(scores.where("split = 'valid'"), "prob", "label"),
-    }
-    if model.logit:
-        reports["coefficients"] = model.logit.table(spark)
-    map_concurrently(spark, lambda name: workspace.report(name, reports[name]), reports)
-    return scores.select("loan_id", "split", "prob")
 
 
 def loan_default_search(
@@ -93,44 +64,32 @@ def loan_default_search(
     extends it. The best setting is fitted on all loans with an outcome, saved, and scores the others.
     """
     workspace = Workspace.open(spark, "loan_default_search", output_dir)
-    schema = """trial int, max_depth int, trees int, learning_rate double, positive_weight double, loans bigint,
-                mean_auc double, min_auc double, best boolean"""
-    loans = _tidied(read_loans(spark, data_dir))
-    train, text = loans.where(has_outcome()), _text_columns(loans)
-    balance, encoder = concurrently(
-        spark,
-        lambda: ClassBalance.of(train, "target"),
-        lambda: TreeEncoder.fit(train, text, loans.drop(*IDENTITY, *text).columns, min_count=100),
-    )
+    settings = [Setting(*trial) for trial in dict.fromkeys(map(tuple, trials))]
+    loans = with_tidy_text(read_loans(spark, data_dir))
+    train = loans.where(has_outcome())
+    balance = ClassBalance.of(train, "target")
     if not balance.has_both:
-        return small_table(spark, [], schema)
+        return small_table(spark, [], _TRIAL_SCHEMA)
+
+    text = text_columns(loans)
+    encoder = TreeEncoder.fit(train, text, loans.drop(*IDENTITY, *text).columns, min_count=100)
     weight = F.when(F.col("target") == 1, balance.positive_weight).otherwise(1.0)
     encoded = encoder.transform(train).select("loan_id", "features", *named(label="target", weight=weight))
-    boosters = {
-        n: boosted_trees(trees, depth, rate, weightCol="weight") for n, (depth, trees, rate) in enumerate(trials, 1)
-    }
-
-    with training_set(materialize(stratified_folds(encoded, ["label"], "loan_id", folds)), ["loan_id"]) as training:
-
-        def run(trial: int) -> Row:
-            setting = [
-                F.lit(v).alias(name) for name, v in zip(("max_depth", "trees", "learning_rate"), trials[trial - 1])
-            ]
-            result = workspace.table(
-                f"trials/trial={trial}", lambda: cross_validated_auc(training, boosters[trial], folds).select(
-                    *setting, "*"
-                )
-            )
-            return result.first()
-
-        results = dict(zip(boosters, map_concurrently(spark, run, boosters)))
-        best = max(results, key=lambda trial: results[trial].mean_auc or 0)
+    folded = materialize(stratified_folds(encoded, ["label"], "loan_id", folds))
+    with training_set(folded, ["loan_id"]) as training:
+        results = map_concurrently(spark, lambda setting: _run_trial(workspace, training, setting, folds), settings)
+        best, _ = max(zip(settings, results), key=lambda trial: trial[1].mean_auc or 0)
+        folder = "best/" + "_".join(map(str, best))
         model = workspace.model(
-            f"best_{best}/model", TreeModel, lambda: TreeModel(encoder, Predictor.fit(boosters[best], training))
+            f"{folder}/model", TreeModel, lambda: TreeModel(encoder, Predictor.fit(best.booster(), training))
         )
-    workspace.csv(f"best_{best}/scores", model.score(loans.where(~has_outcome()), "prob").select("loan_id", "prob"))
-    rows = [(n, *row[:3], balance.positive_weight, balance.total, *row[3:], n == best) for n, row in results.items()]
-    return small_table(spark, rows, schema)
+
+    workspace.csv(f"{folder}/scores", model.score(loans.where(~has_outcome()), "prob").select("loan_id", "prob"))
+    rows = [
+        (trial, *setting, balance.positive_weight, balance.total, result.mean_auc, result.min_auc, setting == best)
+        for trial, (setting, result) in enumerate(zip(settings, results), start=1)
+    ]
+    return small_table(spark, rows, _TRIAL_SCHEMA)
 
 
 def loan_vote_ensemble(
@@ -150,13 +109,14 @@ def loan_vote_ensemble(
         spark, lambda: Imputer.fit(train, median=features), lambda: ClassBalance.of(train, "target")
     )
     encoded = TreeEncoder({}, list(features)).transform(imputer.transform(loans).fillna(0.0, list(features)))
-    weighted = encoded.where(has_outcome()).withColumns(
-        {"label": F.col("target"), "weight": balance.row_weight("target")}
+    weighted = (
+        encoded.where(has_outcome())
+        .withColumns({"label": F.col("target"), "weight": balance.row_weight("target")})
     )
     voters = {
         "logit": LogisticRegression(regParam=0.01, weightCol="weight"),
-        "tree": decision_tree(4, minInstancesPerNode=30, weightCol="weight"),
-        "forest": random_forest(20, 5, weightCol="weight"),
+        "tree": decision_tree(depth=4, minInstancesPerNode=30, weightCol="weight"),
+        "forest": random_forest(trees=20, depth=5, weightCol="weight"),
     }
     with training_set(weighted, ["loan_id"]) as training:
         scored = refitted_scores(training, {name: voters[name] for name in weights}, encoded.where(~has_outcome()))
@@ -166,46 +126,3 @@ def loan_vote_ensemble(
     chances = opinions.selectExpr("loan_id", "voter", "stack(2, 0, 1 - prob, 1, prob) as (soft_vote, chance)")
     soft = weighted_vote(chances, "loan_id", "soft_vote", weight * F.col("chance"))
     return hard.drop("support").join(soft.withColumnRenamed("support", "confidence"), "loan_id")
-
-
-def read_points(spark: SparkSession, data_dir: str, features: Sequence[str] = POINT) -> DataFrame:
-    """``(id, vector, label)`` for the loans that have a real figure in each of the features."""
-    loans = read_loans(spark, data_dir).withColumns({name: non_negative(name) for name in features})
-    vector = F.array(*features).cast("array<double>")
-    return loans.dropna(subset=list(features)).select(*named(id="loan_id", vector=vector, label="target"))
-
-
-def minority_oversampling(spark: SparkSession, data_dir: str, features: Sequence[str] = POINT) -> DataFrame:
-    """Invent as many defaults as it takes to match the repaid loans, each between two similar real ones."""
-    points = read_points(spark, data_dir, features)
-    balance = ClassBalance.of(points, "label")
-    invented = synthesize_between_neighbours(
-        points.where("label = 1"), len(features), balance.negatives - balance.positives
-    )
-    return invented.withColumns({name: F.col("vector")[index] for index, name in enumerate(features)}).drop("vector")
-
-
-def edited_oversampling(spark: SparkSession, data_dir: str, features: Sequence[str] = POINT) -> DataFrame:
-    """Balance the classes with invented defaults, then drop every point that its three nearest outvote.
-
-    That clears the border between the classes, which oversampling blurs. Real loans are ``copy`` 0 of themselves.
-    """
-    real = read_points(spark, data_dir, features).where("label in (0, 1)")
-    invented = minority_oversampling(spark, data_dir, features)
-    points = real.select(*named(base_id="id", copy=F.lit(0)), "label", "vector").union(
-        invented.select("base_id", "copy", F.lit(1), F.array(*features))
-    )
-    kept = edit_by_neighbours(
-        materialize(number_rows(materialize(points), [], ["copy", "base_id"], "id")), len(features)
-    )
-    figures = [F.col("vector")[index].alias(name) for index, name in enumerate(features)]
-    return kept.select("base_id", "copy", F.col("label").alias("target"), *figures)
-
-
-def neighbour_vote_classifier(
-    spark: SparkSession, data_dir: str, features: Sequence[str] = POINT, neighbours: int = 5
-) -> DataFrame:
-    """Predict each new loan's outcome by a vote among the most similar loans whose outcome is known."""
-    points = read_points(spark, data_dir, features)
-    votes = neighbour_votes(points.where("label in (0, 1)"), points.where("label is null"), len(features), neighbours)
-    return votes.withColumnsRenamed({"id": "loan_id", "positive_votes": "bad_votes"})

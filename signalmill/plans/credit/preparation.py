@@ -15,7 +15,7 @@ from signalmill.operators.matrix import MatrixEncoder
 from signalmill.operators.reshape import melt_numbers
 from signalmill.operators.scaling import Scaler, polynomial_terms, unit_length_columns
 from signalmill.plans.credit.inputs import BUREAU, IDENTITY, has_outcome, read_loans
-from signalmill.runtime import concurrently, map_concurrently, spread
+from signalmill.runtime import concurrently, spread
 from signalmill.sources.sparse_text import sparse_item, sparse_line
 from signalmill.sources.workspace import Workspace
 
@@ -25,6 +25,16 @@ EDUCATION_SCALE = ("low", "medium", "high")
 PERSONAL = ("city", "education", "marriage_status")
 
 
+def text_columns(loans: DataFrame) -> list[str]:
+    """The columns that hold text."""
+    return [name for name, kind in loans.dtypes if kind == "string"]
+
+
+def with_tidy_text(loans: DataFrame) -> DataFrame:
+    """The loans with all text trimmed and lower-cased, and junk turned into null."""
+    return loans.withColumns({name: tidy_text(name, JUNK) for name in text_columns(loans)})
+
+
 def clean_train_and_test(
     workspace: Workspace, train: DataFrame, test: DataFrame, text: Sequence[str], numbers: Sequence[str]
 ) -> list[DataFrame]:
@@ -33,7 +43,7 @@ def clean_train_and_test(
     repairs = {**{name: tidy_text(name, JUNK) for name in text}, **{name: non_negative(name) for name in numbers}}
     parts = {"train": train.withColumns(repairs), "test": test.withColumns(repairs)}
     cleaner = workspace.model("cleaner", AutoCleaner, lambda: AutoCleaner.fit(parts["train"], list(repairs)))
-    return map_concurrently(workspace.spark, lambda name: workspace.table(name, cleaner.transform(parts[name])), parts)
+    return workspace.tables({name: cleaner.transform(rows) for name, rows in parts.items()})
 
 
 def loan_auto_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,7 +105,8 @@ def wide_deep_inputs(spark: SparkSession, data_dir: str, output_dir: str | None
     deep side gets their codes, for embedding tables, and two standardised bureau figures.
     """
     workspace = Workspace.open(spark, "wide_deep_inputs", output_dir)
-    deep, crossed = {"deep_1": "third_party_1", "deep_3": "third_party_3"}, ("education", "marriage_status")
+    deep = {"deep_1": "third_party_1", "deep_3": "third_party_3"}
+    crossed = ("education", "marriage_status")
     loans = read_loans(spark, data_dir).withColumns({name: or_else(tidy_text(name), "") for name in PERSONAL})
     loans = loans.withColumn("cross", cross(*crossed))
     train = loans.where(has_outcome())
@@ -131,13 +142,12 @@ def auto_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     workspace = Workspace.open(spark, "auto_feature_matrix", output_dir)
     loans = read_loans(spark, data_dir)
-    saved = workspace.output(
-        "encoder", lambda path: MatrixEncoder.fit(loans.where(has_outcome()).drop(*IDENTITY)).save(path)
-    )
-    encoded = MatrixEncoder.load(saved).transform(spread(loans, "loan_id"))
+    train = loans.where(has_outcome()).drop(*IDENTITY)
+    encoder = workspace.model("encoder", MatrixEncoder, lambda: MatrixEncoder.fit(train), reload=True)
+    encoded = encoder.transform(spread(loans, "loan_id"))
     matrix = workspace.table("matrix", encoded.select("loan_id", "target", "entries"))
     items = F.transform("entries", lambda entry: sparse_item(entry["slot"], entry["value"]))
     lines = matrix.withColumn("line", sparse_line(or_else("target", -1), [items]))
     parts = {"train": lines.where(has_outcome()), "test": lines.where(~has_outcome())}
-    map_concurrently(spark, lambda name: workspace.text(name, parts[name], "line", ["loan_id"]), parts)
+    workspace.texts(parts, "line", order_by=["loan_id"])
     return matrix.select("loan_id", F.inline("entries"))

@@ -77,20 +77,21 @@ def univariate_feature_scores(
 
 
 def model_feature_ranking(
-    spark: SparkSession, data_dir: str, features: Sequence[str] = (
-        "weblog_4",
-        *NUMERIC_FEATURES,
-    ), penalty: float = 0.002
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = ("weblog_4", *NUMERIC_FEATURES),
+    penalty: float = 0.002,
 ) -> DataFrame:
     """Rank features by a forest's importances, beside their weights per standard deviation in a lasso logit.
 
     Features above the median importance are ``selected``.
     """
-    loans, encoder = _filled_training_loans(spark, data_dir, features).fillna(0.0), TreeEncoder({}, list(features))
+    loans = _filled_training_loans(spark, data_dir, features).fillna(0.0)
+    encoder = TreeEncoder({}, list(features))
     with training_set(encoder.transform(loans), ["loan_id"]) as training:
         forest, lasso, scaler = concurrently(
             spark,
-            lambda: Predictor.fit(random_forest(40, 5, min_leaf=30), training),
+            lambda: Predictor.fit(random_forest(trees=40, depth=5, min_leaf=30), training),
             lambda: Predictor.fit(LogisticRegression(regParam=penalty, elasticNetParam=1.0), training).model,
             lambda: Scaler.fit(training, features),
         )
@@ -101,7 +102,8 @@ def model_feature_ranking(
             for name, raw in zip(features, lasso.coefficients.toArray())
         }
     importances = TreeModel(encoder, forest).importances()
-    ranks, median = _ranks(importances), statistics.median(importances.values())
+    ranks = _ranks(importances)
+    median = statistics.median(importances.values())
     rows = [(name, share, weights[name], ranks[name], share > median) for name, share in importances.items()]
     return small_table(spark, rows, "feature string, importance double, weight double, rank int, selected boolean")
 

@@ -1,7 +1,7 @@
 """How well a user fits an ad: field-aware exports and a factorisation machine on creative and user pairs."""
 
 from pyspark.ml.classification import FMClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.codes import first_rule, recode
@@ -21,6 +21,7 @@ from signalmill.sources.sparse_text import field_item, sparse_line
 from signalmill.sources.storage import materialize
 from signalmill.sources.workspace import Workspace
 
+PAIR = ("creative_id", "user_id")
 AD_FIELDS = ("creative_id", "advertiser_id")
 USER_FIELDS = ("LBS", "interest1", "interest2", "kw1", "topic1")
 FIELDS = (*AD_FIELDS, *USER_FIELDS)
@@ -36,33 +37,37 @@ def lookalike_field_export(
     creative and once per user, and a pair only joins two finished pieces of text.
     """
     workspace = Workspace.open(spark, "lookalike_field_export", output_dir)
-
-    def build() -> DataFrame:
-        pairs = materialize(read_pairs(spark, data_dir))
-
-        def labelled_pairs(owner: str) -> DataFrame:
-            return pairs.groupBy(owner).agg(F.count_if(is_labelled()).alias("pairs"))
-
-        ads = labelled_pairs("creative_id").join(read_creatives(spark, data_dir), "creative_id", "left")
-        texts = F.create_map(*[part for field in AD_FIELDS for part in (F.lit(field), F.col(field).cast("string"))])
-        sides = {
-            "creative_id": ads.select("creative_id", "pairs", F.explode(texts).alias("field", "level")).dropna(),
-            "user_id": labelled_pairs("user_id").join(profile_tokens(spark, data_dir, USER_FIELDS), "user_id"),
-        }
-        tokens = dict(zip(sides, map_concurrently(spark, materialize, sides.values())))
-        counts = DataFrame.union(*tokens.values()).groupBy("field", "level").agg(F.sum("pairs").alias("count"))
-        common = counts.where(F.col("count") >= min_pairs)
-        vocabulary = workspace.table("vocabulary", lambda: _indexed(Dictionary.from_counts(common, FIELDS)))
-        pieces = map_concurrently(spark, lambda owner: ([owner], _encoded(tokens[owner], owner, vocabulary)), tokens)
-        line = sparse_line("label", [f"{owner}_items" for owner in tokens])
-        return attach_tables(pairs, pieces).select(*pairs.columns, line.alias("line"))
-
-    lines = workspace.table("lines", build)
+    lines = workspace.table("lines", lambda: _pair_lines(workspace, data_dir, min_pairs))
     parts = {"labelled": lines.where(is_labelled()), "unlabelled": lines.where(~is_labelled())}
-    map_concurrently(spark, lambda name: workspace.text(name, parts[name], "line", ["creative_id", "user_id"]), parts)
+    workspace.texts(parts, "line", order_by=PAIR)
     return lines
 
 
+def _pair_lines(workspace: Workspace, data_dir: str, min_pairs: int) -> DataFrame:
+    spark = workspace.spark
+    pairs = materialize(read_pairs(spark, data_dir))
+    ads, users = (pairs.groupBy(owner).agg(F.count_if(is_labelled()).alias("pairs")) for owner in PAIR)
+    ad_values = F.create_map(*[part for field in AD_FIELDS for part in (F.lit(field), F.col(field).cast("string"))])
+    ads = ads.join(read_creatives(spark, data_dir), "creative_id", "left")
+    ad_tokens, user_tokens = concurrently(
+        spark,
+        lambda: materialize(ads.select("creative_id", "pairs", F.explode(ad_values).alias("field", "level")).dropna()),
+        lambda: materialize(users.join(profile_tokens(spark, data_dir, USER_FIELDS), "user_id")),
+    )
+
+    tokens = ad_tokens.unionByName(user_tokens, allowMissingColumns=True)
+    common = tokens.groupBy("field", "level").agg(F.sum("pairs").alias("count")).where(F.col("count") >= min_pairs)
+    vocabulary = workspace.table("vocabulary", lambda: _indexed(Dictionary.from_counts(common, FIELDS)))
+
+    ad_items, user_items = concurrently(
+        spark,
+        lambda: _encoded(ad_tokens, "creative_id", vocabulary),
+        lambda: _encoded(user_tokens, "user_id", vocabulary),
+    )
+    joined = attach_tables(pairs, [(["creative_id"], ad_items), (["user_id"], user_items)])
+    return joined.select(*pairs.columns, sparse_line("label", [f"{owner}_items" for owner in PAIR]).alias("line"))
+
+
 def _indexed(dictionary: Dictionary) -> DataFrame:
     index = F.col("code") + recode("field", dictionary.offsets) + RARE_INDEX
     return dictionary.table.select("field", "level", "count", index.alias("index"))
@@ -76,6 +81,35 @@ def _encoded(tokens: DataFrame, owner: str, vocabulary: DataFrame) -> DataFrame:
     return materialize(indexed.groupBy(owner).agg(items.alias(f"{owner}_items")))
 
 
+def _user_entries(buckets: int) -> Column:
+    def qualified(entry: Column) -> Column:
+        return F.transform(entry["value"], lambda token: F.concat_ws(" ", entry["key"], token))
+
+    fields = F.filter(last_entries("entries"), lambda entry: entry["key"] != "uid")
+    return F.concat(
+        hashed_entries(level_tokens(["age_band", *DEMOGRAPHICS, "residence_province"]), 1, buckets),
+        hashed_entries(F.flatten(F.transform(fields, qualified)), 2, buckets, unit_length=True),
+    )
+
+
+def _pair_vectors(spark: SparkSession, data_dir: str, buckets: int) -> DataFrame:
+    """Every pair with its ``split``, ``label`` and sparse ``features``."""
+    ad_entries = hashed_entries(level_tokens(["creative_id", *AD_IDS]), 0, buckets)
+    ads = read_creatives(spark, data_dir).select("creative_id", ad_entries.alias("ad"))
+    users = read_profiles(spark, data_dir).select("user_id", _user_entries(buckets).alias("person"))
+    users, pairs = map_concurrently(spark, materialize, [users, read_pairs(spark, data_dir)])
+    joined = attach_tables(spread(pairs, *PAIR), [(["user_id"], users), (["creative_id"], ads)])
+    split = first_rule({"test": ~is_labelled(), "valid": F.col("user_id") % 10 == 0}, "train")
+    entries = F.concat(F.coalesce("ad", F.array()), F.coalesce("person", F.array()))
+    rows = joined.select(*PAIR, *named(split=split, label="label", entries=entries))
+    return with_sparse_vectors(rows, "entries", 3 * buckets)
+
+
+def _fit_machine(pairs: DataFrame, factors: int) -> Predictor:
+    with training_set(pairs.where("split = 'train'"), PAIR, min_partition_rows=5000) as training:
+        return fit_machine(FMClassifier, training, factors, step=0.03)
+
+
 def lookalike_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, factors: int = 8, buckets: int = 2**13
 ) -> DataFrame:
@@ -86,44 +120,16 @@ def lookalike_scores(
     """
     workspace = Workspace.open(spark, "lookalike_scores", output_dir)
 
-    def encode() -> DataFrame:
-        ad = hashed_entries(level_tokens(["creative_id", *AD_IDS]), 0, buckets).alias("ad")
-        fields = F.filter(last_entries("entries"), lambda entry: entry["key"] != "uid")
-        tokens = F.transform(
-            fields, lambda entry: F.transform(entry["value"], lambda t: F.concat_ws(" ", entry["key"], t))
-        )
-        users = read_profiles(spark, data_dir)
-        person = F.concat(
-            hashed_entries(level_tokens(["age_band", *DEMOGRAPHICS, "residence_province"]), 1, buckets),
-            hashed_entries(F.flatten(tokens), 2, buckets, unit_length=True),
-        )
-        sides = [
-            (["user_id"], materialize(users.select("user_id", person.alias("person")))),
-            (["creative_id"], read_creatives(spark, data_dir).select("creative_id", ad)),
-        ]
-        split = first_rule({"test": ~is_labelled(), "valid": F.col("user_id") % 10 == 0}, "train")
-        entries = F.concat(*[F.coalesce(side, F.array()) for side in ("ad", "person")])
-        pairs = attach_tables(spread(materialize(read_pairs(spark, data_dir)), "creative_id", "user_id"), sides)
-        pairs = pairs.select("creative_id", "user_id", *named(split=split, label="label", entries=entries))
-        return with_sparse_vectors(pairs, "entries", 3 * buckets)
-
     def score() -> DataFrame:
-        pairs = encode()
-
-        def fit() -> Predictor:
-            with training_set(pairs.where("split = 'train'"), ["creative_id", "user_id"], 5000) as training:
-                return fit_machine(FMClassifier, training, factors, step=0.03)
-
-        return workspace.model("model", Predictor, fit).score(pairs.where("split != 'train'"), "score").drop("features")
+        pairs = _pair_vectors(spark, data_dir, buckets)
+        model = workspace.model("model", Predictor, lambda: _fit_machine(pairs, factors))
+        return model.score(pairs.where("split != 'train'"), "score").drop("features")
 
     scores = workspace.table("scores", score)
-    valid, test = (
-        scores.where("split = 'valid'"),
-        scores.where("split = 'test'").select("creative_id", "user_id", "score"),
-    )
+    valid = scores.where("split = 'valid'")
     concurrently(
         spark,
         lambda: workspace.report("validation", lambda: mean_group_auc(valid, "score", "label", "creative_id")),
-        lambda: workspace.csv("submission", test, ["creative_id", "user_id"]),
+        lambda: workspace.csv("submission", scores.where("split = 'test'").select(*PAIR, "score"), order_by=PAIR),
     )
     return scores

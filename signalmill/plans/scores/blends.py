@@ -53,8 +53,9 @@ def rank_average_blend(spark: SparkSession, data_dir: str, output_dir: str | Non
     workspace = Workspace.open(spark, "rank_average_blend", output_dir)
 
     def build() -> DataFrame:
-        return rank_blend(read_scores(spark, data_dir), "instance_id", "model_name", "prob").withColumnRenamed(
-            "blend", "prob"
+        return (
+            rank_blend(read_scores(spark, data_dir), "instance_id", "model_name", "prob")
+            .withColumnRenamed("blend", "prob")
         )
 
     blend = workspace.table("blend", build)

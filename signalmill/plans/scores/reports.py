@@ -28,7 +28,7 @@ def model_metric_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_ranking_metrics(spark: SparkSession, data_dir: str, depth: int = 2) -> DataFrame:
-    """Judge how well each model ranks users within an ad, and ads for a user; overall AUC can hide both."""
+    """Measure how well each model ranks users within an ad, and ads for a user; overall AUC can hide both."""
     scores = materialize(read_labelled_scores(spark, data_dir, "creative_id", "user_id"))
     per_ad, per_user = concurrently(
         spark,

@@ -37,7 +37,9 @@ class _Campaign:
     """The stages of :func:`targeting_audience`. Each is stored, and pulls in the earlier ones only if it is missing."""
 
     def __init__(self, workspace: Workspace, data_dir: str, start: date, cutoff: date, version: int):
-        self.workspace, self.start, self.version = workspace, start, version
+        self.workspace = workspace
+        self.start = start
+        self.version = version
         self.today = cutoff - timedelta(1)
         self.actions = read_actions(workspace.spark, data_dir, "duration", "amount", before=cutoff)
         self.users = read_table(workspace.spark, data_dir, "user_profiles").select("user_id", "age", *PROFILE_LEVELS)
@@ -76,7 +78,7 @@ class _Campaign:
     def model(self) -> Predictor:
         def fit() -> Predictor:
             with training_set(self.encoded, SNAPSHOT_KEYS) as training:
-                return Predictor.fit(boosted_trees(15, 2, 0.2), training)
+                return Predictor.fit(boosted_trees(trees=15, depth=2, step=0.2), training)
 
         return self.workspace.model(f"models/v{self.version}", Predictor, fit)
 
@@ -127,8 +129,9 @@ def targeting_audience(
 def _churn_examples(spark: SparkSession, data_dir: str, cutoff: date, period_days: int) -> DataFrame:
     """Every user seen before the cut-off, described by that time alone and labelled by the period after it."""
     actions = read_actions(spark, data_dir, before=cutoff + timedelta(period_days))
-    daily = actions.groupBy("user_id", F.datediff(F.lit(cutoff), "day").alias("age")).agg(
-        *named(actions=F.count("*"), purchases=F.count_if(is_action(PURCHASE)))
+    daily = (
+        actions.groupBy("user_id", F.datediff(F.lit(cutoff), "day").alias("age"))
+        .agg(*named(actions=F.count("*"), purchases=F.count_if(is_action(PURCHASE))))
     )
     age = F.col("age")
     features = {

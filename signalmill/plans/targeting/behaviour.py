@@ -47,11 +47,9 @@ def action_log_cleanup(spark: SparkSession, data_dir: str, start: date = FIRST_D
     browses = actions.where(F.col("browser").isNotNull())
     filled = fill_from_neighbours(browses, ["browser"], ["action_time", "action_id"], "filled_duration")
     days_from_start = F.datediff(F.col("action_time").cast("date"), F.lit(start))
-    return filled.unionByName(actions.where(F.col("browser").isNull())).select(
-        "action_id", "copies", *named(
-            **calendar_features("action_time"), days_from_start=days_from_start
-        ), "filled_duration"
-    )
+    calendar = named(**calendar_features("action_time"), days_from_start=days_from_start)
+    others = actions.where(F.col("browser").isNull())
+    return filled.unionByName(others).select("action_id", "copies", *calendar, "filled_duration")
 
 
 def user_activity_profile(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:

@@ -13,7 +13,8 @@ from signalmill.sources.tables import read_table
 
 BROWSE, ADD_TO_CART, REMOVE, PURCHASE, FOLLOW, CLICK = ACTION_TYPES = range(1, 7)
 
-FIRST_DAY, LAST_DAY = date(2024, 1, 1), date(2024, 4, 29)
+FIRST_DAY = date(2024, 1, 1)
+LAST_DAY = date(2024, 4, 29)
 # Models learn from the days before this one; the thirty days from it are theirs to predict.
 CUTOFF = date(2024, 3, 31)
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalmill.functions.codes import path_level
@@ -28,7 +28,12 @@ from signalmill.sources.storage import materialize
 from signalmill.sources.tables import read_table
 from signalmill.sources.workspace import Workspace
 
+PRODUCT_FEATURES = ("price", "period_days", "item_condition", "shipping", "featured")
 NEGATIVES_PER_PURCHASE = 3
+
+# A case is a user on the day from which their next purchase is predicted.
+CASE = ("user_id", "as_of")
+CATEGORY_FEATURES = ("preference", "actions", "actions_share", "purchases", "purchases_share", "idle_days", "age")
 # Training replays the prediction from this many days before the cut-off.
 REPLAY_DAYS = (15, 30, 45, 60)
 
@@ -44,9 +49,11 @@ def _with_preference(rows: DataFrame) -> DataFrame:
     return rows.withColumn("preference", F.when(F.col("preferences").isNotNull(), weight)).drop("preferences")
 
 
-def _purchase_examples(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct purchases as positives, and for each a few random products of the same user as negatives."""
+def _purchase_examples(actions: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct purchases of known products as positives, and for each a few random products as negatives."""
     catalogue = materialize(number_rows(products.select("product_id"), [], ["product_id"], "number"))
+    bought = actions.where(is_action(PURCHASE)).select("user_id", "product_id").distinct()
+    purchases = lookup(bought, catalogue.drop("number"), ["product_id"], "semi")
     draws = purchases.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(NEGATIVES_PER_PURCHASE))))
     number = random_below(max(catalogue.count(), 1), "negatives", "user_id", "product_id", "draw")
     negatives = draws.select("user_id", number.alias("number")).join(catalogue, "number").drop("number")
@@ -54,6 +61,13 @@ def _purchase_examples(purchases: DataFrame, products: DataFrame) -> DataFrame:
     return materialize(stacked.groupBy("user_id", "product_id").agg(F.max("label").alias("label")))
 
 
+def _fit_purchase_model(actions: DataFrame, users: DataFrame, products: DataFrame) -> TreeModel:
+    pairs = attach_tables(_purchase_examples(actions, products), [(["user_id"], users), (["product_id"], products)])
+    examples = materialize(_with_preference(pairs))
+    encoder = TreeEncoder.fit(examples, ["category", *PROFILE_LEVELS], ["preference", "age", *PRODUCT_FEATURES])
+    return TreeModel.fit(examples, ["user_id", "product_id"], encoder, boosted_trees(trees=12, depth=3, step=0.3))
+
+
 def product_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF, per_category: int = 3
 ) -> DataFrame:
@@ -65,34 +79,21 @@ def product_recommendations(
     workspace = Workspace.open(spark, "product_recommendations", output_dir)
     users = _store_profiles(workspace, data_dir)
     catalogue = read_table(spark, data_dir, "products")
-    attributes = ["price", "period_days", "item_condition", "shipping", "featured"]
-    products = catalogue.select(
-        "product_id", or_else(path_level("category_path", 0), "missing").alias("category"), *attributes
-    )
-
-    def fit() -> TreeModel:
-        bought = read_actions(spark, data_dir, "product_id", before=cutoff).where(is_action(PURCHASE))
-        purchases = lookup(
-            bought.select("user_id", "product_id").distinct(), products.select("product_id"), ["product_id"], "semi"
-        )
-        sides = [(["user_id"], users), (["product_id"], products)]
-        examples = materialize(_with_preference(attach_tables(_purchase_examples(purchases, products), sides)))
-        encoder = TreeEncoder.fit(examples, ["category", *PROFILE_LEVELS], ["preference", "age", *attributes])
-        return TreeModel.fit(examples, ["user_id", "product_id"], encoder, boosted_trees(12, 3, 0.3))
+    category = or_else(path_level("category_path", 0), "missing").alias("category")
+    products = catalogue.select("product_id", category, *PRODUCT_FEATURES)
+    actions = read_actions(spark, data_dir, "product_id", before=cutoff)
+    model = workspace.model("model", TreeModel, lambda: _fit_purchase_model(actions, users, products))
 
     def recommend() -> DataFrame:
-        model, candidates = concurrently(
-            spark,
-            lambda: workspace.model("model", TreeModel, fit),
-            lambda: _with_preference(for_each(users, products.where("featured"))),
-        )
+        candidates = _with_preference(for_each(users, products.where("featured")))
         scored = model.score(candidates, "score").select("user_id", "category", "product_id", "score")
-        best = top_k(scored, ["user_id", "category"], [F.desc("score"), "product_id"], per_category)
-        return best.select("user_id", "category", "rank", "product_id", "score")
+        ranked = top_k(scored, ["user_id", "category"], [F.desc("score"), "product_id"], per_category)
+        return ranked.select("user_id", "category", "rank", "product_id", "score")
 
     best = workspace.table("recommendations", recommend)
     workspace.csv(
-        "offers", lambda: attach_tables(best, [(["product_id"], catalogue.select("product_id", "title", "price"))])
+        "offers",
+        lambda: lookup(best, catalogue.where("featured").select("product_id", "title", "price"), ["product_id"]),
     )
     return best
 
@@ -103,18 +104,42 @@ def _first_purchases(actions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _category_rows(cases: DataFrame, past: DataFrame, categories: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per ``(user_id, as_of)`` case and category, with what the user had done in that category by then."""
-    case = ["user_id", "as_of"]
-    activity = past.where(F.col("day") < F.col("as_of")).groupBy(*case, "category").agg(
-        *named(
-            actions=F.count("*"), purchases=F.count_if(is_action(PURCHASE)), idle_days=F.datediff("as_of", F.max("day"))
-        )
+    """One row per case and category, with what the user had done in that category before the case's day."""
+    totals = named(
+        actions=F.count("*"), purchases=F.count_if(is_action(PURCHASE)), idle_days=F.datediff("as_of", F.max("day"))
     )
+    activity = past.where(F.col("day") < F.col("as_of")).groupBy(*CASE, "category").agg(*totals)
     rows = _with_preference(for_each(cases.join(users, "user_id", "left"), categories))
-    rows = rows.join(activity, [*case, "category"], "left").fillna(0, ["actions", "purchases"])
-    whole = Window.partitionBy(*case)
-    return rows.withColumns(
-        {f"{name}_share": ratio(name, F.sum(name).over(whole)) for name in ("actions", "purchases")}
+    shares = {f"{name}_share": _share_of_case(name) for name in ("actions", "purchases")}
+    return rows.join(activity, [*CASE, "category"], "left").fillna(0, ["actions", "purchases"]).withColumns(shares)
+
+
+def _share_of_case(column: str) -> Column:
+    return ratio(column, F.sum(column).over(Window.partitionBy(*CASE)), default=0)
+
+
+def _fit_category_model(past: DataFrame, categories: DataFrame, users: DataFrame, cutoff: date) -> TreeModel:
+    replayed = past.withColumn("as_of", F.explode(F.lit([cutoff - timedelta(days) for days in REPLAY_DAYS])))
+    cases = _first_purchases(replayed.where(F.col("day") >= F.col("as_of")), CASE)
+    rows = _category_rows(cases, replayed, categories, users)
+    examples = materialize(rows.withColumn("label", flag(F.col("category") == F.col("bought"))))
+    encoder = TreeEncoder.fit(examples, ["category", *PROFILE_LEVELS], CATEGORY_FEATURES)
+    return TreeModel.fit(examples, [*CASE, "category"], encoder, boosted_trees(trees=12, depth=3, step=0.5))
+
+
+def _report_hits(workspace: Workspace, predictions: DataFrame, later: DataFrame, choices: int) -> None:
+    outcomes = predictions.join(_first_purchases(later, ["user_id"]), "user_id")
+    hit = F.col("category") == F.col("bought")
+    first = F.col("rank") == 1
+    rates = [
+        ratio(F.count_if(hit & (F.col("rank") <= depth)), F.count_if(first)).alias(f"hit_rate_{depth}")
+        for depth in range(1, choices + 1)
+    ]
+    errors = confusion_matrix(outcomes.where(first & ~hit), "bought", "category")
+    concurrently(
+        workspace.spark,
+        lambda: workspace.report("hit_rates", outcomes.agg(F.count_if(first).alias("users"), *rates)),
+        lambda: workspace.report("commonest_errors", errors.orderBy(F.desc("count"), "bought", "category").limit(20)),
     )
 
 
@@ -123,58 +148,27 @@ def next_category_model(
 ) -> DataFrame:
     """Predict the likeliest categories of each user's first purchase from ``cutoff`` on.
 
-    The classes share one boosted model, which judges a user and a category at a time; its scores are normalised
+    The classes share one boosted model, which rates a user and a category at a time; its scores are normalised
     over the categories. Sharing lets a rare category profit from what the common ones teach. Reports compare
     the predictions with the purchases that followed.
     """
     workspace = Workspace.open(spark, "next_category_model", output_dir)
-    products = read_table(spark, data_dir, "products").select(
-        "product_id", path_level("category_path", 0).alias("category")
-    )
-    users, actions = concurrently(
-        spark,
-        lambda: _store_profiles(workspace, data_dir),
-        lambda: workspace.table(
-            "actions", lambda: lookup(read_actions(spark, data_dir, "product_id"), products, ["product_id"])
-        ),
+    category = path_level("category_path", 0).alias("category")
+    products = read_table(spark, data_dir, "products").select("product_id", category)
+    categories = products.select("category").dropna().distinct()
+    users = _store_profiles(workspace, data_dir)
+    actions = workspace.table(
+        "actions", lambda: lookup(read_actions(spark, data_dir, "product_id"), products, ["product_id"])
     )
-    past, categories = actions.where(F.col("day") < cutoff), products.select("category").dropna().distinct()
-
-    def fit() -> TreeModel:
-        replayed = past.withColumn("as_of", F.explode(F.lit([cutoff - timedelta(days) for days in REPLAY_DAYS])))
-        cases = _first_purchases(replayed.where(F.col("day") >= F.col("as_of")), ["user_id", "as_of"])
-        rows = _category_rows(cases, replayed, categories, users)
-        examples = materialize(rows.withColumn("label", flag(F.col("category") == F.col("bought"))))
-        numeric = ["preference", "actions", "actions_share", "purchases", "purchases_share", "idle_days", "age"]
-        encoder = TreeEncoder.fit(examples, ["category", *PROFILE_LEVELS], numeric)
-        return TreeModel.fit(examples, ["user_id", "as_of", "category"], encoder, boosted_trees(12, 3, 0.5))
+    past = actions.where(F.col("day") < cutoff)
+    model = workspace.model("model", TreeModel, lambda: _fit_category_model(past, categories, users, cutoff))
 
     def predict() -> DataFrame:
         current = past.withColumn("as_of", F.lit(cutoff))
-        model, rows = concurrently(
-            spark,
-            lambda: workspace.model("model", TreeModel, fit),
-            lambda: _category_rows(current.select("user_id", "as_of").distinct(), current, categories, users),
-        )
-        case = ["user_id", "as_of"]
-        scored = model.score(rows, "prob").withColumn(
-            "prob", ratio("prob", F.sum("prob").over(Window.partitionBy(*case)), 0)
-        )
-        return top_k(scored, case, [F.desc("prob"), "category"], choices).select("user_id", "rank", "category", "prob")
+        rows = _category_rows(current.select(*CASE).distinct(), current, categories, users)
+        scored = model.score(rows, "prob").withColumn("prob", _share_of_case("prob"))
+        return top_k(scored, CASE, [F.desc("prob"), "category"], choices).select("user_id", "rank", "category", "prob")
 
     predictions = workspace.table("predictions", predict)
-    judged = predictions.join(_first_purchases(actions.where(F.col("day") >= cutoff), ["user_id"]), "user_id")
-    hit, first = F.col("category") == F.col("bought"), F.col("rank") == 1
-    rates = [
-        ratio(F.count_if(hit & (F.col("rank") <= n)), F.count_if(first)).alias(f"hit_rate_{n}")
-        for n in range(1, choices + 1)
-    ]
-    errors = confusion_matrix(judged.where(first & ~hit), "bought", "category").orderBy(
-        F.desc("count"), "bought", "category"
-    )
-    concurrently(
-        spark,
-        lambda: workspace.report("hit_rates", judged.agg(F.count_if(first).alias("users"), *rates)),
-        lambda: workspace.report("commonest_errors", errors.limit(20)),
-    )
+    _report_hits(workspace, predictions, actions.where(F.col("day") >= cutoff), choices)
     return predictions

@@ -47,10 +47,8 @@ def _listings(workspace: Workspace, data_dir: str) -> DataFrame:
 def _store_prices(workspace: Workspace, scored: DataFrame, log_price: Column) -> DataFrame:
     suggestion = F.expm1(clip(log_price, 0.0, 700.0)).alias("predicted_price")
     prices = workspace.table("prices", scored.select("product_id", "split", suggestion, "price"))
-    valid, test = (
-        prices.where("split = 'valid'"),
-        prices.where("split = 'test'").select("product_id", "predicted_price"),
-    )
+    valid = prices.where("split = 'valid'")
+    test = prices.where("split = 'test'").select("product_id", "predicted_price")
     concurrently(
         workspace.spark,
         lambda: workspace.report("validation", regression_metrics(valid, "price", "predicted_price")),
@@ -69,6 +67,18 @@ def _text_vectors(listings: DataFrame) -> DataFrame:
     return with_sparse_vectors(rows, "entries", (1 + len(bags)) * TEXT_BUCKETS)
 
 
+def _fit_ridge(train: DataFrame) -> Predictor:
+    with training_set(train, ["product_id"]) as training:
+        penalty = 2 / max(training.count(), 1)
+        ridge = LinearRegression(regParam=penalty, standardization=False, maxIter=40, solver="l-bfgs")
+        return Predictor.fit(ridge, training, if_empty=0.0)
+
+
+def _fit_trees(train: DataFrame) -> TreeModel:
+    booster = GBTRegressor(maxIter=8, maxDepth=4, stepSize=0.25, minInstancesPerNode=5, maxBins=MAX_BINS, seed=SEED)
+    return TreeModel.fit(train, ["product_id"], TreeEncoder.fit(train, ATTRIBUTES, [], min_count=3), booster)
+
+
 def listing_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Suggest a price for every product, from a ridge regression on its text and boosted trees on its attributes.
 
@@ -77,24 +87,11 @@ def listing_price_model(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     workspace = Workspace.open(spark, "listing_price_model", output_dir)
     listings = _text_vectors(_listings(workspace, data_dir))
-    is_train = F.col("split") == "train"
-
-    def fit_linear() -> Predictor:
-        with training_set(listings.where(is_train), ["product_id"]) as training:
-            ridge = LinearRegression(
-                regParam=2 / max(training.count(), 1), standardization=False, maxIter=40, solver="l-bfgs"
-            )
-            return Predictor.fit(ridge, training, if_empty=0.0)
-
-    def fit_trees() -> TreeModel:
-        train = listings.where(is_train).drop("features")
-        booster = GBTRegressor(maxIter=8, maxDepth=4, stepSize=0.25, minInstancesPerNode=5, maxBins=MAX_BINS, seed=SEED)
-        return TreeModel.fit(train, ["product_id"], TreeEncoder.fit(train, ATTRIBUTES, [], min_count=3), booster)
-
+    train = listings.where("split = 'train'")
     linear, trees = concurrently(
-        spark, lambda: workspace.model("linear", Predictor, fit_linear), lambda: workspace.model(
-            "trees", TreeModel, fit_trees
-        )
+        spark,
+        lambda: workspace.model("linear", Predictor, lambda: _fit_ridge(train)),
+        lambda: workspace.model("trees", TreeModel, lambda: _fit_trees(train.drop("features"))),
     )
     scored = trees.score(linear.score(listings, "by_text").drop("features"), "by_attributes")
     blend = LINEAR_SHARE * F.col("by_text") + (1 - LINEAR_SHARE) * F.col("by_attributes")
@@ -110,7 +107,8 @@ def listing_price_stack(
     or, with ``refit``, models fitted anew on all of training. The splits are those of :func:`listing_price_model`.
     """
     workspace = Workspace.open(spark, "listing_price_stack", output_dir)
-    listings, is_train = _listings(workspace, data_dir), F.col("split") == "train"
+    listings = _listings(workspace, data_dir)
+    is_train = F.col("split") == "train"
     entries = hashed_entries(level_tokens(ATTRIBUTES), 0, TEXT_BUCKETS)
     fold = random_below(folds, "price folds", "product_id")
     rows = listings.select("product_id", "split", "price", "label", *ATTRIBUTES, *named(fold=fold, entries=entries))
@@ -120,10 +118,11 @@ def listing_price_stack(
         "elastic_net": LinearRegression(regParam=0.01, elasticNetParam=0.5, maxIter=12),
         "huber": LinearRegression(regParam=0.01, loss="huber", maxIter=20),
     }
-    trees = {"forest": random_forest(12, 6, min_leaf=2)}
+    trees = {"forest": random_forest(trees=12, depth=6, min_leaf=2)}
 
     def first_level(encoded: DataFrame, estimators: dict) -> DataFrame:
-        train, rest = encoded.where(is_train), encoded.where(~is_train)
+        train = encoded.where(is_train)
+        rest = encoded.where(~is_train)
         with training_set(train, ["product_id"]) as training:
             models = FoldModels.fit(training, estimators, folds)
             rest = refitted_scores(training, estimators, rest) if refit else models.averaged(rest)

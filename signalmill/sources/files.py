@@ -43,8 +43,9 @@ def read_records(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
     A field without a line, or whose text does not fit its type, is null.
     """
     blocks = spark.read.text(pattern, lineSep="\n\n", recursiveFileLookup=True).where(F.col("value").contains(":"))
-    return blocks.select(colon_entries("value").alias("entries")).select(
-        *[last_value("entries", f.name).try_cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    return (
+        blocks.select(colon_entries("value").alias("entries"))
+        .select(*[last_value("entries", f.name).try_cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])
     )
 
 

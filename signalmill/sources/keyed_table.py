@@ -21,7 +21,9 @@ class KeyedTable:
     """
 
     def __init__(self, workspace: Workspace, name: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
-        self._workspace, self._name, self._snapshot_every = workspace, name, snapshot_every
+        self._workspace = workspace
+        self._name = name
+        self._snapshot_every = snapshot_every
         self._stored_schema = f"{schema}, _version bigint, _deleted boolean"
         self._fields = StructType.fromDDL(schema)
         self.keys = list(keys)
@@ -32,7 +34,8 @@ class KeyedTable:
         ``where`` reaches the files and skips data. Both narrow the table before versions are resolved, so they
         may only use columns that never change for a key.
         """
-        snapshot, changes = self._folders("snapshots")[-1:], self._folders("changes")
+        snapshot = self._folders("snapshots")[-1:]
+        changes = self._folders("changes")
         paths = [f"snapshots/{name}" for name in snapshot]
         paths += [f"changes/{name}" for name in changes if not snapshot or _version(name) > _version(snapshot[0])]
         rows = self._scan(paths)
@@ -89,8 +92,9 @@ class KeyedTable:
         spark = self._workspace.spark
         if not paths:
             return small_table(spark, [], self._stored_schema)
-        return spark.read.schema(self._stored_schema).parquet(
-            *[self._workspace.path(f"{self._name}/{p}") for p in paths]
+        return (
+            spark.read.schema(self._stored_schema)
+            .parquet(*[self._workspace.path(f"{self._name}/{p}") for p in paths])
         )
 
     def _write(self, folder: str, rows: DataFrame, version: int) -> None:

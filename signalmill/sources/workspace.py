@@ -3,10 +3,11 @@
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalmill.runtime import map_concurrently
 from signalmill.sources import files, storage
 
 log = logging.getLogger(__name__)
@@ -84,7 +85,8 @@ class Workspace:
         reader = self.spark.read.option("basePath", self.path(name))
         if missing or not folders:
             rows = build(missing)
-            rows, staged = rows.where(rows[by[0]].isin(missing)), self._staging()
+            rows = rows.where(rows[by[0]].isin(missing))
+            staged = self._staging()
             files.write_parquet(rows, staged, by, rebalance)
             for folder in set(storage.children(self.spark, staged)).intersection(folders.values()):
                 storage.publish(self.spark, f"{staged}/{folder}", self.path(f"{name}/{folder}"))
@@ -94,13 +96,20 @@ class Workspace:
             reader = reader.schema(rows.schema)
         return reader.parquet(*[self.path(f"{name}/{folder}") for folder in folders.values() if folder in stored])
 
-    def model[Model](self, name: str, kind: type[Model], fit: Callable[[], Model]) -> Model:
-        """Load a saved model, or fit and save it. ``kind`` has ``load(path)`` and the model ``save(path)``."""
+    def model[Model](self, name: str, kind: type[Model], fit: Callable[[], Model], reload: bool = False) -> Model:
+        """Load a saved model, or fit and save it. ``kind`` has ``load(path)`` and the model ``save(path)``.
+
+        With ``reload`` even a model just fitted is read back, so that the job uses exactly what it stored.
+        """
         if self.has(name):
             return kind.load(self.path(name))
         model = fit()
-        self.output(name, model.save)
-        return model
+        path = self.output(name, model.save)
+        return kind.load(path) if reload else model
+
+    def tables(self, tables: Mapping[str, Rows]) -> list[DataFrame]:
+        """Store several tables side by side, and return them in order."""
+        return map_concurrently(self.spark, lambda name: self.table(name, tables[name]), tables)
 
     def csv(self, name: str, rows: Rows, order_by: Sequence = (), compression: str = "none") -> str:
         """Export CSV files with a header."""
@@ -114,6 +123,10 @@ class Workspace:
         """Export one column as text lines."""
         return self.output(name, lambda folder: files.write_lines(resolve(rows), column, folder, order_by))
 
+    def texts(self, parts: Mapping[str, Rows], column: str, order_by: Sequence = ()) -> list[str]:
+        """Export several text folders side by side, such as train and test."""
+        return map_concurrently(self.spark, lambda name: self.text(name, parts[name], column, order_by), parts)
+
     def report(self, name: str, rows: Rows) -> str:
         """Export a summary table as JSON lines under ``reports``, in as few files as its size needs."""
         return self.json(f"reports/{name}", lambda: resolve(rows).hint("rebalance"))

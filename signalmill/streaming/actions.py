@@ -30,7 +30,8 @@ def stream_user_totals(
     workspace = Workspace.open(spark, "stream_user_totals", output_dir)
     delivered = KeyedTable(workspace, "actions", SCHEMAS["user_actions"], ["action_id"])
     totals = KeyedTable(workspace, "totals", TOTALS_SCHEMA, ["user_id"])
-    measures, last = shopping_measures(), ("last_action", "last_action_id", "last_product_id")
+    measures = shopping_measures()
+    last = ("last_action", "last_action_id", "last_product_id")
     contribution = named(
         actions=F.lit(1),
         purchases=measures["purchases"],

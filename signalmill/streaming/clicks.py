@@ -85,7 +85,8 @@ def stream_click_bursts(
     bursts = KeyedTable(workspace, "bursts", schema, ["start_second", "user_id"])
 
     def changes(stored: DataFrame, clicks: DataFrame) -> DataFrame:
-        bounds, counts = ("start_second", "end_second"), ["clicks", "conversions"]
+        bounds = ("start_second", "end_second")
+        counts = ["clicks", "conversions"]
         merged = merge_intervals(stored.unionByName(clicks), ["user_id"], bounds, max_gap, counts)
         compared = merged.join(stored.select(*bursts.keys, F.col("clicks").alias("stored")), bursts.keys, "full")
         changed = compared.where(~F.col("clicks").eqNullSafe(F.col("stored")))

@@ -17,7 +17,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+        # The tests run thousands of tiny jobs, for which quick compilation matters more than peak speed.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         # Far from UTC and with daylight saving, so that a job that depends on the session's zone fails.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

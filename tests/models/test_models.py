@@ -1,6 +1,7 @@
 """Model building blocks on planted signals and degenerate training sets."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -74,11 +75,8 @@ def test_many_members_are_averaged_in_steps(table):
 def test_extra_columns_reach_the_leaf_model(planted):
     rows = TreeEncoder({}, ["amount"]).transform(planted.withColumn("hint", F.col("label") * 1.0))
     with training_set(rows, ["id"]) as training:
-        model = ensembles.LeafModel.fit(
-            training, ["id"], boosted_trees(2, 1, 0.5), lambda leaves: Predictor.fit(
-                LogisticRegression(maxIter=5), leaves
-            ), ["hint"]
-        )
+        fit_head = partial(Predictor.fit, LogisticRegression(maxIter=5))
+        model = ensembles.LeafModel.fit(training, ["id"], boosted_trees(2, 1, 0.5), fit_head, extra=["hint"])
     assert auc(*zip(*rows_of(model.score(rows).select("label", "prob")))) == 1
 
 
@@ -158,11 +156,9 @@ def test_the_reported_factorisation_error_is_the_objective(table):
     draw = np.random.default_rng(1)
     seen, priors = draw.random((12, 9)) < 0.3, draw.dirichlet(np.ones(3), 9)
     seen[:, 0], seen[:, 8] = True, False
-    model = factorize_towards_priors(
-        table("user bigint, item bigint", zip(*seen.nonzero())), table(
-            "id bigint, vector array<double>", enumerate(priors.tolist())
-        ), 3, sweeps=2
-    )
+    pairs = table("user bigint, item bigint", zip(*seen.nonzero()))
+    mixes = table("id bigint, vector array<double>", enumerate(priors.tolist()))
+    model = factorize_towards_priors(pairs, mixes, 3, sweeps=2)
     users, items = (np.array([vector for _, vector in sorted(rows_of(side))]) for side in (model.users, model.items))
     objective = (np.where(seen, 1, 0.01) * (seen - users @ items.T) ** 2).sum()
     objective += 0.01 * ((users**2).sum() + ((items - priors) ** 2).sum())

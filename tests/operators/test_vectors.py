@@ -46,9 +46,8 @@ def test_exact_cosine_search_when_shelves_are_smaller_than_k(vectors):
 def test_tiny_corpora(vectors, size):
     corpus = vectors(np.eye(2)[:size])
     index = NeighbourIndex(corpus, 2, 3, cosine=True)
-    assert index.exact(corpus, skip_self=True).count() == index.approximate(
-        corpus, 0.8, skip_self=True
-    ).count() == size * (size - 1)
+    assert index.exact(corpus, skip_self=True).count() == size * (size - 1)
+    assert index.approximate(corpus, 0.8, skip_self=True).count() == size * (size - 1)
 
 
 def test_approximate_search_reaches_its_recall_whatever_the_partitioning(vectors):

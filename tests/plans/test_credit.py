@@ -8,6 +8,7 @@ import pytest
 
 from signalmill.plans import credit
 from signalmill.plans.credit.inputs import BUREAU, NUMERIC_FEATURES, POINT
+from signalmill.plans.credit.scorecard import score_new_loans
 from tests.support import assert_same_rows, auc, fit_logit, query, read_lines, read_report, variant
 
 
@@ -194,6 +195,7 @@ def test_the_scorecard_predicts_explains_itself_and_resumes(spark, data, tmp_pat
     for _, bins in pd.read_parquet(tmp_path / "bins/table").query("bin >= 0").groupby("feature"):
         assert len(bins) <= 5 and not {-1, 1} <= set(np.sign(np.diff(bins.bads / bins.rows)))
     assert_same_rows(result, credit.credit_scorecard(spark, str(tmp_path / "gone"), str(tmp_path)))
+    assert_same_rows(result.drop("split"), score_new_loans(spark, data, str(tmp_path)))
 
 
 def test_a_search_keeps_its_finished_trials(spark, data, tmp_path):

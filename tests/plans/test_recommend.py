@@ -67,12 +67,9 @@ def test_product_vectors_and_both_searches_stay_within_a_category(spark, data, t
     assert (learned.top.to_numpy()[cosines.argmax(axis=1)] == learned.top).mean() > 0.8
 
     found = recommend.similar_product_search(spark, data, str(tmp_path)).toPandas()
-    assert ranks_follow(found, ["query_id"], "similarity", "product_id") and (
-        found.groupby("query_id").product_id.nunique() == 16
-    ).all()
-    assert (found.product_id != found.query_id).all() and (found.product_id != found.seed_id).all() and (
-        found.price > 0
-    ).all()
+    assert ranks_follow(found, ["query_id"], "similarity", "product_id")
+    assert (found.groupby("query_id").product_id.nunique() == 16).all()
+    assert found.eval("product_id != query_id and product_id != seed_id and price > 0").all()
     assert (found.product_id.map(top) == found.query_id.map(top)).mean() > 0.8
 
     by_words = recommend.word_product_search(spark, data, str(tmp_path)).toPandas()
