@@ -25,6 +25,7 @@ from signalmill.sources.workspace import Workspace
 LEVEL_LIMITS = {"brand": 4560, "category_1": 1290, "category_2": 1290, "category_3": 1290}
 ATTRIBUTES = (*[f"{name}_code" for name in LEVEL_LIMITS], "item_condition", "shipping")
 TEXT_BUCKETS = 2**16
+ATTRIBUTE_BUCKETS = 2**14
 LINEAR_SHARE = 0.75
 
 
@@ -109,10 +110,10 @@ def listing_price_stack(
     workspace = Workspace.open(spark, "listing_price_stack", output_dir)
     listings = _listings(workspace, data_dir)
     is_train = F.col("split") == "train"
-    entries = hashed_entries(level_tokens(ATTRIBUTES), 0, TEXT_BUCKETS)
+    entries = hashed_entries(level_tokens(ATTRIBUTES), 0, ATTRIBUTE_BUCKETS)
     fold = random_below(folds, "price folds", "product_id")
     rows = listings.select("product_id", "split", "price", "label", *ATTRIBUTES, *named(fold=fold, entries=entries))
-    sparse = with_sparse_vectors(rows, "entries", TEXT_BUCKETS)
+    sparse = with_sparse_vectors(rows, "entries", ATTRIBUTE_BUCKETS)
     coded = TreeEncoder.fit(sparse.where(is_train), ATTRIBUTES, [], min_count=3).transform(sparse.drop("features"))
     linear = {
         "elastic_net": LinearRegression(regParam=0.01, elasticNetParam=0.5, maxIter=12),

@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from signalmill.operators.skew import SLICE_ROWS_SETTING
 from signalmill.runtime import small_table
 from signalmill.session import build_session
 from tests.rough_data import ROUGH_TABLES
-from tests.support import data_folder, variant
+from tests.support import as_if_large, data_folder, variant
+
+# The tests generate thousands of classes, and care about throughput rather than pauses.
+JVM_OPTIONS = "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g"
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +19,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, for which quick compilation matters more than peak speed.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         # Far from UTC and with daylight saving, so that a job that depends on the session's zone fails.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -48,10 +49,6 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
 
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
-    """Makes small tables take the paths of large ones: nothing is broadcast, and modest groups count as hot."""
-    settings = {SLICE_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    """Runs a test as if its tables were large."""
+    with as_if_large(spark):
+        yield

@@ -1,41 +1,76 @@
 """Every job with a SQL statement returns what DuckDB computes from it, on tables with hot keys and odd rows."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from signalmill.cli import JOBS
-from tests.support import assert_matches_sql, plan_of, sql_file
+from tests.support import as_if_large, assert_matches_sql, plan_of, sql_file
 
 STATED = [name for name, job in JOBS.items() if sql_file(job).exists()]
 SENSITIVE_TO_SKEW = [
+    "action_log_cleanup",
     "bid_request_features",
     "click_group_features",
     "conversion_feature_table",
+    "conversion_field_export",
+    "correlation_matrix",
+    "group_ranking_metrics",
     "install_history_features",
     "interaction_sequences",
-    "action_log_cleanup",
+    "keyword_profiles",
     "leave_one_out_history",
+    "loan_lookback_features",
+    "lookalike_field_export",
     "neighbour_click_features",
     "out_of_fold_counts",
+    "outlier_flags",
     "prior_click_counts",
-    "repeat_click_features",
-    "correlation_matrix",
-    "group_ranking_metrics",
     "rank_average_blend",
+    "repeat_click_features",
     "review_tfidf",
+    "threshold_curves",
 ]
 
 
+def compare_all(spark: SparkSession, folder: str, names: list[str]) -> dict[str, Future]:
+    """Each job's plan, or the error from comparing it. Jobs this small mostly wait, so several run at once."""
+
+    def compare(name: str) -> str:
+        result = JOBS[name](spark, folder)
+        assert_matches_sql(JOBS[name], result, folder)
+        return plan_of(result)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+def selected(request: pytest.FixtureRequest) -> list[str]:
+    """The jobs of the collected tests that use the requesting fixture."""
+    return [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+
+
+@pytest.fixture(scope="module")
+def plain_runs(spark, rough, request):
+    return compare_all(spark, rough, selected(request))
+
+
+@pytest.fixture(scope="module")
+def split_runs(spark, rough, request):
+    with as_if_large(spark):
+        return compare_all(spark, rough, selected(request))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_result_matches_sql_without_slow_operators(spark, rough, name):
-    result = JOBS[name](spark, rough)
-    assert_matches_sql(JOBS[name], result, rough)
-    plan = plan_of(result)
+def test_result_matches_sql_without_slow_operators(plain_runs, name):
+    plan = plain_runs[name].result()
     assert not [node for node in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin") if node in plan]
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_SKEW)
-def test_result_is_the_same_when_hot_keys_are_split(spark, rough, at_scale, name):
-    assert_matches_sql(JOBS[name], JOBS[name](spark, rough), rough)
+def test_result_matches_sql_when_hot_keys_are_split(split_runs, name):
+    assert split_runs[name].result()
 
 
 def test_salted_joins_still_read_only_the_columns_that_they_need(spark, rough, at_scale):
