@@ -10,8 +10,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets CSV readers use encodings such as GBK.
     "spark.sql.legacy.javaCharsets": "true",
-    # The JVM interprets methods beyond this size, so wide feature tables run faster on Spark's split-up code.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Slices of hot groups are far longer than the default, beyond which each one sets up a spilling sorter.
     "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
     # Iterative jobs run the same generated code again, after more than the default of 100 other classes.

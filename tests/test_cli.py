@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -14,6 +16,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(f"  {name}: " in listing for name in cli.JOBS)
 
 
+def test_the_job_catalogue_is_complete():
+    catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == set(cli.JOBS)
+
+
 def test_settings_are_parsed_by_kind():
     job = cli.JOBS["targeting_audience"]
     settings = cli.parse_settings(job, ["size=5", "stage=sampling", "cutoff=2024-10-11"])
