@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.functions.codes import recode
+from signalmill.functions.columns import named
 from signalmill.functions.numeric import finite, total
 from signalmill.operators.quantiles import column_medians, quantiles_of, value_distribution
+from signalmill.runtime import small_table
 
 # The 75th percentile of the standard normal, which makes a deviation over the MAD comparable to a z-score.
 MAD_SCALE = 0.6745
@@ -17,30 +18,34 @@ def _beyond_mad(deviation: Column, mad: Column, limit: float) -> Column:
     return F.when(mad > 0, MAD_SCALE * deviation / mad > limit).otherwise(deviation > 0)
 
 
+def _quantile_table(distribution: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """The named quantiles in one row per feature, which is small enough to broadcast."""
+    found = quantiles_of(distribution, list(shares.values()))
+    schema = ", ".join(["feature string", *[f"{name} double" for name in shares]])
+    rows = [(feature, *quantiles) for feature, quantiles in found.items()]
+    return F.broadcast(small_table(distribution.sparkSession, rows, schema))
+
+
 def flag_outliers(values: DataFrame, central: float = 0.95, mad_limit: float = 3.5, fence: float = 1.5) -> DataFrame:
     """Add three flags to non-null ``(feature, value)`` rows.
 
     ``by_percentile``: outside the ``central`` share of the feature's values. ``by_mad``: a robust z-score above
     ``mad_limit``. ``by_iqr``: more than ``fence`` interquartile ranges beyond a quartile.
     """
-
-    def per_feature(found: dict[str, list[float]], index: int) -> Column:
-        return recode("feature", {feature: figures[index] for feature, figures in found.items()}).cast("double")
-
     value = F.col("value")
+    deviation = F.abs(value - F.col("_median"))
     distribution = value_distribution(values)
-    cuts = quantiles_of(distribution, [(1 - central) / 2, 0.25, 0.5, 0.75, (1 + central) / 2])
-    low, q1, median, q3, high = (per_feature(cuts, index) for index in range(5))
-    deviation = F.abs(value - median)
-    deviations = distribution.select("feature", deviation.alias("value"), F.col("count").alias("weight"))
-    mad = per_feature(quantiles_of(value_distribution(deviations, weight="weight"), [0.5]), 0)
-    return values.withColumns(
-        {
-            "by_percentile": ~value.between(low, high),
-            "by_mad": _beyond_mad(deviation, mad, mad_limit),
-            "by_iqr": ~value.between(q1 - fence * (q3 - q1), q3 + fence * (q3 - q1)),
-        }
+    shares = {"_low": (1 - central) / 2, "_q1": 0.25, "_median": 0.5, "_q3": 0.75, "_high": (1 + central) / 2}
+    cuts = _quantile_table(distribution, shares)
+    deviations = distribution.join(cuts, "feature").select("feature", *named(value=deviation, weight="count"))
+    mads = _quantile_table(value_distribution(deviations, weight="weight"), {"_mad": 0.5})
+    margin = fence * (F.col("_q3") - F.col("_q1"))
+    flags = named(
+        by_percentile=~value.between(F.col("_low"), F.col("_high")),
+        by_mad=_beyond_mad(deviation, F.col("_mad"), mad_limit),
+        by_iqr=~value.between(F.col("_q1") - margin, F.col("_q3") + margin),
     )
+    return values.join(cuts, "feature").join(mads, "feature").select(*values.columns, *flags)
 
 
 def flag_distant_rows(rows: DataFrame, columns: Sequence[str], mad_limit: float = 3.5) -> DataFrame:
