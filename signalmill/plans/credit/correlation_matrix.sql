@@ -1,5 +1,7 @@
+-- One row of nulls is added, so that every pair appears even without loans.
 WITH cells AS (
-    FROM (SELECT loan_id, COLUMNS('^(target|social_1|weblog_[124]|third_party_[1-8])$')::DOUBLE FROM loans)
+    FROM (SELECT loan_id, COLUMNS('^(target|social_1|weblog_[124]|third_party_[1-8])$')::DOUBLE
+          FROM (FROM loans UNION ALL BY NAME SELECT -1 AS loan_id))
     UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE loan_id)))
 ), pairs AS (
     SELECT a.name AS column_a, b.name AS column_b, coalesce(isfinite(a.value) AND isfinite(b.value), false) AS usable,
