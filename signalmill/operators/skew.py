@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from signalmill.functions.columns import named
 from signalmill.runtime import estimated_bytes, fits_broadcast, shuffle_partitions, small_table
 
 SLICE_ROWS_SETTING = "spark.signalmill.skew.minSliceRows"
@@ -133,3 +134,11 @@ def lookup_all(
     for table in tables:
         rows = equi_join(rows, table, on, how, null_safe)
     return rows.drop("_salt")
+
+
+def in_groups_where(rows: DataFrame, keys: Sequence[str], condition: Column, **statistics: Column) -> DataFrame:
+    """The rows of the groups whose ``statistics`` meet a condition, with those statistics attached.
+
+    The statistics are aggregated before the shuffle and joined back by :func:`lookup`, so no group meets in one task.
+    """
+    return lookup(rows, rows.groupBy(*keys).agg(*named(**statistics)).where(condition), keys, "inner")

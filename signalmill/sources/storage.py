@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from signalmill.runtime import fits_broadcast
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+type Store = Callable[[DataFrame], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -69,7 +74,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="signalmill-"))
     return context.getCheckpointDir()
@@ -80,18 +85,40 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/signalmill/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_scratch(rows: DataFrame, folder: str, schema: StructType | None = None) -> DataFrame:
+    spark = rows.sparkSession
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(schema or rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back, optionally under a compatible schema.
 
     Unlike a cache this outlives executors, and later steps get column pruning and true sizes for choosing
     joins. The scratch folder is made here and goes away when the application ends.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(schema or rows.schema).parquet(folder)
+    return _write_scratch(rows, fresh_folder(rows.sparkSession, "scratch"), schema)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`materialize` for the steps of a long job, whose tables last only until the block ends.
+
+    Within the block Spark also frees each step's shuffle files as soon as the step is stored, so the job needs
+    the disk of its largest step rather than of all steps together. Results that outlive the block must be
+    stored elsewhere.
+    """
+    root = fresh_folder(spark, "steps")
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda rows: _write_scratch(rows, f"{root}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        file_system, location = _locate(spark, root)
+        file_system.delete(location, True)
 
 
 def measured(table: DataFrame) -> DataFrame:
