@@ -141,4 +141,7 @@ def in_groups_where(rows: DataFrame, keys: Sequence[str], condition: Column, **s
 
     The statistics are aggregated before the shuffle and joined back by :func:`lookup`, so no group meets in one task.
     """
-    return lookup(rows, rows.groupBy(*keys).agg(*named(**statistics)).where(condition), keys, "inner")
+    groups = rows.groupBy(*keys).agg(*named(**statistics)).where(condition)
+    # Under keys that are new expressions, the chosen groups get a small shuffle of their own. Only then does adaptive
+    # execution know their size, and may broadcast them or split a partition that is skewed but too small for salt.
+    return lookup(rows, groups.withColumns({key: F.when(condition, F.col(key)) for key in keys}), keys, "inner")
