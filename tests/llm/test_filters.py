@@ -67,7 +67,8 @@ def test_held_out_languages_are_predicted_and_never_learned_from(spark, data, tm
     assert (held_out["lang_pred"] == held_out["lang"]).mean() > 0.98 and known["score"].between(0, 1).all()
     assert not known["rejected"][known["text"].map(lambda text: len(set(text.split())) >= 20)].any()
     ids = held_out["doc_id"].tolist()
-    altered = variant(data, tmp_path, documents=f"SELECT * REPLACE (if(doc_id IN {ids}, 'xx', lang) AS lang) FROM documents")
+    relabelled = f"SELECT * REPLACE (if(doc_id IN {ids}, 'xx', lang) AS lang) FROM documents"
+    altered = variant(data, tmp_path, documents=relabelled)
     assert_same_rows(jobs.document_languages(spark, altered), predicted)
 
 

@@ -40,7 +40,8 @@ def test_key_phrases_are_found_at_every_place_without_python(spark, table, tmp_p
     found = result.collect()
     assert_same_rows([row[:6] for row in found], [plain_scan(*row) for row in rows])
     for row in found:
-        assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) and bool(row.score) == bool(row.labels)
+        assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
+        assert bool(row.score) == bool(row.labels)
 
 
 def test_an_edited_notice_is_found_across_diagonals(table):

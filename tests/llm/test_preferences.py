@@ -47,7 +47,8 @@ def test_odd_pairs(table, codec):
     rejected = [*same, *talk(2, "q"), *talk(3, "other", "a"), untidy[0], (None, 1, "assistant", "b" * 100_000)]
     tied = [(5, 0, "user", "x"), (5, 0, "user", "y")]
     with_extras = table(TURNS, chosen + tied).selectExpr("*", "1 AS side", "2 AS position", "3 AS prompt")
-    pairs = {row.conv_id: row for row in format_preferences(with_extras, table(TURNS, rejected + tied[::-1]), codec).collect()}
+    formatted = format_preferences(with_extras, table(TURNS, rejected + tied[::-1]), codec)
+    pairs = {row.conv_id: row for row in formatted.collect()}
     expected = {1: (2, False), 2: (1, False), 3: (0, True), 4: (0, False), 5: (2, False), None: (1, True)}
     assert {conv_id: (row.prompt_turns, row.usable) for conv_id, row in pairs.items()} == expected
     assert (pairs[1].prompt, pairs[1].chosen, pairs[1].chosen_ids) == (rendered(same), "", [])

@@ -42,7 +42,10 @@ def test_trees_merge_the_leftmost_pair_of_the_lowest_rank(symbols, times):
     rules = [(2, 0, 5), (0, 0, 2), (0, 1, 3), (2, 2, 4), (1, 3, 6), (3, 3, 7), (1, 1, 8)]
     expected = symbols * times
     while found := [
-        (rank, at) for rank, rule in enumerate(rules) for at in range(len(expected)) if expected[at : at + 2] == [*rule[:2]]
+        (rank, at)
+        for rank, (left, right, _) in enumerate(rules)
+        for at in range(len(expected))
+        if expected[at : at + 2] == [left, right]
     ]:
         rank, at = min(found)
         expected[at : at + 2] = [rules[rank][2]]
