@@ -2,14 +2,15 @@
 
 A plain Spark window sorts each group in one task, and adaptive execution cannot split it. Here a hot group is
 cut into consecutive slices of its order. The window runs inside each slice; one summary row per slice then
-carries totals and neighbours across the cuts. Ordinary groups are not cut, and if no group is hot the plan is
-the plain window. Either way the rows are shuffled once and the result is exact.
+carries totals and neighbours across the cuts. Ordinary groups are kept apart from all that and get the plain
+window. Either way the result is exact.
 """
 
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
+from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 from signalmill.functions.columns import ColumnLike, as_column, bind, literal_array
 from signalmill.functions.numeric import or_else
 from signalmill.operators.skew import KeyProfile, equi_join
-from signalmill.sources.storage import measured
+from signalmill.sources.storage import materialize, measured
 
 _SLICE = "_slice"
 
@@ -204,12 +205,17 @@ def _slice_number(place: StructType, tie_columns: Sequence[str], cuts: list[dict
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups with an ascending order, ready for any number of scans on one partitioning."""
+    """Rows in groups with an ascending order, ready for any number of scans.
+
+    The rows of ordinary groups are read and shuffled once for all scans. Those of hot groups are set aside in a
+    stored table before each scan, so that carries never compute the input, or an earlier scan, again.
+    """
 
-    _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _hot: Column | None
+    _ordinary: DataFrame | None
+    _sliced: DataFrame | None
+    _scanned: bool = False
 
     @classmethod
     def of(
@@ -217,54 +223,65 @@ class OrderedGroups:
     ) -> "OrderedGroups":
         """Group by ``keys`` (none for a global order). ``order`` must tell the rows of a group apart.
 
-        The rows are read for the profile, for the slice summaries and for the result, so materialise a
-        costly input first.
+        The rows are read for the profile and, if a group is hot, twice for the result, so materialise a costly
+        input first.
         """
         profile = profile or KeyProfile(rows, [*keys, *order])
         cuts = profile.cut_points(keys, order)
         if not cuts:
-            return cls(rows, tuple(keys), tuple(order), None)
+            return cls(tuple(keys), tuple(order), rows, None)
         hot = profile.is_hot(keys)
         number = _slice_number(rows.select(*keys, *order).schema, [*keys, order[0]], cuts)
-        return cls(rows.withColumn(_SLICE, or_else(F.when(hot, number), 0)), tuple(keys), tuple(order), hot)
+        sliced = rows.where(hot).withColumn(_SLICE, number)
+        return cls(tuple(keys), tuple(order), rows.where(~hot) if keys else None, sliced)
 
     @property
     def rows(self) -> DataFrame:
         """The input rows with every measure scanned so far."""
-        return self._rows.drop(_SLICE)
+        parts = [part.drop(_SLICE) for part in (self._ordinary, self._sliced) if part is not None]
+        return reduce(DataFrame.unionByName, parts)
 
     def derive(self, **columns: Column) -> "OrderedGroups":
         """Add or replace columns between scans; keys and order columns must stay as they are."""
-        return replace(self, _rows=self._rows.withColumns(columns))
+        return self._changed(lambda rows: rows.withColumns(columns))
 
     def drop(self, *columns: str) -> "OrderedGroups":
         """Remove helper columns."""
-        return replace(self, _rows=self._rows.drop(*columns))
+        return self._changed(lambda rows: rows.drop(*columns))
 
     def scan(self, **measures: Measure) -> "OrderedGroups":
         """Add one column per measure. A later scan may use the columns of an earlier one."""
-        rows = self._rows
-        slices = [] if self._hot is None else [_SLICE]
         # Whole groups go first: their partitioning also serves the subgroups.
         ranked = sorted(measures.items(), key=lambda item: item[1].subgroup)
         families = {(*self._keys, *sub): dict(items) for sub, items in groupby(ranked, lambda item: item[1].subgroup)}
-        for keys, family in families.items():
-            rows = rows.withColumns({name: _over(m, [*keys, *slices], self._order) for name, m in family.items()})
-        if self._hot is not None:
+
+        def windowed(rows: DataFrame, *slices: str) -> DataFrame:
             for keys, family in families.items():
-                rows = self._with_carries(rows, keys, family)
-        return replace(self, _rows=rows)
+                rows = rows.withColumns({name: _over(m, [*keys, *slices], self._order) for name, m in family.items()})
+            return rows
+
+        ordinary = None if self._ordinary is None else windowed(self._ordinary)
+        if self._sliced is None:
+            return replace(self, _ordinary=ordinary)
+        # Before the first scan of a global order, the stored table would only be a copy of the input.
+        source = materialize(self._sliced) if self._keys or self._scanned else self._sliced
+        sliced = windowed(source, _SLICE)
+        for keys, family in families.items():
+            sliced = self._with_carries(sliced, source, keys, family)
+        return replace(self, _ordinary=ordinary, _sliced=sliced, _scanned=True)
+
+    def _changed(self, change: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
+        ordinary, sliced = (None if part is None else change(part) for part in (self._ordinary, self._sliced))
+        return replace(self, _ordinary=ordinary, _sliced=sliced)
 
-    def _with_carries(self, rows: DataFrame, keys: tuple[str, ...], measures: dict[str, Measure]) -> DataFrame:
+    def _with_carries(
+        self, rows: DataFrame, source: DataFrame, keys: tuple[str, ...], measures: dict[str, Measure]
+    ) -> DataFrame:
         carried = {f"_carry_{name}": measure for name, measure in measures.items()}
-        summaries = (
-            self._rows.where(self._hot)
-            .groupBy(*keys, _SLICE)
-            .agg(
-                F.min(self._order[0]).alias("_slice_start"),
-                (-F.col(_SLICE)).alias("_slice_reversed"),
-                *[_slice_summary(measure, self._order).alias(name) for name, measure in carried.items()],
-            )
+        summaries = source.groupBy(*keys, _SLICE).agg(
+            F.min(self._order[0]).alias("_slice_start"),
+            (-F.col(_SLICE)).alias("_slice_reversed"),
+            *[_slice_summary(measure, self._order).alias(name) for name, measure in carried.items()],
         )
         carries = summaries.select(*keys, _SLICE, *[_carry(m, name, keys).alias(name) for name, m in carried.items()])
         # Whole groups have at most three slices per cut point; the number of subgroups has to be measured.
