@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from signalmill.operators import linalg
+from signalmill.operators import linalg, neighbours
 from signalmill.operators.linalg import SparseMatrix
 from signalmill.operators.neighbours import NeighbourIndex
 from signalmill.operators.resampling import edit_by_neighbours, synthesize_between_neighbours
+from signalmill.operators.subcells import Subcells
 from signalmill.operators.top_items import top_unseen_items
 from tests.support import assert_same_rows, rows_of
 
@@ -61,6 +63,31 @@ def test_approximate_search_reaches_its_recall_whatever_the_partitioning(vectors
     assert_same_rows(first, second)
 
 
+def test_cells_are_divided_until_they_are_small_even_if_their_rows_are_equal(vectors):
+    corpus = np.random.default_rng(5).normal(size=(3000, 2))
+    corpus[::3] = corpus[0]
+    forest, leaves = Subcells.divide(vectors(corpus).withColumn("node", F.lit(0).cast("long")), 50, 2, cosine=False)
+    sizes = leaves.toPandas().groupby("node").id.nunique()
+    assert len(forest.levels) > 1 and sizes.max() <= 50 and sizes.sum() == 3000
+
+
+def test_searches_visit_few_parts_when_there_are_too_few_cells(vectors, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_CELLS", 2)
+    corpus, visits, search = np.random.default_rng(6).random((1500, 2)), [], NeighbourIndex._search
+
+    def counted(index, asking, *settings):
+        visits.append(asking.count())
+        return search(index, asking, *settings)
+
+    monkeypatch.setattr(NeighbourIndex, "_search", counted)
+    index = NeighbourIndex(vectors(corpus), 2, 3, shelf_rows=75)
+    truth = nearest_by_hand(np.linalg.norm(corpus[:, None] - corpus, axis=2), 3, skip_self=True)
+    assert_same_rows(index.exact(vectors(corpus), skip_self=True).drop("distance"), truth)
+    found = rows_of(index.approximate(vectors(corpus), 0.8, skip_self=True).select("id", "neighbour_id"))
+    assert len(set(found) & {(query, other) for query, _, other in truth}) > 0.8 * len(truth)
+    assert max(visits) < 4 * len(corpus)
+
+
 @pytest.mark.parametrize("block_items", [7, 1000])
 def test_top_items_skip_what_was_seen(table, vectors, block_items):
     draw = np.random.default_rng(3)
