@@ -11,7 +11,7 @@ from signalmill.operators.sampling import folds_within, mark_last
 from signalmill.operators.skew import KeyProfile
 from signalmill.plans.targeting.inputs import read_actions
 from signalmill.sources import storage
-from signalmill.sources.keyed_table import KeyedTable
+from signalmill.sources.keyed_table import BUCKETS, KeyedTable, hash_buckets, id_stretches
 from signalmill.sources.tables import read_table
 from signalmill.sources.workspace import Workspace
 
@@ -37,15 +37,18 @@ def interaction_splits(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
     return folded.select("review_id", "held_out", "fold", user_split.alias("user_split"))
 
 
-def latest_rating_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def latest_rating_merge(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
     """Merge batches of reviews into a stored table of each user's latest rating of each product.
 
     Each Parquet file or folder in ``input_dir`` is a batch. Finished batches are skipped, and reviews are remembered
     by id, so one that comes again in another batch is not counted twice.
     """
-    workspace = Workspace.open(spark, "latest_rating_merge", output_dir)
-    received = KeyedTable(workspace, "reviews", RATING_SCHEMA, ["review_id"])
-    ratings = KeyedTable(workspace, "ratings", f"{RATING_SCHEMA}, reviews bigint", ["user_id", "product_id"])
+    workspace = Workspace.open(spark, "latest_rating_merge", output_dir, buckets=buckets)
+    received = KeyedTable(workspace, "reviews", RATING_SCHEMA, ["review_id"], id_stretches("review_id", buckets))
+    pair = ["user_id", "product_id"]
+    ratings = KeyedTable(workspace, "ratings", f"{RATING_SCHEMA}, reviews bigint", pair, hash_buckets(pair, buckets))
     latest = ("review_time", "review_id", "rating")
     combine = {**{name: F.max(F.struct(*latest))[name] for name in latest}, "reviews": F.sum("reviews")}
     for batch in storage.deliveries(spark, input_dir):

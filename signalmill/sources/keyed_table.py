@@ -1,28 +1,55 @@
 """A Parquet table that takes upserts and deletions in batches, each applied exactly once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalmill.functions.columns import named
-from signalmill.runtime import small_table
+from signalmill.functions.hashing import random_below
+from signalmill.runtime import collect_bounded, small_table
 from signalmill.sources import storage
 from signalmill.sources.workspace import Rows, Workspace, resolve
 
+BUCKETS = 16
+MAX_PARTITIONS = 100_000
+_IDS_PER_STRETCH = 2**20
+
+
+def hash_buckets(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
+    """A partitioning for keys that arrive in no order."""
+    return random_below(buckets, "partition", *[F.col(key).cast("string") for key in keys])
+
+
+def id_stretches(key: str, buckets: int = BUCKETS) -> Column:
+    """A partitioning for ids that mostly rise: neighbouring ids lie together, so a batch touches few partitions."""
+    return F.pmod(F.floor(F.col(key) / _IDS_PER_STRETCH), F.lit(buckets))
+
 
 class KeyedTable:
-    """The current row of every key, kept as one folder of changes per batch.
+    """The current row of every key, kept as one folder of changes per batch and divided into partitions.
 
     A batch writes only the rows that it changes, under its own label, so offering it again does nothing and a
-    failure leaves no trace. Every ``snapshot_every`` batches the table is also written whole; a read then needs the
-    newest snapshot and the few change sets after it. Older folders stay until their owner removes them.
+    failure leaves no trace. It reads only the partitions that its keys fall into. ``partition`` is an integer made
+    of key columns, such as a day or :func:`hash_buckets`, and must stay the same for a stored table.
+
+    Every ``snapshot_every`` batches, the partitions that they touched are also written whole. A read then needs a
+    partition's newest snapshot and the few change sets after it. Older folders stay until their owner removes them.
     """
 
-    def __init__(self, workspace: Workspace, name: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
+    def __init__(
+        self,
+        workspace: Workspace,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        partition: Column | None = None,
+        snapshot_every: int = 16,
+    ):
         self._workspace = workspace
         self._name = name
+        self._partition = (hash_buckets(keys) if partition is None else partition).alias("part")
         self._snapshot_every = snapshot_every
         self._stored_schema = f"{schema}, _version bigint, _deleted boolean"
         self._fields = StructType.fromDDL(schema)
@@ -31,35 +58,32 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, optionally only those that agree with a row of ``matching`` in its columns.
 
-        ``where`` reaches the files and skips data. Both narrow the table before versions are resolved, so they
-        may only use columns that never change for a key.
+        ``matching`` needs the columns that decide the partition. ``where`` reaches the files and skips data. Both
+        narrow the table before versions are resolved, so once they hold for a key they must hold for its later rows.
         """
-        snapshot = self._folders("snapshots")[-1:]
-        changes = self._folders("changes")
-        paths = [f"snapshots/{name}" for name in snapshot]
-        paths += [f"changes/{name}" for name in changes if not snapshot or _version(name) > _version(snapshot[0])]
-        rows = self._scan(paths)
+        parts = None
+        if matching is not None:
+            touched = collect_bounded(matching.select(self._partition).distinct(), MAX_PARTITIONS, "partitions")
+            parts = {f"part={row.part}" for row in touched}
+        rows = self._scan(self._paths(parts))
         rows = rows if where is None else rows.where(where)
-        rows = rows if matching is None else rows.join(matching, matching.columns, "semi")
-        if len(paths) > 1:
-            newest = F.max("_version").over(Window.partitionBy(*self.keys))
-            rows = rows.withColumn("_newest", newest).where("_version = _newest")
-        return rows.where("not _deleted").select(self._fields.names)
+        return self._current(rows if matching is None else rows.join(matching, matching.columns, "semi"))
 
     def apply(self, label: object, changes: Rows) -> DataFrame:
         """Store a batch's changed rows unless that was done before, and return them as stored.
 
         A row with a true ``_deleted`` column removes its key.
         """
-        folders = self._folders("changes")
-        folder = next((name for name in folders if name.split("-", 1)[1] == str(label)), None)
-        if folder is None:
-            version = _version(folders[-1]) + 1 if folders else 1
-            folder = f"{version:012}-{label}"
-            self._write(f"changes/{folder}", resolve(changes), version)
+        batches = self._folders("changes")
+        batch = next((name for name in batches if name.split("-", 1)[1] == str(label)), None)
+        if batch is None:
+            version = _version(batches[-1]) + 1 if batches else 1
+            batch = f"{version:012}-{label}"
+            self._write(f"changes/{batch}", resolve(changes), version)
             if version % self._snapshot_every == 0:
-                self._write(f"snapshots/{version:012}", self.read(), version)
-        return self._scan([f"changes/{folder}"]).where("not _deleted").select(self._fields.names)
+                touched = {part for recent in self._recent_changes() for part in self._folders(recent)}
+                self._write(f"snapshots/{version:012}", self._newest(self._scan(self._paths(touched))), version)
+        return self._scan([f"changes/{batch}"]).where("not _deleted").select(self._fields.names)
 
     def merge(self, label: object, rows: DataFrame, combine: Mapping[str, Column], where: Column | None = None) -> None:
         """Fold a batch into the table with aggregates that also combine their own results, such as sums and maxima.
@@ -85,24 +109,48 @@ class KeyedTable:
 
         return self.apply(label, changes)
 
-    def _folders(self, kind: str) -> list[str]:
-        return storage.children(self._workspace.spark, self._workspace.path(f"{self._name}/{kind}"))
+    def _folders(self, folder: str) -> list[str]:
+        names = storage.children(self._workspace.spark, self._workspace.path(f"{self._name}/{folder}"))
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def _recent_changes(self) -> list[str]:
+        """The change sets after the last snapshot."""
+        covered = max(map(_version, self._folders("snapshots")), default=0)
+        return [f"changes/{name}" for name in self._folders("changes") if _version(name) > covered]
+
+    def _paths(self, parts: Collection[str] | None) -> list[str]:
+        """The newest snapshot and the later changes of the given partitions, or of all."""
+        newest = {}
+        for snapshot in reversed(self._folders("snapshots")):
+            newest = {part: f"snapshots/{snapshot}" for part in self._folders(f"snapshots/{snapshot}")} | newest
+            if parts is not None and all(part in newest for part in parts):
+                break
+        changed = [(part, recent) for recent in self._recent_changes() for part in self._folders(recent)]
+        return [f"{folder}/{part}" for part, folder in [*newest.items(), *changed] if parts is None or part in parts]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         spark = self._workspace.spark
         if not paths:
             return small_table(spark, [], self._stored_schema)
-        return (
-            spark.read.schema(self._stored_schema)
-            .parquet(*[self._workspace.path(f"{self._name}/{p}") for p in paths])
-        )
+        folders = [self._workspace.path(f"{self._name}/{path}") for path in paths]
+        return spark.read.schema(self._stored_schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """The last row of each key. Deletions stay, so that a partition never falls back to an older snapshot."""
+        newest = F.max("_version").over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_newest", newest).where("_version = _newest")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return self._newest(rows).where("not _deleted").select(self._fields.names)
 
     def _write(self, folder: str, rows: DataFrame, version: int) -> None:
         """Rows are sorted by key within each file, so that Parquet statistics can skip on the leading keys."""
         deleted = F.col("_deleted") if "_deleted" in rows.columns else F.lit(False)
         typed = [F.col(field.name).cast(field.dataType) for field in self._fields]
         stamped = rows.select(*typed, *named(_version=F.lit(version).cast("long"), _deleted=deleted))
-        self._workspace.output(f"{self._name}/{folder}", stamped.sortWithinPartitions(*self.keys).write.parquet)
+        balanced = stamped.select("*", self._partition).hint("rebalance", "part")
+        laid_out = balanced.sortWithinPartitions("part", *self.keys)
+        self._workspace.output(f"{self._name}/{folder}", laid_out.write.partitionBy("part").parquet)
 
 
 def _version(folder: str) -> int:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from signalmill.runtime import fits_broadcast
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-type Store = Callable[[DataFrame], DataFrame]
+type Store = Callable[..., DataFrame]
 
 
 def _locate(spark: SparkSession, path: str):
@@ -85,9 +85,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/signalmill/{purpose}-{uuid.uuid4().hex}"
 
 
-def _write_scratch(rows: DataFrame, folder: str, schema: StructType | None = None) -> DataFrame:
+def _write_scratch(
+    rows: DataFrame, folder: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     spark = rows.sparkSession
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(schema or rows.schema).parquet(folder)
@@ -106,6 +109,8 @@ def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A :func:`materialize` for the steps of a long job, whose tables last only until the block ends.
 
+    The function that it yields takes the rows and, if wanted, columns to partition them by.
+
     Within the block Spark also frees each step's shuffle files as soon as the step is stored, so the job needs
     the disk of its largest step rather than of all steps together. Results that outlive the block must be
     stored elsewhere.
@@ -114,7 +119,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield lambda rows: _write_scratch(rows, f"{root}/{uuid.uuid4().hex}")
+        yield lambda rows, partition_by=(): _write_scratch(rows, f"{root}/{uuid.uuid4().hex}", None, partition_by)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
         file_system, location = _locate(spark, root)

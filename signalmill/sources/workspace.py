@@ -25,7 +25,8 @@ class Workspace:
 
     An output is built under ``_staging`` and renamed into place, so it is either whole or absent. Asking for
     one that exists skips the work, which makes every job resumable: run it again with the same folder.
-    Nothing is ever overwritten or removed, so changed inputs or settings call for a new folder.
+    Nothing is ever overwritten or removed, so changed inputs or settings call for a new folder; :meth:`open`
+    refuses changed settings.
 
     Rows may be given as a function, which is then called only if the output is missing.
     """
@@ -35,9 +36,15 @@ class Workspace:
         self.root = str(root).rstrip("/")
 
     @classmethod
-    def open(cls, spark: SparkSession, job: str, root: str | None = None) -> "Workspace":
-        """The workspace at ``root``, or a new one for this job in the cluster's shared folder."""
+    def open(cls, spark: SparkSession, job: str, root: str | None = None, /, **settings: object) -> "Workspace":
+        """The workspace at ``root``, or a new one for this job in the cluster's shared folder.
+
+        ``settings`` are those on which the job's outputs depend. They are kept in the folder, and a later run with
+        other ones is an error, since it would be handed the old outputs.
+        """
         workspace = cls(spark, root or storage.fresh_folder(spark, job))
+        if settings:
+            workspace._require_settings(job, json.dumps(settings, default=str))
         log.info("%s writes to %s", job, workspace.root)
         return workspace
 
@@ -139,5 +146,13 @@ class Workspace:
             f"reports/{name}", lambda folder: storage.write_small_file(self.spark, f"{folder}/figures.json", line)
         )
 
+    def _require_settings(self, job: str, settings: str) -> None:
+        def record(folder: str) -> None:
+            storage.write_small_file(self.spark, f"{folder}/settings.json", settings)
+
+        recorded = storage.read_small_file(self.spark, f"{self.output(f'_settings/{job}', record)}/settings.json")
+        if json.loads(recorded) != json.loads(settings):
+            raise ValueError(f"{self.root} holds {job} with {recorded}; use a new folder for {settings}")
+
     def _staging(self) -> str:
         return self.path(f"_staging/{uuid.uuid4().hex}")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from signalmill.functions.columns import named
 from signalmill.functions.numeric import or_else
 from signalmill.plans.targeting.inputs import shopping_measures
-from signalmill.sources.keyed_table import KeyedTable
+from signalmill.sources.keyed_table import BUCKETS, KeyedTable, hash_buckets, id_stretches
 from signalmill.sources.tables import SCHEMAS
 from signalmill.sources.workspace import Workspace
 from signalmill.streaming.runner import FILES_PER_BATCH, run_file_stream, within_range_of
@@ -22,14 +22,16 @@ def stream_user_totals(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep each user's totals and latest action current, from a stream that delivers some actions again.
 
     Each batch first adds its unseen actions to the ``actions`` table, and only those reach the totals.
     """
-    workspace = Workspace.open(spark, "stream_user_totals", output_dir)
-    delivered = KeyedTable(workspace, "actions", SCHEMAS["user_actions"], ["action_id"])
-    totals = KeyedTable(workspace, "totals", TOTALS_SCHEMA, ["user_id"])
+    workspace = Workspace.open(spark, "stream_user_totals", output_dir, buckets=buckets)
+    by_id = id_stretches("action_id", buckets)
+    delivered = KeyedTable(workspace, "actions", SCHEMAS["user_actions"], ["action_id"], by_id)
+    totals = KeyedTable(workspace, "totals", TOTALS_SCHEMA, ["user_id"], hash_buckets(["user_id"], buckets))
     measures = shopping_measures()
     last = ("last_action", "last_action_id", "last_product_id")
     contribution = named(

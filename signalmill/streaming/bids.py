@@ -7,7 +7,7 @@ from signalmill.functions.columns import named
 from signalmill.functions.numeric import flag
 from signalmill.plans.bidding.requests import CLICK, HEADER_SCHEMA, REQUEST, WIN, has_request_id, parse_lines
 from signalmill.runtime import cached
-from signalmill.sources.keyed_table import KeyedTable
+from signalmill.sources.keyed_table import BUCKETS, KeyedTable, hash_buckets
 from signalmill.sources.workspace import Workspace
 from signalmill.streaming.runner import FILES_PER_BATCH, run_file_stream
 
@@ -18,15 +18,16 @@ def stream_bid_click_join(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep every bid request with whether it was won and how often it was clicked; bad lines go to ``quarantine``.
 
     The join is an aggregate per request id, so notices and requests may come in any order. A notice waits in the
     table, unreported, until its request arrives.
     """
-    workspace = Workspace.open(spark, "stream_bid_click_join", output_dir)
+    workspace = Workspace.open(spark, "stream_bid_click_join", output_dir, buckets=buckets)
     schema = "bid string, requested_at timestamp_ntz, won boolean, clicks bigint, first_click_at timestamp_ntz"
-    requests = KeyedTable(workspace, "requests", schema, ["bid"])
+    requests = KeyedTable(workspace, "requests", schema, ["bid"], hash_buckets(["bid"], buckets))
     kind, received = F.col("flag"), F.col("received_at")
     facts = {
         "requested_at": (F.when(kind == REQUEST, received), F.min),

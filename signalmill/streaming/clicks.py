@@ -9,9 +9,9 @@ from signalmill.functions.times import packed_day, packed_hour, packed_seconds
 from signalmill.operators.events import merge_intervals
 from signalmill.plans.ads.behaviour import BURST_GAP_SECONDS
 from signalmill.runtime import cached
-from signalmill.sources.keyed_table import KeyedTable
+from signalmill.sources.keyed_table import BUCKETS, KeyedTable, hash_buckets
 from signalmill.sources.workspace import Workspace
-from signalmill.streaming.runner import FILES_PER_BATCH, run_file_stream, within_range_of
+from signalmill.streaming.runner import FILES_PER_BATCH, run_file_stream
 
 
 def _click_counts() -> list:
@@ -28,7 +28,7 @@ def stream_user_hour_counts(
     """Keep each user's clicks, conversions and last click per hour current; a late click updates its own hour."""
     workspace = Workspace.open(spark, "stream_user_hour_counts", output_dir)
     schema = "user_id bigint, day int, hour int, clicks bigint, conversions bigint, last_click_time bigint"
-    hours = KeyedTable(workspace, "hours", schema, ["day", "hour", "user_id"])
+    hours = KeyedTable(workspace, "hours", schema, ["day", "hour", "user_id"], F.col("day"))
     combine = {
         "clicks": F.sum("clicks"),
         "conversions": F.sum("conversions"),
@@ -38,7 +38,7 @@ def stream_user_hour_counts(
     def handle(batch: DataFrame, number: int) -> None:
         times = named(day=packed_day("click_time"), hour=packed_hour("click_time"), last_click_time="click_time")
         clicks = batch.select("user_id", *times, *_click_counts())
-        hours.merge(number, clicks, combine, within_range_of(clicks, "day"))
+        hours.merge(number, clicks, combine)
 
     run_file_stream(workspace, input_dir, "ad_clicks", handle, files_per_batch, every)
     return hours.read()
@@ -53,8 +53,8 @@ def stream_trailing_installs(
     span_days: int = 7,
 ) -> DataFrame:
     """Keep, for each app and day, its installs of the week before; each install adds to the seven days after it."""
-    workspace = Workspace.open(spark, "stream_trailing_installs", output_dir)
-    days = KeyedTable(workspace, "days", "app_id bigint, day int, installs bigint", ["day", "app_id"])
+    workspace = Workspace.open(spark, "stream_trailing_installs", output_dir, span_days=span_days)
+    days = KeyedTable(workspace, "days", "app_id bigint, day int, installs bigint", ["day", "app_id"], F.col("day"))
 
     def handle(batch: DataFrame, number: int) -> None:
         daily = batch.dropna(subset=["install_time"]).groupBy("app_id", packed_day("install_time").alias("day")).count()
@@ -74,15 +74,16 @@ def stream_click_bursts(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     max_gap: int = BURST_GAP_SECONDS,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep each user's bursts of clicks, and return those with at least two.
 
     A late click can extend a burst or bridge two, and the bursts that it replaces are deleted in the same batch.
     Lone clicks are stored as well, since they may yet become part of a burst.
     """
-    workspace = Workspace.open(spark, "stream_click_bursts", output_dir)
+    workspace = Workspace.open(spark, "stream_click_bursts", output_dir, max_gap=max_gap, buckets=buckets)
     schema = "user_id bigint, start_second bigint, end_second bigint, clicks bigint, conversions bigint"
-    bursts = KeyedTable(workspace, "bursts", schema, ["start_second", "user_id"])
+    bursts = KeyedTable(workspace, "bursts", schema, ["start_second", "user_id"], hash_buckets(["user_id"], buckets))
 
     def changes(stored: DataFrame, clicks: DataFrame) -> DataFrame:
         bounds = ("start_second", "end_second")
@@ -96,8 +97,10 @@ def stream_click_bursts(
         second = packed_seconds("click_time")
         clicks = batch.select("user_id", *named(start_second=second, end_second=second), *_click_counts())
         earliest, latest = map(F.lit, batch.agg(F.min(second) - max_gap, F.max(second) + max_gap).first())
-        begun = bursts.read(clicks.select("user_id").distinct(), F.col("start_second") <= latest)
-        with cached(begun.where(F.col("end_second") >= earliest)) as nearby:
+        # A burst only ever grows, and a deleted one has no end, so stored files of old bursts can be skipped.
+        unfinished = (F.col("end_second") >= earliest) | F.col("end_second").isNull()
+        within_reach = unfinished & (F.col("start_second") <= latest)
+        with cached(bursts.read(clicks.select("user_id").distinct(), within_reach)) as nearby:
             bursts.apply(number, lambda: changes(nearby, clicks))
 
     run_file_stream(workspace, input_dir, "ad_clicks", handle, files_per_batch, every)

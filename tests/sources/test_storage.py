@@ -65,7 +65,32 @@ def test_a_keyed_table_applies_each_batch_once(spark, table, tmp_path):
     totals.apply("d", table("key string, n bigint, _deleted boolean", [("x", None, True)]))
     assert rows_of(totals.insert_new("e", table("key string, n bigint", [("x", 7), ("x", 7), ("y", 7)]))) == [("x", 7)]
     assert_same_rows(totals.read(), [("x", 7), ("y", 2), ("z", 1)])
-    assert len({file.rsplit("/", 1)[0] for file in totals.read().inputFiles()}) == 2
+
+
+def test_a_batch_reads_and_compacts_only_its_own_partitions(spark, table, tmp_path):
+    workspace = Workspace(spark, tmp_path)
+    totals = KeyedTable(workspace, "totals", "day int, n bigint", ["day"], F.col("day"), snapshot_every=2)
+    for label, days in enumerate([[1, 2, 3], [2], [3], [3, 4], [4]]):
+        totals.merge(label, table("day int, n bigint", [(day, 1) for day in days]), {"n": F.sum("n")})
+    assert_same_rows(totals.read(), [(1, 1), (2, 2), (3, 3), (4, 2)])
+    assert {part.name for part in tmp_path.glob("totals/snapshots/*4/part=*")} == {"part=3", "part=4"}
+    read = {tuple(file.split("/")[-4:-1]) for file in totals.read(table("day int", [(4,)])).inputFiles()}
+    assert read == {("snapshots", f"{4:012}", "part=4"), ("changes", f"{5:012}-4", "part=4")}
+
+
+def test_a_folder_refuses_changed_settings(spark, tmp_path):
+    for days in [(1, 2), [1, 2]]:
+        Workspace.open(spark, "job", str(tmp_path), days=days, until=date(2024, 1, 1))
+    with pytest.raises(ValueError, match="use a new folder"):
+        Workspace.open(spark, "job", str(tmp_path), days=[1, 2], until=date(2024, 1, 2))
+
+
+def test_scratch_tables_go_when_their_block_ends(spark, table):
+    with pytest.raises(OSError, match="lost"), storage.scratch_tables(spark) as store:
+        (file,) = store(table("x int", [(1,)]).coalesce(1)).inputFiles()
+        assert storage.exists(spark, file)
+        raise OSError("lost the cluster")
+    assert not storage.exists(spark, file) and spark.conf.get(storage.SHUFFLE_CLEANUP_SETTING) == "false"
 
 
 def test_sorted_exports_are_in_order_across_files(spark, tmp_path):
