@@ -4,13 +4,11 @@ from pyspark.ml.classification import FMClassifier
 from pyspark.ml.regression import FMRegressor
 from pyspark.sql import DataFrame
 
-from signalmill.models.training import SEED, Predictor, batch_share
+from signalmill.models.training import SEED, Predictor
 
 
 def fit_machine(
     kind: type[FMClassifier | FMRegressor], training: DataFrame, factors: int, step: float, steps: int = 30
 ) -> Predictor:
-    """Fit by AdamW on random batches of a cached training set, which together cover it at least four times."""
-    share = batch_share(training, steps, epochs=4, min_rows=5000)
-    settings = {"miniBatchFraction": share, "regParam": 0.01, "seed": SEED}
-    return Predictor.fit(kind(factorSize=factors, maxIter=steps, stepSize=step, **settings), training)
+    """Fit by AdamW on a cached training set, all of which enters every step."""
+    return Predictor.fit(kind(factorSize=factors, maxIter=steps, stepSize=step, regParam=0.01, seed=SEED), training)

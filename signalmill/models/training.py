@@ -19,23 +19,25 @@ MAX_PARTITION_ROWS = 1_000_000
 
 
 def training_set(
-    rows: DataFrame, keys: Sequence[str], min_partition_rows: int = MIN_PARTITION_ROWS
+    rows: DataFrame, keys: Sequence[str], min_partition_rows: int = MIN_PARTITION_ROWS, count: int | None = None
 ) -> AbstractContextManager[DataFrame]:
     """Cache rows for iterative fitting, laid out by their keys alone.
 
     Spark ML draws its samples per partition. Fixing each row's partition and place therefore makes a fit
-    repeatable, whatever the input's file layout and whichever partitions have to be recomputed. The rows are
-    counted first, so pass a stored table. Use a lower ``min_partition_rows`` where each row costs much work.
+    repeatable, whatever the input's file layout and whichever partitions have to be recomputed. Unless their
+    ``count`` is given the rows are counted first, so pass a stored table. Use a lower ``min_partition_rows`` where
+    each row costs much work.
     """
-    count = rows.count()
+    count = rows.count() if count is None else count
     busy = min(parallelism(rows.sparkSession), math.ceil(count / min_partition_rows))
     partitions = max(1, busy, math.ceil(count / MAX_PARTITION_ROWS))
     return cached(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 
-def batch_share(training: DataFrame, steps: int, epochs: int, min_rows: int) -> float:
-    """The share of rows per stochastic step that gives ``epochs`` passes in all, and more over a small table."""
-    return min(1.0, max(epochs / steps, min_rows / max(training.count(), 1)))
+def _with_usable_levels(training: DataFrame, rows: int) -> DataFrame:
+    """Spark's trees refuse a feature with more levels than there are rows; so few rows get their codes as numbers."""
+    nominal = training.schema["features"].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
+    return training.withMetadata("features", {}) if any(slot["num_vals"] > rows for slot in nominal) else training
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,9 @@ class Predictor:
     @classmethod
     def fit(cls, estimator: Estimator, training: DataFrame, if_empty: float | None = 0.5) -> "Predictor":
         """Fit on the ``features`` and ``label`` columns."""
-        least, greatest, mean = training.agg(F.min("label"), F.max("label"), F.avg("label")).first()
-        return cls(estimator.copy().fit(training) if least != greatest else None, if_empty if mean is None else mean)
+        least, greatest, mean, rows = training.agg(F.min("label"), F.max("label"), F.avg("label"), F.count("*")).first()
+        model = estimator.copy().fit(_with_usable_levels(training, rows)) if least != greatest else None
+        return cls(model, if_empty if mean is None else mean)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of label 1, or the predicted value."""

@@ -10,12 +10,11 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.functions.columns import literal_array, quoted
+from signalmill.functions.columns import quoted
 from signalmill.functions.numeric import finite, or_else
 from signalmill.models.training import SEED, Predictor, training_set
-from signalmill.operators.ordered import top_k
-from signalmill.operators.reshape import level_counts
-from signalmill.sources.state import Saved
+from signalmill.operators.encoding import Dictionary
+from signalmill.sources.state import read_state, write_state
 
 MAX_BINS = 64
 # Stands for a missing number. It lies below all real values, so a tree can split the gaps off.
@@ -27,15 +26,8 @@ def boosted_trees(trees: int, depth: int, step: float, min_leaf: int = 30, **set
 
     Spark takes plain gradient steps, which are short when positives are rare; rare outcomes want a large ``step``.
     """
-    return GBTClassifier(
-        maxIter=trees,
-        maxDepth=depth,
-        stepSize=step,
-        minInstancesPerNode=min_leaf,
-        maxBins=MAX_BINS,
-        seed=SEED,
-        **settings,
-    )
+    shape = {"maxIter": trees, "maxDepth": depth, "stepSize": step, "minInstancesPerNode": min_leaf}
+    return GBTClassifier(maxBins=MAX_BINS, seed=SEED, **shape).setParams(**settings)
 
 
 def decision_tree(depth: int, **settings: object) -> DecisionTreeRegressor:
@@ -49,59 +41,84 @@ def decision_tree(depth: int, **settings: object) -> DecisionTreeRegressor:
 
 def random_forest(trees: int, depth: int, min_leaf: int = 20, **settings: object) -> RandomForestRegressor:
     """A random forest of trees like :func:`decision_tree`, for probabilities or for numbers."""
-    return RandomForestRegressor(
-        numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf, maxBins=MAX_BINS, seed=SEED, **settings
-    )
+    shape = {"numTrees": trees, "maxDepth": depth, "minInstancesPerNode": min_leaf}
+    return RandomForestRegressor(maxBins=MAX_BINS, seed=SEED, **shape).setParams(**settings)
 
 
 @dataclass(frozen=True)
-class TreeEncoder(Saved):
-    """Builds ``features`` without looking at labels.
+class TreeEncoder:
+    """Builds ``features`` without looking at labels, and without pooling any levels.
 
-    The commonest levels of a categorical column get codes that trees may group freely; all other values,
-    including null and unseen ones, share code 0. To let trees see the rest of a long-tailed id, add a numeric
-    feature such as its frequency or its rate on earlier days.
+    The levels of a categorical column are numbered from the commonest; null and unseen values are 0. The number is
+    written in base ``radix``, and each digit is a feature whose values trees may group freely. A column with fewer
+    levels than that is one feature, and in any other a tree can still single out every level, with a split per
+    digit. The estimator needs at least ``radix`` bins.
+
+    Free grouping of many rare levels lets a tree fit noise. The number of a column declared as ``ranked`` is
+    therefore one numeric feature, which trees can only cut into commoner and rarer levels.
     """
 
-    levels: dict[str, list[str]]
     numeric: list[str]
+    levels: Dictionary | None = None
+    radix: int = MAX_BINS
+    ranked: Sequence[str] = ()
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str], min_count: int = 20
+        cls,
+        rows: DataFrame,
+        categorical: Sequence[str],
+        numeric: Sequence[str],
+        radix: int = MAX_BINS,
+        ranked: Sequence[str] = (),
     ) -> "TreeEncoder":
-        """Collect up to ``MAX_BINS - 1`` levels per column among those seen at least ``min_count`` times."""
-        levels = {column: [] for column in categorical}
-        if categorical:
-            counts = level_counts(rows, categorical).where(F.col("level").isNotNull() & (F.col("count") >= min_count))
-            commonest = top_k(counts, ["field"], [F.desc("count"), "level"], MAX_BINS - 1)
-            for _, field, level in sorted(commonest.select("rank", "field", "level").collect()):
-                levels[field].append(level)
-        return cls(levels, list(numeric))
+        """Number all levels of the categorical and ranked columns. They stay in a table, so there may be any number."""
+        fields = [*categorical, *ranked]
+        return cls(list(numeric), Dictionary.by_frequency(rows, fields) if fields else None, radix, list(ranked))
+
+    @property
+    def _digits(self) -> list[tuple[str, int, int]]:
+        """Each categorical feature's column, place value and number of values."""
+        return [
+            (column, self.radix**place, max(2, min(size // self.radix**place + 1, self.radix)))
+            for column, size in (self.levels.sizes if self.levels else {}).items()
+            for place in range(size.bit_length() + 1)
+            if column not in self.ranked and (place == 0 or self.radix**place <= size)
+        ]
 
     @property
     def names(self) -> list[str]:
-        """The columns behind the features, in order."""
-        return [*self.levels, *self.numeric]
+        """The column behind each feature, in order."""
+        return [*(column for column, _, _ in self._digits), *self.ranked, *self.numeric]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``features``. Numbers go through single precision, so the order of a sum cannot move a split."""
-        types = dict(rows.dtypes)
-        codes = [
-            F.array_position(literal_array(levels, "string").cast(f"array<{types[column]}>"), F.col(column))
-            for column, levels in self.levels.items()
-        ]
-        numbers = F.expr(f"array({', '.join(f'float({quoted(column)})' for column in self.numeric)})")
-        # One loop over each array keeps the generated code small enough for the JVM to compile at any width.
-        values = F.concat(
-            F.transform(F.array(*codes).cast("array<double>"), lambda code: or_else(code, 0.0)),
-            F.transform(numbers.cast("array<double>"), lambda number: or_else(finite(number), MISSING_NUMBER)),
-        )
-        slots = [{"idx": index, "name": name} for index, name in enumerate(self.names)]
-        nominal = [{**slot, "num_vals": max(len(levels) + 1, 2)} for slot, levels in zip(slots, self.levels.values())]
+        coded = self.levels.encode(rows, unseen=0) if self.levels else rows
+        digits = [f"{quoted(f'{column}_code')} div {value} % {self.radix}" for column, value, _ in self._digits]
+        plain = map(quoted, [*(f"{column}_code" for column in self.ranked), *self.numeric])
+        numbers = F.expr(f"array({', '.join(f'float({term})' for term in [*digits, *plain])})")
+        # One loop over an array keeps the generated code small enough for the JVM to compile at any width.
+        values = F.transform(numbers.cast("array<double>"), lambda number: or_else(finite(number), MISSING_NUMBER))
+        slots = [{"idx": index, "name": f"{name}:{index}"} for index, name in enumerate(self.names)]
+        nominal = [{**slot, "num_vals": count} for slot, (_, _, count) in zip(slots, self._digits)]
         kinds = {"nominal": nominal, "numeric": slots[len(nominal) :]}
         layout = {"attrs": {kind: members for kind, members in kinds.items() if members}, "num_attrs": len(slots)}
-        return rows.select("*", array_to_vector(values).alias("features", metadata={"ml_attr": layout}))
+        features = array_to_vector(values).alias("features", metadata={"ml_attr": layout})
+        return coded.select(*map(quoted, rows.columns), features)
+
+    def save(self, path: str) -> None:
+        """Write the settings and the levels."""
+        settings = {"numeric": self.numeric, "radix": self.radix, "ranked": self.ranked}
+        write_state(path, {**settings, "has_levels": self.levels is not None})
+        if self.levels:
+            self.levels.save(f"{path}/levels")
+
+    @classmethod
+    def load(cls, path: str) -> "TreeEncoder":
+        """Read what :meth:`save` wrote."""
+        state = read_state(path)
+        levels = Dictionary.load(f"{path}/levels") if state.pop("has_levels") else None
+        return cls(levels=levels, **state)
 
 
 @dataclass(frozen=True)
@@ -119,7 +136,8 @@ class TreeModel:
             for name in ("weightCol", "validationIndicatorCol")
             if estimator.hasParam(name) and estimator.isSet(name)
         ]
-        with training_set(encoder.transform(rows).select(*keys, "features", "label", *extras), keys) as training:
+        encoded = encoder.transform(rows).select(*keys, "features", "label", *extras)
+        with training_set(encoded, keys, count=rows.count()) as training:
             return cls(encoder, Predictor.fit(estimator, training))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
@@ -128,9 +146,11 @@ class TreeModel:
 
     def importances(self) -> dict[str, float]:
         """Each column's share of the impurity that the trees remove."""
-        if self.predictor.model is None:
-            return dict.fromkeys(self.encoder.names, 0.0)
-        return dict(zip(self.encoder.names, self.predictor.model.featureImportances.toArray().tolist()))
+        shares = dict.fromkeys(self.encoder.names, 0.0)
+        if self.predictor.model is not None:
+            for name, share in zip(self.encoder.names, self.predictor.model.featureImportances.toArray().tolist()):
+                shares[name] += share
+        return shares
 
     def save(self, path: str) -> None:
         """Write the encoder and the trees."""

@@ -32,10 +32,14 @@ def matching_columns(rows: DataFrame, pattern: str) -> list[str]:
     return [column for column in rows.columns if re.search(pattern, column)]
 
 
-def fill_by_pattern(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Fill missing values with the default of the first regex that matches the column's name."""
+def fill_by_pattern(rows: DataFrame, defaults: Mapping[str, object], among: Sequence[str] | None = None) -> DataFrame:
+    """Fill missing values with the default of the first regex that matches the column's name.
+
+    ``among`` names the only columns to consider.
+    """
+    eligible = rows if among is None else rows.select(*among)
     fills = {
-        column: value for pattern, value in reversed(defaults.items()) for column in matching_columns(rows, pattern)
+        name: value for pattern, value in reversed(defaults.items()) for name in matching_columns(eligible, pattern)
     }
     return rows.withColumns({column: or_else(_present(rows, column), value) for column, value in fills.items()})
 

@@ -16,11 +16,13 @@ from signalmill.functions.numeric import or_else
 from signalmill.operators.ordered import number_rows
 from signalmill.operators.reshape import level_counts
 from signalmill.operators.skew import KeyProfile, equi_join, lookup
+from signalmill.runtime import broadcast_threshold
 from signalmill.sources.state import read_state, write_state
 from signalmill.sources.storage import materialize
 
-# A field with at most this many levels is broadcast; a larger one is joined by shuffle.
-BROADCAST_LEVELS = 250_000
+# Spark ML holds and broadcasts a model whole, with at least one weight per feature.
+MAX_FEATURES = 2**24
+_BYTES_BESIDE_LEVEL = 24
 
 # Ordered vocabularies that are recognised without being declared, lowest level first.
 ORDINAL_SCALES = (("low", "medium", "high"), ("small", "medium", "large"), ("no", "yes"))
@@ -31,11 +33,13 @@ class Dictionary:
     """The levels of several fields, each numbered from 1.
 
     ``table`` holds ``(field, level, count, code)`` and stays distributed, so a field may have as many levels
-    as there are users. ``sizes`` gives the number of levels of every field, in field order.
+    as there are users. ``sizes`` gives the number of levels of every field, in field order. A field is
+    broadcast if its ``footprints`` entry, in bytes, is within the session's threshold, and else joined with salt.
     """
 
     table: DataFrame
     sizes: dict[str, int]
+    footprints: dict[str, int]
 
     @classmethod
     def fit(
@@ -46,11 +50,20 @@ class Dictionary:
         counts = counts if null_is_level else counts.dropna(subset=["level"])
         return cls.from_counts(counts, fields, ["number", "whole", "level"])
 
+    @classmethod
+    def of_tokens(cls, tokens: DataFrame, fields: Sequence[str], min_count: int = 1) -> "Dictionary":
+        """Number, in code point order, the levels that at least ``min_count`` rows of :func:`token_counts` have."""
+        return cls.from_counts(tokens.groupBy("field", "level").count().where(F.col("count") >= min_count), fields)
+
+    @classmethod
+    def by_frequency(cls, rows: DataFrame, fields: Sequence[str]) -> "Dictionary":
+        """Number all levels but null, from the commonest."""
+        return cls._measure(_commonest_first(level_counts(rows, fields)), fields)
+
     @classmethod
     def most_frequent(cls, counts: DataFrame, limits: Mapping[str, int]) -> "Dictionary":
         """Keep the given number of commonest levels of each field of ``(field, level, count)`` rows."""
-        ranked = _numbered(counts.dropna(subset=["level"]).withColumn("_rarity", -F.col("count")), ["_rarity", "level"])
-        return cls._measure(ranked.where(F.col("code") <= recode("field", limits)), list(limits))
+        return cls._measure(_commonest_first(counts).where(F.col("code") <= recode("field", limits)), list(limits))
 
     @classmethod
     def from_counts(cls, counts: DataFrame, fields: Sequence[str], order: Sequence[str] = ("level",)) -> "Dictionary":
@@ -60,8 +73,10 @@ class Dictionary:
     @classmethod
     def _measure(cls, table: DataFrame, fields: Sequence[str]) -> "Dictionary":
         table = materialize(table)
-        found = dict(table.groupBy("field").count().collect())
-        return cls(table, {field: found.get(field, 0) for field in fields})
+        footprint = F.sum(or_else(F.octet_length("level"), 0) + _BYTES_BESIDE_LEVEL)
+        found = {row[0]: row[1:] for row in table.groupBy("field").agg(F.count("*"), footprint).collect()}
+        sizes, footprints = ({field: found.get(field, (0, 0))[figure] for field in fields} for figure in (0, 1))
+        return cls(table, sizes, footprints)
 
     @property
     def width(self) -> int:
@@ -95,22 +110,39 @@ class Dictionary:
         shifted = [F.nullif(f"{field}_code", F.lit(0)) + offset for field, offset in self.offsets.items()]
         return F.array_compact(F.array(*shifted))
 
+    def one_hot(self) -> Column:
+        """For encoded rows: their ascending ``(index, value)`` indicators, from 0."""
+        return F.transform(self.indices(), lambda index: F.struct(*named(index=index - 1, value=F.lit(1.0))))
+
+    def with_slots(self, tokens: DataFrame) -> DataFrame:
+        """The ``(field, level)`` rows that the dictionary knows, with their one-hot ``slot`` from 1."""
+        slots = self.table.select("field", "level", self._slot().alias("slot"))
+        return lookup(tokens, slots, ["field", "level"], "inner")
+
+    def multi_hot(self, tokens: DataFrame, key: str, value: ColumnLike, name: str = "entries") -> DataFrame:
+        """Per ``key`` with a known token: its ascending ``(index, value)`` entries, from 0."""
+        entry = F.struct(*named(index=F.col("slot") - 1, value=value))
+        return self.with_slots(tokens).groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias(name))
+
     def save(self, path: str) -> None:
         """Write the table, with each level's one-hot ``index``, and the sizes."""
-        self.table.withColumn("index", F.col("code") + recode("field", self.offsets, 0)).write.parquet(f"{path}/levels")
-        write_state(path, self.sizes)
+        self.table.withColumn("index", self._slot()).write.parquet(f"{path}/levels")
+        write_state(path, {"sizes": self.sizes, "footprints": self.footprints})
 
     @classmethod
     def load(cls, path: str) -> "Dictionary":
         """Read what :meth:`save` wrote."""
         reader = SparkSession.active().read.schema("field string, level string, count bigint, code bigint")
-        return cls(reader.parquet(f"{path}/levels"), read_state(path))
+        return cls(reader.parquet(f"{path}/levels"), **read_state(path))
+
+    def _slot(self) -> Column:
+        return F.col("code") + recode("field", self.offsets, 0)
 
     def _of(self, field: str) -> DataFrame:
         return self.table.where(F.col("field") == field)
 
     def _join(self, rows: DataFrame, part: DataFrame, field: str, on: str, profile: KeyProfile) -> DataFrame:
-        if self.sizes[field] <= BROADCAST_LEVELS:
+        if self.footprints[field] <= broadcast_threshold(rows.sparkSession):
             return equi_join(rows, F.broadcast(part), [on], null_safe=True)
         return lookup(rows, part, [on], profile=profile, null_safe=True)
 
@@ -120,6 +152,10 @@ def _numbered(counts: DataFrame, order: Sequence[str]) -> DataFrame:
     return numbered.select("field", "level", "count", (F.col("code") + 1).alias("code"))
 
 
+def _commonest_first(counts: DataFrame) -> DataFrame:
+    return _numbered(counts.dropna(subset=["level"]).withColumn("_rarity", -F.col("count")), ["_rarity", "level"])
+
+
 def ordinal_rank(value: ColumnLike, scale: Sequence[str]) -> Column:
     """The place of a level on an ordered scale, from 1 and ignoring case; null if it is not on it."""
     return recode(F.lower(value), {level.lower(): rank for rank, level in enumerate(scale, start=1)})
@@ -137,20 +173,22 @@ def hashed_buckets(fields: Sequence[str], buckets: int) -> Column:
     return F.array(*[md5_bucket(text, buckets) for text in texts])
 
 
-def level_tokens(columns: Sequence[str]) -> Column:
-    """A ``name=value`` token for each of the columns that is not null."""
-    return F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns]))
-
+def token_counts(rows: DataFrame, keep: Sequence[str], fields: Mapping[str, ColumnLike]) -> DataFrame:
+    """``(*keep, field, level, occurrences, distinct)`` for each distinct non-null token in each row's array fields.
 
-def hashed_entries(tokens: ColumnLike, block: int, buckets: int, unit_length: bool = False) -> Column:
-    """Ascending ``(index, value)`` indicators of the tokens, hashed into the ``block``-th ``buckets`` slots."""
-    hashed = F.transform(F.coalesce(tokens, F.array()), lambda token: F.pmod(F.hash(token), F.lit(buckets)))
+    ``distinct`` is the number of such tokens in the row's field. Tokens are counted within their row, unshuffled.
+    """
+    tallies = [
+        F.struct(*named(field=F.lit(name), tallied=tally(F.array_compact(tokens).cast("array<string>"))))
+        for name, tokens in fields.items()
+    ]
+    per_field = rows.select(*keep, F.inline(F.array(*tallies))).withColumn("distinct", F.size("tallied"))
+    return per_field.select(*keep, "field", F.inline("tallied").alias("level", "occurrences"), "distinct")
 
-    def entries(slots: Column) -> Column:
-        value = 1 / F.sqrt(F.size(slots)) if unit_length else F.lit(1.0)
-        return F.transform(slots, lambda slot: F.struct(*named(index=slot + block * buckets, value=value)))
 
-    return bind(F.sort_array(F.array_distinct(hashed)), entries)
+def as_token_fields(columns: Sequence[str]) -> dict[str, Column]:
+    """Single-valued columns as fields of one token each."""
+    return {name: F.array(name) for name in columns}
 
 
 def tally(indices: ColumnLike) -> Column:
@@ -171,12 +209,16 @@ def tally(indices: ColumnLike) -> Column:
     return bind(F.sort_array(indices), lambda ordered: bind(run_ends(ordered), lambda ends: runs(ordered, ends)))
 
 
-def with_sparse_vectors(rows: DataFrame, entries: str, width: int, name: str = "features") -> DataFrame:
+def with_sparse_vectors(
+    rows: DataFrame, entries: str, width: int, name: str = "features", max_width: int = MAX_FEATURES
+) -> DataFrame:
     """Materialise rows with their ascending ``(index, value)`` entries, from 0, replaced by an ML vector.
 
     Spark cannot cast a struct to a vector, but it reads one back from Parquet as such. That keeps a step which
     would need a Python call per row in the JVM, and yields the stored table that training iterates over.
     """
+    if width > max_width:
+        raise ValueError(f"{width} features exceed the limit of {max_width}; leave out rare ones by a minimum count")
     layout = named(
         type=F.lit(0).cast("tinyint"),
         size=F.lit(max(width, 1)),

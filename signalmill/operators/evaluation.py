@@ -120,6 +120,13 @@ def confusion_matrix(rows: DataFrame, label: str, predicted: str, by: Sequence[s
     return rows.groupBy(*by, label, predicted).count()
 
 
+def hit_rates(ranked: DataFrame, label: str, predicted: str, depth: int) -> DataFrame:
+    """From each case's guesses by ``rank``: the number of ``cases``, and ``hit_rate_<n>`` for every n up to depth."""
+    hit, cases = F.col(predicted) == F.col(label), F.count_if(F.col("rank") == 1)
+    rates = {f"hit_rate_{n}": ratio(F.count_if(hit & (F.col("rank") <= n)), cases) for n in range(1, depth + 1)}
+    return ranked.agg(*named(cases=cases, **rates))
+
+
 def class_report(rows: DataFrame, label: str, predicted: str, classes: Sequence, by: Sequence[str] = ()) -> DataFrame:
     """Support, precision, recall and F1 for each of ``classes``, beside overall accuracy. Empty ratios are 0."""
 

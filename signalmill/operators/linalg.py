@@ -20,6 +20,7 @@ TILE_FLOATS = 16_000_000
 MAX_TILE_TASKS = 50_000
 # Vectors up to this width are multiplied faster in the JVM than they can be sent to NumPy.
 NARROW = 32
+_FLOATS_AT_ONCE = 2**19
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
@@ -46,6 +47,19 @@ def best_per_group(groups: np.ndarray, keys: np.ndarray, tie_breakers: np.ndarra
     return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
 
 
+def equally_long_runs(starts: np.ndarray, lengths: np.ndarray, floats: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of rows in groups of one length, each as the runs' numbers and a matrix of their rows' positions.
+
+    One stacked matrix product then serves a whole group. Groups are kept small, given the ``floats`` per row.
+    """
+    order = np.argsort(lengths, kind="stable")
+    for alike in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(order) else []:
+        length = lengths[alike[0]]
+        together = max(1, _FLOATS_AT_ONCE // (length * floats))
+        for runs in np.split(alike, range(together, len(alike), together)):
+            yield runs, starts[runs, None] + np.arange(length)
+
+
 def apply_to_tiles(
     left: DataFrame,
     right: DataFrame,
@@ -128,10 +142,10 @@ def _weighted_sums(rows: np.ndarray, picks: np.ndarray, weights: np.ndarray, vec
     """Per distinct row, the weighted sum of its picked vectors; the order of the inputs does not matter."""
     order = np.lexsort((picks, rows))
     picks, weights = picks[order], weights[order]
-    ids, starts = np.unique(rows[order], return_index=True)
+    ids, starts, lengths = np.unique(rows[order], return_index=True, return_counts=True)
     sums = np.empty((len(ids), vectors.shape[1]), np.float32)
-    for index, (start, end) in enumerate(zip(starts, [*starts[1:], len(rows)])):
-        sums[index] = weights[start:end] @ vectors[picks[start:end]]
+    for runs, members in equally_long_runs(starts, lengths, vectors.shape[1]):
+        sums[runs] = (weights[members][:, None] @ vectors[picks[members]])[:, 0]
     return ids, sums
 
 

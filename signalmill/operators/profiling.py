@@ -54,14 +54,20 @@ class ColumnProfile:
     maximum: float | None
     role: str
 
-    def is_informative(self, max_missing: float = 0.9, min_sd: float = 0.1, max_top_share: float = 0.9) -> bool:
-        """False for empty and time columns, and for those mostly missing, nearly constant or mostly one value."""
-        return (
-            self.role not in ("empty", "time")
-            and self.missing_share <= max_missing
-            and (self.sd is None or self.sd >= min_sd)
-            and self.top_count / self.present <= max_top_share
-        )
+    def flaws(self, max_missing: float = 0.9, min_sd: float = 0.1, max_top_share: float = 0.9) -> list[str]:
+        """The reasons why a model could learn nothing from the column; none if it is informative."""
+        if self.role in ("empty", "time"):
+            return [self.role]
+        found = {
+            "mostly missing": self.missing_share > max_missing,
+            "nearly constant": self.sd is not None and self.sd < min_sd,
+            "mostly one value": self.top_count / self.present > max_top_share,
+        }
+        return [reason for reason, holds in found.items() if holds]
+
+    def is_informative(self, **limits: float) -> bool:
+        """Whether the column has none of the :meth:`flaws`."""
+        return not self.flaws(**limits)
 
 
 def is_quantity(field: T.StructField, distinct_values: int) -> bool:

@@ -10,6 +10,10 @@ from pyspark.sql.types import FractionalType, IntegralType
 from signalmill.functions.columns import ColumnLike, as_column, column_names, quoted
 from signalmill.functions.entries import last_entries
 from signalmill.functions.numeric import finite, or_else
+from signalmill.runtime import collect_bounded
+
+# Spark cannot plan tables that are much wider.
+MAX_COLUMNS = 20_000
 
 
 def stack_tables(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
@@ -96,16 +100,9 @@ def entry_map(entries: ColumnLike) -> Column:
     return F.map_from_entries(last_entries(entries))
 
 
-def widen_map(rows: DataFrame, column: str, default: object = None, max_columns: int = 500) -> DataFrame:
-    """Replace a map column by one column per key found in the data.
-
-    If there are more than ``max_columns`` keys, the rarer ones stay in the map, so junk keys lose nothing and
-    cannot blow up the schema.
-    """
-    counts = rows.select(F.explode(F.map_keys(column)).alias("key")).groupBy("key").count()
-    found = [row.key for row in counts.orderBy(F.desc("count"), "key").limit(max_columns + 1).collect()]
-    names = column_names(sorted(found[:max_columns]), taken=rows.columns)
-    wide = rows.withColumns({name: or_else(F.col(column)[key], default) for key, name in names.items()})
-    if len(found) <= max_columns:
-        return wide.drop(column)
-    return wide.withColumn(column, F.map_filter(column, lambda key, _: ~key.isin(*names)))
+def widen_map(rows: DataFrame, column: str, default: object = None) -> DataFrame:
+    """Replace a map column by one column per key found in the data. More than MAX_COLUMNS keys are an error."""
+    keys = rows.select(F.explode(F.map_keys(column)).alias("key")).distinct()
+    found = collect_bounded(keys, MAX_COLUMNS, f"keys in {column}")
+    names = column_names(sorted(row.key for row in found), taken=rows.columns)
+    return rows.withColumns({name: or_else(F.col(column)[key], default) for key, name in names.items()}).drop(column)

@@ -37,7 +37,8 @@ from signalmill.plans.ads.reports import (
     feature_sparsity_profile,
     key_overlap_report,
 )
-from signalmill.plans.ads.samples import stratified_click_sample
+from signalmill.plans.ads.samples import label_stratified_split, stratified_click_sample
+from signalmill.plans.ads.search import conversion_random_search
 
 __all__ = [
     "approx_audience_reach",
@@ -58,6 +59,7 @@ __all__ = [
     "conversion_leaf_factorization",
     "conversion_leaf_logistic",
     "conversion_logistic_scores",
+    "conversion_random_search",
     "conversion_stacked_scores",
     "cross_target_encoding",
     "daily_install_counts",
@@ -69,6 +71,7 @@ __all__ = [
     "install_hour_svd",
     "installed_category_pivot",
     "key_overlap_report",
+    "label_stratified_split",
     "leave_one_out_history",
     "neighbour_click_features",
     "one_hot_sparse_export",

@@ -48,7 +48,7 @@ def conversion_field_export(
     The format demands a label, so clicks without one are written with a 1. Hashing is the costly part, so it
     is done once per creative, context and user, and a click only joins finished pieces of text.
     """
-    workspace = Workspace.open(spark, "conversion_field_export", output_dir)
+    workspace = Workspace.open(spark, "conversion_field_export", output_dir, buckets=buckets)
 
     def items(*fields: str) -> Column:
         return F.array(*[field_item(EXPORT_FIELDS.index(field), hashed_index(field, buckets)) for field in fields])

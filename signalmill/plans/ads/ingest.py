@@ -66,7 +66,7 @@ def click_log_ingest(
     Good clicks go to ``clicks``, partitioned by input and day, with a ``global_index`` that runs through both
     inputs without gaps. The others go to ``quarantine`` with their status. A finished input is not read again.
     """
-    workspace = Workspace.open(spark, "click_log_ingest", output_dir)
+    workspace = Workspace.open(spark, "click_log_ingest", output_dir, first_day=first_day)
     train = _ingest_input(workspace, input_dir, "train", first_day, first_index=0)
     test = _ingest_input(workspace, input_dir, "test", first_day, first_index=train.where("status = 'ok'").count())
     stacked = stack_tables({"train": train, "test": test}, "split")

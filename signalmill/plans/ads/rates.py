@@ -2,27 +2,28 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.codes import first_rule
 from signalmill.functions.columns import named
-from signalmill.functions.numeric import or_else
+from signalmill.functions.numeric import or_else, ratio
 from signalmill.functions.times import packed_seconds
 from signalmill.operators.aggregates import attach_group_statistics
-from signalmill.operators.history import history_rate
-from signalmill.operators.reshape import stack_tables
+from signalmill.operators.history import outcome_counts, with_earlier_outcomes
+from signalmill.operators.joins import attach_tables
 from signalmill.operators.skew import KeyProfile
-from signalmill.operators.target_stats import BetaPrior, leave_one_out_lists, target_encode, with_out_of_fold_counts
+from signalmill.operators.target_stats import BetaPrior, leave_one_out_lists, with_out_of_fold_counts
 from signalmill.plans.ads.inputs import (
     AD_ATTRIBUTES,
     USER_ATTRIBUTES,
-    VALIDATION_DAY,
     click_days,
     is_labelled,
+    on_days,
     read_clicks,
     read_pairs,
 )
+from signalmill.runtime import map_concurrently
 from signalmill.sources.storage import materialize
 from signalmill.sources.tables import read_table
 from signalmill.sources.workspace import Workspace
@@ -36,27 +37,42 @@ KEY_SETS = {
 CROSSES = (("app_id", "connection_type"), ("position_id", "advertiser_id"), ("app_category", "age_band", "gender"))
 
 
+def _daily_outcomes(clicks: DataFrame, key_sets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``(key_set, key_value, day, own_events, own_positives)`` for all key sets, from one aggregation."""
+    columns = list(dict.fromkeys(key for keys in key_sets.values() for key in keys))
+    distinct_sets = {frozenset(keys): ["day", *keys] for keys in key_sets.values()}
+    counts = clicks.groupingSets(list(distinct_sets.values()), "day", *columns)
+    counts = counts.agg(*outcome_counts("label"), F.grouping_id().alias("left_out"))
+
+    def key(name: str, keys: Sequence[str]) -> Column:
+        left_out = sum(2**bit for bit, column in enumerate(reversed(columns)) if column not in keys)
+        value = F.concat(*[part for column in keys for part in (F.lit("|"), F.col(column).cast("string"))][1:])
+        return F.when(F.col("left_out") == left_out, F.struct(*named(key_set=F.lit(name), key_value=value)))
+
+    named_keys = F.inline(F.array(*[key(name, keys) for name, keys in key_sets.items()]))
+    return counts.select(named_keys, "day", "own_events", "own_positives").dropna(subset=["key_value"])
+
+
 def history_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, key_sets: Mapping[str, Sequence[str]] = KEY_SETS
 ) -> DataFrame:
     """Store the smoothed conversion rate that each key had going into each day on which it was clicked.
 
     A key is one or more click or creative columns, shown joined by ``|``. Only earlier days count, so the rates
-    can be joined to training clicks without leaking their labels. Run it again to add new days.
+    can be joined to training clicks without leaking their labels. Run it again to add new days: each day's own
+    counts are stored with its rates, so only the new days' clicks are read.
     """
-
-    def rates(keys: Sequence[str], days: list[int]) -> DataFrame:
-        clicks = read_clicks(spark, data_dir, ad=[key for key in keys if key in AD_ATTRIBUTES])
-        history = history_rate(clicks.where(F.col("day") <= max(days, default=0)), keys, "day", "label")
-        key_value = F.concat_ws("|", *[F.col(key).cast("string") for key in keys])
-        return history.select(*named(key_value=key_value, day="day", clicks="events", conversions="positives"), "rate")
+    workspace = Workspace.open(spark, "history_rates", output_dir, key_sets=key_sets)
+    attributes = [name for name in AD_ATTRIBUTES if any(name in keys for keys in key_sets.values())]
 
     def build(days: list[int]) -> DataFrame:
-        return stack_tables({name: rates(keys, days) for name, keys in key_sets.items()}, "key_set")
+        daily = _daily_outcomes(read_clicks(spark, data_dir, attributes).where(on_days(days)), key_sets)
+        if workspace.has("rates"):
+            daily = daily.unionByName(workspace.read("rates").select(daily.columns))
+        return with_earlier_outcomes(daily, ["key_set", "key_value"], "day")
 
-    workspace = Workspace.open(spark, "history_rates", output_dir)
     stored = workspace.partitions("rates", ["day", "key_set"], click_days(spark, data_dir), build)
-    return stored.select("key_set", "key_value", "day", "clicks", "conversions", "rate")
+    return stored.select("key_set", "key_value", "day", *named(clicks="events", conversions="positives"), "rate")
 
 
 def bayesian_smoothed_rates(
@@ -118,22 +134,26 @@ def conversion_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_target_encoding(
-    spark: SparkSession,
-    data_dir: str,
-    crosses: Sequence[Sequence[str]] = CROSSES,
-    validation_day: int = VALIDATION_DAY,
-    shrinkage: float = 20.0,
+    spark: SparkSession, data_dir: str, crosses: Sequence[Sequence[str]] = CROSSES, shrinkage: float = 20.0
 ) -> DataFrame:
-    """Encode combinations of attributes by their mean label before ``validation_day``, for the clicks from then on.
+    """Encode every click's combinations of attributes by their mean label on earlier days.
 
-    A rare combination is shrunk towards the overall rate, and an unseen one gets that rate.
+    A combination counts ``shrinkage`` further clicks at the overall rate of those days, so a rare one is pulled
+    towards that rate, and one that is new or has a null gets it. Before any labelled click the means are null.
     """
     clicks = read_clicks(spark, data_dir, AD_ATTRIBUTES, USER_ATTRIBUTES)
     columns = dict.fromkeys(["click_id", "day", "label", *[column for keys in crosses for column in keys]])
     clicks = materialize(clicks.select(*columns))
-    training = clicks.where(is_labelled() & (F.col("day") < validation_day))
-    encoded = clicks.where(F.col("day") >= validation_day)
-    names = ["_".join([*[key.removesuffix("_id") for key in keys], "mean"]) for keys in crosses]
-    for name, keys in zip(names, crosses):
-        encoded = target_encode(encoded, training, keys, "label", name, shrinkage)
-    return encoded.select("click_id", *names)
+    names = {"_".join([*[key.removesuffix("_id") for key in keys], "mean"]): list(keys) for keys in crosses}
+
+    def history(name: str) -> tuple[list[str], DataFrame]:
+        keys = names.get(name, [])
+        earlier = with_earlier_outcomes(clicks.groupBy(*keys, "day").agg(*outcome_counts("label")), keys, "day")
+        return [*keys, "day"], materialize(earlier.select(*keys, "day", F.struct("events", "positives").alias(name)))
+
+    def mean(name: str) -> Column:
+        events, positives = (or_else(F.col(name)[count], 0) for count in ("events", "positives"))
+        return ratio(positives + shrinkage * ratio("overall.positives", "overall.events"), events + shrinkage)
+
+    encoded = attach_tables(clicks, map_concurrently(spark, history, ["overall", *names]), "click_id")
+    return encoded.select("click_id", *[mean(name).alias(name) for name in names])

@@ -1,9 +1,11 @@
-"""Smaller training sets from the click log."""
+"""Samples and splits of the click log."""
 
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from signalmill.functions.codes import first_rule
 from signalmill.operators.sampling import ClassBalance, StratifiedSample
 from signalmill.plans.ads.inputs import is_labelled, read_clicks
 from signalmill.runtime import concurrently
@@ -18,7 +20,9 @@ def stratified_click_sample(
     ``stratified`` keeps the same share of every day and label. ``downsampled`` keeps all conversions and a share of
     the other clicks. ``class_weight`` balances the classes of the whole log instead of sampling it.
     """
-    workspace = Workspace.open(spark, "stratified_click_sample", output_dir)
+    workspace = Workspace.open(
+        spark, "stratified_click_sample", output_dir, percent=percent, negative_percent=negative_percent
+    )
     clicks = read_clicks(spark, data_dir).where(is_labelled())
     negatives = clicks.where("label = 0")
     stratified, downsampled, balance = concurrently(
@@ -33,3 +37,31 @@ def stratified_click_sample(
         stratified.mark(clicks.select("click_id", "day", "label"), "in_stratified"), "in_downsampled"
     )
     return marked.withColumn("class_weight", balance.row_weight("label"))
+
+
+def label_stratified_split(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_share: float = 0.3,
+    valid_share: float = 0.2,
+    seed: int = 0,
+) -> DataFrame:
+    """Split the labelled clicks at random into ``train``, ``valid`` and ``test``, all with the log's conversion rate.
+
+    Of each label, exactly ``test_share`` (rounded down) is tested on, and ``valid_share`` of the rest validates. The
+    choice depends only on the click ids and the seed, and the log is never shuffled.
+    """
+    workspace = Workspace.open(
+        spark, "label_stratified_split", output_dir, test_share=test_share, valid_share=valid_share, seed=seed
+    )
+    marked = rest = read_clicks(spark, data_dir).where(is_labelled()).select("click_id", "label")
+    shares = {"test": test_share, "valid": valid_share}
+    for name, share in shares.items():
+        sample = StratifiedSample.draw(rest, ["label"], "click_id", Fraction(str(share)), f"{name} {seed}")
+        marked = sample.mark(marked, name)
+        rest = marked.where(~F.col(name))
+    split = first_rule({name: F.col(name) for name in shares}, "train").alias("split")
+    splits = workspace.table("splits", marked.select("click_id", "label", split))
+    workspace.report("sizes", splits.groupBy("split", "label").agg(F.count("*").alias("clicks")))
+    return splits

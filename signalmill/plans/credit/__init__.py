@@ -1,6 +1,6 @@
 """Loan applications: profiling, cleaning, binning, feature selection and default models."""
 
-from signalmill.plans.credit.activity import loan_lookback_features, log_gap_histogram
+from signalmill.plans.credit.activity import loan_lookback_features, loan_model_table, log_gap_histogram
 from signalmill.plans.credit.bins import category_woe_table, chimerge_bins, monotone_bins, tree_bins, woe_encoding
 from signalmill.plans.credit.default_models import loan_default_search, loan_vote_ensemble
 from signalmill.plans.credit.exploration import (
@@ -13,6 +13,7 @@ from signalmill.plans.credit.exploration import (
 from signalmill.plans.credit.preparation import (
     auto_feature_matrix,
     capped_and_random_fill,
+    derived_numeric_features,
     loan_auto_clean,
     scaled_polynomial_features,
     sparse_row_filter,
@@ -36,12 +37,14 @@ __all__ = [
     "column_summary",
     "correlation_matrix",
     "credit_scorecard",
+    "derived_numeric_features",
     "distant_loans",
     "edited_oversampling",
     "iv_correlation_selection",
     "loan_auto_clean",
     "loan_default_search",
     "loan_lookback_features",
+    "loan_model_table",
     "loan_vote_ensemble",
     "log_gap_histogram",
     "minority_oversampling",

@@ -1,18 +1,20 @@
 """What applicants did on the site before their loan was listed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import named
-from signalmill.functions.numeric import or_else
+from signalmill.functions.numeric import finite, or_else
 from signalmill.functions.times import strict_date
 from signalmill.operators.aggregates import equal_width_histogram
+from signalmill.operators.cleaning import fill_by_pattern, matching_columns
 from signalmill.operators.history import lookback_counts
+from signalmill.operators.profiling import profile_columns
 from signalmill.operators.skew import lookup
-from signalmill.plans.credit.inputs import read_loans
-from signalmill.runtime import concurrently
+from signalmill.plans.credit.inputs import has_outcome, read_loans
+from signalmill.runtime import concurrently, small_table
 from signalmill.sources.storage import materialize, measured
 from signalmill.sources.tables import read_table
 from signalmill.sources.workspace import Workspace
@@ -37,6 +39,9 @@ MEASURES = (
     "updates_per_field",
     *WATCHED_FIELDS,
 )
+# Which columns may become features, and what stands for a gap in them: ten years ago, or none.
+CANDIDATE_PATTERNS = ("_cnt", "_gap", "^(is|weblog|social|third_party)_")
+FILL_VALUES = {"_gap": 3650, "": 0}
 
 
 def aged_logs(logs: DataFrame, loans: DataFrame) -> DataFrame:
@@ -78,7 +83,7 @@ def loan_lookback_features(
 
     The ``loans`` output has one wide row per loan; the result shows the same figures with a row per period.
     """
-    workspace = Workspace.open(spark, "loan_lookback_features", output_dir)
+    workspace = Workspace.open(spark, "loan_lookback_features", output_dir, windows=windows)
     logs = read_table(spark, data_dir, "loan_logs")
     dates = logs.groupBy("event_date").count()
     unreadable = F.sum(F.when(strict_date("event_date").isNull(), F.col("count")))
@@ -94,6 +99,64 @@ def loan_lookback_features(
     return wide.selectExpr("loan_id", f"inline(array({', '.join(periods)}))")
 
 
+def _with_log_totals(loans: DataFrame, logs: DataFrame) -> DataFrame:
+    """Add the number of logins and of updates up to listing, and the days since the last; null without any."""
+    totals = {}
+    for kind in ("login", "update"):
+        of_kind = F.col("kind") == kind
+        totals[f"{kind}_cnt"] = F.sum(F.when(of_kind, F.col("count")))
+        totals[f"{kind}_gap"] = F.min(F.when(of_kind, F.col("age")))
+    aged = aged_logs(logs.select("loan_id", "kind", "event_date"), loans).where("age >= 0")
+    return loans.join(aged.groupBy("loan_id").agg(*named(**totals)), "loan_id", "left")
+
+
+def loan_model_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    patterns: Sequence[str] = CANDIDATE_PATTERNS,
+    fills: Mapping[str, float] = FILL_VALUES,
+    max_missing: float = 0.9,
+    min_sd: float = 0.1,
+    max_top_share: float = 0.9,
+) -> DataFrame:
+    """Build ``train`` and ``test`` tables of the informative columns whose names match, with their gaps filled.
+
+    ``patterns`` and the keys of ``fills`` are regexes; a column is filled by the first that matches its name. The
+    loans with an outcome decide which columns are dropped, and a report says why. The result has a row per loan
+    and kept feature.
+    """
+    workspace = Workspace.open(
+        spark,
+        "loan_model_table",
+        output_dir,
+        patterns=patterns,
+        fills=fills,
+        max_missing=max_missing,
+        min_sd=min_sd,
+        max_top_share=max_top_share,
+    )
+    loans = _with_log_totals(read_loans(spark, data_dir), read_table(spark, data_dir, "loan_logs"))
+    candidates = matching_columns(loans.drop("loan_id", "target"), "|".join(patterns))
+    loans = workspace.table("candidates", loans.select("loan_id", "target", *candidates))
+    profiles = profile_columns(loans.where(has_outcome()).select(*candidates)) if candidates else []
+    flaws = {profile.name: profile.flaws(max_missing, min_sd, max_top_share) for profile in profiles}
+    dropped = [(name, reasons) for name, reasons in flaws.items() if reasons]
+    workspace.report("dropped", small_table(spark, dropped, "feature string, reasons array<string>"))
+
+    kept = [name for name in candidates if not flaws[name]]
+    gaps = F.array(*[finite(name).isNull() for name in kept]).alias("_gaps")
+    numbers = [F.col(name).cast("double") for name in kept]
+    filled = fill_by_pattern(loans.select("loan_id", "target", *numbers, gaps), fills, kept)
+    wide = filled.drop("_gaps")
+    workspace.tables({"train": wide.where(has_outcome()), "test": wide.where(~has_outcome())})
+    cells = [
+        F.struct(*named(feature=F.lit(name), value=name, filled=F.col("_gaps")[at])) for at, name in enumerate(kept)
+    ]
+    typed = F.array(*cells).cast("array<struct<feature: string, value: double, filled: boolean>>")
+    return filled.select("loan_id", F.inline(typed))
+
+
 def log_gap_histogram(spark: SparkSession, data_dir: str, bins: int = 10, horizon: int = 180) -> DataFrame:
     """Show how long before listing the logs were made, and how many a look-back of ``horizon`` days would cover."""
     logs = read_table(spark, data_dir, "loan_logs").select("loan_id", "kind", "event_date")

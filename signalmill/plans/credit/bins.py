@@ -35,7 +35,8 @@ def chimerge_bins(
     )
     cuts = [(feature, [part.high for part in bins[:-1]], [NO_RECORD]) for feature, bins in merged.items()]
     table = small_table(spark, cuts, "feature string, cut_points array<double>, special_values array<double>")
-    Workspace.open(spark, "chimerge_bins", output_dir).table("cut_points", table.coalesce(1))
+    workspace = Workspace.open(spark, "chimerge_bins", output_dir, features=features, max_bins=max_bins)
+    workspace.table("cut_points", table.coalesce(1))
     rows = [
         (feature, n, part.high, part.rows, part.bads) for feature, bins in merged.items() for n, part in enumerate(bins)
     ]
@@ -88,14 +89,15 @@ def category_woe_table(
         )
         return level_weights(levels, "target").withColumnRenamed("rows", "loans")
 
-    return Workspace.open(spark, "category_woe_table", output_dir).table("weights", build)
+    workspace = Workspace.open(spark, "category_woe_table", output_dir, features=features)
+    return workspace.table("weights", build)
 
 
 def woe_encoding(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, features: Sequence[str] = BUREAU
 ) -> DataFrame:
     """Save percentile bins with their weights of evidence, and encode every loan from the saved table."""
-    workspace = Workspace.open(spark, "woe_encoding", output_dir)
+    workspace = Workspace.open(spark, "woe_encoding", output_dir, features=features)
     train = read_training_loans(spark, data_dir)
     fit = partial(WoeEncoder.at_percentiles, train, features, "target", special=[NO_RECORD])
     encoder = workspace.model("bins", WoeEncoder, fit, reload=True)

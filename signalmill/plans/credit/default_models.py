@@ -72,7 +72,7 @@ def loan_default_search(
         return small_table(spark, [], _TRIAL_SCHEMA)
 
     text = text_columns(loans)
-    encoder = TreeEncoder.fit(train, text, loans.drop(*IDENTITY, *text).columns, min_count=100)
+    encoder = TreeEncoder.fit(train, text, loans.drop(*IDENTITY, *text).columns)
     weight = F.when(F.col("target") == 1, balance.positive_weight).otherwise(1.0)
     encoded = encoder.transform(train).select("loan_id", "features", *named(label="target", weight=weight))
     folded = materialize(stratified_folds(encoded, ["label"], "loan_id", folds))
@@ -108,7 +108,7 @@ def loan_vote_ensemble(
     imputer, balance = concurrently(
         spark, lambda: Imputer.fit(train, median=features), lambda: ClassBalance.of(train, "target")
     )
-    encoded = TreeEncoder({}, list(features)).transform(imputer.transform(loans).fillna(0.0, list(features)))
+    encoded = TreeEncoder(list(features)).transform(imputer.transform(loans).fillna(0.0, list(features)))
     weighted = (
         encoded.where(has_outcome())
         .withColumns({"label": F.col("target"), "weight": balance.row_weight("target")})

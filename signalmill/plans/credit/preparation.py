@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.codes import cross
 from signalmill.functions.columns import named
-from signalmill.functions.numeric import non_negative, or_else, total
+from signalmill.functions.numeric import damped_ratio, finite, non_negative, or_else, ratio, total
 from signalmill.operators import cleaning
 from signalmill.operators.cleaning import AutoCleaner, Imputer, tidy_text
 from signalmill.operators.encoding import Dictionary, ordinal_rank
@@ -98,6 +98,30 @@ def scaled_polynomial_features(
     )
 
 
+def derived_numeric_features(
+    spark: SparkSession, data_dir: str, a: str = "third_party_1", b: str = "third_party_3", power: float = 0.5
+) -> DataFrame:
+    """Derive logarithms, roots, a damped ratio and a product of two figures, and how fast loan ids have grown.
+
+    ``id_slope`` is the loan's id beyond the smallest, per day since the first listing. Whatever is undefined or not
+    finite is null.
+    """
+    loans = read_loans(spark, data_dir)
+    first_id, first_day = loans.agg(F.min("loan_id"), F.min(F.unix_date("listing_date"))).first()
+    figures = {"a": finite(a).cast("double"), "b": finite(b).cast("double")}
+    derived = {}
+    for name, value in figures.items():
+        derived |= {f"{name}_log": F.log1p(value), f"{name}_root": F.pow(value, power)}
+    # The difference of two 64-bit ids need not fit 64 bits.
+    id_growth = (F.col("loan_id").cast("decimal(20)") - (first_id or 0)).cast("double")
+    derived |= {
+        "ratio": damped_ratio(figures["a"], figures["b"]),
+        "product": figures["a"] * figures["b"],
+        "id_slope": ratio(id_growth, F.unix_date("listing_date") - (first_day or 0)),
+    }
+    return loans.select("loan_id", *[finite(value).alias(name) for name, value in derived.items()])
+
+
 def wide_deep_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare both inputs of a wide-and-deep network.
 

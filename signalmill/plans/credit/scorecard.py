@@ -48,7 +48,7 @@ def credit_scorecard(
     the stored scorecard gives. ``reports`` explains it: dropped features, coefficients, inflation and validation.
     ``thresholds`` changes fields of :class:`signalmill.models.scorecard.ScorecardRules`.
     """
-    workspace = Workspace.open(spark, "credit_scorecard", output_dir)
+    workspace = Workspace.open(spark, "credit_scorecard", output_dir, thresholds=thresholds)
     rules = ScorecardRules(**(thresholds or {}))
     is_train = F.col("split") == "train"
 

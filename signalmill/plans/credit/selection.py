@@ -87,7 +87,7 @@ def model_feature_ranking(
     Features above the median importance are ``selected``.
     """
     loans = _filled_training_loans(spark, data_dir, features).fillna(0.0)
-    encoder = TreeEncoder({}, list(features))
+    encoder = TreeEncoder(list(features))
     with training_set(encoder.transform(loans), ["loan_id"]) as training:
         forest, lasso, scaler = concurrently(
             spark,
@@ -125,7 +125,8 @@ def stepwise_logit(
         model = StepwiseLogit.fit(training, matrix.names, matrix, max_p_value)
     if model is None:
         return small_table(spark, [], schema)
-    Workspace.open(spark, "stepwise_logit", output_dir).table("coefficients", model.table(spark).coalesce(1))
+    workspace = Workspace.open(spark, "stepwise_logit", output_dir, features=features, max_p_value=max_p_value)
+    workspace.table("coefficients", model.table(spark).coalesce(1))
     rows = [
         *[(name, 0, None, None) for name in features if name not in matrix.names],
         *[(name, step, None, None) for step, name in enumerate(model.dropped, start=1)],

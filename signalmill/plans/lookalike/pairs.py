@@ -10,7 +10,7 @@ from signalmill.functions.entries import last_entries
 from signalmill.functions.numeric import or_else
 from signalmill.models.machines import fit_machine
 from signalmill.models.training import Predictor, training_set
-from signalmill.operators.encoding import Dictionary, hashed_entries, level_tokens, with_sparse_vectors
+from signalmill.operators.encoding import Dictionary, as_token_fields, token_counts, with_sparse_vectors
 from signalmill.operators.evaluation import mean_group_auc
 from signalmill.operators.joins import attach_tables
 from signalmill.operators.skew import lookup
@@ -26,6 +26,7 @@ AD_FIELDS = ("creative_id", "advertiser_id")
 USER_FIELDS = ("LBS", "interest1", "interest2", "kw1", "topic1")
 FIELDS = (*AD_FIELDS, *USER_FIELDS)
 RARE_INDEX = 1
+USER_LEVELS = ("age_band", *DEMOGRAPHICS, "residence_province")
 
 
 def lookalike_field_export(
@@ -36,7 +37,7 @@ def lookalike_field_export(
     Tokens belong to a creative or to a user, never to the pair. So they are counted and encoded once per
     creative and once per user, and a pair only joins two finished pieces of text.
     """
-    workspace = Workspace.open(spark, "lookalike_field_export", output_dir)
+    workspace = Workspace.open(spark, "lookalike_field_export", output_dir, min_pairs=min_pairs)
     lines = workspace.table("lines", lambda: _pair_lines(workspace, data_dir, min_pairs))
     parts = {"labelled": lines.where(is_labelled()), "unlabelled": lines.where(~is_labelled())}
     workspace.texts(parts, "line", order_by=PAIR)
@@ -81,48 +82,65 @@ def _encoded(tokens: DataFrame, owner: str, vocabulary: DataFrame) -> DataFrame:
     return materialize(indexed.groupBy(owner).agg(items.alias(f"{owner}_items")))
 
 
-def _user_entries(buckets: int) -> Column:
+def _line_tokens() -> Column:
+    """The tokens of a user's feature line, each behind the name of its field."""
+
     def qualified(entry: Column) -> Column:
         return F.transform(entry["value"], lambda token: F.concat_ws(" ", entry["key"], token))
 
-    fields = F.filter(last_entries("entries"), lambda entry: entry["key"] != "uid")
-    return F.concat(
-        hashed_entries(level_tokens(["age_band", *DEMOGRAPHICS, "residence_province"]), 1, buckets),
-        hashed_entries(F.flatten(F.transform(fields, qualified)), 2, buckets, unit_length=True),
-    )
+    return F.flatten(F.transform(F.filter(last_entries("entries"), lambda entry: entry["key"] != "uid"), qualified))
 
 
-def _pair_vectors(spark: SparkSession, data_dir: str, buckets: int) -> DataFrame:
-    """Every pair with its ``split``, ``label`` and sparse ``features``."""
-    ad_entries = hashed_entries(level_tokens(["creative_id", *AD_IDS]), 0, buckets)
-    ads = read_creatives(spark, data_dir).select("creative_id", ad_entries.alias("ad"))
-    users = read_profiles(spark, data_dir).select("user_id", _user_entries(buckets).alias("person"))
-    users, pairs = map_concurrently(spark, materialize, [users, read_pairs(spark, data_dir)])
-    joined = attach_tables(spread(pairs, *PAIR), [(["user_id"], users), (["creative_id"], ads)])
+def _pair_vectors(workspace: Workspace, data_dir: str, min_count: int) -> DataFrame:
+    """Every pair with its ``split``, ``label`` and sparse ``features``. Each creative and user is encoded once."""
+    spark = workspace.spark
+    ad_fields, user_fields = as_token_fields(["creative_id", *AD_IDS]), as_token_fields(USER_LEVELS)
+    user_fields["feature_line"] = _line_tokens()
     split = first_rule({"test": ~is_labelled(), "valid": F.col("user_id") % 10 == 0}, "train")
-    entries = F.concat(F.coalesce("ad", F.array()), F.coalesce("person", F.array()))
-    rows = joined.select(*PAIR, *named(split=split, label="label", entries=entries))
-    return with_sparse_vectors(rows, "entries", 3 * buckets)
+    tables = [
+        read_pairs(spark, data_dir).withColumn("split", split),
+        token_counts(read_creatives(spark, data_dir), ["creative_id"], ad_fields),
+        token_counts(read_profiles(spark, data_dir), ["user_id"], user_fields),
+    ]
+    pairs, *tokens = map_concurrently(spark, materialize, tables)
+
+    def fit() -> Dictionary:
+        train = pairs.where("split = 'train'")
+        ads, users = (own.join(train.select(owner).distinct(), owner, "semi") for owner, own in zip(PAIR, tokens))
+        return Dictionary.of_tokens(ads.union(users), [*ad_fields, *user_fields], min_count)
+
+    dictionary = workspace.model("dictionary", Dictionary, fit)
+    value = 1 / F.sqrt("distinct")
+    entries = [dictionary.multi_hot(own, owner, value, f"{owner}_entries") for owner, own in zip(PAIR, tokens)]
+    sides = zip([[owner] for owner in PAIR], map_concurrently(spark, materialize, entries))
+    both = F.concat(*[F.coalesce(f"{owner}_entries", F.array()) for owner in PAIR])
+    rows = attach_tables(spread(pairs, *PAIR), sides).select(*PAIR, "split", "label", both.alias("entries"))
+    return with_sparse_vectors(rows, "entries", dictionary.width)
 
 
-def _fit_machine(pairs: DataFrame, factors: int) -> Predictor:
-    with training_set(pairs.where("split = 'train'"), PAIR, min_partition_rows=5000) as training:
-        return fit_machine(FMClassifier, training, factors, step=0.03)
+def _fit_machine(pairs: DataFrame, factors: int, steps: int) -> Predictor:
+    with training_set(pairs.where("split = 'train'"), PAIR, min_partition_rows=2500) as training:
+        return fit_machine(FMClassifier, training, factors, step=0.03, steps=steps)
 
 
 def lookalike_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, factors: int = 8, buckets: int = 2**13
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    factors: int = 8,
+    steps: int = 30,
+    min_count: int = 1,
 ) -> DataFrame:
     """Score creative and user pairs with a factorisation machine, validated on every tenth user.
 
-    The ad's ids, the user's attributes and the user's tokens are each hashed into ``buckets`` slots, which bounds
-    the model for any vocabulary. A user's tokens together have length 1, so long lines do not drown the rest.
+    Every id, attribute level and token that ``min_count`` training creatives or users have gets a slot of its own.
+    A user's tokens together have length 1, so long lines do not drown the rest.
     """
-    workspace = Workspace.open(spark, "lookalike_scores", output_dir)
+    workspace = Workspace.open(spark, "lookalike_scores", output_dir, factors=factors, steps=steps, min_count=min_count)
 
     def score() -> DataFrame:
-        pairs = _pair_vectors(spark, data_dir, buckets)
-        model = workspace.model("model", Predictor, lambda: _fit_machine(pairs, factors))
+        pairs = _pair_vectors(workspace, data_dir, min_count)
+        model = workspace.model("model", Predictor, lambda: _fit_machine(pairs, factors, steps))
         return model.score(pairs.where("split != 'train'"), "score").drop("features")
 
     scores = workspace.table("scores", score)

@@ -1,4 +1,4 @@
-"""Users' raw multi-valued feature lines: parsing them, and embedding their interests."""
+"""Users' raw multi-valued feature lines: parsing and counting them, and embedding their interests."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalmill.functions.columns import named
 from signalmill.functions.entries import field_entries, last_value
 from signalmill.models.embeddings import learn_vectors, mean_vectors
-from signalmill.operators.encoding import Dictionary
+from signalmill.operators.encoding import Dictionary, token_counts, with_sparse_vectors
 from signalmill.operators.reshape import entry_map, widen_map
 from signalmill.operators.skew import lookup
 from signalmill.plans.ads.inputs import read_users
@@ -16,6 +16,8 @@ from signalmill.runtime import spread
 from signalmill.sources.storage import materialize
 from signalmill.sources.workspace import Workspace
 
+COUNTED_FIELDS = ("appIdInstall", "interest1", "interest2", "kw1", "topic1")
+
 
 def read_profiles(spark: SparkSession, data_dir: str, separator: str = " ") -> DataFrame:
     """User profiles with their feature line parsed into ``entries``."""
@@ -43,6 +45,30 @@ def lookalike_profile_parse(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+def profile_token_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fields: Sequence[str] = COUNTED_FIELDS
+) -> DataFrame:
+    """Count each user's tokens in a vocabulary that gives every token of every field a slot of its own, from 1.
+
+    The ``vocabulary`` is saved, and ``vectors`` holds the counts as one sparse vector per user, indexed from 0.
+    """
+    workspace = Workspace.open(spark, "profile_token_counts", output_dir, fields=fields)
+    profiles = read_profiles(spark, data_dir, r"\s+")
+    tokens = token_counts(profiles, ["user_id"], {field: last_value("entries", field) for field in fields})
+    tokens = workspace.table("tokens", tokens)
+    vocabulary = workspace.model("vocabulary", Dictionary, lambda: Dictionary.of_tokens(tokens, fields))
+
+    def vectors() -> DataFrame:
+        counted = vocabulary.multi_hot(tokens, "user_id", "occurrences")
+        users = read_users(spark, data_dir).select("user_id").join(counted, "user_id", "left")
+        filled = users.withColumn("entries", F.coalesce("entries", F.array()))
+        return with_sparse_vectors(filled, "entries", vocabulary.width, "counts", max_width=2**31 - 1)
+
+    workspace.table("vectors", vectors)
+    described = named(token="level", occurrences="occurrences", width=F.lit(vocabulary.width).cast("long"))
+    return vocabulary.with_slots(tokens).select("user_id", "slot", "field", *described)
+
+
 def interest_embeddings(
     spark: SparkSession,
     data_dir: str,
@@ -52,7 +78,9 @@ def interest_embeddings(
     size: int = 10,
 ) -> DataFrame:
     """Describe each user by the mean vector of their interests, leaving out the rarest interests as noise."""
-    workspace = Workspace.open(spark, "interest_embeddings", output_dir)
+    workspace = Workspace.open(
+        spark, "interest_embeddings", output_dir, field=field, keep_percent=keep_percent, size=size
+    )
     tokens = read_profiles(spark, data_dir).select("user_id", F.posexplode_outer(last_value("entries", field)))
     tokens = materialize(tokens.withColumnRenamed("col", "level"))
     counts = materialize(tokens.dropna().groupBy(F.lit(field).alias("field"), "level").count())

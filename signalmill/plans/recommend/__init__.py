@@ -1,6 +1,7 @@
 """Similar products, neighbour tables and recommenders."""
 
 from signalmill.plans.recommend.interactions import interaction_sequences, interaction_splits, latest_rating_merge
+from signalmill.plans.recommend.next_product import next_product_model
 from signalmill.plans.recommend.recommenders import (
     rating_factorization,
     rating_factorization_machine,
@@ -23,6 +24,7 @@ __all__ = [
     "item_embeddings",
     "latest_rating_merge",
     "nearest_neighbours",
+    "next_product_model",
     "rating_factorization",
     "rating_factorization_machine",
     "similar_product_search",

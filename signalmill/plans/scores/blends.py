@@ -28,7 +28,7 @@ def score_blend_submission(
 
     A report counts the scores that are no probabilities and the instances that some model did not score.
     """
-    workspace = Workspace.open(spark, "score_blend_submission", output_dir)
+    workspace = Workspace.open(spark, "score_blend_submission", output_dir, weights=weights)
     files = read_csv(spark, f"{input_dir}/*/*.csv*", "instance_id bigint, prob double", path_column="path")
     files = files.withColumn("model_name", F.substring_index(F.substring_index("path", "/", -2), "/", 1)).drop("path")
     scores = materialize(files.where(F.col("model_name").isin(*weights)).distinct())
@@ -67,7 +67,7 @@ def holdout_linear_blend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Sequence[str] = tuple(MODEL_WEIGHTS)
 ) -> DataFrame:
     """Learn blend weights on three in ten labelled instances, and check on the rest that the blend beats its parts."""
-    workspace = Workspace.open(spark, "holdout_linear_blend", output_dir)
+    workspace = Workspace.open(spark, "holdout_linear_blend", output_dir, models=models)
     # Taking maxima makes repeated rows harmless, so they need not be removed first.
     columns = [F.max(F.when(F.col("model_name") == model, F.col("prob"))).alias(model) for model in models]
     scores = read_table(spark, data_dir, "model_scores").where(is_probability() & F.col("model_name").isin(*models))
@@ -88,7 +88,7 @@ def score_calibration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: float = EXPECTED_CONVERSION_RATE
 ) -> DataFrame:
     """Bring each model's mean score to the conversion rate that is expected, in three ways; also written as CSV."""
-    workspace = Workspace.open(spark, "score_calibration", output_dir)
+    workspace = Workspace.open(spark, "score_calibration", output_dir, target=target)
 
     def build() -> DataFrame:
         calibrated = calibrate(materialize(read_scores(spark, data_dir)), "model_name", "prob", target)

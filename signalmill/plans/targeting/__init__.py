@@ -5,6 +5,7 @@ from signalmill.plans.targeting.behaviour import (
     ab_test,
     action_log_cleanup,
     approx_quantile_bins,
+    maturing_purchase_totals,
     preference_flatten,
     product_group_windows,
     recent_hour_activity,
@@ -18,6 +19,7 @@ __all__ = [
     "action_log_cleanup",
     "approx_quantile_bins",
     "churn_segment_models",
+    "maturing_purchase_totals",
     "next_category_model",
     "preference_flatten",
     "product_group_windows",

@@ -109,7 +109,7 @@ def targeting_audience(
     """
     if stage not in STAGES:
         raise ValueError(f"stage must be one of {STAGES}")
-    workspace = Workspace.open(spark, "targeting_audience", output_dir)
+    workspace = Workspace.open(spark, "targeting_audience", output_dir, start=start, cutoff=cutoff)
     campaign = _Campaign(workspace, data_dir, start, cutoff, version)
     if stage == "snapshots":
         return campaign.snapshots
@@ -162,7 +162,7 @@ def churn_segment_models(
 
     Those users are held out of training. A segment that cannot be learned gets the overall active share.
     """
-    workspace = Workspace.open(spark, "churn_segment_models", output_dir)
+    workspace = Workspace.open(spark, "churn_segment_models", output_dir, cutoff=cutoff, period_days=period_days)
     examples = workspace.table("examples", lambda: _churn_examples(spark, data_dir, cutoff, period_days))
     held_out = F.col("user_id") % 4 == 0
     with training_set(examples.where(~held_out), ["user_id"]) as training:

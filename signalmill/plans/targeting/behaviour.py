@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import named
-from signalmill.functions.numeric import band, flag, or_else, ratio
+from signalmill.functions.numeric import band, finite, flag, or_else, ratio
 from signalmill.functions.times import calendar_features, midnight, whole_hours
 from signalmill.operators.aggregates import count_spread
 from signalmill.operators.evaluation import pooled_t_test
 from signalmill.operators.events import fill_from_neighbours
-from signalmill.operators.history import sliding_snapshots, snapshot_dates, span_totals
+from signalmill.operators.history import dates_between, sliding_snapshots, snapshot_dates, span_totals
 from signalmill.operators.joins import for_each
 from signalmill.operators.quantiles import approximate_edges
 from signalmill.operators.reshape import widen_map
@@ -87,7 +87,8 @@ def product_group_windows(
     bands = {"price_band": band("price", PRICE_EDGES), "period_band": band("period_days", PERIOD_EDGES)}
     segments = read_table(spark, data_dir, "products").select("product_id", *named(**bands)).fillna(-1)
     sizes = segments.groupBy(*bands).agg(F.count("*").alias("products"))
-    Workspace.open(spark, "product_group_windows", output_dir).table("segments", sizes)
+    workspace = Workspace.open(spark, "product_group_windows", output_dir, last_day=last_day, spans=spans)
+    workspace.table("segments", sizes)
     actions = read_actions(spark, data_dir, "product_id", "duration", "amount", before=last_day + timedelta(1))
     in_reach = F.col("action_time") >= midnight(last_day - timedelta(max(spans) - 1))
     recent = actions.where(in_reach & (is_action(BROWSE) | is_action(PURCHASE)))
@@ -134,12 +135,15 @@ def targeting_snapshots(
 ) -> DataFrame:
     """Build training rows from a window that slides over the log: one period of behaviour, labelled by the next.
 
-    Each snapshot is a partition of ``snapshots``. All that are missing come from a single pass over the log.
+    Each snapshot is a partition of ``snapshots``. All that are missing come from one pass over the days in reach.
     """
 
     def build(dates: list[date]) -> DataFrame:
         users = read_table(spark, data_dir, "user_profiles").select("user_id", "age")
-        return build_snapshots(read_actions(spark, data_dir, "duration", "amount"), users, dates, period_days)
+        since = min(dates, default=start) - timedelta(period_days - 1)
+        before = max(dates, default=start) + timedelta(period_days + 1)
+        actions = read_actions(spark, data_dir, "duration", "amount", since=since, before=before)
+        return build_snapshots(actions, users, dates, period_days)
 
     workspace = Workspace.open(spark, "targeting_snapshots", output_dir)
     dates = snapshot_dates(start, end, period_days, step_days)
@@ -147,6 +151,57 @@ def targeting_snapshots(
     return stored.select("snapshot_date", *stored.drop("snapshot_date").columns)
 
 
+def _repayments(spark: SparkSession, data_dir: str, first_due: date, last_bought: date) -> DataFrame:
+    """``(user_id, day, due, purchases, amount)`` for the purchases that can fall due from ``first_due`` on."""
+    terms = read_table(spark, data_dir, "products").where("period_days > 0").select("product_id", "period_days")
+    longest = terms.agg(or_else(F.max("period_days"), 0)).first()[0]
+    since = date.fromordinal(max(first_due.toordinal() - longest, 1))
+    actions = read_actions(spark, data_dir, "product_id", "amount", since=since, before=last_bought + timedelta(1))
+    purchases = actions.where(is_action(PURCHASE) & finite("amount").isNotNull())
+    # A term of millions of years would overflow a date, and is as far out of reach as any after the last one.
+    due = F.date_add("day", F.least("period_days", F.datediff(F.lit(date.max), "day"))).alias("due")
+    dated = lookup(purchases, terms, ["product_id"], "inner").groupBy("user_id", "day", due)
+    return dated.agg(*named(purchases=F.count("*"), amount=F.sum("amount")))
+
+
+def maturing_purchase_totals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = FIRST_DAY + timedelta(29),
+    end: date = LAST_DAY,
+    step_days: int = 5,
+    ahead_days: int = 30,
+    spans: Sequence[int] = SPANS,
+) -> DataFrame:
+    """Total, as of each snapshot date, the purchases that are about to fall due and those that just did.
+
+    A purchase falls due at the end of its product's term, and money that comes back is often spent again. A
+    snapshot knows only the purchases up to its date. Each is a partition of ``totals``, computed only if missing.
+    """
+    until_due = F.datediff("due", "snapshot_date")
+
+    def within(first: int, last: int, column: str) -> Column:
+        return or_else(F.sum(F.when(until_due.between(first, last), F.col(column))), 0)
+
+    def build(dates: list[date]) -> DataFrame:
+        first_due = min(dates, default=start) - timedelta(max(spans) - 1)
+        concerned = dates_between(dates, F.greatest("day", F.col("due") - ahead_days), F.col("due") + (max(spans) - 1))
+        totals = named(
+            due_purchases=within(1, ahead_days, "purchases"),
+            due_amount=within(1, ahead_days, "amount"),
+            **{f"matured_{days}": within(1 - days, 0, "amount") for days in spans},
+        )
+        repayments = _repayments(spark, data_dir, first_due, max(dates, default=start))
+        known = repayments.withColumn("snapshot_date", F.explode(concerned))
+        return known.groupBy("snapshot_date", "user_id").agg(*totals)
+
+    workspace = Workspace.open(spark, "maturing_purchase_totals", output_dir, ahead_days=ahead_days, spans=spans)
+    wanted = [start + timedelta(offset) for offset in range(0, (end - start).days + 1, step_days)]
+    stored = workspace.partitions("totals", ["snapshot_date"], wanted, build)
+    return stored.select("snapshot_date", *stored.drop("snapshot_date").columns)
+
+
 def preference_flatten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every user a weight for every category that any preference object names; also stored as a wide table."""
     workspace = Workspace.open(spark, "preference_flatten", output_dir)
@@ -164,7 +219,7 @@ def approx_quantile_bins(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """Find equal-frequency edges for browse durations and purchase amounts with sketches, and save them."""
-    workspace = Workspace.open(spark, "approx_quantile_bins", output_dir)
+    workspace = Workspace.open(spark, "approx_quantile_bins", output_dir, percents=percents)
 
     def build() -> DataFrame:
         measures = inputs.shopping_measures()

@@ -26,9 +26,13 @@ def is_action(action_type: int) -> Column:
     return F.col("action_type") == action_type
 
 
-def read_actions(spark: SparkSession, data_dir: str, *columns: str, before: date | None = None) -> DataFrame:
+def read_actions(
+    spark: SparkSession, data_dir: str, *columns: str, since: date | None = None, before: date | None = None
+) -> DataFrame:
     """The actions of known users, each once although the log redelivers some, with their ``day`` and ``columns``."""
     actions = read_table(spark, data_dir, "user_actions").where(F.col("user_id").isNotNull())
+    if since:
+        actions = actions.where(F.col("action_time") >= midnight(since))
     if before:
         actions = actions.where(F.col("action_time") < midnight(before))
     once = actions.select("action_id", "user_id", "action_time", "action_type", *columns).distinct()

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.codes import path_level
 from signalmill.functions.columns import named
 from signalmill.functions.hashing import random_below
-from signalmill.functions.numeric import finite, flag, or_else, ratio
+from signalmill.functions.numeric import finite, or_else, ratio
+from signalmill.models.multiclass import MulticlassTrees, class_counts
 from signalmill.models.trees import TreeEncoder, TreeModel, boosted_trees
-from signalmill.operators.evaluation import confusion_matrix
+from signalmill.operators.evaluation import confusion_matrix, hit_rates
 from signalmill.operators.joins import attach_tables, for_each
 from signalmill.operators.ordered import number_rows, top_k
 from signalmill.operators.skew import lookup
@@ -33,7 +34,6 @@ NEGATIVES_PER_PURCHASE = 3
 
 # A case is a user on the day from which their next purchase is predicted.
 CASE = ("user_id", "as_of")
-CATEGORY_FEATURES = ("preference", "actions", "actions_share", "purchases", "purchases_share", "idle_days", "age")
 # Training replays the prediction from this many days before the cut-off.
 REPLAY_DAYS = (15, 30, 45, 60)
 
@@ -76,7 +76,7 @@ def product_recommendations(
     Boosted trees learn to tell purchases before ``cutoff`` from random products. The work is users times featured
     products; each task keeps only its users' best rows, so the scored pairs are never shuffled.
     """
-    workspace = Workspace.open(spark, "product_recommendations", output_dir)
+    workspace = Workspace.open(spark, "product_recommendations", output_dir, cutoff=cutoff, per_category=per_category)
     users = _store_profiles(workspace, data_dir)
     catalogue = read_table(spark, data_dir, "products")
     category = or_else(path_level("category_path", 0), "missing").alias("category")
@@ -103,71 +103,77 @@ def _first_purchases(actions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return actions.where(is_action(PURCHASE) & F.col("category").isNotNull()).groupBy(*keys).agg(first.alias("bought"))
 
 
-def _category_rows(cases: DataFrame, past: DataFrame, categories: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per case and category, with what the user had done in that category before the case's day."""
+def _described_cases(cases: DataFrame, past: DataFrame, categories: Sequence[str], users: DataFrame) -> DataFrame:
+    """One row per case, with the user's profile and what they had done in each category before the case's day."""
     totals = named(
         actions=F.count("*"), purchases=F.count_if(is_action(PURCHASE)), idle_days=F.datediff("as_of", F.max("day"))
     )
-    activity = past.where(F.col("day") < F.col("as_of")).groupBy(*CASE, "category").agg(*totals)
-    rows = _with_preference(for_each(cases.join(users, "user_id", "left"), categories))
-    shares = {f"{name}_share": _share_of_case(name) for name in ("actions", "purchases")}
-    return rows.join(activity, [*CASE, "category"], "left").fillna(0, ["actions", "purchases"]).withColumns(shares)
+    earlier = past.where((F.col("day") < F.col("as_of")) & F.col("category").isNotNull())
+    entry = F.struct("category", F.struct("actions", "purchases", "idle_days"))
+    by_category = F.map_from_entries(F.collect_list(entry))
+    overall = named(activity=by_category, actions=F.sum("actions"), purchases=F.sum("purchases"))
+    activity = earlier.groupBy(*CASE, "category").agg(*totals).groupBy(*CASE).agg(*overall)
 
+    def features(number: int, category: str) -> dict[str, Column]:
+        done, liked = (F.try_element_at(name, F.lit(category)) for name in ("activity", "preferences"))
+        shares = {f"{name}_share_{number}": ratio(done[name], name, default=0) for name in ("actions", "purchases")}
+        return {f"preference_{number}": liked, f"idle_days_{number}": done["idle_days"], **shares}
 
-def _share_of_case(column: str) -> Column:
-    return ratio(column, F.sum(column).over(Window.partitionBy(*CASE)), default=0)
+    wide = {name: value for entry in enumerate(categories) for name, value in features(*entry).items()}
+    rows = cases.join(activity, list(CASE), "left").join(users, "user_id", "left")
+    return rows.withColumns(wide).drop("activity", "preferences")
 
 
-def _fit_category_model(past: DataFrame, categories: DataFrame, users: DataFrame, cutoff: date) -> TreeModel:
+def _fit_category_model(
+    past: DataFrame, categories: Sequence[str], users: DataFrame, cutoff: date, rounds: int
+) -> MulticlassTrees:
     replayed = past.withColumn("as_of", F.explode(F.lit([cutoff - timedelta(days) for days in REPLAY_DAYS])))
     cases = _first_purchases(replayed.where(F.col("day") >= F.col("as_of")), CASE)
-    rows = _category_rows(cases, replayed, categories, users)
-    examples = materialize(rows.withColumn("label", flag(F.col("category") == F.col("bought"))))
-    encoder = TreeEncoder.fit(examples, ["category", *PROFILE_LEVELS], CATEGORY_FEATURES)
-    return TreeModel.fit(examples, [*CASE, "category"], encoder, boosted_trees(trees=12, depth=3, step=0.5))
+    examples = materialize(_described_cases(cases, replayed, categories, users))
+    encoder = TreeEncoder.fit(examples, PROFILE_LEVELS, examples.drop(*CASE, "bought", *PROFILE_LEVELS).columns)
+    return MulticlassTrees.fit(examples, CASE, "bought", categories, encoder, boosted_trees(rounds, depth=2, step=0.3))
 
 
 def _report_hits(workspace: Workspace, predictions: DataFrame, later: DataFrame, choices: int) -> None:
     outcomes = predictions.join(_first_purchases(later, ["user_id"]), "user_id")
-    hit = F.col("category") == F.col("bought")
-    first = F.col("rank") == 1
-    rates = [
-        ratio(F.count_if(hit & (F.col("rank") <= depth)), F.count_if(first)).alias(f"hit_rate_{depth}")
-        for depth in range(1, choices + 1)
-    ]
-    errors = confusion_matrix(outcomes.where(first & ~hit), "bought", "category")
+    errors = confusion_matrix(outcomes.where("rank = 1 and category != bought"), "bought", "category")
     concurrently(
         workspace.spark,
-        lambda: workspace.report("hit_rates", outcomes.agg(F.count_if(first).alias("users"), *rates)),
+        lambda: workspace.report("hit_rates", hit_rates(outcomes, "bought", "category", choices)),
         lambda: workspace.report("commonest_errors", errors.orderBy(F.desc("count"), "bought", "category").limit(20)),
     )
 
 
 def next_category_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF, choices: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    choices: int = 2,
+    rounds: int = 12,
 ) -> DataFrame:
     """Predict the likeliest categories of each user's first purchase from ``cutoff`` on.
 
-    The classes share one boosted model, which rates a user and a category at a time; its scores are normalised
-    over the categories. Sharing lets a rare category profit from what the common ones teach. Reports compare
-    the predictions with the purchases that followed.
+    Every category of the catalogue gets ``rounds`` boosted trees against the rest. They see one row per user, with
+    the profile and the activity in each category. Reports compare the predictions with the purchases that followed.
     """
-    workspace = Workspace.open(spark, "next_category_model", output_dir)
+    workspace = Workspace.open(spark, "next_category_model", output_dir, cutoff=cutoff, choices=choices, rounds=rounds)
     category = path_level("category_path", 0).alias("category")
     products = read_table(spark, data_dir, "products").select("product_id", category)
-    categories = products.select("category").dropna().distinct()
+    categories = list(class_counts(products, "category"))
     users = _store_profiles(workspace, data_dir)
     actions = workspace.table(
         "actions", lambda: lookup(read_actions(spark, data_dir, "product_id"), products, ["product_id"])
     )
     past = actions.where(F.col("day") < cutoff)
-    model = workspace.model("model", TreeModel, lambda: _fit_category_model(past, categories, users, cutoff))
+    model = workspace.model(
+        "model", MulticlassTrees, lambda: _fit_category_model(past, categories, users, cutoff, rounds)
+    )
 
     def predict() -> DataFrame:
         current = past.withColumn("as_of", F.lit(cutoff))
-        rows = _category_rows(current.select(*CASE).distinct(), current, categories, users)
-        scored = model.score(rows, "prob").withColumn("prob", _share_of_case("prob"))
-        return top_k(scored, CASE, [F.desc("prob"), "category"], choices).select("user_id", "rank", "category", "prob")
+        cases = _described_cases(current.select(*CASE).distinct(), current, list(model.members), users)
+        return model.ranked(cases, ["user_id"], "category", choices)
 
     predictions = workspace.table("predictions", predict)
     _report_hits(workspace, predictions, actions.where(F.col("day") >= cutoff), choices)

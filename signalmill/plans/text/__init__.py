@@ -1,5 +1,6 @@
 """Reviews and product texts: corpora, term weights, topics and text models."""
 
+from signalmill.plans.text.categories import product_category_trees
 from signalmill.plans.text.corpora import (
     category_labelled_corpus,
     clean_token_corpus,
@@ -18,6 +19,7 @@ __all__ = [
     "listing_ngram_features",
     "listing_price_model",
     "listing_price_stack",
+    "product_category_trees",
     "review_phrases",
     "review_record_scan",
     "review_tagged_corpus",

@@ -11,21 +11,22 @@ from signalmill.functions.hashing import random_below
 from signalmill.functions.numeric import clip, finite
 from signalmill.models.ensembles import FoldModels, refitted_scores
 from signalmill.models.training import SEED, Predictor, training_set
-from signalmill.models.trees import MAX_BINS, TreeEncoder, TreeModel, random_forest
+from signalmill.models.trees import TreeEncoder, TreeModel, random_forest
 from signalmill.operators.cleaning import tidy_text
-from signalmill.operators.encoding import Dictionary, hashed_entries, level_tokens, with_sparse_vectors
+from signalmill.operators.encoding import Dictionary, as_token_fields, token_counts, with_sparse_vectors
 from signalmill.operators.evaluation import regression_metrics
 from signalmill.operators.reshape import level_counts
 from signalmill.plans.text.term_features import LISTING_FIELDS, with_listing_terms
 from signalmill.runtime import concurrently, spread
+from signalmill.sources.storage import materialize
 from signalmill.sources.tables import read_table
 from signalmill.sources.workspace import Workspace
 
 # How many of the commonest brands, and category names per level, the price model tells apart.
 LEVEL_LIMITS = {"brand": 4560, "category_1": 1290, "category_2": 1290, "category_3": 1290}
 ATTRIBUTES = (*[f"{name}_code" for name in LEVEL_LIMITS], "item_condition", "shipping")
-TEXT_BUCKETS = 2**16
-ATTRIBUTE_BUCKETS = 2**14
+# Enough bins for the trees to group all of those levels freely, beside "missing" and unseen ones.
+TREE_BINS = max(LEVEL_LIMITS.values()) + 2
 LINEAR_SHARE = 0.75
 
 
@@ -58,68 +59,89 @@ def _store_prices(workspace: Workspace, scored: DataFrame, log_price: Column) ->
     return prices.drop("price")
 
 
-def _text_vectors(listings: DataFrame) -> DataFrame:
+def _text_vectors(workspace: Workspace, listings: DataFrame, min_count: int) -> DataFrame:
     """Sparse ``features``: indicators of the attributes, and a unit-length bag of terms for each text field."""
-    bags = [
-        hashed_entries(field, block, TEXT_BUCKETS, unit_length=True) for block, field in enumerate(LISTING_FIELDS, 1)
-    ]
-    entries = F.concat(hashed_entries(level_tokens(ATTRIBUTES), 0, TEXT_BUCKETS), *bags).alias("entries")
-    rows = with_listing_terms(listings).select("product_id", "split", "price", "label", *ATTRIBUTES, entries)
-    return with_sparse_vectors(rows, "entries", (1 + len(bags)) * TEXT_BUCKETS)
+    fields = as_token_fields(ATTRIBUTES) | {field: field for field in LISTING_FIELDS}
+    tokens = materialize(token_counts(with_listing_terms(listings), ["product_id", "split"], fields))
+    known = tokens.where("split = 'train'")
+    terms = workspace.model("terms", Dictionary, lambda: Dictionary.of_tokens(known, list(fields), min_count))
+    rows = listings.select("product_id", "split", "price", "label", *ATTRIBUTES)
+    rows = rows.join(terms.multi_hot(tokens, "product_id", 1 / F.sqrt("distinct")), "product_id", "left")
+    return with_sparse_vectors(rows.withColumn("entries", F.coalesce("entries", F.array())), "entries", terms.width)
 
 
-def _fit_ridge(train: DataFrame) -> Predictor:
+def _fit_ridge(train: DataFrame, max_steps: int) -> Predictor:
     with training_set(train, ["product_id"]) as training:
         penalty = 2 / max(training.count(), 1)
-        ridge = LinearRegression(regParam=penalty, standardization=False, maxIter=40, solver="l-bfgs")
+        ridge = LinearRegression(regParam=penalty, standardization=False, maxIter=max_steps, tol=1e-5, solver="l-bfgs")
         return Predictor.fit(ridge, training, if_empty=0.0)
 
 
-def _fit_trees(train: DataFrame) -> TreeModel:
-    booster = GBTRegressor(maxIter=8, maxDepth=4, stepSize=0.25, minInstancesPerNode=5, maxBins=MAX_BINS, seed=SEED)
-    return TreeModel.fit(train, ["product_id"], TreeEncoder.fit(train, ATTRIBUTES, [], min_count=3), booster)
+def _fit_trees(train: DataFrame, trees: int) -> TreeModel:
+    booster = GBTRegressor(
+        maxIter=trees, maxDepth=4, stepSize=0.25, minInstancesPerNode=5, maxBins=TREE_BINS, seed=SEED
+    )
+    return TreeModel.fit(train, ["product_id"], TreeEncoder.fit(train, ATTRIBUTES, [], TREE_BINS), booster)
 
 
-def listing_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def listing_price_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = 8,
+    max_steps: int = 200,
+    min_count: int = 1,
+) -> DataFrame:
     """Suggest a price for every product, from a ridge regression on its text and boosted trees on its attributes.
 
     Both learn the logarithm of the price, so that errors count relative to it. Every twentieth priced product is
-    kept for validation, and those without a real price form the test set.
+    kept for validation, and those without a real price form the test set. Every word and word pair of ``min_count``
+    training products has a weight of its own, and the regression runs until it converges or for ``max_steps``.
     """
-    workspace = Workspace.open(spark, "listing_price_model", output_dir)
-    listings = _text_vectors(_listings(workspace, data_dir))
+    workspace = Workspace.open(
+        spark, "listing_price_model", output_dir, trees=trees, max_steps=max_steps, min_count=min_count
+    )
+    listings = _text_vectors(workspace, _listings(workspace, data_dir), min_count)
     train = listings.where("split = 'train'")
-    linear, trees = concurrently(
+    linear, boosted = concurrently(
         spark,
-        lambda: workspace.model("linear", Predictor, lambda: _fit_ridge(train)),
-        lambda: workspace.model("trees", TreeModel, lambda: _fit_trees(train.drop("features"))),
+        lambda: workspace.model("linear", Predictor, lambda: _fit_ridge(train, max_steps)),
+        lambda: workspace.model("trees", TreeModel, lambda: _fit_trees(train.drop("features"), trees)),
     )
-    scored = trees.score(linear.score(listings, "by_text").drop("features"), "by_attributes")
+    scored = boosted.score(linear.score(listings, "by_text").drop("features"), "by_attributes")
     blend = LINEAR_SHARE * F.col("by_text") + (1 - LINEAR_SHARE) * F.col("by_attributes")
     return _store_prices(workspace, scored, blend)
 
 
 def listing_price_stack(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 3, refit: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folds: int = 3,
+    refit: bool = False,
+    trees: int = 12,
+    max_steps: int = 100,
 ) -> DataFrame:
     """Suggest prices from attributes alone, by stacking an elastic net, a Huber regression and a forest.
 
     A linear model weighs their out-of-fold predictions. Products outside training get the mean of the fold models
     or, with ``refit``, models fitted anew on all of training. The splits are those of :func:`listing_price_model`.
     """
-    workspace = Workspace.open(spark, "listing_price_stack", output_dir)
+    workspace = Workspace.open(
+        spark, "listing_price_stack", output_dir, folds=folds, refit=refit, trees=trees, max_steps=max_steps
+    )
     listings = _listings(workspace, data_dir)
     is_train = F.col("split") == "train"
-    entries = hashed_entries(level_tokens(ATTRIBUTES), 0, ATTRIBUTE_BUCKETS)
-    fold = random_below(folds, "price folds", "product_id")
-    rows = listings.select("product_id", "split", "price", "label", *ATTRIBUTES, *named(fold=fold, entries=entries))
-    sparse = with_sparse_vectors(rows, "entries", ATTRIBUTE_BUCKETS)
-    coded = TreeEncoder.fit(sparse.where(is_train), ATTRIBUTES, [], min_count=3).transform(sparse.drop("features"))
+    levels = Dictionary.by_frequency(listings.where(is_train), ATTRIBUTES)
+    extras = named(fold=random_below(folds, "price folds", "product_id"), entries=levels.one_hot())
+    rows = levels.encode(listings).select("product_id", "split", "price", "label", *ATTRIBUTES, *extras)
+    sparse = with_sparse_vectors(rows, "entries", levels.width)
+    coded = materialize(TreeEncoder([], levels, TREE_BINS).transform(sparse.drop("features")))
     linear = {
-        "elastic_net": LinearRegression(regParam=0.01, elasticNetParam=0.5, maxIter=12),
-        "huber": LinearRegression(regParam=0.01, loss="huber", maxIter=20),
+        "elastic_net": LinearRegression(regParam=0.01, elasticNetParam=0.5, maxIter=max_steps, tol=1e-4),
+        "huber": LinearRegression(regParam=0.01, loss="huber", maxIter=max_steps, tol=1e-4),
     }
-    trees = {"forest": random_forest(trees=12, depth=6, min_leaf=2)}
+    forest = {"forest": random_forest(trees, depth=6, min_leaf=2, maxBins=TREE_BINS)}
 
     def first_level(encoded: DataFrame, estimators: dict) -> DataFrame:
         train = encoded.where(is_train)
@@ -131,11 +153,11 @@ def listing_price_stack(
 
     def build() -> DataFrame:
         by_linear, by_trees = concurrently(
-            spark, lambda: first_level(sparse, linear), lambda: first_level(coded, trees)
+            spark, lambda: first_level(sparse, linear), lambda: first_level(coded, forest)
         )
-        return by_linear.join(by_trees.select("product_id", *trees), "product_id")
+        return by_linear.join(by_trees.select("product_id", *forest), "product_id")
 
-    base = workspace.table("out_of_fold", build).withColumn("features", array_to_vector(F.array(*linear, *trees)))
+    base = workspace.table("out_of_fold", build).withColumn("features", array_to_vector(F.array(*linear, *forest)))
 
     def fit() -> Predictor:
         with training_set(base.where(is_train), ["product_id"]) as training:

@@ -40,9 +40,14 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys)
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a side of a join."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
