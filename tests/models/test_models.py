@@ -1,26 +1,34 @@
 """Model building blocks on planted signals and degenerate training sets."""
 
 import math
+import re
+from collections import Counter
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import FMRegressor
 from pyspark.sql import functions as F
 
 from signalmill.models import ensembles
 from signalmill.models.embeddings import learn_vectors, mean_vectors
 from signalmill.models.factorization import factorize_ratings, factorize_towards_priors
-from signalmill.models.logit import IndicatorLogit, StepwiseLogit
+from signalmill.models.logit import StepwiseLogit, fit_grouped_logit
+from signalmill.models.machines import fit_machine
+from signalmill.models.multiclass import MulticlassTrees
 from signalmill.models.stages import Stage
-from signalmill.models.topics import TermSlots
+from signalmill.models.topics import TermSlots, fit_topics
 from signalmill.models.training import Predictor, training_set
-from signalmill.models.trees import TreeEncoder, TreeModel, boosted_trees, random_forest
+from signalmill.models.trees import TreeEncoder, TreeModel, boosted_trees, decision_tree, random_forest
 from signalmill.operators.cleaning import Imputer
 from signalmill.operators.correlation import CorrelationMatrix
+from signalmill.operators.encoding import tally, with_sparse_vectors
+from signalmill.operators.sampling import ClassBalance
 from signalmill.operators.weighting import Vocabulary
-from tests.support import assert_same_rows, auc, fit_logit, rows_of
+from tests.support import as_if_large, assert_same_rows, auc, fit_logit, plan_of, rows_of
 
 
 @pytest.fixture
@@ -47,6 +55,25 @@ def test_trees_are_repeatable_survive_saving_and_accept_odd_rows(planted, table,
     assert all(0 <= row.prob <= 1 for row in first.score(odd, "prob").collect())
 
 
+def test_trees_find_a_signal_in_the_200th_commonest_level(spark):
+    rows = spark.range(300).selectExpr("id as shop", "explode(sequence(id, 330)) as n", "int(id = 199) as label")
+    encoder = TreeEncoder.fit(rows, ["shop"], [])
+    assert encoder.transform(rows).select("features").distinct().count() == 300
+    model = TreeModel.fit(rows, ["shop", "n"], encoder, decision_tree(depth=2))
+    assert model.score(rows, "prob").where("prob != label").isEmpty()
+    assert model.importances() == {"shop": pytest.approx(1)}
+
+
+def test_multiclass_trees_rank_all_classes_even_with_more_levels_than_rows(table, tmp_path):
+    rows = table("id int, shop int, kind string", [(n, n, "abc"[n // 4]) for n in range(12)])
+    booster = boosted_trees(3, 2, 0.5, min_leaf=1)
+    MulticlassTrees.fit(rows, ["id"], "kind", "abcyz", TreeEncoder.fit(rows, ["shop"], []), booster).save(str(tmp_path))
+    ranked = MulticlassTrees.load(str(tmp_path)).ranked(rows, ["id", "kind"], "guess").toPandas()
+    assert np.allclose(ranked.groupby("id").prob.sum(), 1) and ranked.query("rank == 1").eval("guess == kind").all()
+    unseen = ranked.query("rank > 3")[["rank", "guess", "prob"]]
+    assert set(unseen.itertuples(index=False)) == {(4, "y", 0), (5, "z", 0)}
+
+
 def test_transformations_work_as_pipeline_stages(planted, tmp_path):
     stages = [
         Stage(lambda rows: Imputer.fit(rows, mean=["amount"])),
@@ -61,19 +88,30 @@ def test_transformations_work_as_pipeline_stages(planted, tmp_path):
 
 
 def test_one_class_gives_a_constant(planted, tmp_path):
-    rows = TreeEncoder({}, ["amount"]).transform(planted)
+    rows = TreeEncoder(["amount"]).transform(planted)
     Predictor.fit(boosted_trees(2, 2, 0.5), rows.where("label = 1")).save(str(tmp_path / "model"))
     assert Predictor.load(str(tmp_path / "model")).score(rows, "prob").first().prob == 1
     assert Predictor.fit(boosted_trees(2, 2, 0.5), rows.limit(0)) == Predictor(None, 0.5)
 
 
-def test_many_members_are_averaged_in_steps(table):
-    members = [Predictor(None, float(n)) for n in range(41)]
-    assert ensembles.mean_score(members, table("id int", [(1,)]), "mean").first().mean == 20
+def test_each_bag_reads_only_its_shard_and_the_positives(planted, monkeypatch):
+    rows, bags = TreeEncoder(["amount"]).transform(planted), []
+
+    def record(_, bag):
+        assert re.search(r"PartitionFilters: \[shard#\w+ IN \(-1,\d\)", plan_of(bag))
+        ids = [row.id for row in bag.collect()]
+        bags.append(ids)
+        return Predictor(None, float(len(ids)))
+
+    monkeypatch.setattr(Predictor, "fit", record)
+    monkeypatch.setattr(ensembles, "_BAGS_PER_PASS", 2)
+    scores = ensembles.balanced_bag_scores(rows, ClassBalance.of(rows, "label"), rows, "id", random_forest(1, 1), 3)
+    assert Counter(chain(*bags)) == {row.id: 3 if row.label else 1 for row in planted.collect()}
+    assert_same_rows(scores, [(n, sum(map(len, bags)) / 3) for n in range(2000)])
 
 
 def test_extra_columns_reach_the_leaf_model(planted):
-    rows = TreeEncoder({}, ["amount"]).transform(planted.withColumn("hint", F.col("label") * 1.0))
+    rows = TreeEncoder(["amount"]).transform(planted.withColumn("hint", F.col("label") * 1.0))
     with training_set(rows, ["id"]) as training:
         fit_head = partial(Predictor.fit, LogisticRegression(maxIter=5))
         model = ensembles.LeafModel.fit(training, ["id"], boosted_trees(2, 1, 0.5), fit_head, extra=["hint"])
@@ -93,13 +131,13 @@ def test_random_search_draws_from_the_grid():
     assert drawn == ensembles.search_settings([[2, 3], [10, 20, 40]], limit=4)
 
 
-@pytest.mark.parametrize("max_newton_groups", [0, 100])
-def test_both_solvers_of_the_indicator_logit_find_the_optimum(table, max_newton_groups):
+def test_the_grouped_logit_finds_the_optimum(table):
     groups = [([0, 3], 1, 4), ([0, 3], 0, 90), ([1, 3], 0, 2), ([2], 1, 7), ([2], 0, 5), ([], 0, 1)]
-    model = IndicatorLogit.fit(table("indices array<int>, label int, count bigint", groups), 4, max_newton_groups)
+    counted = table("indices array<int>, label int, count bigint", groups).withColumn("entries", tally("indices"))
+    model = fit_grouped_logit(with_sparse_vectors(counted, "entries", 4), ["indices", "label"]).model
     rows = [([index in indices for index in range(4)], label) for indices, label, count in groups for _ in range(count)]
     expected, _ = fit_logit(*map(np.array, zip(*rows)), ridge=1)
-    assert [*model.weights, model.intercept] == pytest.approx(expected, abs=1e-5)
+    assert [*model.coefficients, model.intercept] == pytest.approx(expected, abs=1e-5)
 
 
 @pytest.mark.parametrize(
@@ -136,20 +174,36 @@ def test_tokens_that_share_company_lie_close(table):
     assert_same_rows(mean_vectors(texts, "id", "tokens", vectors, 4), expected, tolerance=1e-6)
 
 
-def test_terms_beyond_the_model_width_share_slots(table):
+def test_every_term_has_a_slot_or_the_model_is_refused(table):
     documents = table("id int, words array<string>", [(1, list("aabcdefg")), (2, ["a"]), (3, [])])
-    slots = TermSlots.of(Vocabulary.fit(documents, "words"), max_slots=4)
+    vocabulary = Vocabulary.fit(documents, "words")
+    slots = TermSlots.of(vocabulary)
     bags = {row.id: row for row in slots.bags(slots.tokens(documents, ["id"], "words"), ["id"]).collect()}
-    assert (slots.width, sorted(bags), bags[1].terms) == (4, [1, 2], 7)
-    assert bags[1].features.toArray().tolist() == [2, 1, 3, 2]
+    assert (slots.width, sorted(bags), bags[1].terms) == (7, [1, 2], 7)
+    assert bags[1].features.toArray().tolist() == [2, 1, 1, 1, 1, 1, 1]
+    with pytest.raises(ValueError, match="at most 4 terms"):
+        TermSlots.of(vocabulary, max_terms=4)
+
+
+def test_every_row_of_a_large_table_enters_the_fit(spark):
+    count = 25_000
+    rows = spark.range(count).select("id", (1.0 + F.col("id") % 2).alias("label"), tally(F.array("id")).alias("own"))
+    with training_set(with_sparse_vectors(rows, "own", count + 1), ["id"], 4000) as training:
+        weights = fit_machine(FMRegressor, training, factors=1, step=0.1, steps=1).model.linear.toArray()
+        masses = fit_topics(training, 2).topicsMatrix().toArray().sum(axis=1)
+    # Each row has a feature of its own, and the last feature belongs to no row.
+    assert (weights[:-1] > 0).all() and weights[-1] == 0
+    assert (masses[:-1] > masses[-1] + 1e-3).all()
 
 
-def test_tastes_are_learned_when_busy_ids_are_split(table):
-    pairs = [(user, item, 3.0 + (-1) ** (user + item)) for user in range(60) for item in range(20)]
+def test_busy_ids_get_the_factors_of_the_unsplit_solution(spark, table):
+    pairs = [(user, item, 3.0 + (-1) ** (user + item)) for user in range(60) for item in range(8)]
     ratings = table("user bigint, item bigint, rating double", pairs)
-    model = factorize_ratings(ratings, 4, penalty=0.01, max_ratings_per_id=25)
-    assert model.items.count() == 20
-    assert all(row.score == pytest.approx(row.rating, abs=0.1) for row in model.predict(ratings, "score").collect())
+    whole = factorize_ratings(ratings, 4, penalty=0.01, sweeps=2)
+    with as_if_large(spark):
+        split = factorize_ratings(ratings, 4, penalty=0.01, sweeps=2)
+    assert np.allclose(*[[vector for _, vector in sorted(rows_of(model.items))] for model in (whole, split)])
+    assert all(row.score == pytest.approx(row.rating, abs=0.1) for row in split.predict(ratings, "score").collect())
 
 
 def test_the_reported_factorisation_error_is_the_objective(table):
@@ -158,8 +212,8 @@ def test_the_reported_factorisation_error_is_the_objective(table):
     seen[:, 0], seen[:, 8] = True, False
     pairs = table("user bigint, item bigint", zip(*seen.nonzero()))
     mixes = table("id bigint, vector array<double>", enumerate(priors.tolist()))
-    model = factorize_towards_priors(pairs, mixes, 3, sweeps=2)
+    model = factorize_towards_priors(pairs, mixes, 3, max_sweeps=3)
     users, items = (np.array([vector for _, vector in sorted(rows_of(side))]) for side in (model.users, model.items))
     objective = (np.where(seen, 1, 0.01) * (seen - users @ items.T) ** 2).sum()
     objective += 0.01 * ((users**2).sum() + ((items - priors) ** 2).sum())
-    assert model.errors[0] > model.errors[1] == pytest.approx(objective)
+    assert model.errors[0] > model.errors[-1] == pytest.approx(objective)

@@ -16,7 +16,8 @@ from signalmill.operators.joins import for_each, range_lookup
 from signalmill.operators.profiling import drop_uninformative
 from signalmill.operators.reshape import level_counts
 from signalmill.operators.woe import OTHER_LEVELS, WoeEncoder, level_layout, numeric_layout
-from tests.support import assert_same_rows, rows_of
+from signalmill.operators.reshape import widen_map
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def test_the_narrowest_range_wins(table, at_scale):
@@ -97,18 +98,34 @@ def test_ordinal_scales_are_recognised(table):
     assert rows_of(rows.select(encoding.ordinal_rank("size", scales["size"]))) == [(1,), (3,)]
 
 
-@pytest.mark.parametrize("broadcast_levels", [0, 100])
-def test_a_dictionary_survives_saving_and_can_be_reversed(table, tmp_path, monkeypatch, at_scale, broadcast_levels):
-    monkeypatch.setattr(encoding, "BROADCAST_LEVELS", broadcast_levels)
+@pytest.mark.parametrize("threshold", [0, 1000])
+def test_a_dictionary_survives_saving_and_can_be_reversed(table, tmp_path, monkeypatch, at_scale, threshold):
+    monkeypatch.setattr(encoding, "broadcast_threshold", lambda _: threshold)
     Dictionary.fit(table("n int, s string", [(10, "b"), (9, "a"), (None, "b")]), ["n", "s"]).save(
         str(tmp_path / "levels")
     )
     dictionary = Dictionary.load(str(tmp_path / "levels"))
     encoded = dictionary.encode(table("n int, s string", [(10, "a"), (None, "new")] * 10), unseen=0)
+    assert ("BroadcastHashJoin" in plan_of(encoded)) == bool(threshold)
     assert_same_rows(encoded.select("n_code", "s_code", dictionary.indices()), [(3, 1, [3, 4]), (1, 0, [1])] * 10)
     assert_same_rows(dictionary.decode(encoded.drop("n", "s")).select("n", "s"), [("10", "a"), (None, None)] * 10)
 
 
+def test_distinct_tokens_get_distinct_slots(table):
+    rows = table("id int, a array<string>, b array<int>", [(1, ["x", "7", None, "x"], [7]), (2, None, range(9000))])
+    tokens = encoding.token_counts(rows, ["id"], {"a": "a", "b": "b"})
+    dictionary = Dictionary.of_tokens(tokens, ["a", "b"])
+    entries = dict(dictionary.multi_hot(tokens, "id", "occurrences").collect())
+    assert entries[1][:2] == [(0, 1), (1, 2)] and entries[2] == [(index, 1) for index in range(2, 9002)]
+    with pytest.raises(ValueError, match="9002 features"):
+        encoding.with_sparse_vectors(rows, "a", dictionary.width, max_width=9000)
+
+
+def test_every_key_of_a_map_becomes_a_column(spark):
+    wide = widen_map(spark.range(600).selectExpr("id", "map('k' || id, id) as found"), "found")
+    assert sorted(wide.columns) == sorted(["id", *(f"k{n}" for n in range(600))])
+
+
 def test_rare_levels_are_left_out(table):
     rows = table("s string", zip("ccbbaaad"))
     assert_same_rows(

@@ -1,20 +1,31 @@
 """Ad jobs that SQL cannot state, and what the ad jobs store."""
 
+import re
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from signalmill.functions.hashing import random_choice
+from signalmill.models.trees import TreeModel
+from signalmill.operators import ordered
 from signalmill.plans import ads
+from signalmill.plans.ads.conversion_models import SPLIT_CHANCES
+from signalmill.sources.storage import materialize
 from tests.support import (
     assert_same_rows,
     auc,
     fit_logit,
     log_loss,
+    plan_of,
     query,
     read_csv_export,
     read_lines,
     read_report,
     rows_of,
+    side_by_side,
+    unaffected,
     variant,
 )
 
@@ -99,6 +110,33 @@ def test_the_full_matrix_keeps_every_click_and_looks_only_at_earlier_labels(spar
             assert rate == pytest.approx((earlier.label[same].sum() + 0.25) / (same.sum() + 0.5))
 
 
+def test_a_hot_user_costs_one_more_scan_of_the_log(spark, rough, at_scale, monkeypatch):
+    plans = []
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(ordered, "materialize", record)
+    plans.append(plan_of(ads.neighbour_click_features(spark, rough)))
+    log_scans = [line for plan in plans for line in plan.splitlines() if re.search(r"FileScan.*click_time", line)]
+    assert len(plans) > 1 and sum("_slice" not in line for line in log_scans) == 2
+
+
+def test_splits_are_exact_in_each_label_and_follow_only_the_seed(spark, rough, tmp_path):
+    splits = ads.label_stratified_split(spark, rough, str(tmp_path / "out"))
+    expected = {}
+    for label, count in query(rough, "SELECT label, count(*) FROM ad_clicks WHERE label IN (0, 1) GROUP BY 1").values:
+        test = 3 * count // 10
+        valid = (count - test) // 5
+        expected |= {("test", label): test, ("valid", label): valid, ("train", label): count - test - valid}
+    assert splits.toPandas().value_counts(["split", "label"]).to_dict() == expected
+    assert {(row["split"], row["label"]): row["clicks"] for row in read_report(tmp_path / "out", "sizes")} == expected
+    backwards = variant(rough, tmp_path / "in", ad_clicks="FROM ad_clicks WHERE label IN (0, 1) ORDER BY click_id DESC")
+    assert_same_rows(splits, ads.label_stratified_split(spark, backwards))
+    assert set(rows_of(splits)) != set(rows_of(ads.label_stratified_split(spark, rough, seed=1)))
+
+
 def test_exported_lines_are_in_click_order(spark, rough, tmp_path):
     lines = ads.conversion_field_export(spark, rough, str(tmp_path)).toPandas().sort_values("click_id")
     for split in ("train", "test"):
@@ -168,7 +206,8 @@ def test_logistic_scores_are_those_of_the_exact_optimum(spark, rough, tmp_path):
     indicators = pd.get_dummies(clicks[fields].astype("category")).to_numpy(float)
     weights, _ = fit_logit(indicators[train], clicks.label[train].to_numpy(), ridge=1)
     expected = 1 / (1 + np.exp(-indicators[test] @ weights[:-1] - weights[-1]))
-    assert_same_rows(ads.conversion_logistic_scores(spark, rough, str(tmp_path)), zip(clicks.click_id[test], expected))
+    scores = ads.conversion_logistic_scores(spark, rough, str(tmp_path))
+    assert_same_rows(scores, zip(clicks.click_id[test], expected), tolerance=1e-5)
     assert read_csv_export(tmp_path / "submission").click_id.tolist() == clicks.click_id[test].tolist()
 
 
@@ -184,35 +223,52 @@ def test_boosted_scores_beat_the_constant_and_a_rerun_needs_no_input(spark, data
 
 
 def test_stacking_learns_and_base_scores_ignore_their_own_fold(spark, data, tmp_path):
-    scores = ads.conversion_stacked_scores(spark, data, folds=2)
+    flipped = variant(data, tmp_path, ad_clicks=FLIPPED.format("click_id % 5 = 0 OR click_time >= 30000000"))
+    scores, altered = side_by_side(spark, ads.conversion_stacked_scores, data, flipped)
     valid = on_day_30(data, scores)
     assert all(auc(valid.label, valid[score]) > 0.65 for score in ("base_a", "base_b", "prob"))
     assert valid.fold.isna().all()
-    flipped = variant(data, tmp_path, ad_clicks=FLIPPED.format("click_id % 2 = 0 OR click_time >= 30000000"))
-    assert_same_rows(
-        *[
-            rows.where("fold = 0").drop("prob")
-            for rows in (scores, ads.conversion_stacked_scores(spark, flipped, folds=2))
-        ]
-    )
+    assert_same_rows(*[rows.where("fold = 0").drop("prob") for rows in (scores, altered)])
 
 
-def test_balanced_bagging_ranks_conversions(spark, data):
-    valid = on_day_30(data, ads.conversion_balanced_bagging(spark, data))
+def test_balanced_bagging_ranks_conversions_without_late_labels(spark, data, tmp_path):
+    scores = unaffected(spark, ads.conversion_balanced_bagging, data, tmp_path, ad_clicks=LATE_LABELS_FLIPPED)
+    valid = on_day_30(data, scores)
     shards = query(data, "SELECT sum(1 - label) // sum(label) FROM ad_clicks WHERE click_time < 30000000").iloc[0, 0]
     assert auc(valid.label, valid.prob) > 0.65 and (valid.shards == shards).all()
 
 
-@pytest.mark.parametrize("job", [ads.conversion_leaf_logistic, ads.conversion_leaf_factorization])
-def test_leaves_decide_the_score(spark, data, job):
-    valid = on_day_30(data, job(spark, data, trees=6))
-    assert auc(valid.label, valid.prob) > 0.65 and (valid.leaves.map(len) == 6).all()
+@pytest.mark.parametrize(
+    ("job", "trees"), [(ads.conversion_leaf_logistic, 30), (ads.conversion_leaf_factorization, 12)]
+)
+def test_leaves_decide_the_score_and_late_labels_do_not(spark, data, tmp_path, job, trees):
+    valid = on_day_30(data, unaffected(spark, job, data, tmp_path, ad_clicks=LATE_LABELS_FLIPPED))
+    assert auc(valid.label, valid.prob) > 0.65 and (valid.leaves.map(len) == trees).all()
     assert (valid.groupby(valid.leaves.map(tuple))[["tree_prob", "prob"]].nunique() == 1).all(axis=None)
 
 
+def test_the_random_search_resumes_and_picks_the_best_trial(spark, data, tmp_path):
+    output = str(tmp_path / "out")
+    one_trial = partial(ads.conversion_random_search, trials=1)
+    first = unaffected(spark, one_trial, data, tmp_path, ["auc", "label"], ad_clicks=LATE_LABELS_FLIPPED)
+    search = ads.conversion_random_search(spark, data, output)
+    assert_same_rows(first.drop("best"), search.where("trial = 1").drop("best"))
+    rows = search.toPandas()
+    trials = rows.drop(columns=["click_id", "label", "prob"]).drop_duplicates().set_index("trial").sort_index()
+    assert trials.index.tolist() == list(range(1, 11)) and trials.learning_rate.is_unique
+    assert trials.eval("3 <= max_depth <= 6 and 0.01 <= learning_rate <= 0.3 and 0.5 <= row_share <= 1").all()
+    assert np.allclose(trials.auc, [auc(own.label, own.prob) for _, own in rows.groupby("trial")])
+    assert trials.index[trials.best].tolist() == [trials.auc.idxmax()] and trials.auc.max() > 0.65
+    assert TreeModel.load(f"{output}/best/trial={trials.auc.idxmax()}").predictor.model.getNumTrees == 10
+
+
 def test_the_hashed_model_takes_the_penalty_that_validates_best(spark, data, tmp_path):
-    scores = ads.hashed_click_model(spark, data, str(tmp_path)).toPandas()
+    is_test = random_choice(SPLIT_CHANCES, "click split", "click_id") == "test"
+    tested = [row.click_id for row in spark.read.parquet(f"{data}/ad_clicks.parquet").where(is_test).collect()]
+    flipped = FLIPPED.format(f"click_id IN {tuple(tested)}")
+    scores = unaffected(spark, ads.hashed_click_model, data, tmp_path, ["label"], ad_clicks=flipped).toPandas()
     train, test = scores[scores.split == "train"], scores[scores.split == "test"]
     assert len(train) / len(scores) == pytest.approx(0.8, abs=0.01)
-    assert set(scores.penalty) == {min(read_report(tmp_path, "validation"), key=lambda row: row["log_loss"])["penalty"]}
+    losses = read_report(tmp_path / "out", "validation")
+    assert set(scores.penalty) == {min(losses, key=lambda row: row["log_loss"])["penalty"]}
     assert log_loss(test.label, test.prob) < log_loss(test.label, train.label.mean())

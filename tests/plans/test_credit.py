@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from signalmill.plans import credit
+from signalmill.plans.credit.default_models import TRIALS
 from signalmill.plans.credit.inputs import BUREAU, NUMERIC_FEATURES, POINT
 from signalmill.plans.credit.scorecard import score_new_loans
 from tests.support import assert_same_rows, auc, fit_logit, query, read_lines, read_report, variant
@@ -199,13 +200,11 @@ def test_the_scorecard_predicts_explains_itself_and_resumes(spark, data, tmp_pat
 
 
 def test_a_search_keeps_its_finished_trials(spark, data, tmp_path):
-    credit.loan_default_search(spark, data, str(tmp_path), trials=[(1, 1, 0.3)], folds=3)
+    credit.loan_default_search(spark, data, str(tmp_path), trials=TRIALS[-1:])
     stored = set((tmp_path / "trials").rglob("*.parquet"))
-    trials = (
-        credit.loan_default_search(spark, data, str(tmp_path), trials=[(1, 1, 0.3), (2, 6, 0.3)], folds=3).toPandas()
-    )
-    assert stored < set((tmp_path / "trials").rglob("*.parquet"))
-    assert trials.best.tolist() == [False, True] and 0.62 < trials.mean_auc.max() < 0.9
+    trials = credit.loan_default_search(spark, data, str(tmp_path)).toPandas()
+    assert stored < set((tmp_path / "trials").rglob("*.parquet")) and len(trials) == len(TRIALS)
+    assert trials.index[trials.best].tolist() == [trials.mean_auc.idxmax()] and 0.62 < trials.mean_auc.max() < 0.9
     assert trials.positive_weight[0] == pytest.approx(1 / training(data).target.mean() - 1)
 
 

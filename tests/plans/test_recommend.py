@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from signalmill.plans import recommend
-from tests.support import assert_same_rows, connect, query, ranks_follow, read_report
+from tests.support import assert_same_rows, connect, query, ranks_follow, read_report, unaffected
 
 
 def categories(data: str) -> pd.Series:
@@ -86,14 +86,16 @@ def test_approximate_neighbours_are_mostly_true_ones(spark, data):
 
 
 def test_rating_factors_predict_and_recommend_only_unrated_products(spark, data, tmp_path):
-    held_out = recommend.rating_factorization(spark, data, str(tmp_path)).toPandas()
-    train, warm = pd.read_parquet(tmp_path / "ratings").query("not held_out"), held_out[~held_out.cold]
+    mirrored = "SELECT * REPLACE (if(review_id % 5 = 0, 6 - rating, rating) AS rating) FROM reviews"
+    predictions = unaffected(spark, recommend.rating_factorization, data, tmp_path, ["rating"], reviews=mirrored)
+    held_out, output = predictions.toPandas(), tmp_path / "out"
+    train, warm = pd.read_parquet(output / "ratings").query("not held_out"), held_out[~held_out.cold]
     assert np.linalg.norm(warm.rating - warm.predicted) < 0.85 * np.linalg.norm(warm.rating - train.rating.mean())
     assert np.allclose(held_out.predicted[held_out.cold], train.rating.mean())
-    users, items = (pd.read_parquet(tmp_path / "factors" / side).set_index("id").vector for side in ("users", "items"))
+    users, items = (pd.read_parquet(output / "factors" / side).set_index("id").vector for side in ("users", "items"))
     assert users.map(len).eq(30).all()
     assert np.allclose(warm.predicted, [users[user] @ items[item] for user, item in zip(warm.user_id, warm.product_id)])
-    offers = pd.read_parquet(tmp_path / "recommendations")
+    offers = pd.read_parquet(output / "recommendations")
     assert len(offers) == 10 * len(users) and set(zip(offers.user_id, offers.product_id)).isdisjoint(
         zip(train.user, train.item)
     )
@@ -108,8 +110,24 @@ def test_topic_recommendations_are_acted_on_later(spark, data, tmp_path):
     offers = recommend.topic_recommender(spark, data, str(tmp_path)).toPandas()
     assert ranks_follow(offers, ["user_id"], "score", "product_id")
     errors = [row["error"] for row in sorted(read_report(tmp_path, "errors"), key=lambda row: row["sweep"])]
-    assert errors == pytest.approx(sorted(errors, reverse=True))
+    assert errors == pytest.approx(sorted(errors, reverse=True)) and errors[-2] - errors[-1] <= 1e-3 * errors[-1]
     actions = query(data, "SELECT user_id, product_id, action_time >= '2024-03-31' AS later FROM user_actions").dropna()
     followed = offers.merge(actions)
     assert followed.later.all()
     assert followed.user_id.nunique() > 0.25 * len(set(offers.user_id) & set(actions.user_id[actions.later]))
+
+
+def test_the_next_product_beats_popularity_without_seeing_the_hidden_action(spark, data, tmp_path):
+    known = "SELECT DISTINCT * FROM user_actions WHERE user_id IS NOT NULL AND product_id IS NOT NULL"
+    actions = query(data, f"{known} ORDER BY action_time, action_id")
+    hidden = actions[(actions.user_id % 5 == 0) & actions.duplicated("user_id")].drop_duplicates("user_id", keep="last")
+    replaced = f"SELECT * REPLACE (if(action_id IN {hidden.action_id.tolist()}, 1, product_id) AS product_id)"
+    lists = unaffected(
+        spark, recommend.next_product_model, data, tmp_path, ["hidden_id"], user_actions=f"{replaced} FROM user_actions"
+    ).toPandas()
+    assert ranks_follow(lists, ["user_id"], "score", "product_id") and len(lists) == 10 * len(hidden)
+    assert set(zip(lists.user_id, lists.hidden_id)) == set(zip(hidden.user_id, hidden.product_id))
+    popular = actions.product_id[actions.user_id % 5 != 0].value_counts().index[:10]
+    by_popularity = hidden.product_id.map(dict(zip(popular, 1 / np.arange(1, 11)))).sum() / len(hidden)
+    found = (1 / lists["rank"][lists.product_id == lists.hidden_id]).sum() / len(hidden)
+    assert 3 * by_popularity < found == pytest.approx(read_report(tmp_path / "out", "held_out")[0]["reciprocal_rank"])

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from signalmill.plans import text
-from tests.support import assert_same_rows, query, read_lines, read_report, rows_of
+from tests.support import assert_same_rows, query, ranks_follow, read_lines, read_report, rows_of, unaffected
 
 REVIEW_TERMS = r"""
     SELECT review_id, product_id, regexp_extract_all(lower(review_text), '[\p{L}\p{Nd}]{2,}') AS words,
@@ -79,7 +79,7 @@ def test_reviews_of_one_product_share_their_topic(spark, data):
 
 def test_halves_of_one_review_are_more_alike_than_strangers(spark, data):
     halves = [(set(w[: len(w) // 2]), set(w[len(w) // 2 :])) for w in with_known_words(data).words if len(w) > 1]
-    for row in text.topic_quality(spark, data, sizes=(5, 10)).collect():
+    for row in text.topic_quality(spark, data).collect():
         assert row.documents == len(halves) and row.same_cosine > row.other_cosine + 0.2
         assert row.jaccard == pytest.approx(np.mean([len(a & b) / len(a | b) for a, b in halves]))
 
@@ -111,13 +111,22 @@ def test_the_network_tells_the_category_of_held_out_reviews(spark, data, tmp_pat
     )
 
 
-@pytest.mark.parametrize(
-    ("job", "settings"), [(text.listing_price_model, {}), (text.listing_price_stack, {"folds": 2, "refit": True})]
-)
-def test_suggested_prices_beat_the_mean(spark, data, job, settings):
-    prices = query(data, "SELECT product_id, ln(1 + price) AS actual FROM products").merge(
-        job(spark, data, **settings).toPandas(), how="left"
-    )
+@pytest.mark.parametrize("job", [text.listing_price_model, text.listing_price_stack])
+def test_suggested_prices_beat_the_mean_without_validation_prices(spark, data, tmp_path, job):
+    dearer = "SELECT * REPLACE (if(product_id % 20 = 0 AND price >= 1, 9 * price, price) AS price) FROM products"
+    suggested = unaffected(spark, job, data, tmp_path, products=dearer).toPandas()
+    prices = query(data, "SELECT product_id, ln(1 + price) AS actual FROM products").merge(suggested, how="left")
     valid, mean = prices[prices.split == "valid"], prices.actual[prices.split == "train"].mean()
     assert prices.predicted_price.between(0, 1e9).all()
     assert np.linalg.norm(valid.actual - np.log1p(valid.predicted_price)) < 0.6 * np.linalg.norm(valid.actual - mean)
+
+
+def test_category_trees_place_products_without_their_own_paths(spark, data, tmp_path):
+    path = "if(product_id % 5 = 0, 'x' || category_path, category_path)"
+    moved = f"SELECT * REPLACE ({path} AS category_path) FROM products"
+    guesses = unaffected(spark, text.product_category_trees, data, tmp_path, ["actual"], products=moved).toPandas()
+    assert len(guesses) == len(query(data, "FROM products")) * guesses.actual[guesses.split == "train"].nunique()
+    assert np.allclose(guesses.groupby("product_id").prob.sum(), 1)
+    assert ranks_follow(guesses, ["product_id"], "prob", "category")
+    hit_rate = guesses.query("split == 'valid' and rank == 1").eval("category == actual").mean()
+    assert 0.4 < hit_rate == pytest.approx(read_report(tmp_path / "out", "hit_rates")[0]["hit_rate_1"])

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from signalmill.operators.skew import SLICE_ROWS_SETTING
+from signalmill.runtime import concurrently
 
 
 def data_folder(scale: str) -> str:
@@ -61,6 +62,20 @@ def variant(source: str | Path, target: Path, **tables: str) -> str:
     return str(target)
 
 
+def side_by_side(spark: SparkSession, job: Callable, data: str, altered: str, *output: str) -> list[DataFrame]:
+    """A job's results on two data folders, computed at the same time; the first may have an output folder."""
+    return concurrently(spark, lambda: job(spark, data, *output), lambda: job(spark, altered))
+
+
+def unaffected(
+    spark: SparkSession, job: Callable, data: str, folder: Path, may_differ: Sequence[str] = (), **tables: str
+) -> DataFrame:
+    """A job's result, which must be the same if the named tables are altered. Its outputs go to ``folder / "out"``."""
+    result, altered = side_by_side(spark, job, data, variant(data, folder / "altered", **tables), str(folder / "out"))
+    assert_same_rows(result.drop(*may_differ), altered.drop(*may_differ), tolerance=1e-6)
+    return result
+
+
 def sql_file(job: Callable) -> Path:
     """Where the SQL statement of a job's result lies, if it has one."""
     return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
