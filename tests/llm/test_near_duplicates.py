@@ -13,7 +13,7 @@ from signalmill.llm.near_duplicates import TensoredBanding, drop_near_duplicates
 from signalmill.llm.words import shingle_sets
 from signalmill.sources.storage import scratch_tables
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, components_by_all_pairs, jaccard, sample_texts, shingle_set, words
-from tests.support import assert_same_rows, data_folder
+from tests.support import assert_matches_sql, assert_same_rows, data_folder
 
 
 def expected_groups(texts: dict[int, str | None]) -> list[tuple]:
@@ -45,9 +45,8 @@ def test_crowds_chains_and_borderline_pairs_in_many_small_tiles(table, monkeypat
     assert_same_rows(near_duplicate_groups(table(DOCUMENTS, texts.items())), expected_groups(texts))
 
 
-def test_the_sample_documents_with_salted_joins(spark, at_scale):
-    expected = expected_groups(dict(enumerate(sample_texts())))
-    assert_same_rows(jobs.near_duplicates(spark, data_folder("sf0.001")), expected)
+def test_the_sample_documents_with_salted_joins(spark, data, at_scale):
+    assert_matches_sql(jobs.near_duplicates, jobs.near_duplicates(spark, data), data)
 
 
 def test_fingerprint_bands_find_the_same_groups(spark):
