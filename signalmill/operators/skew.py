@@ -12,6 +12,7 @@ from pyspark.sql.types import AtomicType
 
 from signalmill.functions.columns import named
 from signalmill.runtime import estimated_bytes, fits_broadcast, shuffle_partitions, small_table
+from signalmill.sources.storage import materialize
 
 SLICE_ROWS_SETTING = "spark.signalmill.skew.minSliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -136,6 +137,11 @@ def lookup_all(
     return rows.drop("_salt")
 
 
+def ready_for_lookup(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Costly rows, stored if a :func:`lookup` of ``table`` has to sample them, so that they are computed only once."""
+    return rows if fits_broadcast(table) else materialize(rows)
+
+
 def in_groups_where(rows: DataFrame, keys: Sequence[str], condition: Column, **statistics: Column) -> DataFrame:
     """The rows of the groups whose ``statistics`` meet a condition, with those statistics attached.
 

@@ -13,8 +13,9 @@ from signalmill.functions.columns import literal_array, named, quoted, sql_doubl
 from signalmill.functions.numeric import or_else, ratio
 from signalmill.operators.binning import is_monotone, outcome_distribution, percentile_edges
 from signalmill.operators.reshape import melt_numbers
+from signalmill.operators.skew import KeyProfile, lookup
 from signalmill.runtime import small_table
-from signalmill.sources.storage import materialize
+from signalmill.sources.storage import materialize, measured
 
 MISSING_BIN = -2
 # The level that stands for every level not listed in a bin. Tidied text never starts with a blank.
@@ -219,7 +220,9 @@ def level_weights(levels: DataFrame, target: str, max_share: float = 0.9) -> Dat
     good_share = ratio(bin_rows - bin_bads, "_goods")
     bad_share = ratio(bin_bads, "_bads")
     woe = F.log(ratio(F.greatest(bin_rows - bin_bads, F.lit(ZERO_COUNT)), "_goods") / bad_share)
-    weighted = counts.join(features.where("_goods > 0 and _bads > 0"), "feature").select(
+    profile = KeyProfile(counts, ["feature"], "level")
+    usable = measured(features.where("_goods > 0 and _bads > 0"))
+    weighted = lookup(counts, usable, ["feature"], "inner", profile).select(
         *counts.columns,
         *named(
             bin=F.when(merged, host["level"]).otherwise(level),
@@ -229,4 +232,4 @@ def level_weights(levels: DataFrame, target: str, max_share: float = 0.9) -> Dat
         ),
     )
     summary = weighted.groupBy("feature").agg(*named(iv=F.sum("_iv"), dominated=F.max("_share") > max_share))
-    return weighted.drop("_iv", "_share").join(summary, "feature")
+    return lookup(weighted.drop("_iv", "_share"), measured(summary), ["feature"], "inner", profile)

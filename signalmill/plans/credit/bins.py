@@ -60,10 +60,19 @@ def monotone_bins(
 
 
 def tree_bins(
-    spark: SparkSession, data_dir: str, features: Sequence[str] = BUREAU, max_depth: int = 4, min_loans: int = 16
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = BUREAU,
+    max_depth: int = 4,
+    min_loans: int = 16,
+    cells: int = 256,
 ) -> DataFrame:
-    """Cut each feature where a small decision tree would; unlike monotone bins, these can follow a U shape."""
-    trees = binning.tree_bins(_ordinary_values(spark, data_dir, features), "loan_id", "target", max_depth, min_loans)
+    """Cut each feature where a small decision tree would; unlike monotone bins, these can follow a U shape.
+
+    The trees choose among the edges of ``cells`` equal-frequency cells.
+    """
+    values = _ordinary_values(spark, data_dir, features)
+    trees = binning.tree_bins(values, "loan_id", "target", max_depth, min_loans, cells=cells)
     rows = []
     for feature, (depth, bins) in trees.items():
         edges = [None, *[part.high for part in bins[:-1]], None]

@@ -1,6 +1,7 @@
 """Shared storage through Hadoop's file system API, and lineage cuts that survive the loss of an executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -105,23 +106,45 @@ def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     return _write_scratch(rows, fresh_folder(rows.sparkSession, "scratch"), schema)
 
 
+class _ShuffleCleanup:
+    """Has Spark free a query's shuffle files when it ends, for as long as any thread is inside the context."""
+
+    def __init__(self):
+        self._lock = threading.Lock()
+        self._entered: dict[SparkSession, list[str]] = {}
+
+    @contextmanager
+    def on(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            self._entered.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            yield
+        finally:
+            with self._lock:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._entered[spark].pop())
+
+
+_shuffle_cleanup = _ShuffleCleanup()
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A :func:`materialize` for the steps of a long job, whose tables last only until the block ends.
 
-    The function that it yields takes the rows and, if wanted, columns to partition them by.
-
-    Within the block Spark also frees each step's shuffle files as soon as the step is stored, so the job needs
-    the disk of its largest step rather than of all steps together. Results that outlive the block must be
-    stored elsewhere.
+    It takes the rows and, if wanted, columns to partition them by. Each step's shuffle files are freed as soon as
+    the step is stored, so the job needs the disk of its largest step rather than of all steps together. Results
+    that outlive the block must be stored elsewhere.
     """
     root = fresh_folder(spark, "steps")
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+
+    def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        with _shuffle_cleanup.on(spark):
+            return _write_scratch(rows, f"{root}/{uuid.uuid4().hex}", None, partition_by)
+
     try:
-        yield lambda rows, partition_by=(): _write_scratch(rows, f"{root}/{uuid.uuid4().hex}", None, partition_by)
+        yield store
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
         file_system, location = _locate(spark, root)
         file_system.delete(location, True)
 
