@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from signalmill.functions.columns import named
 from signalmill.llm.batches import items_of, kernel_rows, lists_of, sums_between, versioned_texts
 from signalmill.llm.components import follow, join_trees, roots
+from signalmill.llm.overlaps import overlaps, united
 from signalmill.llm.words import scramble, shingle_sets
 from signalmill.operators.skew import KeyProfile, in_groups_where, lookup
 from signalmill.runtime import spread
@@ -28,7 +29,9 @@ from signalmill.sources.storage import Store, materialize, scratch_tables
 
 # One side of a tile holds about this many shingles or documents at most.
 BLOCK_SHINGLES = 250_000
-BLOCK_DOCUMENTS = 500
+BLOCK_DOCUMENTS = 2000
+# More documents than this that fail with one leader are worth a leader of their own.
+CROWD = 500
 
 type KeyFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 type Counts = Column | np.ndarray
@@ -105,7 +108,7 @@ def _follow_leaders(
         tried = store(_compare_with_leaders(leaders, sets, threshold))
         linked, failed = tried.where("linked").select("node", "parent"), tried.where(~F.col("linked"))
         forest = linked if forest is None else forest.union(linked)
-        crowds = in_groups_where(failed, ["parent"], F.col("followers") > BLOCK_DOCUMENTS, followers=F.count("*"))
+        crowds = in_groups_where(failed, ["parent"], F.col("followers") > CROWD, followers=F.count("*"))
         waiting = crowds.count()
         if not waiting or (waiting_before and waiting > 0.75 * waiting_before):
             return roots(forest, store)
@@ -139,7 +142,8 @@ def _contenders(unsettled: DataFrame, sets: DataFrame, threshold: float, store:
 def _tiles(contenders: DataFrame) -> DataFrame:
     """Deal each home's documents into blocks, and each block into the tiles that pair it with another.
 
-    The home's largest component has blocks of its own, which need not meet each other.
+    The home's largest component has blocks of its own, which need not meet each other. In a tile the lower block
+    is the ``probe`` and the higher the ``target``; in the first tile with the largest component it is both.
     """
     load = F.sum(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)))
     loads = contenders.groupBy("home", "component").agg(load.alias("load"))
@@ -151,30 +155,35 @@ def _tiles(contenders: DataFrame) -> DataFrame:
     inside, inner, outer = F.col("component") == F.col("major"), F.col("inner"), F.col("outer")
     block = F.when(inside, outer + F.pmod(F.xxhash64("doc_id"), inner)).otherwise(F.pmod(F.xxhash64("doc_id"), outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    tile = named(low=F.least("block", "partner"), high=F.greatest("block", "partner"))
+    lower = F.col("block") < F.col("partner")
+    tile = named(
+        low=F.least("block", "partner"),
+        high=F.greatest("block", "partner"),
+        probe=lower,
+        target=~lower | (F.col("partner") == outer),
+    )
     return (
         lookup(contenders, loads.groupBy("home").agg(*layout), ["home"], "inner")
-        .select("home", "doc_id", "component", block.alias("block"), F.explode(partners).alias("partner"))
+        .select("home", "doc_id", "component", "outer", block.alias("block"), F.explode(partners).alias("partner"))
         .where(F.col("block") != F.col("partner"))
-        .select("home", *tile, "doc_id", "component", (F.col("block") < F.col("partner")).alias("probe"))
+        .select("home", *tile, "doc_id", "component")
     )
 
 
 def _compare_tiles(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links between components: the lower block of a tile is compared with all of the tile."""
+    """A spanning forest, per tile, of the links between the components of its probes and of its targets."""
 
     def compare(tile: pa.Table) -> pa.Table:
         shingles, bounds = items_of(tile["shingles"].combine_chunks())
-        codes, sizes = shingles.dictionary_encode().indices.to_numpy().astype(np.intp), np.diff(bounds)
-        components = tile["component"].to_numpy()
-        merged = components.copy()
-        for probe in np.flatnonzero(tile["probe"].to_numpy()):
-            held = np.zeros(len(codes), bool)
-            held[codes[bounds[probe] : bounds[probe + 1]]] = True
-            linked = merged[_reaches(threshold, sums_between(held[codes], bounds), sizes, sizes[probe])]
-            merged[np.isin(merged, linked)] = linked.min()
-        left, right = np.unique(np.array([components, merged])[:, components != merged], axis=1)
-        return pa.table({"left": left, "right": right})
+        codes, sizes = shingles.dictionary_encode().indices.to_numpy(), np.diff(bounds)
+        probes, targets = (np.flatnonzero(tile[role].to_numpy()) for role in ("probe", "target"))
+        components, member_of = np.unique(tile["component"].to_numpy(), return_inverse=True)
+        merged = np.arange(len(components))
+        for some, shared in overlaps(codes, bounds, probes, targets):
+            probe, target = np.nonzero(_reaches(threshold, shared, sizes[some, None], sizes[targets]))
+            merged = united(merged, member_of[some[probe]], member_of[targets[target]])
+        moved = components != components[merged]
+        return pa.table({"left": components[moved], "right": components[merged][moved]})
 
     return tiles.join(sets, "doc_id").groupBy("home", "low", "high").applyInArrow(compare, "left long, right long")
 

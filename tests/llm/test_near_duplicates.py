@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 
 from signalmill.llm import jobs, linking
+from signalmill.llm.batches import bounds_of
 from signalmill.llm.components import join_trees
 from signalmill.llm.fingerprints import likeness, with_fingerprints
 from signalmill.llm.near_duplicates import TensoredBanding, drop_near_duplicates, near_duplicate_groups
+from signalmill.llm.overlaps import overlaps, united
 from signalmill.llm.words import shingle_sets
 from signalmill.sources.storage import scratch_tables
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, components_by_all_pairs, jaccard, sample_texts, shingle_set, words
@@ -41,6 +43,7 @@ def crowded_corpus() -> dict[int, str | None]:
 
 def test_crowds_chains_and_borderline_pairs_in_many_small_tiles(table, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_DOCUMENTS", 12)
+    monkeypatch.setattr(linking, "CROWD", 12)
     texts = crowded_corpus()
     assert_same_rows(near_duplicate_groups(table(DOCUMENTS, texts.items())), expected_groups(texts))
 
@@ -71,6 +74,14 @@ def test_half_keys_collide_as_often_as_the_miss_chance_says():
     assert missed == pytest.approx(banding.miss_chance(0.75), abs=0.03) and TensoredBanding().miss_chance(0.75) < 1e-6
 
 
+def test_overlaps_count_common_and_rare_members_exactly():
+    held = np.random.default_rng(0).random((400, 900)) < np.geomspace(0.9, 0.001, 900)
+    probes, targets = np.arange(300), np.arange(250, 400)
+    found = [shared for _, shared in overlaps(held.nonzero()[1], bounds_of(held.sum(axis=1)), probes, targets)]
+    assert (np.vstack(found) == held[probes].astype(int) @ held[targets].T).all()
+    assert united(np.arange(7), np.array([5, 1, 4, 6]), np.array([1, 4, 0, 3])).tolist() == [0, 0, 2, 3, 0, 0, 3]
+
+
 def test_a_long_path_becomes_one_tree(spark, table):
     path = random.Random(0).sample(range(40), 40)
     with scratch_tables(spark) as store:
