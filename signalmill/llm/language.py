@@ -8,7 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.functions.codes import recode
 from signalmill.functions.columns import ColumnLike, as_column, named
+from signalmill.functions.hashing import uniform
 from signalmill.llm.batches import items_of, lists_of, owners, sums_between, whole_text, with_kernel_columns
 from signalmill.llm.words import scramble
 from signalmill.operators.ordered import top_k
@@ -86,14 +88,15 @@ def _cluster(vectors: _Vectors, clusters: int, width: int) -> np.ndarray:
 
 
 def _training_sample(labelled: DataFrame, per_language: int, max_languages: int) -> DataFrame:
-    """The distinct texts of each language with the smallest hashes. Only hashes are ranked, so no other text moves."""
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    smallest = top_k(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], per_language)
-    limits = collect_bounded(smallest.groupBy("lang").agg(F.max("draw")), max_languages, "languages")
-    if not limits:
-        return drawn.limit(0)
-    limit_of = F.create_map(*[F.lit(value) for row in limits for value in row])
-    chosen = drawn.where(F.col("draw") <= limit_of[F.col("lang")]).distinct()
+    """The distinct texts of each language with the smallest hashes.
+
+    Counts tell how small those hashes will be, so the scan passes on little more than the sample to be ranked.
+    """
+    drawn = labelled.withColumn("draw", uniform("language sample", "text"))
+    sizes = collect_bounded(drawn.groupBy("lang").agg(F.count_distinct("draw")), max_languages, "languages")
+    enough = per_language + 6 * per_language**0.5 + 20
+    share = recode("lang", {language: enough / size for language, size in sizes}, 0.0)
+    chosen = top_k(drawn.where(F.col("draw") < share).distinct(), ["lang"], ["draw"], per_language).drop("rank")
     return chosen.repartition(parallelism(labelled.sparkSession), "draw")
 
 
