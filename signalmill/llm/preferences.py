@@ -5,19 +5,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import named
+from signalmill.functions.numeric import clip, int_div, or_else
 from signalmill.llm.batches import items_of, lists_of, whole_text, with_kernel_columns
 from signalmill.llm.bpe import BytePairCodec
 from signalmill.llm.fragments import TOKENISER_SLICE_BYTES
 from signalmill.operators.ordered import number_rows
-from signalmill.operators.skew import KeyProfile, lookup
+from signalmill.operators.skew import lookup
 from signalmill.sources.storage import materialize, scratch_tables
 
 SIDES = ("chosen", "rejected")
 UNKNOWN_ROLE = "unknown"
+# What tells the distinct turns apart; ``draw`` is a hash of role and text.
+_TURN = ["conv_id", "side", "turn", "draw"]
 _SECTIONS = ("prompt", *SIDES)
 _RENDERED = ", ".join(
     [
@@ -62,27 +65,28 @@ def _tidy_turns(turns: DataFrame, side: str) -> DataFrame:
     return tidy.withColumn("draw", F.xxhash64("role", "text"))
 
 
-def _aligned_turns(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """One row per pair and position, with the turn that each side has there."""
-    with scratch_tables(chosen.sparkSession) as store:
-        turns = store(_tidy_turns(chosen, "chosen").union(_tidy_turns(rejected, "rejected")).distinct())
-        numbered = number_rows(turns, ["conv_id", "side"], ["turn", "draw"], "position")
-        sides = {side: F.max(F.when(F.col("side") == side, F.struct("role", "text"))) for side in SIDES}
-        return materialize(numbered.groupBy("conv_id", "position").agg(*named(**sides)))
-
-
-def _forks(aligned: DataFrame, learned_role: str) -> DataFrame:
-    """Per pair, the length of the common prefix, and whether both sides have a learned turn after it."""
+def _forks(numbered: DataFrame) -> DataFrame:
+    """Per pair: its last position, the length of the common prefix, and whether both sides learn a turn after it."""
     position = F.col("position")
-    differs = ~F.col("chosen").eqNullSafe(F.col("rejected"))
-    fork = F.coalesce(F.min(F.when(differs, position)), F.max(position) + 1)
-    answered = [F.max(F.when(F.col(side)["role"] == learned_role, position).otherwise(-1)) >= fork for side in SIDES]
-    return aligned.groupBy("conv_id").agg(*named(prompt_turns=fork, usable=answered[0] & answered[1]))
+    same = (F.count("*") == len(SIDES)) & (F.min("draw") == F.max("draw"))
+    learned = {side: F.bool_or(F.col("learned") & (F.col("side") == side)) for side in SIDES}
+    aligned = numbered.groupBy("conv_id", position).agg(*named(same=same, **learned))
+    fork = F.coalesce(F.min(F.when(~F.col("same"), position)), F.max(position) + 1)
+    chosen, rejected = (F.max(F.when(F.col(side), position).otherwise(-1)) >= fork for side in SIDES)
+    return aligned.groupBy("conv_id").agg(*named(last=F.max(position), prompt_turns=fork, usable=chosen & rejected))
 
 
-def _turn_list(side: str, wanted: Column) -> Column:
-    turn = F.when(wanted & F.col(side).isNotNull(), F.struct("position", f"{side}.role", f"{side}.text"))
-    return F.sort_array(F.collect_list(turn))
+def _layout(turns: DataFrame, learned_role: str, turns_per_row: int) -> tuple[DataFrame, DataFrame]:
+    """The result's rows without their contents, and the ``part`` of every turn that is not in the first.
+
+    Both are worked out on hashes, so no text is shuffled for them.
+    """
+    with scratch_tables(turns.sparkSession) as store:
+        outline = store(turns.select(*_TURN, (F.col("role") == learned_role).alias("learned")).distinct())
+        numbered = store(number_rows(outline, ["conv_id", "side"], ["turn", "draw"], "position"))
+        every_part = F.explode(F.sequence(F.lit(0), int_div("last", turns_per_row))).alias("part")
+        later = numbered.select(*_TURN, int_div("position", turns_per_row).alias("part")).where("part > 0")
+        return materialize(_forks(numbered).select("conv_id", every_part, "prompt_turns", "usable")), materialize(later)
 
 
 def format_preferences(
@@ -101,24 +105,31 @@ def format_preferences(
     codec with ``match_special=False``, so that a text cannot end its own turn.
 
     A pair is one row with ``part`` 0. One of more than ``turns_per_row`` turns continues in further parts, whose
-    columns join up in order, so a conversation of any length is kept whole without meeting in one task.
+    columns join up in order, so a conversation of any length is kept whole without meeting in one task. The
+    prefix is found on hashes of the turns, and the texts are shuffled once.
 
     Repeated rows count once. Turns are ordered by ``turn``, null first, and ties by a hash of role and text. Roles
     are compared in lower case; a null or blank one is ``unknown``, and a null text is empty. A null ``conv_id`` is
     an id like any other. Other columns are ignored, and empty tables give an empty result.
     """
-    aligned = _aligned_turns(chosen, rejected)
-    profile = KeyProfile(aligned, ["conv_id"], "position")
-    forked = lookup(aligned, _forks(aligned, template.learned_role), ["conv_id"], "inner", profile, null_safe=True)
-    shared = F.col("position") < F.col("prompt_turns")
-    sections = named(prompt=_turn_list("chosen", shared), **{side: _turn_list(side, ~shared) for side in SIDES})
-    part = F.floor(F.col("position") / turns_per_row).alias("part")
+    turns = _tidy_turns(chosen, "chosen").union(_tidy_turns(rejected, "rejected"))
+    parts, later = _layout(turns, template.learned_role, turns_per_row)
+    placed = lookup(turns, later, _TURN, null_safe=True).withColumn("part", or_else("part", 0))
+    turn = F.struct("turn", "draw", "role", "text")
+    sides = {side: F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))) for side in SIDES}
+    gathered = (
+        placed.unionByName(parts, allowMissingColumns=True)
+        .groupBy("conv_id", "part")
+        .agg(*named(prompt_turns=F.max("prompt_turns"), usable=F.max("usable"), **sides))
+    )
+    shared = clip(F.col("prompt_turns") - F.col("part") * turns_per_row, 0, turns_per_row).cast("int")
+    completions = {side: F.slice(side, shared + 1, turns_per_row) for side in SIDES}
+    pairs = gathered.select(*parts.columns, *named(prompt=F.slice("chosen", 1, shared), **completions))
 
     def render(*conversations: pa.Array) -> dict:
         columns = {}
-        for section, turns in zip(_SECTIONS, conversations):
-            columns.update(zip((section, f"{section}_ids", f"{section}_mask"), template.render(turns, codec)))
+        for section, lists in zip(_SECTIONS, conversations):
+            columns.update(zip((section, f"{section}_ids", f"{section}_mask"), template.render(lists, codec)))
         return columns
 
-    pairs = forked.groupBy("conv_id", part, "prompt_turns", "usable").agg(*sections)
     return with_kernel_columns(pairs, render, _RENDERED, *_SECTIONS, slice_bytes=TOKENISER_SLICE_BYTES)
