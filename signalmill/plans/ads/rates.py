@@ -10,7 +10,7 @@ from signalmill.functions.columns import named
 from signalmill.functions.numeric import or_else, ratio
 from signalmill.functions.times import packed_seconds
 from signalmill.operators.aggregates import attach_group_statistics
-from signalmill.operators.history import outcome_counts, with_earlier_outcomes
+from signalmill.operators.history import DailyOutcomes, outcome_counts, with_earlier_outcomes
 from signalmill.operators.joins import attach_tables
 from signalmill.operators.skew import KeyProfile
 from signalmill.operators.target_stats import BetaPrior, leave_one_out_lists, with_out_of_fold_counts
@@ -39,18 +39,14 @@ CROSSES = (("app_id", "connection_type"), ("position_id", "advertiser_id"), ("ap
 
 def _daily_outcomes(clicks: DataFrame, key_sets: Mapping[str, Sequence[str]]) -> DataFrame:
     """``(key_set, key_value, day, own_events, own_positives)`` for all key sets, from one aggregation."""
-    columns = list(dict.fromkeys(key for keys in key_sets.values() for key in keys))
-    distinct_sets = {frozenset(keys): ["day", *keys] for keys in key_sets.values()}
-    counts = clicks.groupingSets(list(distinct_sets.values()), "day", *columns)
-    counts = counts.agg(*outcome_counts("label"), F.grouping_id().alias("left_out"))
+    daily = DailyOutcomes(clicks, key_sets.values(), "day", "label")
 
     def key(name: str, keys: Sequence[str]) -> Column:
-        left_out = sum(2**bit for bit, column in enumerate(reversed(columns)) if column not in keys)
         value = F.concat(*[part for column in keys for part in (F.lit("|"), F.col(column).cast("string"))][1:])
-        return F.when(F.col("left_out") == left_out, F.struct(*named(key_set=F.lit(name), key_value=value)))
+        return F.when(daily.belongs_to(keys), F.struct(*named(key_set=F.lit(name), key_value=value)))
 
     named_keys = F.inline(F.array(*[key(name, keys) for name, keys in key_sets.items()]))
-    return counts.select(named_keys, "day", "own_events", "own_positives").dropna(subset=["key_value"])
+    return daily.counts.select(named_keys, "day", "own_events", "own_positives").dropna(subset=["key_value"])
 
 
 def history_rates(
