@@ -106,17 +106,21 @@ class ScorecardModel:
     dropped: dict[str, str]
 
     @classmethod
-    def fit(cls, encoded: DataFrame, key: str, encoder: WoeEncoder, rules: ScorecardRules) -> "ScorecardModel":
-        """Fit on a stored table of weights with a ``label``."""
+    def fit(cls, encoded: DataFrame, encoder: WoeEncoder, rules: ScorecardRules) -> "ScorecardModel":
+        """Fit on a stored table of weights with a ``label``.
+
+        Binned features take few values, so the repeated fits of the logit read each distinct row once, with its count.
+        """
         strength = {name: encoder.information_value(name) for name in encoder.bins}
-        with training_set(encoded, [key]) as training:
-            matrix = CorrelationMatrix.of(training, list(strength))
-            rivals = correlated_rivals(strength, matrix, rules.max_correlation)
-            dropped = {name: f"correlated with {rival}" for name, rival in rivals.items() if rival}
-            kept = [name for name, rival in rivals.items() if not rival]
-            while (logit := StepwiseLogit.fit(training, kept, matrix, rules.max_p_value)) is None and kept:
+        matrix = CorrelationMatrix.of(encoded, list(strength))
+        rivals = correlated_rivals(strength, matrix, rules.max_correlation)
+        dropped = {name: f"correlated with {rival}" for name, rival in rivals.items() if rival}
+        kept = [name for name, rival in rivals.items() if not rival]
+        patterns = materialize(encoded.groupBy("label", *kept).agg(F.count("*").alias("_copies")))
+        with training_set(patterns, ["label", *kept]) as training:
+            while (logit := StepwiseLogit.fit(training, kept, matrix, rules.max_p_value, "_copies")) is None and kept:
                 dropped[kept.pop()] = "the fit had no finite solution"
-            rate = ClassBalance.of(training, "label").rate
+            rate = ClassBalance.of(training, "label", "_copies").rate
         if logit is None:
             return cls(None, 0.5 if rate is None else rate, {}, dropped)
         dropped |= dict.fromkeys(logit.dropped, "not significant")

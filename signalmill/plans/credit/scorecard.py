@@ -60,7 +60,7 @@ def credit_scorecard(
     encoder = bins.candidates
     encoded = workspace.table("encoded", encoder.transform(cleaned).select("loan_id", "split", "label", *encoder.bins))
 
-    fit = partial(ScorecardModel.fit, encoded.where(is_train), "loan_id", encoder, rules)
+    fit = partial(ScorecardModel.fit, encoded.where(is_train), encoder, rules)
     model = workspace.model("model", ScorecardModel, fit, reload=True)
     scores = encoded.withColumn("prob", model.probability())
     _write_reports(workspace, bins, model, scores)

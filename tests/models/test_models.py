@@ -161,6 +161,18 @@ def test_a_logit_may_keep_only_its_intercept(table):
     assert model.dropped == ["a"] and model.coefficients == {"intercept": pytest.approx(math.log(1 / 3))}
 
 
+@pytest.mark.parametrize("factor", [1, 10**9])
+def test_counted_rows_give_the_logit_of_all_their_copies(table, factor):
+    patterns = [(0, 0, 0, 90), (0, 0, 1, 3), (1, 0, 0, 40), (1, 0, 1, 11), (0, 1, 0, 20), (0, 1, 1, 9), (1, 1, 1, 6)]
+    rows = [pattern[:3] for pattern in patterns for _ in range(pattern[3])]
+    matrix = CorrelationMatrix.of(table("a int, b int, label int", rows), ["a", "b"])
+    counted = table("a int, b int, label int, n bigint", [(*pattern[:3], pattern[3] * factor) for pattern in patterns])
+    model = StepwiseLogit.fit(counted.coalesce(1), ["a", "b"], matrix, copies="n")
+    weights, errors = fit_logit(np.array(rows)[:, :2], np.array(rows)[:, 2])
+    assert list(model.coefficients.values()) == pytest.approx(weights)
+    assert list(model.errors.values()) == pytest.approx(errors / factor**0.5)
+
+
 def test_tokens_that_share_company_lie_close(table):
     draw = np.random.default_rng(0)
     sentences = [[f"{'ab'[n % 2]}{token}" for token in draw.integers(0, 15, 8)] for n in range(300)]
