@@ -109,6 +109,10 @@ def test_the_network_tells_the_category_of_held_out_reviews(spark, data, tmp_pat
     assert 0.8 < read_report(tmp_path, "held_out")[0]["accuracy"] == pytest.approx(
         (verdicts.category == verdicts.predicted).mean()
     )
+    steps, losses = zip(*sorted((check["steps"], check["log_loss"]) for check in read_report(tmp_path, "training")))
+    *earlier_gains, last_gain = -np.diff(losses)
+    assert steps[-1] < 500 and last_gain < 0.01 <= min(earlier_gains, default=1)
+    assert_same_rows(text.text_category_network(spark, data, str(tmp_path)), verdicts.itertuples(index=False))
 
 
 @pytest.mark.parametrize("job", [text.listing_price_model, text.listing_price_stack])
