@@ -1,12 +1,15 @@
 """MinHash fingerprints of documents, and the groups that their bands reveal."""
 
+from dataclasses import dataclass
+from typing import ClassVar
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import ColumnLike, quoted
-from signalmill.llm.batches import binaries, whole_text, with_kernel_columns
+from signalmill.llm.batches import binaries, owners, whole_text, with_kernel_columns
 from signalmill.llm.linking import link_documents
 from signalmill.llm.words import scramble, shingles
 
@@ -38,13 +41,31 @@ def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+@dataclass(frozen=True)
+class PlainBanding:
+    """``bands`` keys of ``rows`` minhashes each; two documents are candidates if any of them agrees."""
+
+    bands: int
+    rows: int
+    agreeing: ClassVar[int] = 1
+
+    def keys(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The band keys of each shingle set."""
+        return band_keys(minhashes(shingles, bounds, self.bands * self.rows), self.rows)
+
+    def buckets(self, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every key is a bucket."""
+        return keys, owners(bounds)
+
+
 def with_fingerprints(documents: DataFrame, permutations: int = 128, width: int = 5, **texts: ColumnLike) -> DataFrame:
     """Add the MinHash signature of each whole text's ``width``-word shingles, as a binary of 32-bit slots.
 
     ``texts`` names the new columns and what they are made of, by default ``fingerprint="text"``; columns of those
     names are replaced. Words are runs of anything but ASCII white space, with A-Z in lower case, and a shorter text
     is one shingle. Equal texts have equal fingerprints, and all texts that are null or have no word share one.
-    Every row is treated on its own, without a shuffle, so repeated rows stay repeated.
+    Every row is treated on its own, without a shuffle, so repeated rows stay repeated and an empty table stays empty.
+    A very long text is read whole, and needs some tens of bytes of memory per byte.
     """
     texts = texts or {"fingerprint": "text"}
     names = list(texts)
@@ -80,11 +101,7 @@ def group_by_fingerprint(
     The group id is the least id that can be reached over pairs whose Jaccard similarity is at least ``threshold``.
     A pair of similarity ``s`` shares no band with chance ``(1 - s ** rows) ** bands``, by default 5 in a million at
     the threshold. A text without words is a group of its own. Rows with a null id are left out, an id with several
-    rows stands for its text with the most shingles, and other columns are ignored.
+    rows stands for its text with the most shingles, and other columns are ignored. No rows give no groups.
     """
-
-    def keys(digests: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return band_keys(minhashes(digests, bounds, bands * rows), rows)
-
-    linked = link_documents(documents, width, threshold, keys, lambda shared_bands: shared_bands)
+    linked = link_documents(documents, width, threshold, PlainBanding(bands, rows))
     return linked.select("doc_id", F.col("component_id").alias("group_id"))

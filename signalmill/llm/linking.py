@@ -1,17 +1,18 @@
 """From hash buckets to groups of documents that are linked by verified Jaccard similarity.
 
-Two documents are candidates if they share a bucket. The groups are exactly those that verifying every candidate
-pair would give, but no bucket is ever expanded into pairs or gathered in one task:
+Two documents are candidates if they share a bucket. Every candidate pair that is similar enough ends up in one
+group, but no bucket is ever expanded into pairs or gathered in one task:
 
 1. Documents with the same shingle set are represented by one of them.
-2. Each document is verified against one *leader*, the best-connected document of its buckets. That joins most of
-   a crowd of near copies at the price of one comparison each.
-3. A bucket whose members now lie in one group is settled. In the others, a member is ruled out if too few of its
-   shingles occur outside its own group for any further link.
-4. What remains is compared exactly, in tiles of bounded size that return only a spanning forest.
+2. Each document is verified against one *leader*, a well-connected document with which it shares many keys. That
+   joins most of a crowd of near copies at the price of one comparison each, before any bucket is formed.
+3. A key whose holders now lie in one group is settled. Buckets are formed from the other keys only, and once per
+   group rather than per member. No link is lost, since a bucket spans two groups only if all its keys do.
+4. A member is ruled out if too few of its shingles occur outside its own group for any further link.
+5. What remains is compared exactly, in tiles of bounded size that return only a spanning forest.
 """
 
-from collections.abc import Callable
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -19,34 +20,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import named
+from signalmill.functions.numeric import clip
 from signalmill.llm.batches import items_of, kernel_rows, lists_of, sums_between, versioned_texts
 from signalmill.llm.components import follow, join_trees, roots
 from signalmill.llm.overlaps import overlaps, united
 from signalmill.llm.words import scramble, shingle_sets
 from signalmill.operators.skew import KeyProfile, in_groups_where, lookup
-from signalmill.runtime import spread
+from signalmill.runtime import shuffle_partitions, spread
 from signalmill.sources.storage import Store, materialize, scratch_tables
 
 # One side of a tile holds about this many shingles or documents at most.
 BLOCK_SHINGLES = 250_000
 BLOCK_DOCUMENTS = 2000
+# Blocks shrink down to this share where full ones would make too few tiles to keep the cluster busy.
+SMALLEST_BLOCK = 1 / 32
 # More documents than this that fail with one leader are worth a leader of their own.
 CROWD = 500
 
-type KeyFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 type Counts = Column | np.ndarray
 
 
+class Banding(Protocol):
+    """How shingle sets become keys, and any ``agreeing`` keys of a document a bucket."""
+
+    agreeing: int
+
+    def keys(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """One row of 64-bit keys for each of the joined sets."""
+
+    def buckets(self, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets of joined, sorted lists of keys, and the list that each comes from."""
+
+
 def _reaches(threshold: float, common: Counts, size: Counts, other_size: Counts) -> Counts:
     return common >= threshold * (size + other_size - common)
 
 
-def _sketches(texts: DataFrame, width: int, keys_of: KeyFunction) -> DataFrame:
+def _sketches(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
     """Per id: the size of its shingle set, two independent 64-bit digests of that set, and its keys."""
 
     def sketch(doc_ids: pa.Array, versions: pa.Array, batch: pa.Array) -> dict:
         shingles, bounds = shingle_sets(batch, width)
-        keys = keys_of(shingles, bounds)
+        keys = banding.keys(shingles, bounds)
         return {
             "doc_id": doc_ids,
             "size": np.diff(bounds),
@@ -61,8 +76,8 @@ def _sketches(texts: DataFrame, width: int, keys_of: KeyFunction) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.max(F.struct(*rows.columns[1:])).alias("fullest")).select("doc_id", "fullest.*")
 
 
-def _candidates(originals: DataFrame, buckets_of: Callable[[Column], Column]) -> DataFrame:
-    """The documents that may share a bucket, with their ``buckets`` and a ``rank`` that grows with their company.
+def _candidates(originals: DataFrame, agreeing: int) -> DataFrame:
+    """The documents with enough shared ``keys`` for a bucket, and a ``rank`` that grows with their company.
 
     A key that is not shared is dropped, and any other is replaced by a digest of the documents that hold it. The
     many keys on which the same few copies agree thus make one bucket.
@@ -70,10 +85,9 @@ def _candidates(originals: DataFrame, buckets_of: Callable[[Column], Column]) ->
     held = originals.select("doc_id", F.explode("keys").alias("key"))
     statistics = {"holders": F.count("*"), "company": F.bit_xor(F.xxhash64("doc_id"))}
     shared = in_groups_where(held, ["key"], F.col("holders") > 1, **statistics).groupBy("doc_id")
-    listed = shared.agg(*named(companies=F.sort_array(F.collect_list("company")), weight=F.sum("holders")))
-    buckets = F.array_distinct(buckets_of(F.col("companies")))
-    ranked = listed.select("doc_id", *named(rank=F.struct("weight", "doc_id"), buckets=buckets))
-    return ranked.where(F.size("buckets") > 0).join(originals.select("doc_id", "version", "size"), "doc_id")
+    listed = shared.agg(*named(keys=F.collect_list("company"), weight=F.sum("holders")))
+    ranked = listed.select("doc_id", "keys", F.struct("weight", "doc_id").alias("rank"))
+    return ranked.where(F.size("keys") >= agreeing).join(originals.select("doc_id", "version", "size"), "doc_id")
 
 
 def _full_sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
@@ -84,11 +98,13 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame
     return kernel_rows(wanted.select("doc_id", "text"), expand, "doc_id long, shingles array<long>")
 
 
-def _leaders(candidates: DataFrame) -> DataFrame:
-    """For each document that shares a bucket, the highest rank in any of its buckets."""
-    members = candidates.select("doc_id", "rank", F.explode("buckets").alias("bucket"))
-    shared = in_groups_where(members, ["bucket"], F.col("members") > 1, members=F.count("*"), leader=F.max("rank"))
-    return shared.groupBy("doc_id").agg(F.max("leader").alias("leader"))
+def _leaders(candidates: DataFrame, agreeing: int) -> DataFrame:
+    """Each key votes for its holder of highest rank. A document's ``leader`` has most of its votes, and a bucket."""
+    members = candidates.select("doc_id", "rank", F.explode("keys").alias("key"))
+    shared = in_groups_where(members, ["key"], F.col("members") > 1, members=F.count("*"), leader=F.max("rank"))
+    votes = shared.where(F.col("leader") != F.col("rank")).groupBy("doc_id", "leader").count()
+    chosen = F.max(F.struct("count", "leader"))["leader"].alias("leader")
+    return votes.where(F.col("count") >= agreeing).groupBy("doc_id").agg(chosen)
 
 
 def _compare_with_leaders(leaders: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -99,13 +115,11 @@ def _compare_with_leaders(leaders: DataFrame, sets: DataFrame, threshold: float)
     return both.select("node", "parent", linked.alias("linked"))
 
 
-def _follow_leaders(
-    candidates: DataFrame, leaders: DataFrame, sets: DataFrame, threshold: float, store: Store
-) -> DataFrame:
+def _follow_leaders(candidates: DataFrame, sets: DataFrame, threshold: float, agreeing: int, store: Store) -> DataFrame:
     """A flat forest of verified links. Crowds that fail with their leader choose a new one, for as long as it helps."""
     forest, waiting_before = None, None
     while True:
-        tried = store(_compare_with_leaders(leaders, sets, threshold))
+        tried = store(_compare_with_leaders(store(_leaders(candidates, agreeing)), sets, threshold))
         linked, failed = tried.where("linked").select("node", "parent"), tried.where(~F.col("linked"))
         forest = linked if forest is None else forest.union(linked)
         crowds = in_groups_where(failed, ["parent"], F.col("followers") > CROWD, followers=F.count("*"))
@@ -113,7 +127,7 @@ def _follow_leaders(
         if not waiting or (waiting_before and waiting > 0.75 * waiting_before):
             return roots(forest, store)
         waiting_before = waiting
-        leaders = store(_leaders(store(candidates.join(crowds.select(*named(doc_id="node")), "doc_id", "semi"))))
+        candidates = store(candidates.join(crowds.select(*named(doc_id="node")), "doc_id", "semi"))
 
 
 def _in_mixed(rows: DataFrame, key: str, **statistics: Column) -> DataFrame:
@@ -122,21 +136,51 @@ def _in_mixed(rows: DataFrame, key: str, **statistics: Column) -> DataFrame:
     return in_groups_where(rows, [key], F.col("mixed"), mixed=mixed, **statistics).drop("mixed")
 
 
-def _contenders(unsettled: DataFrame, sets: DataFrame, threshold: float, store: Store) -> DataFrame:
-    """The members of unsettled buckets that could still link two components, each under the ``home`` of its bucket.
+def _unsettled(members: DataFrame, agreeing: int) -> DataFrame:
+    """The members with their ``keys`` that span several components, if enough for a bucket are left."""
+    member = ["doc_id", "size", "component"]
+    mixed = _in_mixed(members.select(*member, F.explode("keys").alias("key")), "key")
+    listed = mixed.groupBy(*member).agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    return listed.where(F.size("keys") >= agreeing)
+
+
+def _buckets(members: DataFrame, banding: Banding) -> DataFrame:
+    """``(component, bucket)`` for the buckets of all members. A task names a bucket of a crowd once per slice."""
 
-    A bucket's home is the best leader of its members. The buckets of one crowd have the same home, so the crowd is
-    compared once rather than once per bucket.
+    def form(components: pa.Array, lists: pa.Array) -> dict:
+        keys, bounds = items_of(lists)
+        buckets, member = banding.buckets(keys.to_numpy(), bounds)
+        rows = pa.table({"component": components.take(member), "bucket": buckets})
+        distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+        return {name: distinct[name].combine_chunks() for name in rows.column_names}
+
+    listed = members.select("component", "keys").sortWithinPartitions("component")
+    return kernel_rows(listed, form, "component long, bucket long", slice_bytes=2**18)
+
+
+def _homes(members: DataFrame, banding: Banding, store: Store) -> DataFrame:
+    """``(home, component)`` for the components that share a bucket. Its home is the largest of them.
+
+    The buckets of one crowd have the same home, so the crowd is compared once rather than once per bucket.
     """
-    involved = sets.join(unsettled.select("doc_id", "component").distinct(), "doc_id")
+    buckets = store(_buckets(members, banding))
+    shared = store(_in_mixed(buckets, "bucket").distinct())
+    weighed = store(lookup(shared, members.groupBy("component").count(), ["component"], "inner"))
+    homes = _in_mixed(weighed, "bucket", home=F.max(F.struct("count", "component"))["component"])
+    return store(homes.select("home", "component").distinct())
+
+
+def _contenders(unsettled: DataFrame, sets: DataFrame, threshold: float, banding: Banding, store: Store) -> DataFrame:
+    """The members that could still link two components, each under every ``home`` of its component."""
+    involved = sets.join(unsettled.select("doc_id", "component"), "doc_id")
     held = store(involved).select("doc_id", "component", F.explode("shingles").alias("shingle"))
     foreign = store(_in_mixed(held, "shingle").groupBy("doc_id").agg(F.count("*").alias("foreign")))
     at_most, size = F.col("foreign"), F.col("size")
     able = store(unsettled.join(foreign, "doc_id").where(at_most >= threshold * size))
-    sized = _in_mixed(able, "bucket", smallest=F.min(size))
+    housed = store(lookup(able.drop("keys"), _homes(able, banding, store), ["component"], "inner"))
+    sized = _in_mixed(housed, "home", smallest=F.min(size))
     hopeful = store(sized.where(_reaches(threshold, at_most, size, F.col("smallest"))))
-    homes = _in_mixed(hopeful, "bucket", home=F.max("leader")["doc_id"])
-    return store(homes.select("home", "doc_id", "component", "size").distinct())
+    return store(_in_mixed(hopeful, "home").select("home", "doc_id", "component", "size"))
 
 
 def _tiles(contenders: DataFrame) -> DataFrame:
@@ -145,12 +189,15 @@ def _tiles(contenders: DataFrame) -> DataFrame:
     The home's largest component has blocks of its own, which need not meet each other. In a tile the lower block
     is the ``probe`` and the higher the ``target``; in the first tile with the largest component it is both.
     """
-    load = F.sum(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)))
+    load = F.sum(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))).cast("double")
     loads = contenders.groupBy("home", "component").agg(load.alias("load"))
+    others = F.sum("load") - F.max("load")
+    even = F.sqrt(others * F.sum("load") / shuffle_partitions(contenders.sparkSession))
+    block_load = clip(even, SMALLEST_BLOCK * BLOCK_SHINGLES, BLOCK_SHINGLES)
     layout = named(
         major=F.max(F.struct("load", "component"))["component"],
-        inner=F.ceil(F.max("load") / BLOCK_SHINGLES),
-        outer=F.ceil((F.sum("load") - F.max("load")) / BLOCK_SHINGLES),
+        inner=F.ceil(F.max("load") / block_load),
+        outer=F.ceil(others / block_load),
     )
     inside, inner, outer = F.col("component") == F.col("major"), F.col("inner"), F.col("outer")
     block = F.when(inside, outer + F.pmod(F.xxhash64("doc_id"), inner)).otherwise(F.pmod(F.xxhash64("doc_id"), outer))
@@ -188,16 +235,15 @@ def _compare_tiles(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataF
     return tiles.join(sets, "doc_id").groupBy("home", "low", "high").applyInArrow(compare, "left long, right long")
 
 
-def _verified_forest(candidates: DataFrame, sets: DataFrame, threshold: float, store: Store) -> DataFrame:
-    leaders = store(_leaders(candidates))
-    forest = _follow_leaders(candidates, leaders, sets, threshold, store)
-    placed = follow(leaders.withColumn("component", F.col("doc_id")), "component", forest)
-    placed = store(placed.join(candidates.select("doc_id", "size", "buckets"), "doc_id"))
-    members = placed.select("doc_id", "size", "component", "leader", F.explode("buckets").alias("bucket"))
-    unsettled = store(_in_mixed(members, "bucket"))
+def _verified_forest(
+    candidates: DataFrame, sets: DataFrame, threshold: float, banding: Banding, store: Store
+) -> DataFrame:
+    forest = _follow_leaders(candidates, sets, threshold, banding.agreeing, store)
+    placed = store(follow(candidates.select("doc_id", "size", "keys", *named(component="doc_id")), "component", forest))
+    unsettled = store(_unsettled(placed, banding.agreeing))
     if unsettled.isEmpty():
         return forest
-    tiles = _tiles(_contenders(unsettled, sets, threshold, store))
+    tiles = _tiles(_contenders(unsettled, sets, threshold, banding, store))
     return join_trees(forest, store(_compare_tiles(tiles, sets, threshold)), store)
 
 
@@ -208,27 +254,24 @@ def _to_least(forest: DataFrame) -> DataFrame:
     return nodes.union(trees).toDF("node", "parent")
 
 
-def link_documents(
-    documents: DataFrame, width: int, threshold: float, keys_of: KeyFunction, buckets_of: Callable[[Column], Column]
-) -> DataFrame:
+def link_documents(documents: DataFrame, width: int, threshold: float, banding: Banding) -> DataFrame:
     """Per id: ``doc_id``, ``n_shingles``, the least id of its group as ``component_id``, and its text's ``version``.
 
-    ``keys_of`` turns joined shingle sets and their bounds into one row of 64-bit keys per set. ``buckets_of`` turns
-    the sorted array of a document's shared keys into its buckets. Documents that share a bucket are linked if the
-    Jaccard similarity of their sets of ``width``-word shingles is at least ``threshold``.
+    Documents that share a bucket are linked if the Jaccard similarity of their sets of ``width``-word shingles is at
+    least ``threshold``. Other pairs are linked only if they happen to be compared and prove as similar.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = spread(versioned_texts(documents).where(F.col("doc_id").isNotNull()))
     with scratch_tables(documents.sparkSession) as store:
-        sketches = store(_sketches(texts, width, keys_of))
+        sketches = store(_sketches(texts, width, banding))
         worded = sketches.where(F.col("size") > 0)
         statistics = {"copies": F.count("*"), "parent": F.min("doc_id")}
         equal = in_groups_where(worded.drop("keys"), ["digest_a", "digest_b"], F.col("copies") > 1, **statistics)
         copies = store(equal.where(F.col("doc_id") != F.col("parent")).select(*named(node="doc_id"), "parent"))
         originals = store(worded.join(copies.select(*named(doc_id="node")), "doc_id", "anti"))
-        candidates = store(_candidates(originals, buckets_of))
-        forest = _verified_forest(candidates, store(_full_sets(texts, candidates, width)), threshold, store)
+        candidates = store(_candidates(originals, banding.agreeing))
+        forest = _verified_forest(candidates, store(_full_sets(texts, candidates, width)), threshold, banding, store)
         least = store(_to_least(forest))
         pointers = follow(copies, "parent", least).unionByName(least).withColumnRenamed("node", "doc_id")
         found = named(n_shingles="size", component_id=F.coalesce("parent", "doc_id"))

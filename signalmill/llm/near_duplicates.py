@@ -2,19 +2,21 @@
 
 Plain banding computes fresh minhashes for every table. Here a document gets a small collection of half-keys, and
 every pair of them is the key of a table: 32 half-keys of 3 minhashes make 496 tables of 6 from 96 minhashes
-instead of 2,976. A half-key that no other document has cannot be part of a shared table key, so only the shared
-ones are paired, and a document without relatives produces no table key at all.
+instead of 2,976. Only half-keys that are shared with another group can make a table key worth looking at, so only
+those are paired: a document without relatives, or in a finished group, produces no table key at all.
 """
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.llm.batches import private_name, whole_text
+from signalmill.llm.batches import owners, private_name, ranges, whole_text
 from signalmill.llm.fingerprints import band_keys, minhashes
 from signalmill.llm.linking import link_documents
+from signalmill.llm.words import scramble
 from signalmill.operators.ordered import top_k
 
 
@@ -24,6 +26,7 @@ class TensoredBanding:
 
     half_keys: int = 32
     rows: int = 3
+    agreeing: ClassVar[int] = 2
 
     def miss_chance(self, similarity: float) -> float:
         """The chance that a pair shares no table: by default 6e-7 at a similarity of 0.75, and 4e-9 at 0.8."""
@@ -34,12 +37,12 @@ class TensoredBanding:
         """The half-keys of each shingle set."""
         return band_keys(minhashes(shingles, bounds, self.half_keys * self.rows), self.rows)
 
-
-def _table_keys(half_keys: Column) -> Column:
-    def with_earlier(second: Column, place: Column) -> Column:
-        return F.transform(F.slice(half_keys, 1, place), lambda first: F.xxhash64(first, second))
-
-    return F.flatten(F.transform(half_keys, with_earlier))
+    def buckets(self, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The table key of every two half-keys of a sorted list, and the list that it comes from."""
+        document = owners(bounds)
+        earlier = np.arange(len(keys)) - bounds[document]
+        firsts, seconds = scramble(keys)[ranges(bounds[document], earlier)], np.repeat(keys, earlier)
+        return firsts.view(np.int64) ^ seconds, np.repeat(document, earlier)
 
 
 def near_duplicate_groups(
@@ -54,9 +57,10 @@ def near_duplicate_groups(
 
     A text that is null or has no word has no shingles and is linked with nothing. Rows with a null id cannot be
     named and are left out. An id with several rows gets one result, for its text with the most shingles. Other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. A very long text is read whole, and needs some
+    tens of bytes of memory per byte.
     """
-    linked = link_documents(documents, width, threshold, banding.keys, _table_keys)
+    linked = link_documents(documents, width, threshold, banding)
     return linked.drop("version").withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
@@ -67,7 +71,7 @@ def drop_near_duplicates(
 
     Of rows that are equal in id and text, a hash of their other columns chooses one. Rows with a null id all stay.
     """
-    linked = link_documents(documents, width, threshold, banding.keys, _table_keys)
+    linked = link_documents(documents, width, threshold, banding)
     doc_id, version, rank = private_name(), private_name(), private_name()
     kept = linked.where(F.col("doc_id") == F.col("component_id")).select("doc_id", "version").toDF(doc_id, version)
     keyed = documents.withColumns({doc_id: F.col("doc_id").cast("long"), version: F.xxhash64(whole_text())})

@@ -9,7 +9,7 @@ import pytest
 from signalmill.llm import jobs, linking
 from signalmill.llm.batches import bounds_of
 from signalmill.llm.components import join_trees
-from signalmill.llm.fingerprints import likeness, with_fingerprints
+from signalmill.llm.fingerprints import group_by_fingerprint, likeness, with_fingerprints
 from signalmill.llm.near_duplicates import TensoredBanding, drop_near_duplicates, near_duplicate_groups
 from signalmill.llm.overlaps import overlaps, united
 from signalmill.llm.words import shingle_sets
@@ -48,6 +48,42 @@ def test_crowds_chains_and_borderline_pairs_in_many_small_tiles(table, monkeypat
     assert_same_rows(near_duplicate_groups(table(DOCUMENTS, texts.items())), expected_groups(texts))
 
 
+@pytest.mark.parametrize("size", [2000, 8000])
+def test_a_crowd_forms_its_table_keys_together_and_is_compared_in_many_tiles(table, monkeypatch, size):
+    base, counted = words(120, 0), {}
+    crowd = [[*base[:at], f"edit{number}", *base[at + 1 :]] for number in range(size) for at in [number % 120]]
+    # The start of the text is too short to be linked with any copy, but keeps the crowd's keys from being settled.
+    texts = [" ".join(text) for text in [*crowd, base[:90]]]
+
+    def counting(step, measure):
+        def run(*arguments):
+            rows = step(*arguments)
+            counted[step.__name__] = measure(rows)
+            return rows
+
+        monkeypatch.setattr(linking, step.__name__, run)
+
+    counting(linking._buckets, lambda rows: rows.count())
+    counting(linking._tiles, lambda rows: [row["count"] for row in rows.groupBy("low", "high").count().collect()])
+    groups = near_duplicate_groups(table(DOCUMENTS, enumerate(texts)))
+    assert_same_rows(groups.groupBy("component_id").count(), [(0, size), (size, 1)])
+    assert 0 < counted["_buckets"] < 4 * size
+    assert max(counted["_tiles"], default=0) < size / 10
+
+
+def test_every_two_half_keys_make_one_table_key():
+    lists = [[1, 2, 3], [], [7], [2, 3], [5, 5, 5]]
+    keys, owner = TensoredBanding().buckets(np.concatenate(lists).astype(np.int64), bounds_of(list(map(len, lists))))
+    assert owner.tolist() == [0, 0, 0, 3, 4, 4, 4]
+    assert len(set(keys[:3])) == 3 and keys[2] == keys[3] and len(set(keys[4:])) == 1
+
+
+def test_fingerprint_groups_of_odd_rows(table, odd_documents):
+    copies = odd_documents.unionByName(table(DOCUMENTS, [(30, "ONE")]), allowMissingColumns=True)
+    assert_same_rows(group_by_fingerprint(copies), [*((doc_id, doc_id) for doc_id in range(len(ODD_TEXTS))), (30, 4)])
+    assert group_by_fingerprint(table(DOCUMENTS, [])).isEmpty()
+
+
 def test_the_sample_documents_with_salted_joins(spark, data, at_scale):
     assert_matches_sql(jobs.near_duplicates, jobs.near_duplicates(spark, data), data)
 
