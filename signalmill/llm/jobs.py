@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.columns import named
 from signalmill.llm.bpe import BytePairCodec, decode_ids, encode_texts, id_count
+from signalmill.llm.divergence import audit_sources
 from signalmill.llm.fingerprints import group_by_fingerprint
 from signalmill.llm.language import fit_languages, identify_languages
 from signalmill.llm.license_templates import KEY_PHRASES, TEMPLATES
 from signalmill.llm.licenses import find_licenses
 from signalmill.llm.near_duplicates import near_duplicate_groups
 from signalmill.llm.packing import pack_documents
+from signalmill.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from signalmill.llm.quality import RULES, clean_documents
 from signalmill.llm.repeats import remove_repeats
 from signalmill.llm.token_counts import UnigramCounter, count_tokens
@@ -116,3 +118,20 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Count the pieces in the best unigram split of every document."""
     counter = UnigramCounter.from_sentencepiece(vocabulary_path(PIECE_VOCABULARY, tokenizer_dir))
     return count_tokens(spread(_texts(spark, data_dir)), counter).select("doc_id", "n_tokens")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for every source of a language, the other sources by their distance and the terms that it overuses."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document with a SentencePiece model, and give digests of both results for auditing."""
+    codec = PieceCodec(vocabulary_path(PIECE_VOCABULARY, tokenizer_dir))
+    decoded = decode_pieces(encode_pieces(spread(_texts(spark, data_dir)), codec), codec)
+    summary = named(
+        n_tokens=F.size("ids").cast("long"),
+        ids_sha256=F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+        decoded_sha256=F.sha2("decoded", 256),
+    )
+    return decoded.select("doc_id", *summary)
