@@ -271,7 +271,9 @@ def link_documents(documents: DataFrame, width: int, threshold: float, banding:
         copies = store(equal.where(F.col("doc_id") != F.col("parent")).select(*named(node="doc_id"), "parent"))
         originals = store(worded.join(copies.select(*named(doc_id="node")), "doc_id", "anti"))
         candidates = store(_candidates(originals, banding.agreeing))
-        forest = _verified_forest(candidates, store(_full_sets(texts, candidates, width)), threshold, banding, store)
+        # Stored apart from their keys, the candidates' ids are often small enough to spare the texts a shuffle.
+        sets = store(_full_sets(texts, store(candidates.select("doc_id", "version")), width))
+        forest = _verified_forest(candidates, sets, threshold, banding, store)
         least = store(_to_least(forest))
         pointers = follow(copies, "parent", least).unionByName(least).withColumnRenamed("node", "doc_id")
         found = named(n_shingles="size", component_id=F.coalesce("parent", "doc_id"))
