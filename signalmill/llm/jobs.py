@@ -91,9 +91,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("base", base).select("doc_id", "n_words", *summary)
 
 
-def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut repeated runs of lines and passages of 50 words or more from every document but the earliest."""
-    return remove_repeats(_texts(spark, data_dir))
+def deduplicated_texts(
+    spark: SparkSession, data_dir: str, unit: str = "line", min_words: int = 50, passage_words: int | None = 50
+) -> DataFrame:
+    """Cut repeated lines and pasted passages from every document but the earliest; see ``remove_repeats``."""
+    return remove_repeats(_texts(spark, data_dir), unit, min_words, passage_words)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

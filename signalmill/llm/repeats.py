@@ -38,7 +38,7 @@ UNIT_BREAKS = {"line": 1, "paragraph": 2}
 _DOCUMENT = ["doc_id", "version"]
 # Words from ``first`` up to ``end`` within a document. ``whole`` marks whole units, as opposed to parts of them.
 _STRETCHES = "doc_id long, version long, first int, end int, digest long, whole boolean"
-_REMOVED = "array<struct<start: long, end: long>>"
+_REMOVED = "array<struct<start: long, end: long, found_by: string>>"
 
 
 def _stretch_rows(doc_ids: pa.Array, versions: pa.Array, words: Words, whole: tuple, partial: tuple) -> dict:
@@ -62,10 +62,9 @@ def _batch_stretches(stretches: pa.Array, words: Words) -> tuple[np.ndarray, np.
     return items.field("first").to_numpy() + base, items.field("end").to_numpy() + base
 
 
-def _units(words: Words, breaks: int) -> tuple[np.ndarray, np.ndarray]:
+def _unit_bounds(words: Words, breaks: int) -> np.ndarray:
     feeds_before = np.bincount(np.searchsorted(words.starts, np.flatnonzero(words.data == 0x0A)))
-    edges = np.union1d(np.flatnonzero(feeds_before >= breaks), words.bounds)
-    return edges[:-1], edges[1:]
+    return np.union1d(np.flatnonzero(feeds_before >= breaks), words.bounds)
 
 
 def _anchors(words: Words, digests: Digests, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,9 +86,9 @@ def _anchors(words: Words, digests: Digests, width: int) -> tuple[np.ndarray, np
 def _units_and_anchors(texts: DataFrame, breaks: int, width: int | None) -> DataFrame:
     def digest(doc_ids: pa.Array, versions: pa.Array, batch: pa.Array) -> dict:
         words = Words.of(pc.utf8_lower(batch))
-        digests, units = Digests(words), _units(words, breaks)
+        digests, units = Digests(words), _unit_bounds(words, breaks)
         anchors = _anchors(words, digests, width) if width else np.zeros((3, 0), np.int64)
-        return _stretch_rows(doc_ids, versions, words, (*units, digests.between(*units)), anchors)
+        return _stretch_rows(doc_ids, versions, words, (units[:-1], units[1:], digests.of_units(units)), anchors)
 
     return kernel_rows(texts, digest, _STRETCHES)
 
@@ -118,7 +117,7 @@ def _recurring(stretches: DataFrame) -> DataFrame:
 
 
 def _listed(condition: Column) -> Column:
-    return F.collect_list(F.when(condition, F.struct("first", "end")))
+    return F.collect_list(F.when(condition, F.struct("first", "end", "whole")))
 
 
 def _with_findings(documents: DataFrame, findings: DataFrame, name: str, how: str) -> DataFrame:
@@ -145,7 +144,11 @@ def _find_cuts(texts: DataFrame, breaks: int, min_words: int, width: int | None)
 def _cut(texts: pa.Array, cuts: pa.Array) -> dict:
     """Delete each run of words with the white space on one of its sides, sparing the side with more line feeds."""
     words = Words.of(texts)
-    firsts, ends = runs(covered(len(words), *_batch_stretches(cuts, words)), words.bounds)
+    cut_firsts, cut_ends = _batch_stretches(cuts, words)
+    firsts, ends = runs(covered(len(words), cut_firsts, cut_ends), words.bounds)
+    run, is_unit = np.searchsorted(ends, cut_firsts), cuts.flatten().field("whole").to_numpy(zero_copy_only=False)
+    by_unit, by_window = (np.bincount(run[kind], minlength=len(firsts)) > 0 for kind in (is_unit, ~is_unit))
+    found_by = np.where(by_unit & by_window, "both", np.where(by_unit, "unit", "window"))
     text = np.searchsorted(words.bounds, firsts, side="right") - 1
     at_start, at_end = firsts == words.bounds[text], ends == words.bounds[text + 1]
     outer_start = np.where(at_start, words.byte_bounds[text], words.ends[firsts - 1])
@@ -161,9 +164,10 @@ def _cut(texts: pa.Array, cuts: pa.Array) -> dict:
     remaining = words.data[np.repeat(np.arange(len(alternating)) % 2 == 0, alternating)]
     places = np.array([words.byte_bounds[text], *spans])
     origin, start, end = places - np.searchsorted(np.flatnonzero(words.data & 0xC0 == 0x80), places)
+    removed = pa.StructArray.from_arrays([start - origin, end - origin, found_by], ["start", "end", "found_by"])
     return {
         "text": binaries(remaining, bounds_of(lengths)),
-        "removed": lists_of(pa.StructArray.from_arrays([start - origin, end - origin], ["start", "end"]), span_bounds),
+        "removed": lists_of(removed, span_bounds),
         "removed_words": sums_between(ends - firsts, span_bounds),
     }
 
@@ -182,9 +186,10 @@ def remove_repeats(
       inside a stretch of the first kind does not count as an occurrence. ``None`` turns this off.
 
     ``removed`` lists ``start`` and ``end`` in code points of the original text, and deleting these spans gives the
-    new text, which may be empty. Every row is returned with all its columns; those with the new names are replaced.
-    Null and empty texts stay as they are. A null id ranks first. Rows equal in id and text are one document and are
-    all cut alike; different texts under one id rank by their hashes.
+    new text, which may be empty. A span's ``found_by`` is ``unit``, ``window`` or ``both``. Every row is returned with
+    all its columns; those with the new names are replaced. Null and empty texts stay as they are, and an empty table
+    stays empty. A null id ranks first. Rows equal in id and text are one document and are all cut alike; different
+    texts under one id rank by their hashes. A very long text needs some tens of bytes of memory per byte.
 
     Digests are aggregated before they are shuffled and joined back with salt, so a unit may be arbitrarily common.
     """

@@ -58,17 +58,26 @@ class Words:
 
 
 class Digests:
-    """Polynomial hashes over word hashes: any stretch of words is digested in constant time, wherever it stands."""
+    """Hashes of stretches of words that are the same wherever a stretch stands."""
 
     def __init__(self, words: Words):
-        terms = _word_hashes(words.data, words.starts, words.ends) * np.full(len(words), _GOLDEN, np.uint64).cumprod()
+        self._hashes = _word_hashes(words.data, words.starts, words.ends)
+        terms = self._hashes * np.full(len(words), _GOLDEN, np.uint64).cumprod()
         self._totals = np.concatenate([np.zeros(1, np.uint64), terms.cumsum()])
         self._rewind = np.full(len(words) + 1, pow(_GOLDEN, -1, 2**64), np.uint64).cumprod()
 
     def between(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The digest of the words from each first one up to, and without, its end."""
+        """A polynomial digest of the words from each first one up to, and without, its end, in constant time.
+
+        It is meant for windows. From about a thousand words on, certain regular patterns collide.
+        """
         return ((self._totals[ends] - self._totals[firsts]) * self._rewind[firsts]).view(np.int64)
 
+    def of_units(self, bounds: np.ndarray) -> np.ndarray:
+        """Digests of consecutive stretches of any length: sums of their words, each mixed with its place."""
+        places = np.arange(len(self._hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
+        return sums_between(scramble(self._hashes + places.astype(np.uint64)).view(np.int64), bounds)
+
 
 def window_starts(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word of every window of ``width`` words that lies within one text, and the bounds between texts."""

@@ -36,7 +36,7 @@ def assert_cut_like_the_plain_version(result, texts: list[str], min_words: int,
     assert [split_words(row.text) for row in rows] == plain_survivors(texts, min_words, width)
     for row, text in zip(rows, texts):
         assert row.removed_words == len(split_words(text)) - len(split_words(row.text))
-        for start, end in reversed(row.removed):
+        for start, end, _ in reversed(row.removed):
             text = text[:start] + text[end:]
         assert text == row.text
     assert any(row.removed for row in rows)
@@ -68,6 +68,19 @@ def test_a_passage_goes_wherever_it_was_pasted_and_shorter_ones_stay(table):
     assert_same_rows(remove_repeats(table(DOCUMENTS, enumerate(texts))).select("doc_id", "text"), enumerate(expected))
 
 
+def test_spans_name_the_pass_that_found_them(table):
+    line, other = prose(50, 1), prose(60, 2)
+    texts = [f"{line}\n{other}", f"a\n{line}\nb {other} c", f"{line}\n{other} d"]
+    found = remove_repeats(table(DOCUMENTS, enumerate(texts))).select("doc_id", "removed.found_by")
+    assert_same_rows(found, [(0, []), (1, ["unit", "window"]), (2, ["both"])])
+
+
+def test_long_lines_that_collide_under_a_polynomial_hash_both_stay(table):
+    # The Thue-Morse pattern and its complement.
+    rows = [(flip, " ".join("ab"[(place.bit_count() + flip) % 2] for place in range(2048))) for flip in (0, 1)]
+    assert_same_rows(remove_repeats(table(DOCUMENTS, rows), passage_words=None).select("doc_id", "text"), rows)
+
+
 def test_paragraphs_match_however_they_are_wrapped(table):
     rows = [(7, "a b\nc d\n\ne f"), (9, "a b\nown\n\na b c\nd\n \nnew")]
     result = remove_repeats(table(DOCUMENTS, rows), "paragraph", min_words=1, passage_words=None)
