@@ -4,7 +4,7 @@
 
 Every stage takes the session, the documents that the stage before kept, and the input folder. All but the last
 return the columns that they were given, whatever their names; ``n_chars`` follows a text that is changed. Nulls,
-repeated rows and empty tables are treated as each operator describes.
+very long texts, repeated rows and empty tables are treated as each operator describes.
 """
 
 import argparse
@@ -12,9 +12,10 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.llm.jobs import training_pieces
+from signalmill.llm.jobs import END_OF_DOCUMENT_ID, training_pieces
 from signalmill.llm.language import fit_languages, identify_languages
 from signalmill.llm.near_duplicates import drop_near_duplicates
+from signalmill.llm.packing import assemble_sequences
 from signalmill.llm.quality import clean_documents
 from signalmill.llm.repeats import remove_repeats
 from signalmill.runtime import spread
@@ -43,8 +44,12 @@ def keep_clean_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and remove the texts that resemble none of them."""
-    judged = identify_languages(spread(_sheltered(docs)), fit_languages(docs))
+    """Learn the languages that the documents are labelled with, and remove the texts that resemble none of them.
+
+    Without any label, or without a ``lang`` column, only texts that have no letter are removed.
+    """
+    labels = "lang" if "lang" in map(str.lower, docs.columns) else F.lit(None)
+    judged = identify_languages(spread(_sheltered(docs)), fit_languages(docs, lang=labels))
     return _restored(judged.where(~F.col("rejected")), "text", F.lit(False))
 
 
@@ -85,9 +90,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def write_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Run the stages, then join their pieces into the padded ``sequences`` that a trainer reads."""
+    pieces = run(spark, sf_dir, output_dir)
+    return Workspace(spark, output_dir).table("sequences", assemble_sequences(pieces, pad_id=END_OF_DOCUMENT_ID))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="the folder for each stage's table; give it again to resume")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.input, options.output)
+    write_sequences(build_session("corpus pipeline"), options.input, options.output)
