@@ -148,6 +148,7 @@ def encode_texts(documents: DataFrame, codec: BytePairCodec, text: ColumnLike =
 
     Every row is encoded on its own, without a shuffle: repeated rows stay repeated and other columns may hold
     anything. A null or empty text has no ids. A word of ``n`` bytes takes ``n log n`` steps, however long it is.
+    An empty table stays empty.
     """
 
     def encode(texts: pa.Array) -> dict:
@@ -157,7 +158,10 @@ def encode_texts(documents: DataFrame, codec: BytePairCodec, text: ColumnLike =
 
 
 def decode_ids(rows: DataFrame, codec: BytePairCodec, ids: ColumnLike = "ids") -> DataFrame:
-    """Add ``decoded``, the text of each row's packed ids, replacing any column of that name. Null decodes as empty."""
+    """Add ``decoded``, the text of each row's packed ids, replacing any column of that name.
+
+    Null decodes as the empty text. Rows are treated on their own, as in :func:`encode_texts`, and no rows give none.
+    """
 
     def decode(packed: pa.Array) -> dict:
         data, bounds = bytes_of(packed)

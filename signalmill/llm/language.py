@@ -178,7 +178,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: ColumnL
     A model that learned nothing calls every text ``und`` and rejects no others.
 
     Only the text is read, and nothing is shuffled: repeated rows stay repeated, other columns may hold anything,
-    and columns with the three names are replaced.
+    and columns with the three names are replaced. An empty table stays empty. A very long text is read whole, and
+    needs some tens of bytes of memory per character.
     """
     schema = "lang_pred string, score double, rejected boolean"
     return with_kernel_columns(documents, model.classify, schema, whole_text(text))

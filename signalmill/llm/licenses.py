@@ -134,7 +134,8 @@ def find_licenses(
     ``exact_below`` words must stand verbatim, and all their places are found; longer ones need ``min_score``.
 
     The templates are broadcast and only votes are shuffled, by document. A null text is empty and has no matches.
-    Rows equal in ``doc_id``, null or not, and text count as one document. Other columns are ignored.
+    Rows equal in ``doc_id``, null or not, and text count as one document. Other columns are ignored, and an empty
+    table gives an empty result. A very long text is split into words in one piece, and its votes meet in one task.
     """
     lowered = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
     lengths = [len(re.findall(WORD, template.text.translate(lowered))) for template in templates]

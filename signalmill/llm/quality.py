@@ -143,7 +143,9 @@ def clean_documents(documents: DataFrame, rules: QualityRules = QualityRules(),
     document that fails outright. Columns of these names are replaced.
 
     Every row is judged on its own, without a shuffle: repeated rows stay repeated and other columns may hold
-    anything. A null text is empty, has no words and is rejected. A text without failing lines is unchanged.
+    anything. A null text is empty, has no words and is rejected. A text without failing lines is unchanged, and an
+    empty table stays empty. A very long text needs some tens of bytes of memory per byte. Hard-wrapped prose has lines
+    in which no sentence ends, so join its lines first.
     """
     examined = with_kernel_columns(
         documents, lambda texts: _examine(texts, rules), f"{_SCHEMA}, clean_text string", whole_text(text)

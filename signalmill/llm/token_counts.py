@@ -95,7 +95,8 @@ def count_tokens(documents: DataFrame, counter: UnigramCounter, text: ColumnLike
     """Add ``n_tokens``, the token count of each whole text, replacing any column of that name.
 
     Every row is counted on its own, without a shuffle: repeated rows stay repeated and other columns may hold
-    anything. A null or empty text has 0 tokens. Time and memory are linear in the length of a text.
+    anything. A null or empty text has 0 tokens. Time and memory are linear in the length of a text. An empty table
+    stays empty.
     """
 
     def count(texts: pa.Array) -> dict:

@@ -48,8 +48,8 @@ def test_many_sources_in_small_tiles_with_odd_rows(table, at_scale, monkeypatch)
         for _ in range(150)
     ]
     rows += [("odd", source, text) for source in ("twin", "other twin", "twin") for text in ODD_TEXTS]
-    rows += [("odd", "long", "One,two " * 1_100_000), ("en", "silent", None), ("alone", "a", "a a"), ("alone", "a", "A")]
-    rows += [("no terms", "a", "rare"), ("no terms", "b", "12 3")]
+    rows += [("odd", "long", "One,two " * 1_100_000), ("en", "silent", None)]
+    rows += [("alone", "a", "a a"), ("alone", "a", "A"), ("no terms", "a", "rare"), ("no terms", "b", "12 3")]
     clashing = dict.fromkeys(["term", "count", "rank", "value", "_salt", "block"], F.lit("extra"))
     result = audit_sources(table(SOURCED, rows).withColumns(clashing), min_documents=2, top_terms=4)
     assert_same_rows(result, plain_audit(rows, min_documents=2, top_terms=4))

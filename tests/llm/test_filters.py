@@ -1,12 +1,15 @@
 """Quality rules and language identification. The junk and the sentences in these tests are made up."""
 
+import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from signalmill.llm import jobs
+from signalmill.llm import jobs, quality
 from signalmill.llm.language import fit_languages, identify_languages
 from signalmill.llm.quality import clean_documents
 from signalmill.sources.tables import read_table
@@ -48,6 +51,31 @@ def test_failing_lines_go_and_too_many_reject_the_document(table, rule):
     assert not heavy.kept and not heavy.base_failed
 
 
+def plain_verdict(text: str) -> tuple[str, bool]:
+    lines, clean = text.split("\n"), []
+    for number, line in enumerate(lines):
+        words = split_words(line)
+        separators, runs = (len(re.findall(own, line, re.ASCII)) for own in (quality.MENU_SEPARATOR, quality.MARK_RUN))
+        labels = (quality.MENU_LINE.replace("[:punct:]", r"!-/:-@\[-`{-~"), quality.NOTICE)
+        failures = [
+            separators >= 2 and len(words) - separators <= 3 * (separators + 1),
+            len(words) <= 30 and any(re.search(pattern, line, re.ASCII) for pattern in labels),
+            len(words) >= 4 and (line in lines[:number] or 2 * sum(a == b for a, b in pairwise(words)) > len(words)),
+            sum(letter in "#*$%&|<>" for letter in line) > 0.15 * len("".join(words)),
+            runs > max(0.2 * len(words), 1) or not re.search(quality.SENTENCE_END, line, re.ASCII),
+        ]
+        clean += [] if words and any(failures) else [line]
+    before, after = (len("".join(split_words(own))) for own in (text, "\n".join(clean)))
+    return "\n".join(clean), not plain_evidence(0, text)[-1] and before - after <= 0.35 * before
+
+
+def test_cleaned_texts_and_verdicts_equal_a_plain_reading_line_by_line(table):
+    junk = [line for lines in FAILING_LINES.values() for line in lines]
+    texts = [*sample_texts("sf0.01"), *(f"{prose(size, size)}\n{line}" for line in junk for size in (17, 30))]
+    judged = clean_documents(table(DOCUMENTS, enumerate(texts))).select("doc_id", "clean_text", "kept")
+    assert_same_rows(judged, [(doc_id, *plain_verdict(text)) for doc_id, text in enumerate(texts)])
+
+
 def test_verdicts_agree_with_the_labels(spark, data):
     judged = jobs.document_quality(spark, data).toPandas().merge(query(data, "FROM labels"))
     judged = judged[~judged["base_failed"]]
@@ -86,6 +114,29 @@ def test_unknown_languages_are_rejected_and_letterless_texts_undetermined(spark,
     assert identify_languages(odd_documents, model).where("score between 0 and 1").count() == odd_documents.count()
 
 
+def test_scores_are_plain_cosines_between_tf_idf_vectors_and_centroids(table):
+    known = [("The cat sat.", "en"), ("A hat, that hat", "en"), ("Le chat était là", "fr"), ("Été à la mer", "fr")]
+
+    def grams(text: str) -> Counter:
+        line = " " + "".join(letter if letter.isalpha() else " " for letter in text.lower()) + " "
+        letters = [at for at, letter in enumerate(line) if letter != " "]
+        return Counter(line[at - before : at + after] for at in letters for before, after in [(0, 1), (1, 1), (1, 2)])
+
+    def unit(vector: pd.Series) -> pd.Series:
+        return vector / np.linalg.norm(vector)
+
+    def weighted(text: str) -> pd.Series:
+        holders = pd.Series({gram: sum(gram in grams(other) for other, _ in known) for gram in grams(text)})
+        return unit((1 + np.log(pd.Series(grams(text)))) * (1 + np.log((1 + len(known)) / (1 + holders))))
+
+    members = pd.DataFrame([weighted(text) for text, _ in known], [lang for _, lang in known])
+    centroids, asked = members.groupby(level=0).sum().apply(unit, axis=1), ["that mat", "la chatte", "THÉ 42 cat"]
+    cosines = [(centroids * weighted(text)).sum(axis=1) for text in asked]
+    model = fit_languages(table("text string, lang string", known), clusters=1, slot_bits=20)
+    found = identify_languages(table(DOCUMENTS, enumerate(asked)), model).select("doc_id", "lang_pred", "score")
+    assert_same_rows(found, [(n, own.idxmax(), own.max()) for n, own in enumerate(cosines)], tolerance=1e-5)
+
+
 def test_few_or_no_labels_still_give_a_model(table):
     schema = f"{DOCUMENTS}, lang string"
     unlabelled = table(schema, [(0, "some words", None), (1, "123", "en")])

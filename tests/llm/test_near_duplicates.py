@@ -12,7 +12,7 @@ from signalmill.llm.components import join_trees
 from signalmill.llm.fingerprints import group_by_fingerprint, likeness, with_fingerprints
 from signalmill.llm.near_duplicates import TensoredBanding, drop_near_duplicates, near_duplicate_groups
 from signalmill.llm.overlaps import overlaps, united
-from signalmill.llm.words import shingle_sets
+from signalmill.llm.words import scramble, shingle_sets
 from signalmill.sources.storage import scratch_tables
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, components_by_all_pairs, jaccard, sample_texts, shingle_set, words
 from tests.support import assert_matches_sql, assert_same_rows, data_folder
@@ -126,6 +126,16 @@ def test_a_long_path_becomes_one_tree(spark, table):
         assert_same_rows(forest, [*((node, 0) for node in range(1, 40)), (50, 0), (61, 60)])
 
 
+def test_a_fingerprint_is_the_least_permuted_shingle_also_of_a_very_long_text(table):
+    texts = [*sample_texts()[:5], " ".join(words(50, 0) * 4000)]
+    permutations = (scramble(np.arange(32)) >> 32).reshape(-1, 2).tolist()
+    for row in with_fingerprints(table(DOCUMENTS, enumerate(texts)), permutations=16).collect():
+        digests, _ = shingle_sets(pa.array(map(" ".join, shingle_set(row.text))), 5)
+        values = (scramble(digests) >> 32).tolist()
+        least = [min(((factor | 1) * value + shift) % 2**32 for value in values) for factor, shift in permutations]
+        assert np.frombuffer(row.fingerprint, ">u4").tolist() == least
+
+
 def test_likeness_estimates_the_jaccard_similarity(table):
     whole = words(400, 1)
     pairs = [(" ".join(whole), " ".join(whole[:shared] + words(400 - shared, 2))) for shared in range(0, 401, 50)]

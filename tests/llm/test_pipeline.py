@@ -1,10 +1,17 @@
 """The corpus pipeline from end to end. The planted documents are made up."""
 
+import random
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS
-from tests.support import assert_same_rows, data_folder, query
+from signalmill.llm.fragments import TOKENISER_SLICE_BYTES
+from signalmill.llm.jobs import WORD_VOCABULARY, vocabulary_path
+from signalmill.sources.storage import materialize
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, words
+from tests.support import assert_same_rows, data_folder, query, rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, row string, score string"
 
@@ -47,6 +54,23 @@ def test_every_stage_takes_effect_and_a_run_resumes(spark, table, tmp_path, monk
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")), pieces)
+    sequences = corpus_pipeline.write_sequences(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(sequences.select("sequence_id", "length"), pieces.groupBy("sequence_id").sum("length"))
+    assert sequences.where("octet_length(ids) not in (4 * 2048, 4 * length)").isEmpty()
+
+
+def test_a_very_long_text_without_a_language_passes_every_stage_whole(spark, table):
+    vocabulary, draw = words(5000, 0), random.Random(0)
+    text = "\n".join(" ".join(draw.choices(vocabulary, k=100)) + "." for _ in range(5200))
+    assert len(text) > TOKENISER_SLICE_BYTES
+    docs = table(DOCUMENTS, [(1, text)])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, ""))
+        assert rows_of(docs) == [(1, text)]
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "")
+    library = Tokenizer.from_file(str(vocabulary_path(WORD_VOCABULARY)))
+    ids = [n for line in library.encode_batch(text.split("\n"), add_special_tokens=False) for n in line.ids]
+    assert b"".join(row.ids for row in pieces.orderBy("start").collect()) == np.array([*ids, 1], "<u4").tobytes()
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

@@ -1,11 +1,15 @@
 """Preference formatting. All chat turns here are made up for the tests."""
 
+import random
+from itertools import takewhile
+
 import numpy as np
 import pytest
 
 from signalmill.llm.bpe import BytePairCodec
 from signalmill.llm.jobs import BYTE_VOCABULARY, vocabulary_path
 from signalmill.llm.preferences import format_preferences
+from tests.support import assert_same_rows
 
 TURNS = "conv_id long, turn long, role string, text string"
 END = "<|endoftext|>"
@@ -41,6 +45,17 @@ def test_the_common_prefix_is_rendered_once_and_only_answers_are_learned(table,
     assert pair.chosen_ids.count(codec.special_ids[END]) == 3
 
 
+def test_random_pairs_fork_where_a_plain_comparison_says(table, codec):
+    draw, expected = random.Random(0), []
+    pairs = [[talk(n, *draw.choices("aaab", k=draw.randint(1, 9))) for _ in range(2)] for n in range(300)]
+    for number, (good, bad) in enumerate(pairs):
+        fork = len(list(takewhile(lambda turns: turns[0] == turns[1], zip(good, bad))))
+        expected.append((number, fork, rendered(good[:fork]), rendered(good[fork:]), rendered(bad[fork:])))
+    chosen, rejected = (table(TURNS, [turn for pair in pairs for turn in pair[side]]) for side in (0, 1))
+    formatted = format_preferences(chosen, rejected, codec)
+    assert_same_rows(formatted.select("conv_id", "prompt_turns", "prompt", "chosen", "rejected"), expected)
+
+
 def test_odd_pairs(table, codec):
     same, untidy = talk(1, "q", "a"), [(None, None, None, None), (None, 1, " Assistant", "a")]
     chosen = [*same, *same, *talk(2, "q", "a"), *talk(3, "q", "a"), *talk(4, "q", "a"), *untidy]

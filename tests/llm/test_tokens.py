@@ -134,3 +134,13 @@ def test_empty_tables_have_no_tokens(byte_codec, table):
     empty = table(DOCUMENTS, [])
     assert decode_ids(encode_texts(empty, byte_codec), byte_codec).isEmpty()
     assert count_tokens(empty, UnigramCounter({"a": -1.0}, False)).isEmpty()
+
+
+def test_a_text_longer_than_a_slice_is_encoded_and_counted_whole(byte_codec, table):
+    copies = fragments.TOKENISER_SLICE_BYTES // 4 + 1
+    long = table(DOCUMENTS, [(0, " the" * copies)])
+    (the,) = library_ids(jobs.BYTE_VOCABULARY, [" the"])
+    row = decode_ids(encode_texts(long, byte_codec), byte_codec).first()
+    assert row.decoded == row.text and row.ids == np.array(the * copies, "<u4").tobytes()
+    counter = UnigramCounter({" the": -1.0}, byte_fallback=False)
+    assert count_tokens(long, counter).select("n_tokens").first()[0] == copies
