@@ -40,6 +40,14 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
+def random_signs(ids: np.ndarray, width: int) -> np.ndarray:
+    """Random signs that depend only on each id, by the SplitMix64 finaliser."""
+    state = ids.astype(np.uint64)[:, None] + np.arange(1, width + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (state >> np.uint64(63)).astype(np.float32) * 2 - 1
+
+
 def best_per_group(groups: np.ndarray, keys: np.ndarray, tie_breakers: np.ndarray, k: int) -> np.ndarray:
     """Positions of the ``k`` entries with the smallest keys in each group."""
     order = np.lexsort((tie_breakers, keys, groups))
@@ -168,6 +176,11 @@ class SparseMatrix:
         entries = materialize(entries.selectExpr("bigint(row) as row", "bigint(col) as col", "float(weight) as weight"))
         return cls(entries, *entries.agg(F.count("*"), F.approx_count_distinct("row")).first())
 
+    def transposed(self, column_count: int) -> "SparseMatrix":
+        """The same entries with rows and columns exchanged, given about how many columns there are."""
+        exchanged = self.entries.selectExpr("col as row", "row as col", "weight")
+        return SparseMatrix(exchanged, self.entry_count, column_count)
+
     def times(self, vectors: DataFrame, vector_count: int, width: int) -> DataFrame:
         """Multiply by ``(id, vector)`` rows, giving ``(id, weight, vector)`` for every row that met a vector.
 

@@ -4,50 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import named
-from signalmill.functions.numeric import int_div, or_else, ratio
-from signalmill.models.embeddings import learn_vectors
-from signalmill.operators.linalg import SparseMatrix
-from signalmill.operators.ordered import OrderedGroups, group_size, position
-from signalmill.operators.top_items import top_unseen_items
+from signalmill.functions.numeric import or_else, ratio
+from signalmill.models.sequences import NextItemModel
+from signalmill.operators.ordered import OrderedGroups, group_size, position, top_k
 from signalmill.plans.targeting.inputs import read_actions
-from signalmill.runtime import small_table
 from signalmill.sources.storage import materialize
 from signalmill.sources.workspace import Workspace
 
-WINDOW = 5
-# A history of any length is learned from in pieces of this many actions, which overlap by the window.
-PIECE_ACTIONS = 1000
-
 
 def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(user_id, product_id, age, actions)``: ``age`` counts the later ones among the user's ``actions``."""
+    """``(user, item, age)``: ``age`` counts the user's later actions."""
     actions = read_actions(spark, data_dir, "product_id").dropna(subset=["product_id"])
     actions = materialize(actions.select("user_id", "action_time", "action_id", "product_id"))
     users = OrderedGroups.of(actions, ["user_id"], ["action_time", "action_id"])
     numbered = users.scan(place=position(), actions=group_size()).rows
-    return numbered.select("user_id", "product_id", (F.col("actions") - 1 - F.col("place")).alias("age"), "actions")
-
+    return numbered.select(*named(user="user_id", item="product_id", age=F.col("actions") - 1 - F.col("place")))
 
-def _product_vectors(histories: DataFrame, size: int) -> DataFrame:
-    """``(id, vector)``: a unit vector from the company that a product keeps, followed by its log popularity."""
-    pieces = F.array(int_div("age", PIECE_ACTIONS), int_div(F.greatest(F.col("age") - WINDOW, F.lit(0)), PIECE_ACTIONS))
-    in_order = F.sort_array(F.collect_list(F.struct("age", "product_id")))["product_id"]
-    cut = histories.withColumn("piece", F.explode(F.array_distinct(pieces))).groupBy("user_id", "piece")
-    vectors = learn_vectors(materialize(cut.agg(in_order.alias("products"))), "products", size, WINDOW, passes=3)
-    extended = F.array_append(F.col("vector").cast("array<double>"), F.log("occurrences"))
-    return vectors.select(*named(id="token", vector=extended))
 
-
-def _history_vectors(histories: DataFrame, products: DataFrame, size: int, decay: float, sharpness: float) -> DataFrame:
-    """``(id, vector)`` per user, from all actions but the last: the recency-weighted mean of the known products."""
-    weight = F.sum(F.pow(F.lit(decay), F.col("age") - 1)).alias("weight")
-    entries = histories.where("age > 0").groupBy(*named(row="user_id", col="product_id")).agg(weight)
-    directions = products.select("id", F.slice("vector", 1, size).cast("array<float>").alias("vector"))
-    sums = SparseMatrix.of(entries).times(directions, products.count(), size)
-    known = F.coalesce("vector", F.array_repeat(F.lit(0.0), size))
-    mean = F.transform(known, lambda value: sharpness * ratio(value, "weight", default=0))
-    users = histories.where("age = 0").select(*named(id="user_id")).join(sums, "id", "left")
-    return materialize(users.select("id", F.array_append(mean, 1.0).alias("vector")))
+def _reciprocal_rank(lists: DataFrame) -> DataFrame:
+    found = or_else(F.sum(F.when(F.col("product_id") == F.col("hidden_id"), 1 / F.col("rank"))), 0.0)
+    users = F.count_if(F.col("rank") == 1)
+    return lists.agg(*named(users=users, reciprocal_rank=ratio(found, users)))
 
 
 def next_product_model(
@@ -55,32 +32,32 @@ def next_product_model(
     data_dir: str,
     output_dir: str | None = None,
     size: int = 64,
+    window: int = 10,
     decay: float = 0.5,
-    sharpness: float = 16.0,
     choices: int = 10,
 ) -> DataFrame:
     """List the likeliest next products for every fifth user, whose last action is hidden to judge the lists by.
 
-    Product vectors are learned from the other users alone. A product scores its log popularity plus ``sharpness``
-    times its similarity to the history, in which each action counts ``decay`` times as much as the next. A history
-    of unknown products thus gets the most popular ones. A report gives the mean reciprocal rank of ``hidden_id``.
+    A :class:`signalmill.models.sequences.NextItemModel` learns from the other users alone which products follow which,
+    and how often people return to one of their last ``window``. ``reports/held_out`` gives the mean reciprocal rank of
+    ``hidden_id``, and ``reports/recent_products`` the mark to beat: that of listing each user's own latest products.
     """
     workspace = Workspace.open(
-        spark, "next_product_model", output_dir, size=size, decay=decay, sharpness=sharpness, choices=choices
+        spark, "next_product_model", output_dir, size=size, window=window, decay=decay, choices=choices
     )
     histories = workspace.table("histories", lambda: _histories(spark, data_dir))
-    held_out = F.col("user_id") % 5 == 0
-    products = workspace.table("product_vectors", lambda: _product_vectors(histories.where(~held_out), size))
+    held_out = F.col("user") % 5 == 0
+    model = workspace.model(
+        "model", NextItemModel, lambda: NextItemModel.fit(histories.where(~held_out), size, window, decay)
+    )
+    earlier = histories.where(held_out & (F.col("age") > 0)).withColumn("age", F.col("age") - 1)
+    hidden = histories.where(held_out & (F.col("age") == 0)).select(*named(user_id="user", hidden_id="item"))
 
-    def recommend() -> DataFrame:
-        tested = histories.where(held_out & (F.col("actions") > 1))
-        users = _history_vectors(tested, products, size, decay, sharpness)
-        best = top_unseen_items(users, products, small_table(spark, [], "user bigint, item bigint"), size + 1, choices)
-        hidden = tested.where("age = 0").select("user_id", *named(hidden_id="product_id"))
-        return best.select(*named(user_id="user", rank="rank", product_id="item"), "score").join(hidden, "user_id")
+    def with_hidden(ranked: DataFrame) -> DataFrame:
+        return ranked.withColumnsRenamed({"user": "user_id", "item": "product_id"}).join(hidden, "user_id")
 
-    lists = workspace.table("lists", recommend)
-    found = or_else(F.sum(F.when(F.col("product_id") == F.col("hidden_id"), 1 / F.col("rank"))), 0.0)
-    users = F.count_if(F.col("rank") == 1)
-    workspace.report("held_out", lists.agg(*named(users=users, reciprocal_rank=ratio(found, users))))
+    lists = workspace.table("lists", lambda: with_hidden(model.recommend(earlier, choices)))
+    latest = top_k(earlier.groupBy("user", "item").agg(F.min("age").alias("age")), ["user"], ["age"], choices)
+    workspace.report("held_out", _reciprocal_rank(lists))
+    workspace.report("recent_products", _reciprocal_rank(with_hidden(latest)))
     return lists
