@@ -1,6 +1,5 @@
 """How well a user fits an ad: field-aware exports and a factorisation machine on creative and user pairs."""
 
-from pyspark.ml.classification import FMClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +7,8 @@ from signalmill.functions.codes import first_rule, recode
 from signalmill.functions.columns import named
 from signalmill.functions.entries import last_entries
 from signalmill.functions.numeric import or_else
-from signalmill.models.machines import fit_machine
-from signalmill.models.training import Predictor, training_set
-from signalmill.operators.encoding import Dictionary, as_token_fields, token_counts, with_sparse_vectors
+from signalmill.models.wide import WideLearner, WideModel, indicators, token_bag
+from signalmill.operators.encoding import Dictionary
 from signalmill.operators.evaluation import mean_group_auc
 from signalmill.operators.joins import attach_tables
 from signalmill.operators.skew import lookup
@@ -91,36 +89,20 @@ def _line_tokens() -> Column:
     return F.flatten(F.transform(F.filter(last_entries("entries"), lambda entry: entry["key"] != "uid"), qualified))
 
 
-def _pair_vectors(workspace: Workspace, data_dir: str, min_count: int) -> DataFrame:
-    """Every pair with its ``split``, ``label`` and sparse ``features``. Each creative and user is encoded once."""
-    spark = workspace.spark
-    ad_fields, user_fields = as_token_fields(["creative_id", *AD_IDS]), as_token_fields(USER_LEVELS)
-    user_fields["feature_line"] = _line_tokens()
+def _pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair with its ``split``, ``label`` and ``features``. Each creative and user is described once."""
     split = first_rule({"test": ~is_labelled(), "valid": F.col("user_id") % 10 == 0}, "train")
+    of_ad = indicators(["creative_id", *AD_IDS])
+    of_user = F.concat(indicators(USER_LEVELS), token_bag("feature_line", _line_tokens()))
     tables = [
         read_pairs(spark, data_dir).withColumn("split", split),
-        token_counts(read_creatives(spark, data_dir), ["creative_id"], ad_fields),
-        token_counts(read_profiles(spark, data_dir), ["user_id"], user_fields),
+        read_creatives(spark, data_dir).select("creative_id", of_ad.alias("of_ad")),
+        read_profiles(spark, data_dir).select("user_id", of_user.alias("of_user")),
     ]
-    pairs, *tokens = map_concurrently(spark, materialize, tables)
-
-    def fit() -> Dictionary:
-        train = pairs.where("split = 'train'")
-        ads, users = (own.join(train.select(owner).distinct(), owner, "semi") for owner, own in zip(PAIR, tokens))
-        return Dictionary.of_tokens(ads.union(users), [*ad_fields, *user_fields], min_count)
-
-    dictionary = workspace.model("dictionary", Dictionary, fit)
-    value = 1 / F.sqrt("distinct")
-    entries = [dictionary.multi_hot(own, owner, value, f"{owner}_entries") for owner, own in zip(PAIR, tokens)]
-    sides = zip([[owner] for owner in PAIR], map_concurrently(spark, materialize, entries))
-    both = F.concat(*[F.coalesce(f"{owner}_entries", F.array()) for owner in PAIR])
-    rows = attach_tables(spread(pairs, *PAIR), sides).select(*PAIR, "split", "label", both.alias("entries"))
-    return with_sparse_vectors(rows, "entries", dictionary.width)
-
-
-def _fit_machine(pairs: DataFrame, factors: int, steps: int) -> Predictor:
-    with training_set(pairs.where("split = 'train'"), PAIR, min_partition_rows=2500) as training:
-        return fit_machine(FMClassifier, training, factors, step=0.03, steps=steps)
+    pairs, ads, users = map_concurrently(spark, materialize, tables)
+    described = attach_tables(spread(pairs, *PAIR), [(["creative_id"], ads), (["user_id"], users)])
+    features = F.concat(F.coalesce("of_ad", F.array()), F.coalesce("of_user", F.array()))
+    return materialize(described.select(*PAIR, "split", "label", features.alias("features")))
 
 
 def lookalike_scores(
@@ -128,20 +110,26 @@ def lookalike_scores(
     data_dir: str,
     output_dir: str | None = None,
     factors: int = 8,
-    steps: int = 30,
+    penalty: float = 10.0,
+    factor_penalty: float = 4.0,
     min_count: int = 1,
+    tolerance: float = 1e-4,
+    max_passes: int = 200,
 ) -> DataFrame:
     """Score creative and user pairs with a factorisation machine, validated on every tenth user.
 
-    Every id, attribute level and token that ``min_count`` training creatives or users have gets a slot of its own.
-    A user's tokens together have length 1, so long lines do not drown the rest.
+    Every id, attribute level and token of ``min_count`` training pairs has a row in the model's table of weights,
+    however many there are. The settings are those of :class:`signalmill.models.wide.WideLearner`, and
+    ``reports/training`` shows how the fit converged.
     """
-    workspace = Workspace.open(spark, "lookalike_scores", output_dir, factors=factors, steps=steps, min_count=min_count)
+    learner = WideLearner(True, penalty, factors, factor_penalty, min_count, tolerance, max_passes)
+    workspace = Workspace.open(spark, "lookalike_scores", output_dir, **vars(learner))
 
     def score() -> DataFrame:
-        pairs = _pair_vectors(workspace, data_dir, min_count)
-        model = workspace.model("model", Predictor, lambda: _fit_machine(pairs, factors, steps))
-        return model.score(pairs.where("split != 'train'"), "score").drop("features")
+        pairs = _pair_features(spark, data_dir)
+        model = workspace.model("model", WideModel, lambda: learner.fit(pairs.where("split = 'train'"), PAIR))
+        workspace.progress("training", model.losses)
+        return model.score(pairs.where("split != 'train'"), PAIR, "score")
 
     scores = workspace.table("scores", score)
     valid = scores.where("split = 'valid'")

@@ -12,8 +12,9 @@ from signalmill.functions.numeric import clip, finite
 from signalmill.models.ensembles import FoldModels, refitted_scores
 from signalmill.models.training import SEED, Predictor, training_set
 from signalmill.models.trees import TreeEncoder, TreeModel, random_forest
+from signalmill.models.wide import WideLearner, WideModel, indicators, token_bag
 from signalmill.operators.cleaning import tidy_text
-from signalmill.operators.encoding import Dictionary, as_token_fields, token_counts, with_sparse_vectors
+from signalmill.operators.encoding import Dictionary, with_sparse_vectors
 from signalmill.operators.evaluation import regression_metrics
 from signalmill.operators.reshape import level_counts
 from signalmill.plans.text.term_features import LISTING_FIELDS, with_listing_terms
@@ -59,22 +60,11 @@ def _store_prices(workspace: Workspace, scored: DataFrame, log_price: Column) ->
     return prices.drop("price")
 
 
-def _text_vectors(workspace: Workspace, listings: DataFrame, min_count: int) -> DataFrame:
-    """Sparse ``features``: indicators of the attributes, and a unit-length bag of terms for each text field."""
-    fields = as_token_fields(ATTRIBUTES) | {field: field for field in LISTING_FIELDS}
-    tokens = materialize(token_counts(with_listing_terms(listings), ["product_id", "split"], fields))
-    known = tokens.where("split = 'train'")
-    terms = workspace.model("terms", Dictionary, lambda: Dictionary.of_tokens(known, list(fields), min_count))
-    rows = listings.select("product_id", "split", "price", "label", *ATTRIBUTES)
-    rows = rows.join(terms.multi_hot(tokens, "product_id", 1 / F.sqrt("distinct")), "product_id", "left")
-    return with_sparse_vectors(rows.withColumn("entries", F.coalesce("entries", F.array())), "entries", terms.width)
-
-
-def _fit_ridge(train: DataFrame, max_steps: int) -> Predictor:
-    with training_set(train, ["product_id"]) as training:
-        penalty = 2 / max(training.count(), 1)
-        ridge = LinearRegression(regParam=penalty, standardization=False, maxIter=max_steps, tol=1e-5, solver="l-bfgs")
-        return Predictor.fit(ridge, training, if_empty=0.0)
+def _with_features(listings: DataFrame) -> DataFrame:
+    """Stored ``features``: indicators of the attributes, and a unit-length bag of terms for each text field."""
+    features = F.concat(indicators(ATTRIBUTES), *[token_bag(field, field) for field in LISTING_FIELDS])
+    rows = with_listing_terms(listings).withColumn("features", features)
+    return materialize(rows.select("product_id", "split", "price", "label", *ATTRIBUTES, "features"))
 
 
 def _fit_trees(train: DataFrame, trees: int) -> TreeModel:
@@ -89,26 +79,29 @@ def listing_price_model(
     data_dir: str,
     output_dir: str | None = None,
     trees: int = 8,
-    max_steps: int = 200,
+    penalty: float = 2.0,
     min_count: int = 1,
+    tolerance: float = 1e-4,
+    max_passes: int = 200,
 ) -> DataFrame:
     """Suggest a price for every product, from a ridge regression on its text and boosted trees on its attributes.
 
     Both learn the logarithm of the price, so that errors count relative to it. Every twentieth priced product is
     kept for validation, and those without a real price form the test set. Every word and word pair of ``min_count``
-    training products has a weight of its own, and the regression runs until it converges or for ``max_steps``.
+    training products has a row in the regression's table of weights, however many there are. Its settings are those
+    of :class:`signalmill.models.wide.WideLearner`, and ``reports/training`` shows how it converged.
     """
-    workspace = Workspace.open(
-        spark, "listing_price_model", output_dir, trees=trees, max_steps=max_steps, min_count=min_count
-    )
-    listings = _text_vectors(workspace, _listings(workspace, data_dir), min_count)
+    ridge = WideLearner(penalty=penalty, min_count=min_count, tolerance=tolerance, max_passes=max_passes)
+    workspace = Workspace.open(spark, "listing_price_model", output_dir, trees=trees, **vars(ridge))
+    listings = _with_features(_listings(workspace, data_dir))
     train = listings.where("split = 'train'")
     linear, boosted = concurrently(
         spark,
-        lambda: workspace.model("linear", Predictor, lambda: _fit_ridge(train, max_steps)),
+        lambda: workspace.model("linear", WideModel, lambda: ridge.fit(train, ["product_id"])),
         lambda: workspace.model("trees", TreeModel, lambda: _fit_trees(train.drop("features"), trees)),
     )
-    scored = boosted.score(linear.score(listings, "by_text").drop("features"), "by_attributes")
+    workspace.progress("training", linear.losses)
+    scored = boosted.score(linear.score(listings, ["product_id"], "by_text"), "by_attributes")
     blend = LINEAR_SHARE * F.col("by_text") + (1 - LINEAR_SHARE) * F.col("by_attributes")
     return _store_prices(workspace, scored, blend)
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalmill.runtime import map_concurrently
+from signalmill.runtime import map_concurrently, small_table
 from signalmill.sources import files, storage
 
 log = logging.getLogger(__name__)
@@ -56,12 +56,16 @@ class Workspace:
         """Whether an output is finished."""
         return storage.exists(self.spark, self.path(name))
 
+    def staging(self) -> str:
+        """An unused path at which to build something before it is renamed into place."""
+        return self.path(f"_staging/{uuid.uuid4().hex}")
+
     def output(self, name: str, write: Callable[[str], object]) -> str:
         """Have ``write`` fill a new folder unless the output exists; return the output's path."""
         if self.has(name):
             log.info("keeping finished output %s", self.path(name))
         else:
-            staged = self._staging()
+            staged = self.staging()
             write(staged)
             storage.publish(self.spark, staged, self.path(name))
         return self.path(name)
@@ -93,7 +97,7 @@ class Workspace:
         if missing or not folders:
             rows = build(missing)
             rows = rows.where(rows[by[0]].isin(missing))
-            staged = self._staging()
+            staged = self.staging()
             files.write_parquet(rows, staged, by, rebalance)
             for folder in set(storage.children(self.spark, staged)).intersection(folders.values()):
                 storage.publish(self.spark, f"{staged}/{folder}", self.path(f"{name}/{folder}"))
@@ -146,6 +150,10 @@ class Workspace:
             f"reports/{name}", lambda folder: storage.write_small_file(self.spark, f"{folder}/figures.json", line)
         )
 
+    def progress(self, name: str, losses: Sequence[float]) -> str:
+        """Export a fit's objective after each pass over its rows."""
+        return self.report(name, lambda: small_table(self.spark, enumerate(losses, start=1), "pass int, loss double"))
+
     def _require_settings(self, job: str, settings: str) -> None:
         def record(folder: str) -> None:
             storage.write_small_file(self.spark, f"{folder}/settings.json", settings)
@@ -153,6 +161,3 @@ class Workspace:
         recorded = storage.read_small_file(self.spark, f"{self.output(f'_settings/{job}', record)}/settings.json")
         if json.loads(recorded) != json.loads(settings):
             raise ValueError(f"{self.root} holds {job} with {recorded}; use a new folder for {settings}")
-
-    def _staging(self) -> str:
-        return self.path(f"_staging/{uuid.uuid4().hex}")
