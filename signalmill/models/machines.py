@@ -1,4 +1,4 @@
-"""Second-order factorisation machines (Rendle, 2010) on sparse features."""
+"""Factorisation machines on a bounded set of features, such as tree leaves; see also :mod:`signalmill.models.wide`."""
 
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.regression import FMRegressor
@@ -8,7 +8,17 @@ from signalmill.models.training import SEED, Predictor
 
 
 def fit_machine(
-    kind: type[FMClassifier | FMRegressor], training: DataFrame, factors: int, step: float, steps: int = 30
+    kind: type[FMClassifier | FMRegressor],
+    training: DataFrame,
+    factors: int,
+    step: float,
+    steps: int,
+    tolerance: float = 1e-6,
+    decay: float = 0.01,
 ) -> Predictor:
-    """Fit by AdamW on a cached training set, all of which enters every step."""
-    return Predictor.fit(kind(factorSize=factors, maxIter=steps, stepSize=step, regParam=0.01, seed=SEED), training)
+    """Fit by AdamW on a cached training set, all of which enters every step.
+
+    It stops when a step moves the weights by less than the share ``tolerance`` of their length, or after ``steps``.
+    """
+    estimator = kind(factorSize=factors, maxIter=steps, stepSize=step, tol=tolerance, regParam=decay, seed=SEED)
+    return Predictor.fit(estimator, training)

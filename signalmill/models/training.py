@@ -57,6 +57,14 @@ class Predictor:
         model = estimator.copy().fit(_with_usable_levels(training, rows)) if least != greatest else None
         return cls(model, if_empty if mean is None else mean)
 
+    @property
+    def losses(self) -> list[float]:
+        """The objective after each step of the fit, if the model keeps a record; a loaded one does not."""
+        if not getattr(self.model, "hasSummary", False):
+            return []
+        summary = self.model.summary
+        return list((summary() if callable(summary) else summary).objectiveHistory)
+
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of label 1, or the predicted value."""
         model = self.model

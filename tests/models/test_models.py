@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from signalmill.models import ensembles
 from signalmill.models.embeddings import learn_vectors, mean_vectors
 from signalmill.models.factorization import factorize_ratings, factorize_towards_priors
-from signalmill.models.logit import StepwiseLogit, fit_grouped_logit
+from signalmill.models.logit import StepwiseLogit
 from signalmill.models.machines import fit_machine
 from signalmill.models.multiclass import MulticlassTrees
+from signalmill.models.nested_logit import fit_nested_logit
 from signalmill.models.stages import Stage
 from signalmill.models.topics import TermSlots, fit_topics
 from signalmill.models.training import Predictor, training_set
@@ -133,11 +134,13 @@ def test_random_search_draws_from_the_grid():
 
 def test_the_grouped_logit_finds_the_optimum(table):
     groups = [([0, 3], 1, 4), ([0, 3], 0, 90), ([1, 3], 0, 2), ([2], 1, 7), ([2], 0, 5), ([], 0, 1)]
-    counted = table("indices array<int>, label int, count bigint", groups).withColumn("entries", tally("indices"))
-    model = fit_grouped_logit(with_sparse_vectors(counted, "entries", 4), ["indices", "label"]).model
+    flags = [(*[index in indices or None for index in range(4)], label, count) for indices, label, count in groups]
+    counted = table("a boolean, b boolean, c boolean, d boolean, label int, count bigint", flags)
+    model = fit_nested_logit(counted, list("abcd"))
+    weights = [weight for _, (weight,) in sorted(rows_of(model.weights))]
     rows = [([index in indices for index in range(4)], label) for indices, label, count in groups for _ in range(count)]
     expected, _ = fit_logit(*map(np.array, zip(*rows)), ridge=1)
-    assert [*model.coefficients, model.intercept] == pytest.approx(expected, abs=1e-5)
+    assert [*weights, model.intercept] == pytest.approx(expected, abs=1e-8)
 
 
 @pytest.mark.parametrize(
@@ -211,9 +214,9 @@ def test_every_row_of_a_large_table_enters_the_fit(spark):
 def test_busy_ids_get_the_factors_of_the_unsplit_solution(spark, table):
     pairs = [(user, item, 3.0 + (-1) ** (user + item)) for user in range(60) for item in range(8)]
     ratings = table("user bigint, item bigint, rating double", pairs)
-    whole = factorize_ratings(ratings, 4, penalty=0.01, sweeps=2)
+    whole = factorize_ratings(ratings, 4, penalty=0.01, max_sweeps=2)
     with as_if_large(spark):
-        split = factorize_ratings(ratings, 4, penalty=0.01, sweeps=2)
+        split = factorize_ratings(ratings, 4, penalty=0.01, max_sweeps=2)
     assert np.allclose(*[[vector for _, vector in sorted(rows_of(model.items))] for model in (whole, split)])
     assert all(row.score == pytest.approx(row.rating, abs=0.1) for row in split.predict(ratings, "score").collect())
 
