@@ -1,6 +1,7 @@
 """Feed-forward classifiers that train for as long as held-back rows gain from it."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
@@ -48,3 +49,18 @@ def fit_network(
             break
         estimator.setInitialWeights(network.weights)
     return best, curve
+
+
+def refit_network(
+    training: DataFrame, layers: Sequence[int], curve: Sequence[tuple[int, float]]
+) -> MultilayerPerceptronClassificationModel:
+    """Train anew on all rows, held-back ones too, up to the lowest check of a curve of :func:`fit_network`.
+
+    The optimiser restarts at the same checks, so that its steps are as large as those that the curve measured.
+    """
+    estimator = MultilayerPerceptronClassifier(layers=list(layers), seed=SEED)
+    best, _ = min(curve, key=lambda check: check[1])
+    for done, reached in pairwise([0, *(steps for steps, _ in curve if steps <= best)]):
+        network = estimator.setMaxIter(reached - done).fit(training)
+        estimator.setInitialWeights(network.weights)
+    return network

@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from signalmill.models.networks import fit_network
+from signalmill.models.networks import fit_network, refit_network
 from tests.support import log_loss
 
 
@@ -27,3 +27,9 @@ def test_the_network_from_before_the_loss_rose_is_kept(examples):
 def test_without_a_split_every_row_is_learned(examples, held_back):
     network, curve = fit_network(examples, [1, 3, 2], F.lit(held_back), max_steps=10)
     assert not curve and network.transform(examples).where("prediction = label").count() == 10
+
+
+def test_the_refitted_network_has_learned_the_held_back_rows_too(examples):
+    network = refit_network(examples, [1, 3, 2], [(10, 0.9), (30, 0.5), (40, 0.6)])
+    chances = network.transform(examples.where("id < 2")).toPandas().probability.map(lambda both: both[1])
+    assert chances.tolist() == pytest.approx([1 / 6, 5 / 6], abs=0.01)
