@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalmill.functions.columns import named
 from signalmill.functions.hashing import random_choice
 from signalmill.functions.numeric import finite
 from signalmill.operators.events import padded_sequences
@@ -11,11 +12,10 @@ from signalmill.operators.sampling import folds_within, mark_last
 from signalmill.operators.skew import KeyProfile
 from signalmill.plans.targeting.inputs import read_actions
 from signalmill.sources import storage
-from signalmill.sources.keyed_table import BUCKETS, KeyedTable, hash_buckets, id_stretches
 from signalmill.sources.tables import read_table
 from signalmill.sources.workspace import Workspace
+from signalmill.streaming.runner import FILES_PER_BATCH, file_stream, keep_current
 
-RATING_SCHEMA = "user_id bigint, product_id bigint, review_id bigint, rating double, review_time bigint"
 USER_SPLIT_CHANCES = {"train": 0.8, "valid": 0.1, "test": 0.1}
 
 
@@ -38,20 +38,21 @@ def interaction_splits(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
 
 
 def latest_rating_merge(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Merge batches of reviews into a stored table of each user's latest rating of each product.
 
-    Each Parquet file or folder in ``input_dir`` is a batch. Finished batches are skipped, and reviews are remembered
-    by id, so one that comes again in another batch is not counted twice.
+    The Parquet files that are new in ``input_dir`` make the batches, and finished ones are skipped. Review ids and each
+    pair's latest review are kept in Spark's state store, so a review that comes again is not counted twice, and a
+    batch writes only the pairs that it changes.
     """
-    workspace = Workspace.open(spark, "latest_rating_merge", output_dir, buckets=buckets)
-    received = KeyedTable(workspace, "reviews", RATING_SCHEMA, ["review_id"], id_stretches("review_id", buckets))
-    pair = ["user_id", "product_id"]
-    ratings = KeyedTable(workspace, "ratings", f"{RATING_SCHEMA}, reviews bigint", pair, hash_buckets(pair, buckets))
-    latest = ("review_time", "review_id", "rating")
-    combine = {**{name: F.max(F.struct(*latest))[name] for name in latest}, "reviews": F.sum("reviews")}
-    for batch in storage.deliveries(spark, input_dir):
-        rated = spark.read.schema(RATING_SCHEMA).parquet(f"{input_dir}/{batch}").where(finite("rating").isNotNull())
-        ratings.merge(batch, received.insert_new(batch, rated).withColumn("reviews", F.lit(1)), combine)
-    return ratings.read()
+    workspace = Workspace.open(spark, "latest_rating_merge", output_dir)
+    rated = file_stream(spark, input_dir, "reviews", files_per_batch).where(finite("rating").isNotNull())
+    pair, latest = ["user_id", "product_id"], F.max(F.struct("review_time", "review_id", "rating"))
+    figures = named(**{name: latest[name] for name in ("review_id", "rating", "review_time")}, reviews=F.count("*"))
+    ratings = rated.dropDuplicates(["review_id"]).groupBy(pair).agg(*figures)
+    return keep_current(workspace, "ratings", ratings, pair, every)

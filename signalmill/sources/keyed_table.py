@@ -14,7 +14,6 @@ from signalmill.sources.workspace import Rows, Workspace, resolve
 
 BUCKETS = 16
 MAX_PARTITIONS = 100_000
-_IDS_PER_STRETCH = 2**20
 
 
 def hash_buckets(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
@@ -22,11 +21,6 @@ def hash_buckets(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
     return random_below(buckets, "partition", *[F.col(key).cast("string") for key in keys])
 
 
-def id_stretches(key: str, buckets: int = BUCKETS) -> Column:
-    """A partitioning for ids that mostly rise: neighbouring ids lie together, so a batch touches few partitions."""
-    return F.pmod(F.floor(F.col(key) / _IDS_PER_STRETCH), F.lit(buckets))
-
-
 class KeyedTable:
     """The current row of every key, kept as one folder of changes per batch and divided into partitions.
 

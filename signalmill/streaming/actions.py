@@ -6,14 +6,8 @@ from pyspark.sql import functions as F
 from signalmill.functions.columns import named
 from signalmill.functions.numeric import or_else
 from signalmill.plans.targeting.inputs import shopping_measures
-from signalmill.sources.keyed_table import BUCKETS, KeyedTable, hash_buckets, id_stretches
-from signalmill.sources.tables import SCHEMAS
 from signalmill.sources.workspace import Workspace
-from signalmill.streaming.runner import FILES_PER_BATCH, run_file_stream, within_range_of
-
-TOTALS_SCHEMA = """
-    user_id bigint, actions bigint, purchases bigint, spent double, first_action timestamp_ntz,
-    last_action timestamp_ntz, last_product_id bigint, last_action_id bigint"""
+from signalmill.streaming.runner import FILES_PER_BATCH, file_stream, keep_current
 
 
 def stream_user_totals(
@@ -22,36 +16,21 @@ def stream_user_totals(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep each user's totals and latest action current, from a stream that delivers some actions again.
 
-    Each batch first adds its unseen actions to the ``actions`` table, and only those reach the totals.
+    Action ids are remembered in Spark's state store, so only unseen actions reach the stored ``totals``.
     """
-    workspace = Workspace.open(spark, "stream_user_totals", output_dir, buckets=buckets)
-    by_id = id_stretches("action_id", buckets)
-    delivered = KeyedTable(workspace, "actions", SCHEMAS["user_actions"], ["action_id"], by_id)
-    totals = KeyedTable(workspace, "totals", TOTALS_SCHEMA, ["user_id"], hash_buckets(["user_id"], buckets))
+    workspace = Workspace.open(spark, "stream_user_totals", output_dir)
+    actions = file_stream(spark, input_dir, "user_actions", files_per_batch).dropna(subset=["user_id"])
     measures = shopping_measures()
-    last = ("last_action", "last_action_id", "last_product_id")
-    contribution = named(
-        actions=F.lit(1),
-        purchases=measures["purchases"],
-        spent=or_else(measures["spent"], 0.0),
-        first_action="action_time",
-        last_action="action_time",
-        last_action_id="action_id",
-        last_product_id="product_id",
+    totals = named(
+        actions=F.count("*"),
+        purchases=F.sum(measures["purchases"]),
+        spent=or_else(F.sum(measures["spent"]), 0.0),
+        first_action=F.min("action_time"),
+        last_action=F.max("action_time"),
+        last_product_id=F.max(F.struct("action_time", "action_id", "product_id"))["product_id"],
     )
-    combine = {
-        **{name: F.sum(name) for name in ("actions", "purchases", "spent")},
-        "first_action": F.min("first_action"),
-        **{name: F.max(F.struct(*last))[name] for name in last},
-    }
-
-    def handle(batch: DataFrame, number: int) -> None:
-        fresh = delivered.insert_new(number, batch.dropna(subset=["user_id"]), within_range_of(batch, "action_id"))
-        totals.merge(number, fresh.select("user_id", *contribution), combine)
-
-    run_file_stream(workspace, input_dir, "user_actions", handle, files_per_batch, every)
-    return totals.read().drop("last_action_id")
+    users = actions.dropDuplicates(["action_id"]).groupBy("user_id").agg(*totals)
+    return keep_current(workspace, "totals", users, ["user_id"], every)

@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import named
-from signalmill.functions.numeric import flag
 from signalmill.plans.bidding.requests import CLICK, HEADER_SCHEMA, REQUEST, WIN, has_request_id, parse_lines
-from signalmill.runtime import cached
-from signalmill.sources.keyed_table import BUCKETS, KeyedTable, hash_buckets
 from signalmill.sources.workspace import Workspace
-from signalmill.streaming.runner import FILES_PER_BATCH, run_file_stream
+from signalmill.streaming.runner import FILES_PER_BATCH, file_stream, keep_current, start_stream
 
 
 def stream_bid_click_join(
@@ -18,31 +15,26 @@ def stream_bid_click_join(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep every bid request with whether it was won and how often it was clicked; bad lines go to ``quarantine``.
 
     The join is an aggregate per request id, so notices and requests may come in any order. A notice waits in the
     table, unreported, until its request arrives.
     """
-    workspace = Workspace.open(spark, "stream_bid_click_join", output_dir, buckets=buckets)
-    schema = "bid string, requested_at timestamp_ntz, won boolean, clicks bigint, first_click_at timestamp_ntz"
-    requests = KeyedTable(workspace, "requests", schema, ["bid"], hash_buckets(["bid"], buckets))
-    kind, received = F.col("flag"), F.col("received_at")
-    facts = {
-        "requested_at": (F.when(kind == REQUEST, received), F.min),
-        "won": (kind == WIN, F.bool_or),
-        "clicks": (flag(kind == CLICK), F.sum),
-        "first_click_at": (F.when(kind == CLICK, received), F.min),
-    }
+    workspace = Workspace.open(spark, "stream_bid_click_join", output_dir)
+    log = file_stream(spark, input_dir, "bid_log", files_per_batch)
+    lines, kind, received = parse_lines(log, HEADER_SCHEMA), F.col("flag"), F.col("received_at")
+    facts = named(
+        requested_at=F.min(F.when(kind == REQUEST, received)),
+        won=F.bool_or(kind == WIN),
+        clicks=F.count_if(kind == CLICK),
+        first_click_at=F.min(F.when(kind == CLICK, received)),
+    )
+    requests = lines.where(has_request_id() & kind.isin(REQUEST, WIN, CLICK)).groupBy("bid").agg(*facts)
 
-    def handle(batch: DataFrame, number: int) -> None:
-        parsed = parse_lines(batch, HEADER_SCHEMA).withColumn("line", F.when(~has_request_id(), F.col("line")))
-        with cached(parsed) as lines:
-            workspace.table(f"quarantine/batch={number}", lines.where(~has_request_id()).select(*batch.columns))
-            records = lines.where(has_request_id() & kind.isin(REQUEST, WIN, CLICK))
-            rows = records.select("bid", *named(**{name: value for name, (value, _) in facts.items()}))
-            requests.merge(number, rows, {name: combine(name) for name, (_, combine) in facts.items()})
+    def set_aside(batch: DataFrame, number: int) -> None:
+        workspace.table(f"quarantine/batch={number}", batch)
 
-    run_file_stream(workspace, input_dir, "bid_log", handle, files_per_batch, every)
-    return requests.read().dropna(subset=["requested_at"])
+    unusable = lines.where(~has_request_id()).select(*log.columns)
+    quarantine = start_stream(unusable, workspace.path("checkpoints/quarantine"), set_aside, every)
+    return keep_current(workspace, "requests", requests, ["bid"], every, [quarantine]).dropna(subset=["requested_at"])

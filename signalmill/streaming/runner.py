@@ -1,15 +1,72 @@
 """Running a file stream into stored tables."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from signalmill.sources.change_log import ChangeLog
 from signalmill.sources.tables import SCHEMAS
 from signalmill.sources.workspace import Workspace
 
 FILES_PER_BATCH = 1000
 
+# State lies indexed on the executors' disks, and a batch saves only its changes to the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
+
+def file_stream(spark: SparkSession, input_dir: str, table: str, files_per_batch: int) -> DataFrame:
+    """The rows of a table's Parquet files, in the order in which the files arrive anywhere under a folder."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark ignores a file that is dated a week before the newest one, however lately it was moved here.
+    return reader.option("maxFileAge", "36500d").parquet(input_dir, recursiveFileLookup=True)
+
+
+def start_stream(
+    rows: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None,
+    settings: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Hand each batch of new or changed rows to ``handle``, resuming from a checkpoint.
+
+    The stream ends once the files now present are done, or keeps polling if ``every`` names an interval such as
+    ``"1 minute"``. After a failure the last batch comes again under the same number, so ``handle`` must be idempotent.
+    ``settings`` apply to this stream wherever the session does not set them itself.
+    """
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    conf = rows.sparkSession.conf
+    # A stream copies the session's settings when it starts, so they need to hold only for that moment.
+    with _starting:
+        added = {name: value for name, value in (settings or {}).items() if conf.get(name, None) is None}
+        try:
+            for name, value in added.items():
+                conf.set(name, value)
+            return writer.start()
+        finally:
+            for name in added:
+                conf.unset(name)
+
+
+def await_streams(*queries: StreamingQuery) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
 
 def run_file_stream(
     workspace: Workspace,
@@ -19,17 +76,37 @@ def run_file_stream(
     files_per_batch: int,
     every: str | None,
 ) -> None:
-    """Hand each new batch of a table's Parquet files to ``handle``, resuming from the workspace's checkpoint.
+    """Run :func:`start_stream` to its end on a table's files as they are, with the workspace's checkpoint."""
+    rows = file_stream(workspace.spark, input_dir, table, files_per_batch)
+    await_streams(start_stream(rows, workspace.path("checkpoint"), handle, every))
 
-    Returns once the files now present are done, or keeps polling if ``every`` names an interval such as
-    ``"1 minute"``. After a failure the last batch comes again under the same number, so ``handle`` must be idempotent.
+
+def keep_current(
+    workspace: Workspace,
+    name: str,
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    every: str | None = None,
+    beside: Sequence[StreamingQuery] = (),
+) -> DataFrame:
+    """Keep a streaming aggregate stored as the :class:`ChangeLog` ``name``, and return that table.
+
+    Spark's state store holds each key's running figures, and the ids that ``dropDuplicates`` has seen. A batch looks
+    up just its own keys there and appends just their rows to the table, so its cost does not grow with the table.
+    There is no watermark: nothing is forgotten, and a row counts however late it comes.
+
+    A start, or the loss of an executor, loads state from the checkpoint. Keep a large stream running with ``every``.
+    Its state is divided into as many parts as ``spark.sql.shuffle.partitions`` says at the first run. Streams that
+    run ``beside`` it end and fail together with it.
     """
-    reader = workspace.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    writer = reader.parquet(input_dir, recursiveFileLookup=True).writeStream.foreachBatch(handle)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.option("checkpointLocation", workspace.path("checkpoint")).start().awaitTermination()
+    table = ChangeLog(workspace, name, aggregate.schema, keys)
 
+    def handle(changes: DataFrame, number: int) -> None:
+        if table.has(number):
+            # The rows are stored already, but Spark saves the state of a repeated batch only if it is computed.
+            changes.write.format("noop").mode("append").save()
+        table.append(number, changes)
 
-def within_range_of(batch: DataFrame, column: str) -> Column:
-    """A condition on the batch's range of a column, with which stored files outside that range are skipped."""
-    return F.col(column).between(*map(F.lit, batch.agg(F.min(column), F.max(column)).first()))
+    checkpoint = workspace.path(f"checkpoints/{name}")
+    await_streams(start_stream(aggregate, checkpoint, handle, every, STATE_SETTINGS), *beside)
+    return table.read()

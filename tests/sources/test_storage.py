@@ -9,6 +9,7 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from signalmill.sources import files, storage
+from signalmill.sources.change_log import ChangeLog
 from signalmill.sources.keyed_table import KeyedTable
 from signalmill.sources.sparse_text import field_item, read_sparse_lines, sparse_item, sparse_line
 from signalmill.sources.workspace import Workspace
@@ -78,6 +79,19 @@ def test_a_batch_reads_and_compacts_only_its_own_partitions(spark, table, tmp_pa
     assert read == {("snapshots", f"{4:012}", "part=4"), ("changes", f"{5:012}-4", "part=4")}
 
 
+def test_a_change_log_merges_runs_of_equal_length_and_reads_the_longest(spark, table, tmp_path):
+    log = ChangeLog(Workspace(spark, tmp_path), "log", table("n int, key int", []).schema, ["key"], fan_in=2)
+    assert log.read().isEmpty()
+    for number in [0, 1, 2, 3, 3, 4, 5, 6]:
+        log.append(number, table("n int, key int", [(number, number % 5), (number, None)]))
+    assert_same_rows(log.read(), [(5, 0), (6, 1), (2, 2), (3, 3), (4, 4), (6, None)])
+    read = {tuple(map(int, file.split("/")[-2].split("-"))) for file in log.read().inputFiles()}
+    assert read == {(0, 3), (4, 5), (6, 6)}
+    log.append(8, table("n int, key int", []))
+    with pytest.raises(FileNotFoundError, match="batch 7"):
+        log.read()
+
+
 def test_a_folder_refuses_changed_settings(spark, tmp_path):
     for days in [(1, 2), [1, 2]]:
         Workspace.open(spark, "job", str(tmp_path), days=days, until=date(2024, 1, 1))

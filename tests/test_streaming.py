@@ -1,12 +1,18 @@
 """Streams take late and repeated rows, and lose or double nothing when a batch is replayed after a failure."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from signalmill import streaming
+from signalmill.plans import recommend
+from signalmill.sources.change_log import ChangeLog
 from signalmill.sources.keyed_table import KeyedTable
+from signalmill.streaming.runner import STATE_SETTINGS
 from tests.support import assert_same_rows
 
 CLICKS = "user_id bigint, click_time bigint, label int"
@@ -20,20 +26,25 @@ def at(hour: int) -> datetime:
 def replay(spark, table, tmp_path: Path, monkeypatch):
     """Runs a stream over two deliveries, failing once after the second was stored but before it was acknowledged."""
 
-    def run(job, schema: str, first: list[tuple], second: list[tuple]):
+    def run(job, schema: str, first: list[tuple], second: list[tuple], third: list[tuple] | None = None):
         folders = str(tmp_path / "in"), str(tmp_path / "out")
         table(schema, first).write.parquet(f"{folders[0]}/first")
         job(spark, *folders)
         table(schema, second).write.parquet(f"{folders[0]}/second")
-        store = KeyedTable.apply
 
-        def store_then_fail(*arguments):
-            store(*arguments)
-            raise OSError("lost the cluster")
+        def then_fail(store):
+            def store_then_fail(*arguments):
+                store(*arguments)
+                raise OSError("lost the cluster")
+
+            return store_then_fail
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="lost the cluster"):
-            patch.setattr(KeyedTable, "apply", store_then_fail)
+            patch.setattr(KeyedTable, "apply", then_fail(KeyedTable.apply))
+            patch.setattr(ChangeLog, "append", then_fail(ChangeLog.append))
             job(spark, *folders)
+        if third:
+            table(schema, third).write.parquet(f"{folders[0]}/third")
         return job(spark, *folders)
 
     return run
@@ -85,3 +96,39 @@ def test_a_redelivered_action_counts_once(replay):
         [purchase, (3, 7, 51, at(2), 4, float("nan")), (4, None, 1, at(9), 4, 1.0)],
     )
     assert_same_rows(replay(streaming.stream_user_totals, schema, first, second), [(7, 3, 2, 10.0, at(2), at(5), None)])
+
+
+def test_the_state_of_a_replayed_batch_reaches_the_next_one(spark, replay):
+    schema = "review_id bigint, user_id bigint, product_id bigint, rating double, review_time bigint"
+    reviews = [(1, 7, 9, 1.0, 10), (2, 7, 9, 2.0, 30), (3, 7, 9, 3.0, 20)]
+    ratings = replay(recommend.latest_rating_merge, schema, reviews[:1], reviews[1:2], reviews)
+    assert_same_rows(ratings, [(7, 9, 2, 2.0, 30, 3)])
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_a_batch_of_random_keys_reads_as_little_from_a_table_ten_times_as_large(spark, tmp_path, monkeypatch):
+    counters = Path(f"/proc/{spark._jvm.ProcessHandle.current().pid()}/io")
+    if not counters.exists():
+        pytest.skip("needs the operating system's count of bytes read")
+    draw, delivered, known = np.random.default_rng(0), [], np.empty(0, np.int64)
+    (tmp_path / "in").mkdir()
+    # Batches of new users alternate with batches of a thousand random known ones. The first of those is a warm-up.
+    for number, new in enumerate([30_000, 0, 0, 270_000, 0]):
+        users = draw.integers(2**62, size=new) if new else draw.choice(known, 1000, replace=False)
+        known = np.union1d(known, users)
+        reviews = pd.DataFrame({"review_id": draw.integers(2**62, size=len(users)), "user_id": users})
+        delivered.append(reviews.assign(product_id=1, rating=3.0, review_time=number))
+        delivered[-1].to_parquet(tmp_path / "in" / f"{number}.parquet")
+        os.utime(tmp_path / "in" / f"{number}.parquet", (number + 1, number + 1))
+    append, bytes_read = ChangeLog.append, []
+
+    def measured(*arguments):
+        before = int(counters.read_text().split()[1])
+        append(*arguments)
+        bytes_read.append(int(counters.read_text().split()[1]) - before)
+
+    monkeypatch.setattr(ChangeLog, "append", measured)
+    ratings = recommend.latest_rating_merge(spark, str(tmp_path / "in"), str(tmp_path / "out"), files_per_batch=1)
+    assert ratings.selectExpr("count(*)", "sum(reviews)").first() == (300_000, 303_000)
+    assert bytes_read[4] < 1.05 * bytes_read[2] and bytes_read[3] > 2 * bytes_read[2], bytes_read
+    assert len(pd.read_parquet(tmp_path / "out/ratings" / f"{4:012}-{4:012}")) == 1000
