@@ -1,5 +1,6 @@
 """Ad clicks and app installs: ingestion, features, exports, reports and conversion models."""
 
+from signalmill.plans.ads.ablation import conversion_feature_ablation
 from signalmill.plans.ads.audiences import approx_audience_reach, audience_tfidf, install_hour_svd
 from signalmill.plans.ads.behaviour import (
     click_group_features,
@@ -21,7 +22,8 @@ from signalmill.plans.ads.conversion_models import (
     hashed_click_model,
 )
 from signalmill.plans.ads.exports import conversion_field_export, hashed_click_features, one_hot_sparse_export
-from signalmill.plans.ads.feature_tables import conversion_feature_table, conversion_full_matrix
+from signalmill.plans.ads.feature_store import conversion_feature_table
+from signalmill.plans.ads.feature_tables import conversion_full_matrix
 from signalmill.plans.ads.ingest import click_enrichment, click_log_ingest
 from signalmill.plans.ads.rates import (
     bayesian_smoothed_rates,
@@ -53,6 +55,7 @@ __all__ = [
     "conversion_boosted_scores",
     "conversion_breakdown",
     "conversion_delay",
+    "conversion_feature_ablation",
     "conversion_feature_table",
     "conversion_field_export",
     "conversion_full_matrix",

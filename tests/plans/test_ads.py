@@ -272,3 +272,17 @@ def test_the_hashed_model_takes_the_penalty_that_validates_best(spark, data, tmp
     losses = read_report(tmp_path / "out", "validation")
     assert set(scores.penalty) == {min(losses, key=lambda row: row["log_loss"])["penalty"]}
     assert log_loss(test.label, test.prob) < log_loss(test.label, train.label.mean())
+
+
+def test_the_ablation_scores_every_feature_set_without_held_out_labels(spark, data, tmp_path):
+    job, flipped = partial(ads.conversion_feature_ablation, trees=6), FLIPPED.format("click_id % 5 = 0")
+    rows = unaffected(spark, job, data, tmp_path, ["label", "auc"], ad_clicks=flipped).toPandas()
+    clicks = query(data, "SELECT click_id, label FROM ad_clicks WHERE label IN (0, 1) ORDER BY click_id")
+    assert sorted(set(rows.feature_set)) == ["all", "crossed", "leaves", "raw"] and rows.auc.nunique() == 4
+    for _, own in rows.groupby("feature_set"):
+        assert sorted(own.click_id) == clicks.click_id[clicks.click_id % 5 == 0].tolist()
+        assert np.allclose(own.auc, auc(own.label, own.prob)) and own.auc.min() > 0.65
+    lines = [line.split() for line in read_lines(tmp_path / "out/leaves")]
+    assert [int(label) for label, *_ in lines] == clicks.label.tolist()
+    assert {tuple((int(item.removesuffix(":1")) - 1) // 32 for item in items) for _, *items in lines} == {(*range(6),)}
+    assert len(read_report(tmp_path / "out", "auc")) == 10 and (tmp_path / "out/models/all").exists()
