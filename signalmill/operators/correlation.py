@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.columns import literal_array, named, quoted, sql_double
 from signalmill.functions.numeric import pearson
+from signalmill.operators.inversions import kendall_tau
 from signalmill.operators.ordered import OrderedGroups, group_sum, sum_before
 from signalmill.operators.scaling import Scaler
 from signalmill.operators.skew import lookup
 from signalmill.sources.storage import materialize
 
-KENDALL_GRID = 512
-
 
 @dataclass(frozen=True)
 class CorrelationMatrix:
@@ -95,20 +94,23 @@ def _tau_b(table: pd.DataFrame) -> pd.DataFrame:
 
 
 def pairwise_correlations(
-    rows: DataFrame, key: str, values: str, names: Sequence[str], kendall: bool = False
+    rows: DataFrame, key: str, values: str, names: Sequence[str], kendall: bool = False, grid: int | None = None
 ) -> DataFrame:
     """``(a, b, rows, pearson, spearman)`` for every two series that share a row, over the rows they share.
 
     ``values`` is an array with one member per name, null where a series has a gap. Ties get their mean rank.
-    ``kendall`` adds tau-b, computed on a grid of KENDALL_GRID rank cells per side: about one pair of rows in that
-    many is taken for a tie, and the table of a pair stays bounded for any number of rows.
+    ``kendall`` adds the exact tau-b. With a ``grid`` of that many rank cells per side it is estimated with less
+    shuffling, by taking about one pair of rows in that many for a tie.
     """
-    pairs = _ranked_pairs(rows, key, values, max(len(names), 1), KENDALL_GRID if kendall else None)
+    pairs = _ranked_pairs(rows, key, values, max(len(names), 1), grid if kendall else None)
+    pairs = materialize(pairs) if kendall else pairs
     result = (
         pairs.groupBy("a", "b")
         .agg(*named(rows=F.count("*"), pearson=pearson("value_a", "value_b"), spearman=pearson("rank_a", "rank_b")))
     )
-    if kendall:
+    if kendall and not grid:
+        result = result.join(kendall_tau(pairs, ["a", "b"], "value_a", "value_b"), ["a", "b"])
+    elif kendall:
         tables = pairs.groupBy("a", "b", "cell_a", "cell_b").count()
         result = result.join(tables.groupBy("a", "b").applyInPandas(_tau_b, "a int, b int, kendall double"), ["a", "b"])
     return result.withColumns({side: F.get(literal_array(names, "string"), side) for side in "ab"})

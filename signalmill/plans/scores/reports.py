@@ -45,13 +45,16 @@ def classification_report(spark: SparkSession, data_dir: str, threshold: float =
     return evaluation.class_report(decided, "label", "decision", [0, 1], BY_MODEL)
 
 
-def score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every two models on the instances that both scored; the less they agree, the more a blend gains."""
+def score_agreement(spark: SparkSession, data_dir: str, kendall_grid: int | None = None) -> DataFrame:
+    """Correlate every two models on the instances that both scored; the less they agree, the more a blend gains.
+
+    All three measures are exact. A ``kendall_grid`` such as 512 trades a small error in that measure for speed.
+    """
     scores = read_table(spark, data_dir, "model_scores").where(is_probability())
     models = sorted(
         row[0] for row in collect_bounded(scores.select(*BY_MODEL).distinct(), MAX_COMPARED_MODELS, "models")
     )
     probs = F.array(*[F.max(F.when(F.col("model_name") == model, F.col("prob"))) for model in models])
     wide = materialize(scores.groupBy("instance_id").agg(probs.cast("array<double>").alias("probs")))
-    pairs = pairwise_correlations(wide, "instance_id", "probs", models, kendall=True)
+    pairs = pairwise_correlations(wide, "instance_id", "probs", models, kendall=True, grid=kendall_grid)
     return pairs.select(*named(model_a="a", model_b="b", instances="rows"), "pearson", "spearman", "kendall")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from signalmill.operators import evaluation
+from signalmill.operators import evaluation, inversions
 from signalmill.operators.aggregates import distinct_reach, frequent_values
 from signalmill.operators.blending import LinearBlend, mean_blends, rank_blend, weighted_vote
 from signalmill.operators.calibration import calibrate
@@ -39,16 +39,33 @@ def test_planted_outliers_are_flagged_by_every_rule(table):
     assert flags.by_percentile.sum() == 50 and flags.by_mad.sum() < 10
 
 
-def test_kendall_stays_close_when_nearly_all_values_tie(table):
+@pytest.mark.parametrize(("grid", "error"), [(512, 0.003), (None, 1e-12)])
+def test_kendall_stays_close_when_nearly_all_values_tie(table, grid, error):
     draw = np.random.default_rng(2)
     base = draw.normal(size=3000)
     a, b = np.where(base > 2, base, 0.0), base + draw.normal(size=3000)
     rows = table("id int, values array<double>", [(n, [x, y, 1.0]) for n, (x, y) in enumerate(zip(a, b))])
-    found = {(row.a, row.b): row for row in pairwise_correlations(rows, "id", "values", "abc", kendall=True).collect()}
-    assert found["a", "b"].kendall == pytest.approx(kendall_tau(a, b), abs=0.003)
+    found = {(row.a, row.b): row for row in pairwise_correlations(rows, "id", "values", "abc", True, grid).collect()}
+    assert found["a", "b"].kendall == pytest.approx(kendall_tau(a, b), abs=error)
     assert found["a", "c"][3:] == (None, None, None)
 
 
+def test_kendall_is_exact_when_groups_are_cut_into_slabs_again_and_again(table, monkeypatch):
+    monkeypatch.setattr(inversions, "SLABS", 4)
+    monkeypatch.setattr(inversions, "TASK_POINTS", 150)
+    base, noise = np.random.default_rng(4).normal(size=(2, 1500))
+    groups = {
+        "smooth": (base, noise - base),
+        "ties on both sides": (np.maximum(base, -0.4).round(2), np.minimum(base + noise, 0.3).round(1)),
+        None: (base[:20], noise[:20]),
+    }
+    rows = [(name, x, y) for name, columns in groups.items() for x, y in zip(*columns)]
+    rows += [("constant", 1.0, 2.0), ("constant", 1.0, 3.0), ("smooth", None, 1.0), ("smooth", 1.0, math.nan)]
+    found = inversions.kendall_tau(table("name string, a double, b double", rows), ["name"], "a", "b")
+    expected = [(name, kendall_tau(*columns)) for name, columns in groups.items()]
+    assert_same_rows(found, [*expected, ("constant", None)], tolerance=1e-13)
+
+
 def test_perfect_fits_and_ties_are_eliminated_by_name(table):
     draws = np.random.default_rng(3).normal(size=(200, 4))
     rows = [(x, y, x + y, z, z + 0.1 * noise, 1.0) for x, y, z, noise in draws]
