@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from signalmill.operators import linalg, neighbours
 from signalmill.operators.linalg import SparseMatrix
+from signalmill.operators.neighbour_graph import neighbour_graph
 from signalmill.operators.neighbours import NeighbourIndex
 from signalmill.operators.resampling import edit_by_neighbours, synthesize_between_neighbours
 from signalmill.operators.subcells import Subcells
 from signalmill.operators.top_items import top_unseen_items
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, ranks_follow, rows_of
 
 
 @pytest.fixture
@@ -128,3 +129,18 @@ def test_editing_drops_points_among_the_other_class(table):
         "id bigint, vector array<double>, label int", [(n, [x], label) for n, (x, label) in enumerate(places)]
     )
     assert sorted(row.id for row in edit_by_neighbours(points, 1).collect()) == [0, 1, 3, 4, 5, 6, 7]
+
+
+def test_refinement_lifts_a_rough_graph_to_the_wanted_recall(table):
+    points = np.random.default_rng(5).normal(size=(3000, 12))
+    points[2800:] = points[0]
+    vectors = table("id bigint, vector array<double>", enumerate(points.tolist()))
+    graph, progress = neighbour_graph(vectors, 12, k=5, recall=0.97, first_recall=0.1)
+    found, units = graph.toPandas(), points / np.linalg.norm(points, axis=1, keepdims=True)
+    cosines = units @ units.T - 2 * np.eye(len(units))
+    assert ranks_follow(found, ["id"], "cosine", "neighbour_id") and not found.duplicated(["id", "neighbour_id"]).any()
+    assert len(found) == 5 * len(points) and np.allclose(found.cosine, cosines[found.id, found.neighbour_id])
+    recall = (found.cosine >= np.sort(cosines)[found.id, -5] - 1e-9).mean()
+    assert progress[0].recall < 0.7 and 0.95 < recall == pytest.approx(progress[-1].recall, abs=0.02)
+    assert progress[-1].compared_share < 0.5
+    assert neighbour_graph(vectors.limit(1), 12, k=5)[0].isEmpty()

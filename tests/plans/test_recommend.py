@@ -1,6 +1,7 @@
 """Recommendation jobs that SQL cannot state, and those that read delivered files."""
 
 import json
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -81,7 +82,7 @@ def test_approximate_neighbours_are_mostly_true_ones(spark, data):
         job(spark, data).toPandas() for job in (recommend.nearest_neighbours, recommend.approx_nearest_neighbours)
     )
     both = exact.merge(found, on=["vec_id", "neighbour_id"], validate="1:1")
-    assert len(both) > 0.75 * len(exact) and np.allclose(both.cosine_x, both.cosine_y)
+    assert len(both) > 0.9 * len(exact) and np.allclose(both.cosine_x, both.cosine_y)
     assert ranks_follow(found, ["vec_id"], "cosine", "neighbour_id")
 
 
@@ -106,12 +107,31 @@ def test_a_factorisation_machine_beats_the_mean_rating(spark, data):
     assert np.sqrt(((held_out.rating - held_out.predicted) ** 2).mean()) < 0.9 * held_out.rating.std()
 
 
+def converged_offers(output: Path) -> pd.DataFrame:
+    """The ten best unseen products per user, after 600 more sweeps of a dense solver from the stored factors."""
+    mixes, stored = (pd.read_parquet(output / name).sort_values("id") for name in ("topic_mixes", "factors/items"))
+    pairs, items = pd.read_parquet(output / "seen"), np.stack(stored.vector)
+    seen = pd.crosstab(pairs.user, pairs["item"]).reindex(columns=mixes.id, fill_value=0)
+
+    def solved(marks: np.ndarray, given: np.ndarray, priors: np.ndarray | float) -> np.ndarray:
+        curvature = np.tensordot(0.01 + 0.99 * marks, given[:, :, None] * given[:, None], 1) + 0.01 * np.eye(10)
+        return np.linalg.solve(curvature, (marks @ given + 0.01 * priors)[..., None])[..., 0]
+
+    marks, priors = seen.to_numpy(float), np.stack(mixes.vector)
+    for _ in range(600):
+        users = solved(marks, items, 0.0)
+        items = solved(marks.T, users, priors)
+    best = np.argsort(np.where(marks, np.inf, -users @ items.T), axis=1)[:, :10]
+    return pd.DataFrame({"user_id": seen.index.repeat(10), "product_id": seen.columns[best.ravel()]})
+
+
 def test_topic_recommendations_are_acted_on_later(spark, data, tmp_path):
     offers = recommend.topic_recommender(spark, data, str(tmp_path)).toPandas()
     assert ranks_follow(offers, ["user_id"], "score", "product_id")
     errors = [row["error"] for row in sorted(read_report(tmp_path, "errors"), key=lambda row: row["sweep"])]
     assert errors == pytest.approx(sorted(errors, reverse=True)) and errors[-2] - errors[-1] <= 1e-3 * errors[-1]
     actions = query(data, "SELECT user_id, product_id, action_time >= '2024-03-31' AS later FROM user_actions").dropna()
+    assert len(offers.merge(converged_offers(tmp_path))) > 0.9 * len(offers)
     followed = offers.merge(actions)
     assert followed.later.all()
     assert followed.user_id.nunique() > 0.25 * len(set(offers.user_id) & set(actions.user_id[actions.later]))
@@ -131,3 +151,7 @@ def test_the_next_product_beats_popularity_without_seeing_the_hidden_action(spar
     by_popularity = hidden.product_id.map(dict(zip(popular, 1 / np.arange(1, 11)))).sum() / len(hidden)
     found = (1 / lists["rank"][lists.product_id == lists.hidden_id]).sum() / len(hidden)
     assert 3 * by_popularity < found == pytest.approx(read_report(tmp_path / "out", "held_out")[0]["reciprocal_rank"])
+    earlier = actions.drop(hidden.index)[::-1].drop_duplicates(["user_id", "product_id"])
+    latest = earlier.assign(rank=earlier.groupby("user_id").cumcount() + 1).query("rank <= 10")
+    by_recency = (1 / latest.merge(hidden, on=["user_id", "product_id"])["rank"]).sum() / len(hidden)
+    assert found > by_recency == pytest.approx(read_report(tmp_path / "out", "recent_products")[0]["reciprocal_rank"])
