@@ -12,12 +12,14 @@ from signalmill.plans.targeting.behaviour import (
     targeting_snapshots,
     user_activity_profile,
 )
+from signalmill.plans.targeting.churn_search import churn_grid_search
 from signalmill.plans.targeting.offers import next_category_model, product_recommendations
 
 __all__ = [
     "ab_test",
     "action_log_cleanup",
     "approx_quantile_bins",
+    "churn_grid_search",
     "churn_segment_models",
     "maturing_purchase_totals",
     "next_category_model",

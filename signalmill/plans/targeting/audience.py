@@ -1,7 +1,7 @@
 """Whom to address: the likeliest buyers of next month, and who is about to leave."""
 
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -41,11 +41,12 @@ class _Campaign:
         self.start = start
         self.version = version
         self.today = cutoff - timedelta(1)
-        self.actions = read_actions(workspace.spark, data_dir, "duration", "amount", before=cutoff)
+        self.actions = partial(read_actions, workspace.spark, data_dir, "duration", "amount", before=cutoff)
         self.users = read_table(workspace.spark, data_dir, "user_profiles").select("user_id", "age", *PROFILE_LEVELS)
 
     def _snapshots(self, dates: list[date]) -> DataFrame:
-        return build_snapshots(self.actions, self.users, dates, PERIOD_DAYS)
+        since = min(dates, default=self.today) - timedelta(PERIOD_DAYS - 1)
+        return build_snapshots(self.actions(since=since), self.users, dates, PERIOD_DAYS)
 
     @cached_property
     def snapshots(self) -> DataFrame:
@@ -126,7 +127,7 @@ def targeting_audience(
     return result
 
 
-def _churn_examples(spark: SparkSession, data_dir: str, cutoff: date, period_days: int) -> DataFrame:
+def churn_examples(spark: SparkSession, data_dir: str, cutoff: date, period_days: int) -> DataFrame:
     """Every user seen before the cut-off, described by that time alone and labelled by the period after it."""
     actions = read_actions(spark, data_dir, before=cutoff + timedelta(period_days))
     daily = (
@@ -163,7 +164,7 @@ def churn_segment_models(
     Those users are held out of training. A segment that cannot be learned gets the overall active share.
     """
     workspace = Workspace.open(spark, "churn_segment_models", output_dir, cutoff=cutoff, period_days=period_days)
-    examples = workspace.table("examples", lambda: _churn_examples(spark, data_dir, cutoff, period_days))
+    examples = workspace.table("examples", lambda: churn_examples(spark, data_dir, cutoff, period_days))
     held_out = F.col("user_id") % 4 == 0
     with training_set(examples.where(~held_out), ["user_id"]) as training:
         mixed = training.groupBy("segment").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed")
