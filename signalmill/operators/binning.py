@@ -79,9 +79,9 @@ def equal_frequency_bins(distribution: DataFrame, counts: Sequence[int]) -> dict
     return dict(binnings)
 
 
-def percentile_edges(distribution: DataFrame, percents: Sequence[int]) -> dict[str, list[float]]:
-    """Each feature's distinct values at the given whole percentiles, without interpolation."""
-    cells = _collect_cells(distribution, ["feature"], _cuts_below(F.col("before"), F.col("total") - 1, 100))
+def percentile_edges(distribution: DataFrame, percents: Sequence[int], out_of: int = 100) -> dict[str, list[float]]:
+    """Each feature's distinct values at whole percentiles, or at parts ``out_of`` another number, uninterpolated."""
+    cells = _collect_cells(distribution, ["feature"], _cuts_below(F.col("before"), F.col("total") - 1, out_of))
     return {
         feature: sorted({max(part.high for cell, part in found.items() if cell < percent) for percent in percents})
         for (feature,), found in cells.items()

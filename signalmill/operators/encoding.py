@@ -24,9 +24,6 @@ from signalmill.sources.storage import materialize
 MAX_FEATURES = 2**24
 _BYTES_BESIDE_LEVEL = 24
 
-# Ordered vocabularies that are recognised without being declared, lowest level first.
-ORDINAL_SCALES = (("low", "medium", "high"), ("small", "medium", "large"), ("no", "yes"))
-
 
 @dataclass(frozen=True)
 class Dictionary:
@@ -161,12 +158,6 @@ def ordinal_rank(value: ColumnLike, scale: Sequence[str]) -> Column:
     return recode(F.lower(value), {level.lower(): rank for rank, level in enumerate(scale, start=1)})
 
 
-def find_ordinal_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str, ...]]:
-    """The columns whose values all lie on one of ORDINAL_SCALES, each with the first such scale."""
-    fits = rows.agg(*[F.array(*[F.bool_and(F.lower(c).isin(*scale)) for scale in ORDINAL_SCALES]) for c in columns])
-    return {c: ORDINAL_SCALES[found.index(True)] for c, found in zip(columns, fits.first()) if True in found}
-
-
 def hashed_buckets(fields: Sequence[str], buckets: int) -> Column:
     """One bucket per field, from its value (null is the empty text) followed by its position."""
     texts = [F.concat_ws("", F.col(field).cast("string"), F.lit(str(number))) for number, field in enumerate(fields)]

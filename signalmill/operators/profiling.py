@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from signalmill.functions.codes import first_rule
 from signalmill.functions.columns import named
-from signalmill.operators.encoding import ORDINAL_SCALES
 from signalmill.operators.quantiles import quantiles_of, value_distribution
 from signalmill.operators.reshape import level_counts, melt_numbers
 from signalmill.runtime import concurrently, small_table
@@ -26,7 +25,7 @@ VALUE_KINDS = {
     "phone": r"1?\W*\d{3}\W*[2-9]\d{2}\W*\d{4}",
     "email": r"[\w.-]+@[\w.-]+\.[a-z]{2,5}",
     "length": r"\d+\s*(inch|inches|cm|miles|mil|mi|foot|feet|ft)",
-    "ordinal": "|".join(dict.fromkeys(level for scale in ORDINAL_SCALES for level in scale)),
+    "ordinal": "low|medium|high|small|large|no|yes",
 }
 
 _SUMMARY_SCHEMA = """

@@ -101,10 +101,11 @@ class WoeEncoder:
         target: str,
         special: Sequence[float] = (),
         percents: Sequence[int] = PERCENTS,
+        out_of: int = 100,
     ) -> "WoeEncoder":
         """Cut numeric features at percentiles of their ordinary training values, and fit the weights."""
         ordinary = melt_numbers(train, features, keep=[target]).where(~F.col("value").isin(*special))
-        edges = percentile_edges(outcome_distribution(ordinary, target), percents)
+        edges = percentile_edges(outcome_distribution(ordinary, target), percents, out_of)
         return cls.fit(train, [numeric_layout(name, edges.get(name, []), special) for name in features], target)
 
     @property
@@ -154,6 +155,19 @@ class WoeEncoder:
         renumbered = [replace(line, bin=line.bin - (line.bin > number)) for line in lines.values()]
         return WoeEncoder({**self.bins, feature: _weighted(renumbered)})
 
+    def pool(self, feature: str, into: Mapping[int, int]) -> "WoeEncoder":
+        """Give bins the weight that they have together, if ``into`` maps them to one number; others map to their own.
+
+        Unlike :meth:`merge` this also joins special bins and bins that lie apart, and all keep their numbers.
+        """
+        pools = {}
+        for line in self.bins[feature]:
+            number = into.get(line.bin, line.bin)
+            pool = pools.get(number, WoeBin(feature, number))
+            pools[number] = replace(pool, rows=pool.rows + line.rows, bads=pool.bads + line.bads)
+        weights = {pool.bin: pool.woe for pool in _weighted(list(pools.values()))}
+        return self.override(feature, {line.bin: weights[into.get(line.bin, line.bin)] for line in self.bins[feature]})
+
     def override(self, feature: str, weights: Mapping[int, float]) -> "WoeEncoder":
         """Set the weights of some bins by hand."""
         lines = [replace(line, woe=weights.get(line.bin, line.woe)) for line in self.bins[feature]]

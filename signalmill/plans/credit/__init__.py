@@ -1,7 +1,14 @@
 """Loan applications: profiling, cleaning, binning, feature selection and default models."""
 
 from signalmill.plans.credit.activity import loan_lookback_features, loan_model_table, log_gap_histogram
-from signalmill.plans.credit.bins import category_woe_table, chimerge_bins, monotone_bins, tree_bins, woe_encoding
+from signalmill.plans.credit.bins import (
+    category_woe_table,
+    chimerge_bins,
+    monotone_bins,
+    tree_bins,
+    woe_bin_revision,
+    woe_encoding,
+)
 from signalmill.plans.credit.default_models import loan_default_search, loan_vote_ensemble
 from signalmill.plans.credit.exploration import (
     column_summary,
@@ -15,6 +22,7 @@ from signalmill.plans.credit.preparation import (
     capped_and_random_fill,
     derived_numeric_features,
     loan_auto_clean,
+    ordinal_scale_encoding,
     scaled_polynomial_features,
     sparse_row_filter,
     wide_deep_inputs,
@@ -51,6 +59,7 @@ __all__ = [
     "model_feature_ranking",
     "monotone_bins",
     "neighbour_vote_classifier",
+    "ordinal_scale_encoding",
     "outlier_flags",
     "scaled_polynomial_features",
     "sparse_row_filter",
@@ -60,5 +69,6 @@ __all__ = [
     "value_kind_profile",
     "vif_elimination",
     "wide_deep_inputs",
+    "woe_bin_revision",
     "woe_encoding",
 ]

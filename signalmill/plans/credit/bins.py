@@ -1,6 +1,6 @@
 """Binning loan features against default, and their weights of evidence."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,12 @@ from signalmill.plans.credit.inputs import BUREAU, NO_RECORD, TEXT_FEATURES, rea
 from signalmill.runtime import small_table, spread
 from signalmill.sources.workspace import Workspace
 
+# The revision that applies unless another is given: zeros join "no record", and the third and fourth eighths join.
+USUAL_MERGES = {-3: -1, 3: 2}
+USUAL_OVERRIDES = {-1: -1.0, 2: 1.0}
+_REVISION = """feature string, bin int, loans bigint, bads bigint, woe double, iv double,
+    merged_bin int, merged_woe double, merged_iv double, final_woe double"""
+
 
 def _ordinary_values(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
     values = melt_numbers(read_training_loans(spark, data_dir), features, keep=["loan_id", "target"])
@@ -117,3 +123,42 @@ def woe_encoding(
 
     loans = spread(read_loans(spark, data_dir), "loan_id").where(F.lit(encoder.saw_both_outcomes))
     return loans.select("loan_id", F.inline(F.array(*map(cell, encoder.bins))))
+
+
+def woe_bin_revision(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: Sequence[str] = BUREAU,
+    merges: Mapping[str, Mapping[int, int]] | None = None,
+    overrides: Mapping[str, Mapping[int, float]] | None = None,
+) -> DataFrame:
+    """Apply an analyst's merges and weight overrides to fitted bins, and show what that does to the information value.
+
+    Features are cut into eighths, with bins apart for "no record" (-1), missing values (-2) and zero (-3). Per feature,
+    ``merges`` maps bins to the bins that they join, and ``overrides`` maps merged bins to the weights that they are to
+    have. Every loan is stored under ``encoded`` with the final weights; a merged bin without training loans gives 0.
+    """
+    merges = dict.fromkeys(features, USUAL_MERGES) if merges is None else merges
+    overrides = dict.fromkeys(features, USUAL_OVERRIDES) if overrides is None else overrides
+    if unknown := {*merges, *overrides}.difference(features):
+        raise ValueError(f"not among the features: {', '.join(sorted(unknown))}")
+    workspace = Workspace.open(
+        spark, "woe_bin_revision", output_dir, features=features, merges=merges, overrides=overrides
+    )
+    train = read_training_loans(spark, data_dir)
+    fit = partial(WoeEncoder.at_percentiles, train, features, "target", [NO_RECORD, 0.0], range(1, 8), out_of=8)
+    fitted = final = workspace.model("bins", WoeEncoder, fit)
+    rows = []
+    for name, lines in fitted.bins.items():
+        into = {line.bin: merges.get(name, {}).get(line.bin, line.bin) for line in lines}
+        seen, chosen = {into[line.bin] for line in lines if line.rows}, overrides.get(name, {})
+        merged = final.pool(name, into)
+        by_hand = {own: float(chosen[pool]) for own, pool in into.items() if pool in seen and pool in chosen}
+        final = merged.override(name, by_hand)
+        for line, pooled, last in zip(lines, merged.bins[name], final.bins[name]):
+            before = line.bin, line.rows, round(line.bads), line.woe, fitted.information_value(name)
+            rows.append((name, *before, into[line.bin], pooled.woe, merged.information_value(name), last.woe))
+    workspace.output("final_bins", final.save)
+    workspace.table("encoded", final.transform(read_loans(spark, data_dir).select("loan_id", "target", *features)))
+    return small_table(spark, rows if fitted.saw_both_outcomes else [], _REVISION).where("loans > 0")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.codes import cross
@@ -12,6 +12,7 @@ from signalmill.operators import cleaning
 from signalmill.operators.cleaning import AutoCleaner, Imputer, tidy_text
 from signalmill.operators.encoding import Dictionary, ordinal_rank
 from signalmill.operators.matrix import MatrixEncoder
+from signalmill.operators.ordinals import OrdinalColumn, find_ordinal_columns
 from signalmill.operators.reshape import melt_numbers
 from signalmill.operators.scaling import Scaler, polynomial_terms, unit_length_columns
 from signalmill.plans.credit.inputs import BUREAU, IDENTITY, has_outcome, read_loans
@@ -64,6 +65,21 @@ def loan_auto_clean(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def ordinal_scale_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the text columns that follow a known scale, such as low to high, and rank every loan on each of them.
+
+    ``coverage`` is the share of a column's values that lie on its scale; a low one marks a chance match.
+    """
+    loans = read_loans(spark, data_dir)
+
+    def cell(column: OrdinalColumn) -> Column:
+        return F.struct(F.lit(column.name), F.lit(column.scale), column.rank(), F.lit(column.coverage))
+
+    cells = F.array(*map(cell, find_ordinal_columns(loans, text_columns(loans))))
+    layout = "array<struct<column_name: string, scale: string, rank: int, coverage: double>>"
+    return loans.select("loan_id", F.inline(cells.cast(layout)))
+
+
 def capped_and_random_fill(spark: SparkSession, data_dir: str, features: Sequence[str] = BUREAU) -> DataFrame:
     """Offer two repairs of each bureau figure, over all loans: one tames the tail, the other keeps the spread."""
     values = melt_numbers(read_loans(spark, data_dir), features, keep=["loan_id"])

@@ -15,6 +15,7 @@ from signalmill.operators.history import span_totals
 from signalmill.operators.joins import for_each, range_lookup
 from signalmill.operators.profiling import drop_uninformative
 from signalmill.operators.reshape import level_counts
+from signalmill.operators.ordinals import OrdinalColumn, find_ordinal_columns
 from signalmill.operators.woe import OTHER_LEVELS, WoeEncoder, level_layout, numeric_layout
 from signalmill.operators.reshape import widen_map
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -92,10 +93,18 @@ def test_uninformative_columns_are_dropped(table):
 
 
 def test_ordinal_scales_are_recognised(table):
-    rows = table("size string, answer string, other string", [("Small", "NO", "low"), ("large", None, "odd")])
-    scales = encoding.find_ordinal_scales(rows, rows.columns)
-    assert scales == {"size": ("small", "medium", "large"), "answer": ("no", "yes")}
-    assert rows_of(rows.select(encoding.ordinal_rank("size", scales["size"]))) == [(1,), (3,)]
+    values = [("Small ", "NO", "low", "M", "x"), ("large", None, "odd", "l", "smallish")]
+    values += [("large", " ", "odd", "l", None)]
+    rows = table("size string, answer string, other string, letter string, text string", values)
+    found = find_ordinal_columns(rows, rows.columns)
+    assert found == [
+        OrdinalColumn("size", "small_medium_large", ("small", "large"), 1),
+        OrdinalColumn("answer", "yes_no", ("no",), 1),
+        OrdinalColumn("other", "low_medium_high", ("low",), 1 / 3),
+        OrdinalColumn("letter", "s_m_l", ("m", "l"), 1),
+    ]
+    assert rows_of(rows.select(*[column.rank() for column in found]))[:2] == [(1, 1, 1, 1), (2, None, None, 2)]
+    assert find_ordinal_columns(rows.limit(0), rows.columns) == find_ordinal_columns(rows, []) == []
 
 
 @pytest.mark.parametrize("threshold", [0, 1000])

@@ -235,3 +235,17 @@ def test_invented_defaults_lie_between_true_neighbours(spark, rough):
     distances = np.linalg.norm(points[:, None] - points, axis=2) + np.diag([np.inf] * len(points))
     agreeing = (labels[distances.argsort(axis=1, kind="stable")[:, :3]].sum(axis=1) > 1) == labels
     assert_same_rows(credit.edited_oversampling(spark, rough).select(*POINT), points[agreeing].tolist())
+
+
+def test_revised_weights_reach_every_loan_and_an_unseen_bin_stays_neutral(spark, table, tmp_path):
+    values = [(0, 1.0), (0, 1.0), (1, 1.0), (0, 2.0), (1, 2.0), (1, 2.0)]
+    values += [(0, None), (0, 0.0), (None, -1.0), (None, 9.0)]
+    loans = table("loan_id long, target int, x double", [(n, *row) for n, row in enumerate(values)])
+    loans.write.parquet(str(tmp_path / "loans.parquet"))
+    revision = {"merges": {"x": {-2: 0, 2: 1}}, "overrides": {"x": {-3: 7, -1: 8}}}
+    bins = credit.woe_bin_revision(spark, str(tmp_path), str(tmp_path / "out"), ["x"], **revision)
+    low, high = np.log((3 / 5) / (1 / 3)), np.log((1 / 5) / (2 / 3))
+    expected = [(-3, -3, 7.0), (-2, 0, low), (0, 0, low), (1, 1, high)]
+    assert_same_rows(bins.select("bin", "merged_bin", "final_woe"), expected)
+    encoded = pd.read_parquet(tmp_path / "out/encoded").sort_values("loan_id")
+    assert encoded.x.tolist() == pytest.approx([low] * 3 + [high] * 3 + [low, 7, 0, high])
