@@ -12,6 +12,10 @@ from signalmill.operators.ordered import Measure, OrderedGroups, number_rows
 from signalmill.operators.skew import KeyProfile, lookup, lookup_all
 from signalmill.sources.storage import materialize, measured
 
+# A bitmap of keys has at most this many 64-bit words, which keeps it safe to broadcast.
+MAX_BITMAP_WORDS = 2**20
+_KEYS_PER_WORD = 8
+
 
 def attach_tables(
     rows: DataFrame, tables: Iterable[tuple[Sequence[str], DataFrame]], row_id: str | None = None
@@ -30,6 +34,19 @@ def attach_tables(
     return joined.selectExpr(*map(quoted, dict.fromkeys(rows.columns + joined.columns)))
 
 
+def likely_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows that have a partner in a stored table, and about an eighth of the others, without shuffling any.
+
+    Use it ahead of a join that would shuffle wide rows only to drop most of them. The table's keys are hashed into a
+    bitmap of bounded size; beyond some millions of keys it lets more of the others pass. Both keys need one type.
+    """
+    words = min(table.count() // _KEYS_PER_WORD + 1, MAX_BITMAP_WORDS)
+    place = f"pmod(xxhash64({quoted(key)}), {64 * words})"
+    word, bit = F.expr(f"{place} div 64"), F.expr(f"shiftleft(1L, int({place} % 64))")
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), [word == F.col("_word"), bit.bitwiseAND(F.col("_bits")) != 0], "semi")
+
+
 def for_each(rows: DataFrame, options: DataFrame) -> DataFrame:
     """Repeat every row once per option, for results that have a row for each, such as a score per category.
 
