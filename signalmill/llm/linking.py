@@ -25,6 +25,7 @@ from signalmill.llm.batches import items_of, kernel_rows, lists_of, sums_between
 from signalmill.llm.components import follow, join_trees, roots
 from signalmill.llm.overlaps import overlaps, united
 from signalmill.llm.words import scramble, shingle_sets
+from signalmill.operators.joins import likely_matches
 from signalmill.operators.skew import KeyProfile, in_groups_where, lookup
 from signalmill.runtime import shuffle_partitions, spread
 from signalmill.sources.storage import Store, materialize, scratch_tables
@@ -90,11 +91,25 @@ def _candidates(originals: DataFrame, agreeing: int) -> DataFrame:
     return ranked.where(F.size("keys") >= agreeing).join(originals.select("doc_id", "version", "size"), "doc_id")
 
 
+def _sift(texts: DataFrame, width: int, banding: Banding, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All documents' sizes, the copies with their ``parent``, and the candidates. The bulky keys are freed again."""
+    with scratch_tables(texts.sparkSession) as store_briefly:
+        sketches = store_briefly(_sketches(texts, width, banding))
+        worded = sketches.where(F.col("size") > 0)
+        statistics = {"copies": F.count("*"), "parent": F.min("doc_id")}
+        equal = in_groups_where(worded.drop("keys"), ["digest_a", "digest_b"], F.col("copies") > 1, **statistics)
+        copies = store(equal.where(F.col("doc_id") != F.col("parent")).select(*named(node="doc_id"), "parent"))
+        originals = store_briefly(worded.join(copies.select(*named(doc_id="node")), "doc_id", "anti"))
+        candidates = store(_candidates(originals, banding.agreeing))
+        return store(sketches.select("doc_id", "size", "version")), copies, candidates
+
+
 def _full_sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     def expand(doc_ids: pa.Array, batch: pa.Array) -> dict:
         return {"doc_id": doc_ids, "shingles": lists_of(*shingle_sets(batch, width))}
 
-    wanted = texts.join(candidates, ["doc_id", "version"], "semi").dropDuplicates(["doc_id", "version"])
+    text = ["doc_id", "version"]
+    wanted = likely_matches(texts, candidates, "doc_id").join(candidates, text, "semi").dropDuplicates(text)
     return kernel_rows(wanted.select("doc_id", "text"), expand, "doc_id long, shingles array<long>")
 
 
@@ -243,8 +258,9 @@ def _verified_forest(
     unsettled = store(_unsettled(placed, banding.agreeing))
     if unsettled.isEmpty():
         return forest
-    tiles = _tiles(_contenders(unsettled, sets, threshold, banding, store))
-    return join_trees(forest, store(_compare_tiles(tiles, sets, threshold)), store)
+    contenders = _contenders(unsettled, sets, threshold, banding, store)
+    links = _compare_tiles(_tiles(contenders), likely_matches(sets, contenders, "doc_id"), threshold)
+    return join_trees(forest, store(links), store)
 
 
 def _to_least(forest: DataFrame) -> DataFrame:
@@ -264,15 +280,8 @@ def link_documents(documents: DataFrame, width: int, threshold: float, banding:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = spread(versioned_texts(documents).where(F.col("doc_id").isNotNull()))
     with scratch_tables(documents.sparkSession) as store:
-        sketches = store(_sketches(texts, width, banding))
-        worded = sketches.where(F.col("size") > 0)
-        statistics = {"copies": F.count("*"), "parent": F.min("doc_id")}
-        equal = in_groups_where(worded.drop("keys"), ["digest_a", "digest_b"], F.col("copies") > 1, **statistics)
-        copies = store(equal.where(F.col("doc_id") != F.col("parent")).select(*named(node="doc_id"), "parent"))
-        originals = store(worded.join(copies.select(*named(doc_id="node")), "doc_id", "anti"))
-        candidates = store(_candidates(originals, banding.agreeing))
-        # Stored apart from their keys, the candidates' ids are often small enough to spare the texts a shuffle.
-        sets = store(_full_sets(texts, store(candidates.select("doc_id", "version")), width))
+        sketches, copies, candidates = _sift(texts, width, banding, store)
+        sets = store(_full_sets(texts, candidates, width))
         forest = _verified_forest(candidates, sets, threshold, banding, store)
         least = store(_to_least(forest))
         pointers = follow(copies, "parent", least).unionByName(least).withColumnRenamed("node", "doc_id")
