@@ -1,11 +1,13 @@
 """Hard negatives for contrastive training: rows of another label that score nearly as high as an anchor's positives.
 
 Anchors meet candidates in tiles of bounded size, and a tile emits only the best few rows per anchor. The first pass
-finds the positives within each label. Their scores fix the windows that the second pass searches, with the bounds of
-:mod:`signalmill.llm.anchor_trees`.
+finds the positives within each label. Their scores fix the windows in which negatives are then sought, with the bounds
+of :mod:`signalmill.llm.anchor_trees`. A few blocks of candidates go ahead, and what they find narrows the windows for
+all the others.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,8 @@ from signalmill.operators.skew import KeyProfile, lookup
 from signalmill.runtime import shuffle_partitions
 from signalmill.sources.storage import Store, materialize, scratch_tables
 
-BLOCK_ANCHORS = 4096
+TREE_ANCHORS = 2048
+BLOCK_ANCHORS = 16_384
 BLOCK_CANDIDATES = 32_768
 # Candidate blocks shrink down to this size where full ones would make too few tiles to keep the cluster busy.
 SMALLEST_BLOCK = 256
@@ -53,8 +56,8 @@ def _table(parts: list[np.ndarray], schema: str) -> pa.Table:
     return pa.table(list(np.hstack([np.empty((len(names), 0), np.int64), *parts])), names)
 
 
-def _with_positives(rows: DataFrame, count: int, block_rows: int, store: Store) -> DataFrame:
-    """The anchors with their ``positives``. A label of any size is cut into blocks on both sides."""
+def _positives(rows: DataFrame, count: int, block_rows: int, store: Store) -> DataFrame:
+    """Each anchor's best other rows of its label. A label of any size is cut into blocks on both sides."""
 
     def search(anchors: pa.Table, candidates: pa.Table) -> pa.Table:
         candidates = candidates.sort_by("id")
@@ -75,49 +78,63 @@ def _with_positives(rows: DataFrame, count: int, block_rows: int, store: Store)
     stock = placed.withColumns({"column": _every(across), "row": random_below(down, "candidates", "id")})
     asking, stock = (side.select("id", "vector", *tile).toDF("id", "vector", *tile) for side in (asking, stock))
     found = asking.groupBy(tile).cogroup(stock.groupBy(tile)).applyInArrow(search, _POSITIVES)
-    best = top_k(found, ["id"], [F.desc("positive_score"), "positive_id"], count)
-    listed = best.groupBy("id").agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
-    return store(rows.where("anchor").join(listed, "id"))
+    return top_k(found, ["id"], [F.desc("positive_score"), "positive_id"], count)
 
 
-def _negatives_in_tile(anchors: pa.Table, candidates: pa.Table, window: tuple[int, int], count: int) -> pa.Table:
-    """The best ``count`` candidates of another label in the window of every anchor and positive."""
-    if not len(anchors):
-        return _table([], _NEGATIVES)
-    candidates = candidates.sort_by("id")
-    ids = candidates["id"].to_numpy()
+def _with_windows(anchors: DataFrame, positives: DataFrame, window: tuple[int, int], store: Store) -> DataFrame:
+    """The anchors with a window per positive, and with a ``place`` next to like anchors, which keeps edges short."""
+    score = F.col("positive_score")
+    limits = named(low=int_div(window[0] * score + 99, 100), high=int_div(window[1] * score, 100))
+    windows = F.collect_list(F.struct("positive_id", score, *limits)).alias("windows")
+    signs = F.array_join(F.transform(F.slice("vector", 1, _SIGNS), lambda value: (value < 0).cast("int")), "")
+    listed = anchors.withColumn("signs", signs).join(positives.where(score >= 0).groupBy("id").agg(windows), "id")
+    return store(number_rows(store(listed), [], ["label", "signs", "id"], "place").drop("signs", "anchor"))
+
+
+def _narrowed(anchors: DataFrame, last_found: DataFrame) -> DataFrame:
+    """Raise each window's low end to its last negative so far. No row below that can make the list any more."""
+    floors = F.map_from_entries(F.collect_list(F.struct("positive_id", "negative_score"))).alias("floors")
+
+    def raised(window: Column) -> Column:
+        return window.withField("low", F.greatest(window["low"], F.try_element_at("floors", window["positive_id"])))
+
+    known = anchors.join(last_found.groupBy(*named(id="anchor_id")).agg(floors), "id", "left")
+    return known.withColumn("windows", F.transform("windows", raised)).drop("floors")
+
+
+def _negatives_in_tree(anchors: pa.Table, candidates: pa.Table, count: int) -> Iterator[np.ndarray]:
+    """The best ``count`` candidates of another label in every window of every anchor. Candidates are sorted by id."""
+    anchor_ids, ids = anchors["id"].to_numpy(), candidates["id"].to_numpy()
     labels = pa.concat_arrays([side["label"].combine_chunks() for side in (anchors, candidates)]).dictionary_encode()
     anchor_labels, candidate_labels = np.split(labels.indices.to_numpy(), [len(anchors)])
-    positives, bounds = items_of(anchors["positives"].combine_chunks())
-    positive_ids, positive_scores = (field.to_numpy() for field in positives.flatten())
-    limits = np.column_stack([-(-window[0] * positive_scores // 100), window[1] * positive_scores // 100])
-
+    windows, bounds = items_of(anchors["windows"].combine_chunks())
+    positive_ids, positive_scores, lows, highs = (field.to_numpy() for field in windows.flatten())
+    limits = np.split(np.column_stack([lows, highs]), bounds[1:-1])
     own, others = exact_matrices(anchors["vector"], candidates["vector"])
-    anchor_ids, parts = anchors["id"].to_numpy(), []
-    for anchor, scored, scores in bounded_scores(own, np.split(limits, bounds[1:-1]), others):
-        foreign = candidate_labels[scored] != anchor_labels[anchor]
+    for anchor, scored, scores in bounded_scores(own, limits, others):
+        hopeful = np.flatnonzero(scores >= limits[anchor].min())
+        hopeful = hopeful[candidate_labels[scored[hopeful]] != anchor_labels[anchor]]
+        scored, scores = scored[hopeful], scores[hopeful]
         for at in range(bounds[anchor], bounds[anchor + 1]):
-            inside = np.flatnonzero(foreign & (scores >= limits[at, 0]) & (scores <= limits[at, 1]))
-            best = inside[highest_first(scores[inside], count)]
-            columns = anchor_ids[anchor], positive_ids[at], ids[scored[best]], positive_scores[at], scores[best]
-            parts.append(np.stack(np.broadcast_arrays(*columns)))
-    return _table(parts, _NEGATIVES)
+            inside = np.flatnonzero((scores >= lows[at]) & (scores <= highs[at]))
+            if len(best := inside[highest_first(scores[inside], count)]):
+                columns = anchor_ids[anchor], positive_ids[at], ids[scored[best]], positive_scores[at], scores[best]
+                yield np.stack(np.broadcast_arrays(*columns))
 
 
-def _negatives(anchors: DataFrame, rows: DataFrame, window: tuple[int, int], count: int, down: int) -> DataFrame:
-    """Search ``down`` blocks of rows for each block of anchors. Like anchors share a block, to keep edges short."""
-    signs = F.array_join(F.transform(F.slice("vector", 1, _SIGNS), lambda value: (value < 0).cast("int")), "")
-    numbered = number_rows(anchors.withColumn("signs", signs), [], ["label", "signs", "id"], "place")
-    across = max(math.ceil(anchors.count() / BLOCK_ANCHORS), 1)
-    carried = ["id", "label", "vector"]
-    asking = numbered.select(*carried, "positives", *named(column=int_div("place", BLOCK_ANCHORS), row=_every(down)))
-    stock = rows.select(*carried, *named(column=_every(across), row=random_below(down, "candidates", "id")))
+def _negatives(anchors: DataFrame, across: int, rows: DataFrame, blocks: range, count: int) -> DataFrame:
+    """What each of ``across`` blocks of anchors finds in each of some ``blocks`` of rows."""
+    asking = anchors.withColumns({"column": int_div("place", BLOCK_ANCHORS), "row": _every(len(blocks))})
+    chosen = rows.where(F.col("block").between(blocks[0], blocks[-1]))
+    stock = chosen.select("id", "label", "vector", *named(column=_every(across), row=F.col("block") - blocks[0]))
 
     def search(tile_anchors: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _negatives_in_tile(tile_anchors, candidates, window, count)
+        tile_anchors, candidates = tile_anchors.sort_by("place"), candidates.sort_by("id")
+        trees = (tile_anchors.slice(start, TREE_ANCHORS) for start in range(0, len(tile_anchors), TREE_ANCHORS))
+        return _table([part for tree in trees for part in _negatives_in_tree(tree, candidates, count)], _NEGATIVES)
 
-    found = apply_to_tiles(asking, stock, F.col("column") * down + F.col("row"), across * down, search, _NEGATIVES)
-    return top_k(found, ["anchor_id", "positive_id"], [F.desc("negative_score"), "negative_id"], count)
+    tile = F.col("column") * len(blocks) + F.col("row")
+    return apply_to_tiles(asking, stock, tile, across * len(blocks), search, _NEGATIVES)
 
 
 def mine_hard_negatives(
@@ -147,11 +164,20 @@ def mine_hard_negatives(
     if not 0 <= window[0] < window[1] <= 100 or min(positives, negatives) < 1:
         raise ValueError("the window must be two rising percentages, and positives and negatives at least 1")
     spark = embeddings.sparkSession
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_k(found, ["anchor_id", "positive_id"], [F.desc("negative_score"), "negative_id"], negatives)
+
     with scratch_tables(spark) as store:
         rows = store(_usable_rows(embeddings, is_anchor, scale))
-        count = max(rows.count(), 1)
+        count, anchor_count = (max(figure, 1) for figure in rows.agg(F.count("*"), F.count_if("anchor")).first())
         block_rows = min(max(math.ceil(count / shuffle_partitions(spark)), SMALLEST_BLOCK), BLOCK_CANDIDATES)
-        anchors = _with_positives(rows, positives, block_rows, store)
-        best = _negatives(anchors, rows, window, negatives, math.ceil(count / block_rows))
+        anchors = _with_windows(rows.where("anchor"), _positives(rows, positives, block_rows, store), window, store)
+
+        across, down = math.ceil(anchor_count / BLOCK_ANCHORS), max(math.ceil(count / block_rows), 2)
+        rows, ahead = rows.withColumn("block", random_below(down, "candidates", "id")), math.isqrt(down)
+        early = store(best(_negatives(anchors, across, rows, range(ahead), negatives)))
+        narrowed = store(_narrowed(anchors, early.where(F.col("rank") == negatives)))
+        found = best(early.drop("rank").union(_negatives(narrowed, across, rows, range(ahead, down), negatives)))
         scores = ["positive_score", "negative_score"]
-        return materialize(best.select("anchor_id", "positive_id", "rank", "negative_id", *scores))
+        return materialize(found.select("anchor_id", "positive_id", "rank", "negative_id", *scores))

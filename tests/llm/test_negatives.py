@@ -37,6 +37,7 @@ def clustered(count: int, clusters: int, width: int, noise: float) -> np.ndarray
 
 
 def test_clusters_ties_and_odd_rows_in_many_tiles(table, at_scale, monkeypatch):
+    monkeypatch.setattr(negatives, "TREE_ANCHORS", 20)
     monkeypatch.setattr(negatives, "BLOCK_ANCHORS", 30)
     monkeypatch.setattr(negatives, "BLOCK_CANDIDATES", 90)
     rows = [(n - 100, vector, n % 2 * (n % 9)) for n, vector in enumerate(clustered(300, 7, 6, 0.1).tolist())]
