@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalmill.runtime import map_concurrently, small_table
+from signalmill.runtime import map_concurrently
 from signalmill.sources import files, storage
 
 log = logging.getLogger(__name__)
@@ -145,14 +145,17 @@ class Workspace:
     def figures(self, name: str, **figures: float | None) -> str:
         """Export a few named numbers as a one-line report."""
         log.info("%s: %s", name, figures)
-        line = json.dumps(figures) + "\n"
-        return self.output(
-            f"reports/{name}", lambda folder: storage.write_small_file(self.spark, f"{folder}/figures.json", line)
-        )
+        return self._records(name, [figures])
 
     def progress(self, name: str, losses: Sequence[float]) -> str:
         """Export a fit's objective after each pass over its rows."""
-        return self.report(name, lambda: small_table(self.spark, enumerate(losses, start=1), "pass int, loss double"))
+        return self._records(name, [{"pass": number, "loss": loss} for number, loss in enumerate(losses, start=1)])
+
+    def _records(self, name: str, records: Sequence[Mapping]) -> str:
+        lines = "".join(json.dumps(record) + "\n" for record in records)
+        return self.output(
+            f"reports/{name}", lambda folder: storage.write_small_file(self.spark, f"{folder}/figures.json", lines)
+        )
 
     def _require_settings(self, job: str, settings: str) -> None:
         def record(folder: str) -> None:

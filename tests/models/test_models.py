@@ -10,20 +10,19 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import FMRegressor
 from pyspark.sql import functions as F
 
 from signalmill.models import ensembles
 from signalmill.models.embeddings import learn_vectors, mean_vectors
-from signalmill.models.factorization import factorize_ratings, factorize_towards_priors
+from signalmill.models.factorization import factorize_ratings, factorize_towards_priors, rebalancing
 from signalmill.models.logit import StepwiseLogit
-from signalmill.models.machines import fit_machine
 from signalmill.models.multiclass import MulticlassTrees
 from signalmill.models.nested_logit import fit_nested_logit
 from signalmill.models.stages import Stage
 from signalmill.models.topics import TermSlots, fit_topics
 from signalmill.models.training import Predictor, training_set
 from signalmill.models.trees import TreeEncoder, TreeModel, boosted_trees, decision_tree, random_forest
+from signalmill.models.wide import WideLearner, indicators
 from signalmill.operators.cleaning import Imputer
 from signalmill.operators.correlation import CorrelationMatrix
 from signalmill.operators.encoding import tally, with_sparse_vectors
@@ -204,10 +203,10 @@ def test_every_row_of_a_large_table_enters_the_fit(spark):
     count = 25_000
     rows = spark.range(count).select("id", (1.0 + F.col("id") % 2).alias("label"), tally(F.array("id")).alias("own"))
     with training_set(with_sparse_vectors(rows, "own", count + 1), ["id"], 4000) as training:
-        weights = fit_machine(FMRegressor, training, factors=1, step=0.1, steps=1).model.linear.toArray()
         masses = fit_topics(training, 2).topicsMatrix().toArray().sum(axis=1)
     # Each row has a feature of its own, and the last feature belongs to no row.
-    assert (weights[:-1] > 0).all() and weights[-1] == 0
+    machine = WideLearner(factors=1, max_passes=2).fit(rows.withColumn("features", indicators(["id"])), ["id"])
+    assert machine.weights.where("weights[0] != 0").count() == machine.weights.count() == count
     assert (masses[:-1] > masses[-1] + 1e-3).all()
 
 
@@ -232,3 +231,15 @@ def test_the_reported_factorisation_error_is_the_objective(table):
     objective = (np.where(seen, 1, 0.01) * (seen - users @ items.T) ** 2).sum()
     objective += 0.01 * ((users**2).sum() + ((items - priors) ** 2).sum())
     assert model.errors[0] > model.errors[-1] == pytest.approx(objective)
+
+
+def test_rebalancing_finds_the_least_penalty_among_equal_scores():
+    draw = np.random.default_rng(2)
+    users, items, priors = 9 * draw.normal(size=(40, 3)), draw.normal(size=(30, 3)) / 5, draw.normal(size=(30, 3)) / 9
+
+    def penalty(change: np.ndarray) -> float:
+        return ((users @ np.linalg.inv(change).T) ** 2).sum() + ((items @ change - (priors + items)) ** 2).sum()
+
+    best = rebalancing(users.T @ users, items.T @ items, items.T @ (priors + items))
+    nearby = [best @ (np.eye(3) + draw.normal(size=(3, 3)) / 20) for _ in range(200)]
+    assert penalty(best) < min(map(penalty, nearby)) < penalty(np.eye(3)) / 10

@@ -86,6 +86,24 @@ def test_approximate_neighbours_are_mostly_true_ones(spark, data):
     assert ranks_follow(found, ["vec_id"], "cosine", "neighbour_id")
 
 
+def converged_rating_error(train: pd.DataFrame, users: pd.Series, items: pd.Series) -> float:
+    """The objective after 40 more sweeps of a dense solver on the free factors, which follow the two for the means."""
+    ratings = train.pivot(index="user", columns="item", values="rating")
+    left, right = np.stack(users[ratings.index]), np.stack(items[ratings.columns])
+    known, residuals = ratings.notna().to_numpy(float), (ratings - left[:, :2] @ right[:, :2].T).fillna(0).to_numpy()
+
+    def solved(marks: np.ndarray, targets: np.ndarray, given: np.ndarray) -> np.ndarray:
+        curvature = np.tensordot(marks, given[:, :, None] * given[:, None] + 0.4 * np.eye(28), 1)
+        return np.linalg.solve(curvature, (targets @ given)[..., None])[..., 0]
+
+    right = right[:, 2:]
+    for _ in range(40):
+        left = solved(known, residuals, right)
+        right = solved(known.T, residuals.T, left)
+    squares = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1)
+    return (known * ((residuals - left @ right.T) ** 2 + 0.4 * squares)).sum()
+
+
 def test_rating_factors_predict_and_recommend_only_unrated_products(spark, data, tmp_path):
     mirrored = "SELECT * REPLACE (if(review_id % 5 = 0, 6 - rating, rating) AS rating) FROM reviews"
     predictions = unaffected(spark, recommend.rating_factorization, data, tmp_path, ["rating"], reviews=mirrored)
@@ -96,6 +114,8 @@ def test_rating_factors_predict_and_recommend_only_unrated_products(spark, data,
     users, items = (pd.read_parquet(output / "factors" / side).set_index("id").vector for side in ("users", "items"))
     assert users.map(len).eq(30).all()
     assert np.allclose(warm.predicted, [users[user] @ items[item] for user, item in zip(warm.user_id, warm.product_id)])
+    reached = min(row["loss"] for row in read_report(output, "training"))
+    assert reached == pytest.approx(converged_rating_error(train, users, items), rel=1e-3)
     offers = pd.read_parquet(output / "recommendations")
     assert len(offers) == 10 * len(users) and set(zip(offers.user_id, offers.product_id)).isdisjoint(
         zip(train.user, train.item)
