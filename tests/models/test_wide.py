@@ -90,7 +90,7 @@ def test_factors_predict_unseen_pairs_that_no_linear_model_can(spark, small_bloc
         assert row.prob == pytest.approx(1 / (1 + math.exp(-margin)))
 
 
-def test_the_driver_holds_no_weights_and_a_pass_moves_no_rows(spark, monkeypatch):
+def test_no_weights_are_gathered_and_a_pass_moves_no_rows(spark, monkeypatch):
     count, plans, kept, seen = 150_000, [], [], []
     write, direction = storage._write_scratch, quasi_newton.direction
 
