@@ -1,6 +1,8 @@
 """Licence scans by diagonal voting. The altered notices are made up for these tests."""
 
+import random
 import re
+from difflib import SequenceMatcher
 
 import pytest
 
@@ -55,6 +57,23 @@ def test_an_edited_notice_is_found_across_diagonals(table):
     assert fragment == reordered == []
 
 
+def test_merged_diagonals_score_like_a_plain_alignment(table):
+    draw, wording, texts, expected = random.Random(0), [f"w{number}" for number in range(80)], [], []
+    for doc_id in range(200):
+        edited = ["filler"] * (doc_id % 7) + wording
+        for _ in range(draw.randrange(16)):
+            at = draw.randrange(len(edited))
+            edited[at : at + draw.randrange(3)] = ["other"] * draw.randrange(3)
+        texts.append(" ".join(edited))
+        blocks = [block for block in SequenceMatcher(None, edited, wording).get_matching_blocks() if block.size >= 3]
+        first, end = blocks[0].a, blocks[-1].a + blocks[-1].size
+        score = sum(block.size for block in blocks) / max(len(wording), end - first)
+        expected += [(doc_id, first, end - 1, score)] * (score >= 0.8)
+    found = find_licenses(table(DOCUMENTS, enumerate(texts)), [Template("made-up", " ".join(wording))])
+    assert 100 < len(expected) < 190
+    assert_same_rows(found.selectExpr("doc_id", "inline(matches)").drop("template", "label"), expected)
+
+
 def test_similar_licences_are_told_apart(table):
     found = matches_of(table, NOTICE["gpl-2.0"], NOTICE["lgpl"], "Apache License, Version 1.1", "CC BY-NC 4.0")
     labels = [{match.label for match in matches} for matches in found]
