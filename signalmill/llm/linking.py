@@ -6,10 +6,11 @@ group, but no bucket is ever expanded into pairs or gathered in one task:
 1. Documents with the same shingle set are represented by one of them.
 2. Each document is verified against one *leader*, a well-connected document with which it shares many keys. That
    joins most of a crowd of near copies at the price of one comparison each, before any bucket is formed.
-3. A key whose holders now lie in one group is settled. Buckets are formed from the other keys only, and once per
-   group rather than per member. No link is lost, since a bucket spans two groups only if all its keys do.
-4. A member is ruled out if too few of its shingles occur outside its own group for any further link.
-5. What remains is compared exactly, in tiles of bounded size that return only a spanning forest.
+3. A key whose holders now lie in one group is settled; a bucket spans two groups only if all its keys do. A member
+   is also ruled out if too few of its shingles occur outside its own group for any further link.
+4. The groups that still share a bucket are gathered in *homes*. A key whose holders mostly meet in one home anyway
+   sends all of them there, and only the other keys are combined into buckets.
+5. Each home is compared exactly, in tiles of bounded size that return only a spanning forest.
 """
 
 from typing import Protocol
@@ -160,29 +161,35 @@ def _unsettled(members: DataFrame, agreeing: int) -> DataFrame:
 
 
 def _buckets(members: DataFrame, banding: Banding) -> DataFrame:
-    """``(component, bucket)`` for the buckets of all members. A task names a bucket of a crowd once per slice."""
+    """``(component, count, bucket)`` for the buckets that each member's sorted ``keys`` make."""
 
-    def form(components: pa.Array, lists: pa.Array) -> dict:
+    def form(components: pa.Array, counts: pa.Array, lists: pa.Array) -> dict:
         keys, bounds = items_of(lists)
         buckets, member = banding.buckets(keys.to_numpy(), bounds)
-        rows = pa.table({"component": components.take(member), "bucket": buckets})
-        distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
-        return {name: distinct[name].combine_chunks() for name in rows.column_names}
+        return {"component": components.take(member), "count": counts.take(member), "bucket": buckets}
 
-    listed = members.select("component", "keys").sortWithinPartitions("component")
-    return kernel_rows(listed, form, "component long, bucket long", slice_bytes=2**18)
+    listed = members.select("component", "count", "keys")
+    return kernel_rows(listed, form, "component long, count long, bucket long", slice_bytes=2**18)
 
 
 def _homes(members: DataFrame, banding: Banding, store: Store) -> DataFrame:
-    """``(home, component)`` for the components that share a bucket. Its home is the largest of them.
+    """``(home, component)``, such that any two components that share a bucket also share a home.
 
-    The buckets of one crowd have the same home, so the crowd is compared once rather than once per bucket.
+    The home of a key or bucket is its largest component, so a crowd is compared once rather than once per bucket. A
+    member is a *regular* of a home to which enough of its keys lead for a bucket. Combining a key with others could
+    only keep out its holders that are no regulars, and is left undone where those are the fewer.
     """
-    buckets = store(_buckets(members, banding))
-    shared = store(_in_mixed(buckets, "bucket").distinct())
-    weighed = store(lookup(shared, members.groupBy("component").count(), ["component"], "inner"))
-    homes = _in_mixed(weighed, "bucket", home=F.max(F.struct("count", "component"))["component"])
-    return store(homes.select("home", "component").distinct())
+    member, largest = ["doc_id", "component", "count"], F.max(F.struct("count", "component"))["component"]
+    counted = store(lookup(members, members.groupBy("component").count(), ["component"], "inner"))
+    led = _in_mixed(counted.select(*member, F.explode("keys").alias("key")), "key", home=largest)
+    visits = led.groupBy(*member, "home").agg(F.collect_list("key").alias("keys"))
+    regular = (F.size("keys") >= banding.agreeing).cast("int")
+    held = store(visits.select(*member, "home", *named(regular=regular, key=F.explode("keys"))))
+    loose = store(held.groupBy("key").agg(F.avg("regular").alias("share")).where("share < 0.5"))
+
+    listed = lookup(held, loose, ["key"], "semi").groupBy(member).agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    by_bucket = _in_mixed(store(_buckets(listed, banding)), "bucket", home=largest).select("home", "component")
+    return store(lookup(held, loose, ["key"], "anti").select("home", "component").union(by_bucket).distinct())
 
 
 def _contenders(unsettled: DataFrame, sets: DataFrame, threshold: float, banding: Banding, store: Store) -> DataFrame:
@@ -206,8 +213,8 @@ def _tiles(contenders: DataFrame) -> DataFrame:
     """
     load = F.sum(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))).cast("double")
     loads = contenders.groupBy("home", "component").agg(load.alias("load"))
-    others = F.sum("load") - F.max("load")
-    even = F.sqrt(others * F.sum("load") / shuffle_partitions(contenders.sparkSession))
+    others, tasks = F.sum("load") - F.max("load"), shuffle_partitions(contenders.sparkSession)
+    even = F.sqrt(others * F.sum("load") / tasks)
     block_load = clip(even, SMALLEST_BLOCK * BLOCK_SHINGLES, BLOCK_SHINGLES)
     layout = named(
         major=F.max(F.struct("load", "component"))["component"],
@@ -218,17 +225,16 @@ def _tiles(contenders: DataFrame) -> DataFrame:
     block = F.when(inside, outer + F.pmod(F.xxhash64("doc_id"), inner)).otherwise(F.pmod(F.xxhash64("doc_id"), outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     lower = F.col("block") < F.col("partner")
-    tile = named(
-        low=F.least("block", "partner"),
-        high=F.greatest("block", "partner"),
-        probe=lower,
-        target=~lower | (F.col("partner") == outer),
-    )
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    tile = named(low=low, high=high, probe=lower, target=~lower | (F.col("partner") == outer))
+    # The tiles of a home are numbered and dealt out in turn, since hashing would give some tasks several.
+    number = low * (outer + inner) - F.shiftright(low * (low + 3), 1) + high
+    task = F.pmod(F.hash("home") + number, F.lit(tasks))
     return (
         lookup(contenders, loads.groupBy("home").agg(*layout), ["home"], "inner")
-        .select("home", "doc_id", "component", "outer", block.alias("block"), F.explode(partners).alias("partner"))
+        .withColumns({"block": block, "partner": F.explode(partners)})
         .where(F.col("block") != F.col("partner"))
-        .select("home", *tile, "doc_id", "component")
+        .select("home", *tile, "doc_id", "component", task.cast("int").alias("task"))
     )
 
 
@@ -247,7 +253,8 @@ def _compare_tiles(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataF
         moved = components != components[merged]
         return pa.table({"left": components[moved], "right": components[merged][moved]})
 
-    return tiles.join(sets, "doc_id").groupBy("home", "low", "high").applyInArrow(compare, "left long, right long")
+    dealt = tiles.join(sets, "doc_id").repartitionById(shuffle_partitions(tiles.sparkSession), "task")
+    return dealt.groupBy("task", "home", "low", "high").applyInArrow(compare, "left long, right long")
 
 
 def _verified_forest(

@@ -2,8 +2,8 @@
 
 Plain banding computes fresh minhashes for every table. Here a document gets a small collection of half-keys, and
 every pair of them is the key of a table: 32 half-keys of 3 minhashes make 496 tables of 6 from 96 minhashes
-instead of 2,976. Only half-keys that are shared with another group can make a table key worth looking at, so only
-those are paired: a document without relatives, or in a finished group, produces no table key at all.
+instead of 2,976. A table key is formed only where it can tell more than its half-keys do: documents without
+relatives, finished groups and crowds that agree on most half-keys produce none.
 """
 
 from dataclasses import dataclass

@@ -1,6 +1,7 @@
 """Fingerprints, tensored banding and the groups of near copies, against comparing all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -49,11 +50,12 @@ def test_crowds_chains_and_borderline_pairs_in_many_small_tiles(table, monkeypat
 
 
 @pytest.mark.parametrize("size", [2000, 8000])
-def test_a_crowd_forms_its_table_keys_together_and_is_compared_in_many_tiles(table, monkeypatch, size):
-    base, counted = words(120, 0), {}
-    crowd = [[*base[:at], f"edit{number}", *base[at + 1 :]] for number in range(size) for at in [number % 120]]
-    # The start of the text is too short to be linked with any copy, but keeps the crowd's keys from being settled.
-    texts = [" ".join(text) for text in [*crowd, base[:90]]]
+def test_a_crowd_needs_hardly_any_table_keys_and_is_compared_in_many_tiles(table, monkeypatch, size):
+    base, counted = words(140, 0), {}
+    crowd = [[*base[:at], f"edit{number}", *base[at + 1 :]] for number in range(size) for at in [number % 140]]
+    # Copies with four edits share many half-keys with the crowd, and just miss the threshold.
+    strays = [[f"{n}-{at}" if at % 35 == 5 + n % 20 else word for at, word in enumerate(base)] for n in range(200)]
+    texts = [" ".join(text) for text in [*crowd, *strays]]
 
     def counting(step, measure):
         def run(*arguments):
@@ -66,9 +68,23 @@ def test_a_crowd_forms_its_table_keys_together_and_is_compared_in_many_tiles(tab
     counting(linking._buckets, lambda rows: rows.count())
     counting(linking._tiles, lambda rows: [row["count"] for row in rows.groupBy("low", "high").count().collect()])
     groups = near_duplicate_groups(table(DOCUMENTS, enumerate(texts)))
-    assert_same_rows(groups.groupBy("component_id").count(), [(0, size), (size, 1)])
-    assert 0 < counted["_buckets"] < 4 * size
-    assert max(counted["_tiles"], default=0) < size / 10
+    sets = [shingle_set(text) for text in texts]
+    # Copies that are edited at the same place are equally near to any other.
+    alone = [n for n in range(size, len(texts)) if all(jaccard(sets[n], other) < 0.75 for other in sets[:140])]
+    assert_same_rows(groups.where("kept").select("doc_id"), [(doc_id,) for doc_id in [0, *alone]])
+    assert counted["_buckets"] < size and 0 < max(counted["_tiles"]) < size / 4
+
+
+def test_two_documents_are_linked_through_keys_that_many_strangers_hold(table):
+    class Planted(TensoredBanding):
+        """Gives a text of 20 + n shingles the n-th pair of ten keys, so only texts of one length share a table key."""
+
+        def keys(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+            return np.array(list(combinations(range(10), 2)))[np.diff(bounds) - 20]
+
+    texts = [" ".join([*words(23 + number // 2, number // 2), f"end{number}"]) for number in range(90)]
+    groups = near_duplicate_groups(table(DOCUMENTS, enumerate(texts)), banding=Planted())
+    assert_same_rows(groups.select("doc_id", "component_id"), [(doc_id, doc_id // 2 * 2) for doc_id in range(90)])
 
 
 def test_every_two_half_keys_make_one_table_key():
