@@ -55,7 +55,8 @@ def test_a_crowd_needs_hardly_any_table_keys_and_is_compared_in_many_tiles(table
     crowd = [[*base[:at], f"edit{number}", *base[at + 1 :]] for number in range(size) for at in [number % 140]]
     # Copies with four edits share many half-keys with the crowd, and just miss the threshold.
     strays = [[f"{n}-{at}" if at % 35 == 5 + n % 20 else word for at, word in enumerate(base)] for n in range(200)]
-    texts = [" ".join(text) for text in [*crowd, *strays]]
+    # Beside a shortened copy, no bound on sizes can rule them out.
+    texts = [" ".join(text) for text in [*crowd, *strays, base[:104]]]
 
     def counting(step, measure):
         def run(*arguments):
