@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from signalmill.runtime import parallelism
 from signalmill.sources.change_log import ChangeLog
 from signalmill.sources.tables import SCHEMAS
 from signalmill.sources.workspace import Workspace
@@ -96,8 +97,8 @@ def keep_current(
     There is no watermark: nothing is forgotten, and a row counts however late it comes.
 
     A start, or the loss of an executor, loads state from the checkpoint. Keep a large stream running with ``every``.
-    Its state is divided into as many parts as ``spark.sql.shuffle.partitions`` says at the first run. Streams that
-    run ``beside`` it end and fail together with it.
+    Its state is divided into as many parts as ``spark.sql.shuffle.partitions`` says at the first run, or else
+    one per core. Streams that run ``beside`` it end and fail together with it.
     """
     table = ChangeLog(workspace, name, aggregate.schema, keys)
 
@@ -108,5 +109,6 @@ def keep_current(
         table.append(number, changes)
 
     checkpoint = workspace.path(f"checkpoints/{name}")
-    await_streams(start_stream(aggregate, checkpoint, handle, every, STATE_SETTINGS), *beside)
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(workspace.spark))}
+    await_streams(start_stream(aggregate, checkpoint, handle, every, settings), *beside)
     return table.read()
