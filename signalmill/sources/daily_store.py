@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from signalmill.functions.codes import recode
 from signalmill.functions.columns import named
+from signalmill.runtime import map_concurrently
 from signalmill.sources import files, storage
 from signalmill.sources.manifest import digest
 from signalmill.sources.workspace import Workspace
@@ -22,11 +23,6 @@ def _version(day: int, inputs: object) -> str:
     return f"{day}_{digest(inputs)}"
 
 
-def has_day(workspace: Workspace, name: str, day: int, inputs: object) -> bool:
-    """Whether a table holds a day that was made from exactly these inputs."""
-    return workspace.has(f"{name}/inputs={_version(day, inputs)}")
-
-
 def stored_days(workspace: Workspace, name: str, inputs: Mapping[int, object], build: DayBuilder) -> DataFrame:
     """Some days of a table. ``inputs`` describes, for each of them and as JSON, everything that its rows depend on.
 
@@ -38,14 +34,17 @@ def stored_days(workspace: Workspace, name: str, inputs: Mapping[int, object], b
         return build([]).limit(0)
     spark, root = workspace.spark, workspace.path(name)
     versions = {day: _version(day, description) for day, description in inputs.items()}
-    if missing := [day for day in inputs if not has_day(workspace, name, day, inputs[day])]:
+    if missing := [day for day in inputs if not workspace.has(f"{name}/inputs={versions[day]}")]:
         rows, staged = build(missing).where(F.col("day").isin(missing)), workspace.staging()
         labelled = rows.withColumn("inputs", recode("day", {day: versions[day] for day in missing}))
         files.write_parquet(labelled, staged, ["inputs", "day"])
-        for day in missing:
+
+        def publish(day: int) -> None:
             folder, note = f"inputs={versions[day]}", {"inputs": inputs[day], "schema": rows.schema.jsonValue()}
             storage.write_small_file(spark, f"{staged}/{folder}/_inputs.json", json.dumps(note))
             storage.publish(spark, f"{staged}/{folder}", f"{root}/{folder}")
+
+        map_concurrently(spark, publish, missing)
     paths = [f"{root}/inputs={version}" for version in versions.values()]
     schema = StructType.fromJson(json.loads(storage.read_small_file(spark, f"{paths[0]}/_inputs.json"))["schema"])
     return spark.read.schema(schema.add("inputs", "string")).option("basePath", root).parquet(*paths).drop("inputs")
@@ -75,15 +74,18 @@ class RunningTotals:
         self._chained, chain = {}, None
         for day, description in self._inputs.items():
             self._chained[day] = chain = digest([chain, day, description])
-        self._lock = threading.Lock()
+        stored = set(storage.children(workspace.spark, workspace.path(self._carried)))
+        self._valid = [day for day, chain in self._chained.items() if f"inputs={_version(day, chain)}" in stored]
+        self._lock, self._opened = threading.Lock(), {}
 
     def since(self, first: int, last: int) -> DataFrame:
         """The summaries of the days from ``first`` to ``last``, and as few earlier rows as add up to all before."""
-        earlier = ((day, chain) for day, chain in reversed(self._chained.items()) if day < first)
-        carried = next((day for day, chain in earlier if has_day(self._workspace, self._carried, day, chain)), None)
-        days = [day for day in self._inputs if day <= last and (carried is None or day > carried)]
+        carried = max((day for day in self._valid if day < first), default=None)
+        days = {day: own for day, own in self._inputs.items() if day <= last and (carried is None or day > carried)}
         with self._lock:
-            rows = stored_days(self._workspace, self._daily, {day: self._inputs[day] for day in days}, self._summarise)
+            if (span := tuple(days)) not in self._opened:
+                self._opened[span] = stored_days(self._workspace, self._daily, days, self._summarise)
+        rows = self._opened[span]
         return rows if carried is None else rows.unionByName(self._totals(carried))
 
     def through(self, last: int) -> DataFrame:

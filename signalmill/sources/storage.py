@@ -17,7 +17,8 @@ type Store = Callable[..., DataFrame]
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # By its whole name the class is found in one call to the JVM, rather than in one per package.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
