@@ -1,6 +1,8 @@
 """A Parquet table that takes upserts and deletions in batches, each applied exactly once."""
 
-from collections.abc import Collection, Mapping, Sequence
+import json
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from signalmill.sources.workspace import Rows, Workspace, resolve
 
 BUCKETS = 16
 MAX_PARTITIONS = 100_000
+# A run is left alone while it is more than this many times as large as all newer runs together.
+TIER_RATIO = 2
 
 
 def hash_buckets(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
@@ -21,6 +25,11 @@ def hash_buckets(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
     return random_below(buckets, "partition", *[F.col(key).cast("string") for key in keys])
 
 
+def runs_to_keep(sizes: Sequence[int]) -> int:
+    """How many runs, given by size from the oldest on, stay as they are while the rest are merged into one."""
+    return next((at for at, size in enumerate(sizes) if size <= TIER_RATIO * sum(sizes[at + 1 :])), len(sizes))
+
+
 class KeyedTable:
     """The current row of every key, kept as one folder of changes per batch and divided into partitions.
 
@@ -28,8 +37,10 @@ class KeyedTable:
     failure leaves no trace. It reads only the partitions that its keys fall into. ``partition`` is an integer made
     of key columns, such as a day or :func:`hash_buckets`, and must stay the same for a stored table.
 
-    Every ``snapshot_every`` batches, the partitions that they touched are also written whole. A read then needs a
-    partition's newest snapshot and the few change sets after it. Older folders stay until their owner removes them.
+    A partition is a list of *runs*, each sorted by key. Every ``compact_every`` batches, its new runs are merged with
+    those older ones that are not much larger, and an index of the runs in use is stored. So small batches never have a
+    large table rewritten, a row is rewritten only logarithmically often, and a read opens only logarithmically many
+    runs. Folders that the index no longer names stay until their owner removes them.
     """
 
     def __init__(
@@ -39,12 +50,12 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         partition: Column | None = None,
-        snapshot_every: int = 16,
+        compact_every: int = 16,
     ):
         self._workspace = workspace
         self._name = name
         self._partition = (hash_buckets(keys) if partition is None else partition).alias("part")
-        self._snapshot_every = snapshot_every
+        self._compact_every = compact_every
         self._stored_schema = f"{schema}, _version bigint, _deleted boolean"
         self._fields = StructType.fromDDL(schema)
         self.keys = list(keys)
@@ -55,11 +66,11 @@ class KeyedTable:
         ``matching`` needs the columns that decide the partition. ``where`` reaches the files and skips data. Both
         narrow the table before versions are resolved, so once they hold for a key they must hold for its later rows.
         """
-        parts = None
+        runs = self._runs()
         if matching is not None:
             touched = collect_bounded(matching.select(self._partition).distinct(), MAX_PARTITIONS, "partitions")
-            parts = {f"part={row.part}" for row in touched}
-        rows = self._scan(self._paths(parts))
+            runs = {part: runs[part] for part in (f"part={row.part}" for row in touched)}
+        rows = self._scan([f"{folder}/{part}" for part, folders in runs.items() for folder in folders])
         rows = rows if where is None else rows.where(where)
         return self._current(rows if matching is None else rows.join(matching, matching.columns, "semi"))
 
@@ -73,10 +84,10 @@ class KeyedTable:
         if batch is None:
             version = _version(batches[-1]) + 1 if batches else 1
             batch = f"{version:012}-{label}"
-            self._write(f"changes/{batch}", resolve(changes), version)
-            if version % self._snapshot_every == 0:
-                touched = {part for recent in self._recent_changes() for part in self._folders(recent)}
-                self._write(f"snapshots/{version:012}", self._newest(self._scan(self._paths(touched))), version)
+            rows = self._stamped(resolve(changes), version)
+            self._workspace.output(f"{self._name}/changes/{batch}", lambda folder: self._write(rows, folder))
+            if version - self._indexed_version() >= self._compact_every:
+                self._compact(version)
         return self._scan([f"changes/{batch}"]).where("not _deleted").select(self._fields.names)
 
     def merge(self, label: object, rows: DataFrame, combine: Mapping[str, Column], where: Column | None = None) -> None:
@@ -103,48 +114,74 @@ class KeyedTable:
 
         return self.apply(label, changes)
 
+    def _path(self, folder: str) -> str:
+        return self._workspace.path(f"{self._name}/{folder}")
+
     def _folders(self, folder: str) -> list[str]:
-        names = storage.children(self._workspace.spark, self._workspace.path(f"{self._name}/{folder}"))
+        names = storage.children(self._workspace.spark, self._path(folder))
         return [name for name in names if not name.startswith(("_", "."))]
 
-    def _recent_changes(self) -> list[str]:
-        """The change sets after the last snapshot."""
-        covered = max(map(_version, self._folders("snapshots")), default=0)
-        return [f"changes/{name}" for name in self._folders("changes") if _version(name) > covered]
-
-    def _paths(self, parts: Collection[str] | None) -> list[str]:
-        """The newest snapshot and the later changes of the given partitions, or of all."""
-        newest = {}
-        for snapshot in reversed(self._folders("snapshots")):
-            newest = {part: f"snapshots/{snapshot}" for part in self._folders(f"snapshots/{snapshot}")} | newest
-            if parts is not None and all(part in newest for part in parts):
-                break
-        changed = [(part, recent) for recent in self._recent_changes() for part in self._folders(recent)]
-        return [f"{folder}/{part}" for part, folder in [*newest.items(), *changed] if parts is None or part in parts]
+    def _indexed_version(self) -> int:
+        return max(map(_version, self._folders("merged")), default=0)
+
+    def _index(self, version: int) -> dict[str, dict[str, int]]:
+        """Per partition, the folder and size of each run that was in use after a compaction, from the oldest on."""
+        path = self._path(f"merged/{version:012}/_runs.json")
+        return json.loads(storage.read_small_file(self._workspace.spark, path)) if version else {}
+
+    def _runs(self) -> dict[str, list[str]]:
+        """Per partition, the folders of its runs: those in the last index, then the change sets since."""
+        indexed = self._indexed_version()
+        runs = defaultdict(list, {part: list(sizes) for part, sizes in self._index(indexed).items()})
+        for folder in (f"changes/{name}" for name in self._folders("changes") if _version(name) > indexed):
+            for part in self._folders(folder):
+                runs[part].append(folder)
+        return runs
+
+    def _compact(self, version: int) -> None:
+        """Merged rows and their index appear in one step. A deletion is forgotten once no older run is left."""
+        spark, target = self._workspace.spark, f"merged/{version:012}"
+        index, whole, partial = self._index(self._indexed_version()), [], []
+        for part, folders in self._runs().items():
+            sizes = index.setdefault(part, {})
+            fresh = folders[len(sizes) :]
+            sizes |= {folder: storage.stored_bytes(spark, self._path(f"{folder}/{part}")) for folder in fresh}
+            kept = runs_to_keep(list(sizes.values()))
+            (partial if kept else whole).extend(f"{folder}/{part}" for folder in folders[kept:])
+            index[part] = {folder: sizes[folder] for folder in folders[:kept]}
+
+        def write(staged: str) -> None:
+            living = self._newest(self._scan(whole)).where("not _deleted")
+            self._write(living.union(self._newest(self._scan(partial))), staged)
+            for part in index.keys() & storage.children(spark, staged):
+                index[part][target] = storage.stored_bytes(spark, f"{staged}/{part}")
+            storage.write_small_file(spark, f"{staged}/_runs.json", json.dumps(index))
+
+        self._workspace.output(f"{self._name}/{target}", write)
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         spark = self._workspace.spark
         if not paths:
             return small_table(spark, [], self._stored_schema)
-        folders = [self._workspace.path(f"{self._name}/{path}") for path in paths]
-        return spark.read.schema(self._stored_schema).parquet(*folders, recursiveFileLookup=True)
+        return spark.read.schema(self._stored_schema).parquet(*map(self._path, paths), recursiveFileLookup=True)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        """The last row of each key. Deletions stay, so that a partition never falls back to an older snapshot."""
+        """The last row of each key. Deletions stay, since they hide the key in older runs."""
         newest = F.max("_version").over(Window.partitionBy(*self.keys))
-        return rows.withColumn("_newest", newest).where("_version = _newest")
+        return rows.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return self._newest(rows).where("not _deleted").select(self._fields.names)
 
-    def _write(self, folder: str, rows: DataFrame, version: int) -> None:
-        """Rows are sorted by key within each file, so that Parquet statistics can skip on the leading keys."""
-        deleted = F.col("_deleted") if "_deleted" in rows.columns else F.lit(False)
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        deleted = F.col("_deleted").eqNullSafe(True) if "_deleted" in rows.columns else F.lit(False)
         typed = [F.col(field.name).cast(field.dataType) for field in self._fields]
-        stamped = rows.select(*typed, *named(_version=F.lit(version).cast("long"), _deleted=deleted))
+        return rows.select(*typed, *named(_version=F.lit(version).cast("long"), _deleted=deleted))
+
+    def _write(self, stamped: DataFrame, folder: str) -> None:
+        """Rows are sorted by key within each file, so that Parquet statistics can skip on the leading keys."""
         balanced = stamped.select("*", self._partition).hint("rebalance", "part")
-        laid_out = balanced.sortWithinPartitions("part", *self.keys)
-        self._workspace.output(f"{self._name}/{folder}", laid_out.write.partitionBy("part").parquet)
+        balanced.sortWithinPartitions("part", *self.keys).write.partitionBy("part").parquet(folder)
 
 
 def _version(folder: str) -> int:

@@ -42,6 +42,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def deliveries(spark: SparkSession, folder: str) -> list[str]:
     """The files and folders that have arrived in an input folder, in name order and without hidden ones."""
     if not exists(spark, folder):

@@ -1,8 +1,8 @@
 """Jobs that keep stored tables current as Parquet files arrive in a folder.
 
-Rows count however late they come, so no watermark could ever close a group. The running results therefore live
-in a :class:`signalmill.sources.keyed_table.KeyedTable` rather than in the executors' state store, and each
-micro-batch merges into it exactly once. Run a job again with the same output folder to resume it.
+Rows count however late they come, so no watermark could ever close a group. Results whose keys hold a time live in a
+:class:`signalmill.sources.keyed_table.KeyedTable`, and those with random keys in Spark's state store. Each micro-batch
+takes effect exactly once. Run a job again with the same output folder to resume it.
 """
 
 from signalmill.streaming.actions import stream_user_totals

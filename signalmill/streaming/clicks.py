@@ -89,17 +89,16 @@ def stream_click_bursts(
         bounds = ("start_second", "end_second")
         counts = ["clicks", "conversions"]
         merged = merge_intervals(stored.unionByName(clicks), ["user_id"], bounds, max_gap, counts)
-        compared = merged.join(stored.select(*bursts.keys, F.col("clicks").alias("stored")), bursts.keys, "full")
-        changed = compared.where(~F.col("clicks").eqNullSafe(F.col("stored")))
-        return changed.withColumn("_deleted", F.col("clicks").isNull())
+        former = stored.select(*bursts.keys, *named(former_clicks="clicks", former_end="end_second"))
+        changed = merged.join(former, bursts.keys, "full").where(~F.col("clicks").eqNullSafe(F.col("former_clicks")))
+        return changed.withColumns({"_deleted": F.isnull("clicks"), "end_second": F.nvl("end_second", "former_end")})
 
     def handle(batch: DataFrame, number: int) -> None:
         second = packed_seconds("click_time")
         clicks = batch.select("user_id", *named(start_second=second, end_second=second), *_click_counts())
         earliest, latest = map(F.lit, batch.agg(F.min(second) - max_gap, F.max(second) + max_gap).first())
-        # A burst only ever grows, and a deleted one has no end, so stored files of old bursts can be skipped.
-        unfinished = (F.col("end_second") >= earliest) | F.col("end_second").isNull()
-        within_reach = unfinished & (F.col("start_second") <= latest)
+        # A burst only ever grows, and a deleted one keeps its end, so stored files of old bursts can be skipped.
+        within_reach = (F.col("end_second") >= earliest) & (F.col("start_second") <= latest)
         with cached(bursts.read(clicks.select("user_id").distinct(), within_reach)) as nearby:
             bursts.apply(number, lambda: changes(nearby, clicks))
 

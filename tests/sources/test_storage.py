@@ -1,6 +1,8 @@
 """Workspaces, keyed tables and file formats."""
 
 import gzip
+import math
+import random
 from datetime import date
 from types import SimpleNamespace
 
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from signalmill.sources import files, storage
 from signalmill.sources.change_log import ChangeLog
-from signalmill.sources.keyed_table import KeyedTable
+from signalmill.sources.keyed_table import KeyedTable, hash_buckets, runs_to_keep
 from signalmill.sources.sparse_text import field_item, read_sparse_lines, sparse_item, sparse_line
 from signalmill.sources.workspace import Workspace
 from tests.support import assert_same_rows, read_csv_export, rows_of
@@ -59,7 +61,7 @@ def test_only_missing_partitions_are_built(spark, table, tmp_path, kind, days):
 
 
 def test_a_keyed_table_applies_each_batch_once(spark, table, tmp_path):
-    totals = KeyedTable(Workspace(spark, tmp_path), "totals", "key string, n bigint", ["key"], snapshot_every=2)
+    totals = KeyedTable(Workspace(spark, tmp_path), "totals", "key string, n bigint", ["key"], compact_every=2)
     for label, keys in [("a-1", "xxy"), ("b", "x"), ("a-1", "xxy"), ("c", "yz")]:
         totals.merge(label, table("key string, n bigint", [(key, 1) for key in keys]), {"n": F.sum("n")})
     assert_same_rows(totals.read(), [("x", 3), ("y", 2), ("z", 1)])
@@ -70,13 +72,44 @@ def test_a_keyed_table_applies_each_batch_once(spark, table, tmp_path):
 
 def test_a_batch_reads_and_compacts_only_its_own_partitions(spark, table, tmp_path):
     workspace = Workspace(spark, tmp_path)
-    totals = KeyedTable(workspace, "totals", "day int, n bigint", ["day"], F.col("day"), snapshot_every=2)
+    totals = KeyedTable(workspace, "totals", "day int, n bigint", ["day"], F.col("day"), compact_every=2)
     for label, days in enumerate([[1, 2, 3], [2], [3], [3, 4], [4]]):
         totals.merge(label, table("day int, n bigint", [(day, 1) for day in days]), {"n": F.sum("n")})
     assert_same_rows(totals.read(), [(1, 1), (2, 2), (3, 3), (4, 2)])
-    assert {part.name for part in tmp_path.glob("totals/snapshots/*4/part=*")} == {"part=3", "part=4"}
-    read = {tuple(file.split("/")[-4:-1]) for file in totals.read(table("day int", [(4,)])).inputFiles()}
-    assert read == {("snapshots", f"{4:012}", "part=4"), ("changes", f"{5:012}-4", "part=4")}
+    rewritten = {(int(part.parent.name), part.name) for part in tmp_path.glob("totals/merged/*/part=*")}
+    assert rewritten == {(2, "part=2"), (4, "part=3")}
+    read = {tuple(file.split("/")[-3:-1]) for file in totals.read(table("day int", [(3,), (4,)])).inputFiles()}
+    assert read == {(f"{4:012}", "part=3"), (f"{4:012}-3", "part=4"), (f"{5:012}-4", "part=4")}
+
+
+def test_small_batches_of_random_keys_never_rewrite_a_large_table(spark, table, tmp_path):
+    schema, draw = "key bigint, n bigint", random.Random(0)
+    stored = KeyedTable(Workspace(spark, tmp_path), "t", schema, ["key"], hash_buckets(["key"], 2), compact_every=2)
+    stored.apply("load", spark.range(100_000).selectExpr("id as key", "-id as n"))
+    expected = {key: -key for key in range(100_000)}
+    for label in range(4):
+        changes = [(key, label, draw.choice([True, False, None])) for key in draw.sample(range(0, 102_000, 50), 1000)]
+        stored.apply(label, table(f"{schema}, _deleted boolean", changes))
+        expected |= {key: None if deleted else n for key, n, deleted in changes}
+    assert sorted(rows_of(stored.read())) == sorted(item for item in expected.items() if item[1] is not None)
+    assert 0 < spark.read.parquet(str(tmp_path / "t/merged"), recursiveFileLookup=True).count() <= 4000
+
+
+def test_deletions_are_forgotten_with_the_last_run_that_they_hide(spark, table, tmp_path):
+    stored = KeyedTable(Workspace(spark, tmp_path), "t", "day int", ["day"], F.col("day"), compact_every=1)
+    stored.apply("add", table("day int", [(1,), (2,)]))
+    stored.apply("remove", table("day int, _deleted boolean", [(1, True)]))
+    assert rows_of(stored.read()) == [(2,)] and not stored.read(table("day int", [(1,)])).inputFiles()
+
+
+def test_rewrites_and_open_runs_grow_with_the_logarithm_of_the_batches():
+    sizes, written, batches = [], 0, 10_000
+    for _ in range(batches):
+        kept = runs_to_keep([*sizes, 1])
+        sizes[kept:] = [sum(sizes[kept:]) + 1]
+        written += sizes[-1]
+        assert len(sizes) <= math.log2(batches)
+    assert written < batches * math.log2(batches)
 
 
 def test_a_change_log_merges_runs_of_equal_length_and_reads_the_longest(spark, table, tmp_path):
