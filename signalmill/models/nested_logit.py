@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.columns import named
 from signalmill.functions.numeric import int_div
-from signalmill.models.wide import INTERCEPT, WEIGHTS, WideModel, level_name
+from signalmill.models.wide import INTERCEPT, WEIGHTS, WideLearner, WideModel, indicators, level_name
 from signalmill.operators.linalg import MAX_TILE_TASKS, to_vectors
 from signalmill.operators.ordered import number_rows
 from signalmill.operators.reshape import token_rows
@@ -31,12 +31,17 @@ from signalmill.sources.storage import materialize
 BLOCK_ROWS = 200_000
 # Blocks shrink down to this size where full ones would leave cores idle.
 SMALLEST_BLOCK = 500
-# The equations of the shared levels are solved in one place. Fields that hardly nest belong in a WideLearner.
+# The equations of the shared levels are solved in one place, which is done only up to this many cells.
 MAX_SHARED_CELLS = 5_000_000
 _MAX_STEPS = 100
+_MAX_PASSES = 1000
 _ROUNDING = 1e-12
 
 
+class _HardlyNested(Exception):
+    """So many levels are shared that their equations cannot be gathered."""
+
+
 def _newton(
     evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], weights: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray, list[float]]:
@@ -150,7 +155,7 @@ def _solve(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, target: np
 def _gathered(summary: DataFrame) -> pa.Table:
     rows = summary.limit(MAX_SHARED_CELLS + 1).toArrow()
     if len(rows) > MAX_SHARED_CELLS:
-        raise ValueError("these fields hardly nest; fit their indicators with a WideLearner")
+        raise _HardlyNested
     return rows.sort_by(rows.column_names[0])
 
 
@@ -171,9 +176,20 @@ def fit_nested_logit(
     scores :func:`signalmill.models.wide.indicators` of the fields, so a null level has no weight. List the fields from
     the coarsest to the finest. The optimum is the same in any order and however badly they nest; only more levels are
     then shared. The last step moves no weight by more than ``tolerance``, and leaves an error of about its square.
+
+    Fields that cross so freely that their equations exceed MAX_SHARED_CELLS have little nesting to exploit. The same
+    objective is then minimised with the weights in shards, by a :class:`signalmill.models.wide.WideLearner`.
     """
     if penalty <= 0:
         raise ValueError("penalty must be positive")
+    try:
+        return _fit_by_elimination(groups, fields, penalty, tolerance)
+    except _HardlyNested:
+        learner = WideLearner(logistic=True, penalty=penalty, tolerance=(tolerance / 100) ** 2, max_passes=_MAX_PASSES)
+        return learner.fit(groups.withColumn("features", indicators(fields)), fields, F.col("count"))
+
+
+def _fit_by_elimination(groups: DataFrame, fields: Sequence[str], penalty: float, tolerance: float) -> WideModel:
     spark, count = groups.sparkSession, F.col("count").cast("double")
     outcomes = named(trials=F.sum(count), positives=F.sum(count * F.col("label")))
     size, trials, positives = groups.agg(F.count("*"), *outcomes).first()

@@ -58,17 +58,28 @@ def test_logistic_weights_are_those_of_newtons_method(table, small_blocks):
     assert coefficients(model) == pytest.approx(fit_logit(matrix, labels, ridge=1)[0], abs=1e-5)
 
 
+def test_a_row_of_some_importance_counts_as_that_many_copies(table, small_blocks):
+    matrix, copies = sparse_matrix(120, 6), np.arange(120) % 4
+    labels = matrix @ np.linspace(-2, 2, 6) + np.random.default_rng(1).logistic(size=120) > 0
+    importance = F.expr("case id when 0 then null when 4 then -1 when 8 then double('NaN') else id % 4 end")
+    rows = table(EXAMPLES, examples(matrix, labels))
+    model = WideLearner(logistic=True, tolerance=1e-11).fit(rows, ["id"], importance)
+    expected, _ = fit_logit(matrix.repeat(copies, axis=0), labels.repeat(copies), ridge=1)
+    assert coefficients(model) == pytest.approx(expected, abs=1e-5)
+
+
 @pytest.mark.parametrize("logistic", [False, True])
 def test_a_blocks_loss_and_gradient_are_those_of_summing_every_pair(logistic):
     matrix, draw = np.column_stack([sparse_matrix(20, 6), np.ones(20)]), np.random.default_rng(2)
     labels, weights = draw.integers(0, 2, 20).astype(float), draw.normal(size=(7, 4)) / 2
+    importance = draw.uniform(0.1, 2, 20)
 
     def plain_loss(weights: np.ndarray) -> float:
         pairs = np.triu(weights[:, 1:] @ weights[:, 1:].T, 1)
         margins = matrix @ weights[:, 0] + ((matrix @ pairs) * matrix).sum(axis=1)
-        return (np.log1p(np.exp(margins)) - labels * margins if logistic else (margins - labels) ** 2 / 2).sum()
+        return importance @ (np.log1p(np.exp(margins)) - labels * margins if logistic else (margins - labels) ** 2 / 2)
 
-    block = Block(labels, np.count_nonzero(matrix, axis=1), matrix.nonzero()[1], matrix[matrix.nonzero()])
+    block = Block(labels, np.count_nonzero(matrix, axis=1), matrix.nonzero()[1], matrix[matrix.nonzero()], importance)
     loss, gradient = _Objective(logistic, [1.0] * 4, 0.5, 1).on_block(block, weights)
     nudges = 1e-6 * np.eye(weights.size).reshape(-1, *weights.shape)
     slopes = [(plain_loss(weights + nudge) - plain_loss(weights - nudge)) / 2e-6 for nudge in nudges]
@@ -153,9 +164,10 @@ def test_nested_ids_reach_the_optimum_in_a_few_passes(spark, monkeypatch, fields
     assert abs(errors.sum()) < 1e-5 and (design.T @ errors + weights).abs().max() < 1e-5
 
 
-def test_one_label_gives_a_constant_and_crossed_fields_are_refused(spark, monkeypatch):
+def test_one_label_gives_a_constant_and_crossed_fields_reach_the_same_optimum_in_shards(spark, monkeypatch):
     groups = spark.range(100).selectExpr("id % 10 as a", "id div 10 as b", "int(id % 7 = 0) as label", "2 as count")
     assert fit_nested_logit(groups.where("label = 0"), ["a", "b"]).intercept == 0
+    by_elimination = fit_nested_logit(groups, ["a", "b"])
     monkeypatch.setattr(nested_logit, "MAX_SHARED_CELLS", 50)
-    with pytest.raises(ValueError, match="hardly nest"):
-        fit_nested_logit(groups, ["a", "b"])
+    monkeypatch.setattr(nested_logit, "_solve", lambda *_: pytest.fail("too many equations were gathered"))
+    assert coefficients(fit_nested_logit(groups, ["a", "b"])) == pytest.approx(coefficients(by_elimination), abs=1e-5)
