@@ -25,11 +25,11 @@ from signalmill.plans.ads.exports import conversion_field_export, hashed_click_f
 from signalmill.plans.ads.feature_store import conversion_feature_table
 from signalmill.plans.ads.feature_tables import conversion_full_matrix
 from signalmill.plans.ads.ingest import click_enrichment, click_log_ingest
+from signalmill.plans.ads.rate_store import history_rates
 from signalmill.plans.ads.rates import (
     bayesian_smoothed_rates,
     conversion_delay,
     cross_target_encoding,
-    history_rates,
     leave_one_out_history,
     out_of_fold_counts,
 )

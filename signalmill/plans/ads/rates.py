@@ -1,6 +1,6 @@
 """Features made from conversion labels, each with its own guard against leakage or noise."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,67 +10,19 @@ from signalmill.functions.columns import named
 from signalmill.functions.numeric import or_else, ratio
 from signalmill.functions.times import packed_seconds
 from signalmill.operators.aggregates import attach_group_statistics
-from signalmill.operators.history import DailyOutcomes, outcome_counts, with_earlier_outcomes
+from signalmill.operators.history import outcome_counts, with_earlier_outcomes
 from signalmill.operators.joins import attach_tables
 from signalmill.operators.skew import KeyProfile
 from signalmill.operators.target_stats import BetaPrior, leave_one_out_lists, with_out_of_fold_counts
-from signalmill.plans.ads.inputs import (
-    AD_ATTRIBUTES,
-    USER_ATTRIBUTES,
-    click_days,
-    is_labelled,
-    on_days,
-    read_clicks,
-    read_pairs,
-)
+from signalmill.plans.ads.inputs import AD_ATTRIBUTES, USER_ATTRIBUTES, is_labelled, read_clicks, read_pairs
 from signalmill.runtime import map_concurrently
 from signalmill.sources.storage import materialize
 from signalmill.sources.tables import read_table
 from signalmill.sources.workspace import Workspace
 
-KEY_SETS = {
-    "creative": ("creative_id",),
-    "user": ("user_id",),
-    "position_connection": ("position_id", "connection_type"),
-    "app_connection_position": ("app_id", "connection_type", "position_id"),
-}
 CROSSES = (("app_id", "connection_type"), ("position_id", "advertiser_id"), ("app_category", "age_band", "gender"))
 
 
-def _daily_outcomes(clicks: DataFrame, key_sets: Mapping[str, Sequence[str]]) -> DataFrame:
-    """``(key_set, key_value, day, own_events, own_positives)`` for all key sets, from one aggregation."""
-    daily = DailyOutcomes(clicks, key_sets.values(), "day", "label")
-
-    def key(name: str, keys: Sequence[str]) -> Column:
-        value = F.concat(*[part for column in keys for part in (F.lit("|"), F.col(column).cast("string"))][1:])
-        return F.when(daily.belongs_to(keys), F.struct(*named(key_set=F.lit(name), key_value=value)))
-
-    named_keys = F.inline(F.array(*[key(name, keys) for name, keys in key_sets.items()]))
-    return daily.counts.select(named_keys, "day", "own_events", "own_positives").dropna(subset=["key_value"])
-
-
-def history_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, key_sets: Mapping[str, Sequence[str]] = KEY_SETS
-) -> DataFrame:
-    """Store the smoothed conversion rate that each key had going into each day on which it was clicked.
-
-    A key is one or more click or creative columns, shown joined by ``|``. Only earlier days count, so the rates
-    can be joined to training clicks without leaking their labels. Run it again to add new days: each day's own
-    counts are stored with its rates, so only the new days' clicks are read.
-    """
-    workspace = Workspace.open(spark, "history_rates", output_dir, key_sets=key_sets)
-    attributes = [name for name in AD_ATTRIBUTES if any(name in keys for keys in key_sets.values())]
-
-    def build(days: list[int]) -> DataFrame:
-        daily = _daily_outcomes(read_clicks(spark, data_dir, attributes).where(on_days(days)), key_sets)
-        if workspace.has("rates"):
-            daily = daily.unionByName(workspace.read("rates").select(daily.columns))
-        return with_earlier_outcomes(daily, ["key_set", "key_value"], "day")
-
-    stored = workspace.partitions("rates", ["day", "key_set"], click_days(spark, data_dir), build)
-    return stored.select("key_set", "key_value", "day", *named(clicks="events", conversions="positives"), "rate")
-
-
 def bayesian_smoothed_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, key: str = "position_id"
 ) -> DataFrame:

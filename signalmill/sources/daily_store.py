@@ -23,21 +23,25 @@ def _version(day: int, inputs: object) -> str:
     return f"{day}_{digest(inputs)}"
 
 
-def stored_days(workspace: Workspace, name: str, inputs: Mapping[int, object], build: DayBuilder) -> DataFrame:
+def stored_days(
+    workspace: Workspace, name: str, inputs: Mapping[int, object], build: DayBuilder, within_day: Sequence[str] = ()
+) -> DataFrame:
     """Some days of a table. ``inputs`` describes, for each of them and as JSON, everything that its rows depend on.
 
     A day is stored under a digest of that description, beside an ``_inputs.json`` that spells it out. The days that
     are not there in this form are built in one pass, and each appears whole or not at all. So changed inputs rebuild
-    just the days that they affect, and earlier versions stay for whoever still reads them.
+    just the days that they affect, and earlier versions stay for whoever still reads them. A day is divided further by
+    the columns ``within_day``.
     """
     if not inputs:
         return build([]).limit(0)
     spark, root = workspace.spark, workspace.path(name)
     versions = {day: _version(day, description) for day, description in inputs.items()}
-    if missing := [day for day in inputs if not workspace.has(f"{name}/inputs={versions[day]}")]:
+    stored = set(storage.children(spark, root))
+    if missing := [day for day in inputs if f"inputs={versions[day]}" not in stored]:
         rows, staged = build(missing).where(F.col("day").isin(missing)), workspace.staging()
         labelled = rows.withColumn("inputs", recode("day", {day: versions[day] for day in missing}))
-        files.write_parquet(labelled, staged, ["inputs", "day"])
+        files.write_parquet(labelled, staged, ["inputs", "day", *within_day])
 
         def publish(day: int) -> None:
             folder, note = f"inputs={versions[day]}", {"inputs": inputs[day], "schema": rows.schema.jsonValue()}

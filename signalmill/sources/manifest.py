@@ -35,6 +35,11 @@ def _checksum(columns: Sequence[str]) -> Column:
     return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28)"))
 
 
+def table_digest(rows: DataFrame) -> str:
+    """A digest that changes exactly when the rows do, for a table that is small enough to read on every run."""
+    return digest(str(rows.agg(_checksum(rows.columns)).first()[0]))
+
+
 def _read(spark: SparkSession, path: str, schema: str, files: Iterable[str]) -> DataFrame:
     paths = sorted({unquote(file.split(" ", 2)[2]) for file in files})
     if not paths:

@@ -8,7 +8,7 @@ import pytest
 
 from signalmill.plans import ads
 from signalmill.sources import files
-from tests.support import assert_matches_sql, connect
+from tests.support import assert_matches_sql, assert_same_rows, connect
 
 
 class Store:
@@ -32,12 +32,12 @@ class Store:
         clicks = f"SELECT * REPLACE ({label} AS label) FROM ad_clicks WHERE click_time // 1000000 = {day}"
         self.deliver("ad_clicks", f"clicks_{day}", f"{clicks} ORDER BY {order}")
 
-    def run(self, **days):
-        """The result, and the days that were built of each feature family."""
+    def run(self, job=ads.conversion_feature_table, tables: str = "features", **settings):
+        """The result, and the days that were built of each of the job's ``tables``."""
         self.opened.clear()
-        before, built = set(self.output.glob("features/*/inputs=*")), defaultdict(set)
-        result = ads.conversion_feature_table(self.spark, str(self.inputs), str(self.output), **days)
-        for folder in set(self.output.glob("features/*/inputs=*")) - before:
+        before, built = set(self.output.glob(f"{tables}/*/inputs=*")), defaultdict(set)
+        result = job(self.spark, str(self.inputs), str(self.output), **settings)
+        for folder in set(self.output.glob(f"{tables}/*/inputs=*")) - before:
             built[folder.parent.name].add(int(folder.name.removeprefix("inputs=").split("_")[0]))
         return result, built
 
@@ -71,3 +71,38 @@ def test_a_new_day_and_late_labels_cost_only_what_they_change(spark, rough, tmp_
     result, built = store.run()
     assert not built and store.days_opened("/clicks_") == {26}
     assert_matches_sql(ads.conversion_feature_table, result, rough)
+
+
+def test_stored_rates_follow_new_days_late_labels_and_changed_creatives(spark, rough, tmp_path, monkeypatch):
+    store = Store(spark, rough, tmp_path, monkeypatch)
+    store.deliver("ad_creatives", "all", "SELECT * REPLACE (app_id % 2 AS app_id) FROM ad_creatives")
+    store.deliver("ad_clicks", "clicks_0", "FROM ad_clicks WHERE click_time < 29000000")
+    store.deliver_clicks(29, label="-1")
+    store.deliver_clicks(30)
+    store.run(ads.history_rates, "rates")
+
+    store.deliver_clicks(31)
+    _, built = store.run(ads.history_rates, "rates")
+    assert built == {"by_click": {31}, "by_ad": {31}} and store.days_opened("/clicks_") == {31}
+    assert store.days_opened("counts/daily/inputs=") == {28, 29, 30, 31}
+
+    store.deliver_clicks(29)
+    _, built = store.run(ads.history_rates, "rates")
+    assert built == {"by_click": {30, 31}, "by_ad": {30, 31}} and store.days_opened("/clicks_") == {29}
+
+    store.deliver("ad_creatives", "all", "FROM ad_creatives")
+    result, built = store.run(ads.history_rates, "rates")
+    assert list(built) == ["by_ad"] and not store.days_opened("/clicks_")
+    assert_matches_sql(ads.history_rates, result, rough)
+
+
+def test_rates_of_an_empty_log_then_of_a_click_later_than_the_carried_totals(spark, rough, tmp_path, monkeypatch):
+    store, settings = Store(spark, rough, tmp_path, monkeypatch), {"key_sets": {"hourly": ["hour"]}, "settling_days": 0}
+    store.deliver("ad_creatives", "all", "FROM ad_creatives")
+    store.deliver("ad_clicks", "none", "FROM ad_clicks LIMIT 0")
+    assert store.run(ads.history_rates, **settings)[0].isEmpty()
+    store.deliver("ad_clicks", "first", "SELECT unnest([18050000, 19050000])::BIGINT AS click_time, 0 AS label")
+    store.run(ads.history_rates, **settings)
+    store.deliver("ad_clicks", "late", "SELECT unnest([17050000, 20050000])::BIGINT AS click_time, 1 AS label")
+    expected = [("hourly", "5", 17 + n, n, min(n, 1), (min(n, 1) + 0.25) / (n + 0.5)) for n in range(4)]
+    assert_same_rows(store.run(ads.history_rates, **settings)[0], expected)
