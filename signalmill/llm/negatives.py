@@ -32,19 +32,29 @@ BLOCK_CANDIDATES = 32_768
 SMALLEST_BLOCK = 256
 # Anchors that agree in label and in the signs of this many components are put into the same tree where possible.
 _SIGNS = 16
+_INTEGER_BITS = {"tinyint": 7, "smallint": 15, "int": 31}
 
 _POSITIVES = "id long, positive_id long, positive_score long"
 _NEGATIVES = "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long"
 
 
 def _usable_rows(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
-    """``(id, label, vector, anchor)``, one row per id and with whole numbers as components."""
+    """``(id, label, vector, anchor)``, one row per id and with whole numbers as components.
+
+    The ids are looked at first, so that vectors are shuffled only if any id is repeated.
+    """
     vector = F.col("embedding").cast("array<double>")
     rows = embeddings.select(*named(id=F.col("vec_id").cast("long"), label="label", vector=vector, anchor=is_anchor))
     usable = rows.dropna(subset=["id", "label"]).where(F.forall("vector", lambda value: finite(value).isNotNull()))
-    single = top_k(usable, ["id"], ["label", "vector", F.desc("anchor")], 1).drop("rank")
+    if not rows.groupBy("id").count().where("id is not null and count > 1").isEmpty():
+        usable = top_k(usable, ["id"], ["label", "vector", F.desc("anchor")], 1).drop("rank")
     whole = F.transform("vector", lambda value: F.floor(value * scale))
-    return single.withColumns({"vector": whole, "anchor": or_else("anchor", False)})
+    return usable.withColumns({"vector": whole, "anchor": or_else("anchor", False)})
+
+
+def _narrowest_type(largest: int) -> str:
+    """The smallest array type that holds components of this magnitude. Every tile gets its own copy of its vectors."""
+    return next((f"array<{kind}>" for kind, bits in _INTEGER_BITS.items() if largest < 2**bits), "array<bigint>")
 
 
 def _every(blocks: Column | int) -> Column:
@@ -112,14 +122,15 @@ def _negatives_in_tree(anchors: pa.Table, candidates: pa.Table, count: int) -> I
     limits = np.split(np.column_stack([lows, highs]), bounds[1:-1])
     own, others = exact_matrices(anchors["vector"], candidates["vector"])
     for anchor, scored, scores in bounded_scores(own, limits, others):
-        hopeful = np.flatnonzero(scores >= limits[anchor].min())
+        low, high = np.hsplit(limits[anchor], 2)
+        hopeful = np.flatnonzero((scores >= low.min()) & (scores <= high.max()))
         hopeful = hopeful[candidate_labels[scored[hopeful]] != anchor_labels[anchor]]
-        scored, scores = scored[hopeful], scores[hopeful]
-        for at in range(bounds[anchor], bounds[anchor + 1]):
-            inside = np.flatnonzero((scores >= lows[at]) & (scores <= highs[at]))
-            if len(best := inside[highest_first(scores[inside], count)]):
-                columns = anchor_ids[anchor], positive_ids[at], ids[scored[best]], positive_scores[at], scores[best]
-                yield np.stack(np.broadcast_arrays(*columns))
+        # Below the least upper end, all windows want the same rows, so one ranking serves them all.
+        ranked = hopeful[highest_first(scores[hopeful], count + np.count_nonzero(scores[hopeful] > high.min()))]
+        inside = (scores[ranked] >= low) & (scores[ranked] <= high)
+        window, place = np.nonzero(inside & (inside.cumsum(axis=1) <= count))
+        at, best, anchor_id = bounds[anchor] + window, ranked[place], np.full(len(place), anchor_ids[anchor])
+        yield np.stack([anchor_id, positive_ids[at], ids[scored[best]], positive_scores[at], scores[best]])
 
 
 def _negatives(anchors: DataFrame, across: int, rows: DataFrame, blocks: range, count: int) -> DataFrame:
@@ -170,7 +181,10 @@ def mine_hard_negatives(
 
     with scratch_tables(spark) as store:
         rows = store(_usable_rows(embeddings, is_anchor, scale))
-        count, anchor_count = (max(figure, 1) for figure in rows.agg(F.count("*"), F.count_if("anchor")).first())
+        magnitude = F.greatest(F.array_max("vector"), -1 - F.array_min("vector"))
+        figures = rows.agg(F.count("*"), F.count_if("anchor"), F.max(magnitude))
+        count, anchor_count, largest = (figure or 1 for figure in figures.first())
+        rows = rows.withColumn("vector", F.col("vector").cast(_narrowest_type(largest)))
         block_rows = min(max(math.ceil(count / shuffle_partitions(spark)), SMALLEST_BLOCK), BLOCK_CANDIDATES)
         anchors = _with_windows(rows.where("anchor"), _positives(rows, positives, block_rows, store), window, store)
 

@@ -52,6 +52,13 @@ def test_clusters_ties_and_odd_rows_in_many_tiles(table, at_scale, monkeypatch):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize(("least", "greatest"), [(-128, 127), (-128, 128), (-32_769, 100)])
+def test_components_at_the_edges_of_the_integer_types(table, least, greatest):
+    vectors = np.random.default_rng(0).choice([least, least // 2, 0, 1, greatest // 3, greatest], size=(80, 4)) / 256
+    rows = [(n, vector, n % 3) for n, vector in enumerate(vectors.tolist())]
+    assert_same_rows(mine_hard_negatives(table(EMBEDDINGS, rows), F.col("vec_id") % 4 == 0), plain_mining(rows, 4))
+
+
 def test_both_ends_of_the_window_count(table):
     rows = [(0, [1.0], "a"), (1, [100.0], "a"), *[(score, [float(score)], "b") for score in (29, 30, 90, 91)]]
     embeddings = table("vec_id int, embedding array<float>, label string", rows)
