@@ -13,6 +13,7 @@ from signalmill.functions.numeric import clip, int_div, or_else
 from signalmill.llm.batches import items_of, lists_of, whole_text, with_kernel_columns
 from signalmill.llm.bpe import BytePairCodec
 from signalmill.llm.fragments import TOKENISER_SLICE_BYTES
+from signalmill.operators.joins import likely_matches
 from signalmill.operators.ordered import number_rows
 from signalmill.operators.skew import lookup
 from signalmill.sources.storage import materialize, scratch_tables
@@ -21,6 +22,7 @@ SIDES = ("chosen", "rejected")
 UNKNOWN_ROLE = "unknown"
 # What tells the distinct turns apart; ``draw`` is a hash of role and text.
 _TURN = ["conv_id", "side", "turn", "draw"]
+_OF_PAIR = ("prompt_turns", "usable", "rejected_turns")
 _SECTIONS = ("prompt", *SIDES)
 _RENDERED = ", ".join(
     [
@@ -66,27 +68,32 @@ def _tidy_turns(turns: DataFrame, side: str) -> DataFrame:
 
 
 def _forks(numbered: DataFrame) -> DataFrame:
-    """Per pair: its last position, the length of the common prefix, and whether both sides learn a turn after it."""
+    """Per pair: its last position, the turns of its prompt and rejected side, and whether both completions teach."""
     position = F.col("position")
     same = (F.count("*") == len(SIDES)) & (F.min("draw") == F.max("draw"))
     learned = {side: F.bool_or(F.col("learned") & (F.col("side") == side)) for side in SIDES}
-    aligned = numbered.groupBy("conv_id", position).agg(*named(same=same, **learned))
+    rejected_turns = F.count_if(F.col("side") == "rejected")
+    aligned = numbered.groupBy("conv_id", position).agg(*named(same=same, rejected_turns=rejected_turns, **learned))
     fork = F.coalesce(F.min(F.when(~F.col("same"), position)), F.max(position) + 1)
     chosen, rejected = (F.max(F.when(F.col(side), position).otherwise(-1)) >= fork for side in SIDES)
-    return aligned.groupBy("conv_id").agg(*named(last=F.max(position), prompt_turns=fork, usable=chosen & rejected))
+    lengths = named(last=F.max(position), prompt_turns=fork, rejected_turns=F.sum("rejected_turns"))
+    return aligned.groupBy("conv_id").agg(*lengths, (chosen & rejected).alias("usable"))
 
 
-def _layout(turns: DataFrame, learned_role: str, turns_per_row: int) -> tuple[DataFrame, DataFrame]:
-    """The result's rows without their contents, and the ``part`` of every turn that is not in the first.
+def _layout(turns: DataFrame, learned_role: str, turns_per_row: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The result's rows without contents, the ``part`` of each turn not in the first, and the rejected completions.
 
-    Both are worked out on hashes, so no text is shuffled for them.
+    All are worked out on hashes, so no text is shuffled for them.
     """
     with scratch_tables(turns.sparkSession) as store:
         outline = store(turns.select(*_TURN, (F.col("role") == learned_role).alias("learned")).distinct())
         numbered = store(number_rows(outline, ["conv_id", "side"], ["turn", "draw"], "position"))
         every_part = F.explode(F.sequence(F.lit(0), int_div("last", turns_per_row))).alias("part")
         later = numbered.select(*_TURN, int_div("position", turns_per_row).alias("part")).where("part > 0")
-        return materialize(_forks(numbered).select("conv_id", every_part, "prompt_turns", "usable")), materialize(later)
+        parts = materialize(_forks(numbered).select("conv_id", every_part, *_OF_PAIR))
+        forks = parts.where("part = 0").select("conv_id", "prompt_turns")
+        rejected = lookup(numbered.where("side = 'rejected'"), forks, ["conv_id"], "inner", null_safe=True)
+        return parts, materialize(later), materialize(rejected.where("position >= prompt_turns").select("draw"))
 
 
 def format_preferences(
@@ -106,25 +113,34 @@ def format_preferences(
 
     A pair is one row with ``part`` 0. One of more than ``turns_per_row`` turns continues in further parts, whose
     columns join up in order, so a conversation of any length is kept whole without meeting in one task. The
-    prefix is found on hashes of the turns, and the texts are shuffled once.
+    prefix is found on hashes of the turns. Texts are shuffled once, and most of the prompt's second copy not at all.
 
     Repeated rows count once. Turns are ordered by ``turn``, null first, and ties by a hash of role and text. Roles
     are compared in lower case; a null or blank one is ``unknown``, and a null text is empty. A null ``conv_id`` is
     an id like any other. Other columns are ignored, and empty tables give an empty result.
     """
-    turns = _tidy_turns(chosen, "chosen").union(_tidy_turns(rejected, "rejected"))
-    parts, later = _layout(turns, template.learned_role, turns_per_row)
+    chosen, rejected = map(_tidy_turns, (chosen, rejected), SIDES)
+    parts, later, completing = _layout(chosen.union(rejected), template.learned_role, turns_per_row)
+    turns = chosen.union(likely_matches(rejected, completing, "draw"))
     placed = lookup(turns, later, _TURN, null_safe=True).withColumn("part", or_else("part", 0))
     turn = F.struct("turn", "draw", "role", "text")
     sides = {side: F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))) for side in SIDES}
     gathered = (
         placed.unionByName(parts, allowMissingColumns=True)
         .groupBy("conv_id", "part")
-        .agg(*named(prompt_turns=F.max("prompt_turns"), usable=F.max("usable"), **sides))
+        .agg(*named(**{name: F.max(name) for name in _OF_PAIR}, **sides))
     )
-    shared = clip(F.col("prompt_turns") - F.col("part") * turns_per_row, 0, turns_per_row).cast("int")
-    completions = {side: F.slice(side, shared + 1, turns_per_row) for side in SIDES}
-    pairs = gathered.select(*parts.columns, *named(prompt=F.slice("chosen", 1, shared), **completions))
+    shared, of_rejected = (
+        clip(F.col(name) - F.col("part") * turns_per_row, 0, turns_per_row).cast("int")
+        for name in ("prompt_turns", "rejected_turns")
+    )
+    # Only some of the rejected side's prompt turns have arrived, so its completion is counted from the end.
+    sections = named(
+        prompt=F.slice("chosen", 1, shared),
+        chosen=F.slice("chosen", shared + 1, turns_per_row),
+        rejected=F.slice("rejected", F.size("rejected") - (of_rejected - shared) + 1, turns_per_row),
+    )
+    pairs = gathered.select("conv_id", "part", "prompt_turns", "usable", *sections)
 
     def render(*conversations: pa.Array) -> dict:
         columns = {}
