@@ -5,6 +5,7 @@ A k-gram at word ``p`` of a document that equals the k-gram at word ``t`` of a t
 neighbouring one, so neighbouring diagonals are merged into a band, and each band's span is then verified.
 """
 
+import math
 import re
 import string
 from collections.abc import Sequence
@@ -104,19 +105,21 @@ def _verified_span(k: int) -> Column:
     return F.aggregate("votes", start, follow, span)
 
 
-def _without_outscored(matches: Column) -> Column:
-    """Drop an inexact match of which a better one covers more than half, such as another version of a notice."""
+def _without_outscored(spans: DataFrame, longest: int) -> DataFrame:
+    """Blank each ``span`` of which a better one covers more than half, such as another version of a notice.
 
-    def outscored(match: Column) -> Column:
-        first, last = match["first_word"], match["last_word"]
-
-        def beats(rival: Column) -> Column:
-            shared = F.least(rival["last_word"], last) - F.greatest(rival["first_word"], first)
-            return (rival["score"] > match["score"]) & (2 * shared > last - first)
+    No span has more than ``longest`` words, so a sweep in text order needs only the rivals that start that near.
+    """
+    span = F.col("span")
+    first, last = span["first_word"], span["last_word"]
 
-        return F.exists(matches, beats)
+    def beats(rival: Column) -> Column:
+        shared = F.least(rival["last_word"], last) - F.greatest(rival["first_word"], first)
+        return (rival["score"] > span["score"]) & (2 * shared > last - first)
 
-    return F.filter(matches, lambda match: F.when(match["score"] < 1, ~outscored(match)).otherwise(True))
+    near = Window.partitionBy(*_DOCUMENT).orderBy(first).rangeBetween(-longest, longest)
+    stands = (span["score"] == 1) | ~F.exists("rivals", beats)
+    return spans.withColumn("rivals", F.collect_list(span).over(near)).withColumn("span", F.when(stands, span))
 
 
 def find_licenses(
@@ -137,6 +140,8 @@ def find_licenses(
     Rows equal in ``doc_id``, null or not, and text count as one document. Other columns are ignored, and an empty
     table gives an empty result. A very long text is split into words in one piece, and its votes meet in one task.
     """
+    if not 0 < min_score <= 1:
+        raise ValueError("min_score must be above 0 and at most 1")
     lowered = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
     lengths = [len(re.findall(WORD, template.text.translate(lowered))) for template in templates]
     if not lengths or min(lengths) == 0 or sum(lengths) > MAX_TEMPLATE_WORDS:
@@ -146,10 +151,10 @@ def find_licenses(
     terms = table.select("template", "label", "length", *named(needed=needed, drift=F.col("length") * (1 - needed)))
     diagonals = _diagonals(documents, table, k, min(k, *lengths)).join(F.broadcast(terms), "template", "left")
     accepted = F.when(F.col("span.score") >= F.col("needed"), F.col("span"))
+    spans = _bands(diagonals).withColumn("span", _verified_span(k)).select(*_DOCUMENT, accepted.alias("span"))
     return (
-        _bands(diagonals)
-        .withColumn("span", _verified_span(k))
+        _without_outscored(spans, math.ceil(max(lengths) / min_score))
         .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list(accepted)).alias("matches"))
-        .select("doc_id", "n_words", _without_outscored(F.col("matches")).alias("matches"))
+        .agg(F.sort_array(F.collect_list("span")).alias("matches"))
+        .select("doc_id", "n_words", "matches")
     )

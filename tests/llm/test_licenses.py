@@ -80,6 +80,16 @@ def test_similar_licences_are_told_apart(table):
     assert labels == [{"gpl", "gpl-2.0"}, {"gpl", "lgpl"}, set(), {"cc-by", "cc-by-nc"}]
 
 
+def test_a_long_bundle_of_edited_notices_has_the_matches_of_each(table):
+    edited = " ".join("changed" if at % 40 == 20 else word for at, word in enumerate(NOTICE["lgpl"].split()))
+    section = f"{edited} {'filler ' * 200}"
+    words = len(re.findall(WORD, ascii_lower(section)))
+    alone, bundled = matches_of(table, section, section * 500)
+    assert any(match.label == "lgpl" and match.score < 1 for match in alone)
+    assert "gpl-2.0" not in {match.label for match in alone}
+    assert bundled == [(first + n * words, last + n * words, *rest) for n in range(500) for first, last, *rest in alone]
+
+
 def test_odd_rows_and_templates_of_any_length(table, odd_documents, odd_rows):
     found = find_licenses(odd_documents, [Template("short", "ONE"), Template("long", "no id here")]).collect()
     assert len(found) == len(set(odd_rows))
