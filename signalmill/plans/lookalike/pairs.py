@@ -7,7 +7,7 @@ from signalmill.functions.codes import first_rule, recode
 from signalmill.functions.columns import named
 from signalmill.functions.entries import last_entries
 from signalmill.functions.numeric import or_else
-from signalmill.models.wide import WideLearner, WideModel, indicators, token_bag
+from signalmill.models.wide import FEATURES, WideLearner, WideModel, indicators, token_bag
 from signalmill.operators.encoding import Dictionary
 from signalmill.operators.evaluation import mean_group_auc
 from signalmill.operators.joins import attach_tables
@@ -89,8 +89,8 @@ def _line_tokens() -> Column:
     return F.flatten(F.transform(F.filter(last_entries("entries"), lambda entry: entry["key"] != "uid"), qualified))
 
 
-def _pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair with its ``split``, ``label`` and ``features``. Each creative and user is described once."""
+def _pair_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Every pair with its ``split`` and ``label``, the features ``of_ad`` per creative, and those ``of_user``."""
     split = first_rule({"test": ~is_labelled(), "valid": F.col("user_id") % 10 == 0}, "train")
     of_ad = indicators(["creative_id", *AD_IDS])
     of_user = F.concat(indicators(USER_LEVELS), token_bag("feature_line", _line_tokens()))
@@ -99,7 +99,24 @@ def _pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
         read_creatives(spark, data_dir).select("creative_id", of_ad.alias("of_ad")),
         read_profiles(spark, data_dir).select("user_id", of_user.alias("of_user")),
     ]
-    pairs, ads, users = map_concurrently(spark, materialize, tables)
+    return map_concurrently(spark, materialize, tables)
+
+
+def _fit_machine(learner: WideLearner, pairs: DataFrame, ads: DataFrame, users: DataFrame) -> WideModel:
+    """Learn from pairs that refer to the features of their user and creative, and hold no copy of them."""
+    sides = [("of_user", "user_id", users), ("of_ad", "creative_id", ads)]
+    references, shared = [], {}
+    for name, key, table in sides:
+        # A key may come with several descriptions, each of which makes a training row.
+        listed = table.select(key, F.xxhash64(key, name).alias(name), F.col(name).alias("features"))
+        references.append(([key], listed.drop("features")))
+        shared[name] = listed.drop(key)
+    rows = materialize(attach_tables(pairs, references)).withColumn("features", F.array().cast(FEATURES))
+    return learner.fit(rows, PAIR, shared=shared)
+
+
+def _pair_features(pairs: DataFrame, ads: DataFrame, users: DataFrame) -> DataFrame:
+    """The pairs with the ``features`` of their creative and user."""
     described = attach_tables(spread(pairs, *PAIR), [(["creative_id"], ads), (["user_id"], users)])
     features = F.concat(F.coalesce("of_ad", F.array()), F.coalesce("of_user", F.array()))
     return materialize(described.select(*PAIR, "split", "label", features.alias("features")))
@@ -126,10 +143,11 @@ def lookalike_scores(
     workspace = Workspace.open(spark, "lookalike_scores", output_dir, **vars(learner))
 
     def score() -> DataFrame:
-        pairs = _pair_features(spark, data_dir)
-        model = workspace.model("model", WideModel, lambda: learner.fit(pairs.where("split = 'train'"), PAIR))
+        pairs, ads, users = _pair_tables(spark, data_dir)
+        train = pairs.where("split = 'train'")
+        model = workspace.model("model", WideModel, lambda: _fit_machine(learner, train, ads, users))
         workspace.progress("training", model.losses)
-        return model.score(pairs.where("split != 'train'"), PAIR, "score")
+        return model.score(_pair_features(pairs.where("split != 'train'"), ads, users), PAIR, "score")
 
     scores = workspace.table("scores", score)
     valid = scores.where("split = 'valid'")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from signalmill.models import blocks, nested_logit, quasi_newton
 from signalmill.models.blocks import Block
 from signalmill.models.nested_logit import fit_nested_logit
-from signalmill.models.wide import WideLearner, WideModel, _Objective, indicators, token_bag
+from signalmill.models.wide import FEATURES, WideLearner, WideModel, _Objective, indicators, token_bag
 from signalmill.sources import storage
 from tests.support import assert_same_rows, fit_logit, plan_of, rows_of
 
@@ -171,3 +171,21 @@ def test_one_label_gives_a_constant_and_crossed_fields_reach_the_same_optimum_in
     monkeypatch.setattr(nested_logit, "MAX_SHARED_CELLS", 50)
     monkeypatch.setattr(nested_logit, "_solve", lambda *_: pytest.fail("too many equations were gathered"))
     assert coefficients(fit_nested_logit(groups, ["a", "b"])) == pytest.approx(coefficients(by_elimination), abs=1e-5)
+
+
+def test_shared_lists_give_the_model_of_their_copies(table, small_blocks, at_scale):
+    users = {user: features for user, _, features in examples(sparse_matrix(40, 30), np.zeros(40))} | {1: [], 2: None}
+    ads = {ad: [(f"ad {ad}", 1.0), ("f00", 0.5)] for ad in range(4)}
+    # User 0 is hot, and some rows have no user, an unknown user or an unknown ad.
+    owners = [[0, None, n % 43, n % 41][n % 4] for n in range(400)]
+    listed = [(n, float(n % 3 == 0), [(f"own {n % 7}", 2.0)], user, n % 5) for n, user in enumerate(owners)]
+    copied = [(n, label, own + (users.get(user) or []) + ads.get(ad, [])) for n, label, own, user, ad in listed]
+    shared = {
+        "user": table(f"user long, features {FEATURES}", [*users.items(), (3, users[3])]),
+        "ad": table(f"ad long, features {FEATURES}", ads.items()),
+    }
+    learner = WideLearner(logistic=True, factors=2, factor_penalty=0.1, min_count=9, max_passes=3)
+    model = learner.fit(table(f"{EXAMPLES}, user long, ad long", listed), ["id"], 1 + F.col("id") % 2, shared)
+    expected = learner.fit(table(EXAMPLES, copied), ["id"], 1 + F.col("id") % 2)
+    assert model.losses == pytest.approx(expected.losses, rel=1e-12)
+    assert_same_rows(model.weights, expected.weights)
