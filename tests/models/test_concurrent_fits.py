@@ -38,3 +38,8 @@ def test_fewer_fits_run_at_once_as_their_rows_grow(spark):
 def test_large_trials_of_a_search_take_turns(spark, data, alone):
     ads.conversion_random_search(spark, data, trials=2)
     assert alone == [True] * 3
+
+
+def test_large_feature_sets_take_turns(spark, data, alone):
+    ads.conversion_feature_ablation(spark, data, trees=2)
+    assert alone == [True] * 5
