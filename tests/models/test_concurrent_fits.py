@@ -5,8 +5,9 @@ import time
 
 import pytest
 
-from signalmill.models import training
+from signalmill.models import ensembles, training
 from signalmill.models.training import Predictor
+from signalmill.models.trees import random_forest
 from signalmill.plans import ads
 from signalmill.runtime import CONCURRENT_ACTIONS, parallelism
 
@@ -43,3 +44,11 @@ def test_large_trials_of_a_search_take_turns(spark, data, alone):
 def test_large_feature_sets_take_turns(spark, data, alone):
     ads.conversion_feature_ablation(spark, data, trees=2)
     assert alone == [True] * 5
+
+
+def test_large_fold_models_and_refits_take_turns(spark, alone):
+    rows = spark.range(1000).selectExpr("id", "id % 2 as fold")
+    estimators = {"shallow": random_forest(1, 1), "deep": random_forest(1, 2)}
+    ensembles.FoldModels.fit(rows, estimators, 2)
+    ensembles.refitted_scores(rows, estimators, rows)
+    assert alone == [True] * 6
