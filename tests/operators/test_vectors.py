@@ -117,6 +117,18 @@ def test_sparse_products_equal_dense_ones(table, vectors, monkeypatch, tile_floa
     assert_same_rows(SparseMatrix.of(entries).times(vectors(right), 40, 3), expected)
 
 
+@pytest.mark.parametrize("row_blocks", [1, 2])
+def test_sparse_products_in_slices_equal_dense_ones(table, vectors, monkeypatch, row_blocks):
+    monkeypatch.setattr(linalg, "TILE_FLOATS", 500)
+    monkeypatch.setattr(SparseMatrix, "_cuts", lambda *_: (3, 2, row_blocks))
+    draw = np.random.default_rng(5)
+    dense, right = draw.integers(0, 4, (30, 102)) * (draw.random((30, 102)) < 0.03), draw.integers(-5, 5, (100, 7))
+    dense[0], dense[1, :100], dense[1, 101] = 1, 0, 1
+    entries = table("row bigint, col bigint, weight int", [(r, c, dense[r, c]) for r, c in zip(*dense.nonzero())])
+    expected = [(n, float(row.sum()), (row @ right * 1.0).tolist()) for n, row in enumerate(dense[:, :100]) if any(row)]
+    assert_same_rows(SparseMatrix.of(entries).times(vectors(right), 100, 7), expected)
+
+
 def test_oversampling_needs_two_points(vectors):
     assert synthesize_between_neighbours(vectors([[1.0]]), 1, 5).isEmpty()
     invented = synthesize_between_neighbours(vectors([[0.0], [1.0]]), 1, 5).collect()
