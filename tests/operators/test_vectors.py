@@ -129,6 +129,12 @@ def test_sparse_products_in_slices_equal_dense_ones(table, vectors, monkeypatch,
     assert_same_rows(SparseMatrix.of(entries).times(vectors(right), 100, 7), expected)
 
 
+def test_a_large_product_copies_its_vectors_only_a_few_times():
+    count, width = 3_000_000, 316
+    step, col_blocks, row_blocks = SparseMatrix(None, 120 * count, count)._cuts(count, width, cores=12)
+    assert count / col_blocks * step <= 2 * linalg.TILE_FLOATS and width / step + col_blocks + row_blocks < 15
+
+
 def test_oversampling_needs_two_points(vectors):
     assert synthesize_between_neighbours(vectors([[1.0]]), 1, 5).isEmpty()
     invented = synthesize_between_neighbours(vectors([[0.0], [1.0]]), 1, 5).collect()
