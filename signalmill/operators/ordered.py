@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from signalmill.functions.columns import ColumnLike, as_column, bind, literal_array
 from signalmill.functions.numeric import or_else
-from signalmill.operators.skew import KeyProfile, equi_join
+from signalmill.operators.skew import KeyProfile, equi_join, in_small_tasks
 from signalmill.sources.storage import materialize, measured
 
 _SLICE = "_slice"
@@ -215,6 +215,7 @@ class OrderedGroups:
     _order: tuple[str, ...]
     _ordinary: DataFrame | None
     _sliced: DataFrame | None
+    _sliced_count: int = 0
     _scanned: bool = False
 
     @classmethod
@@ -228,12 +229,14 @@ class OrderedGroups:
         """
         profile = profile or KeyProfile(rows, [*keys, *order])
         cuts = profile.cut_points(keys, order)
+        ordinary_count, hot_count = profile.row_counts(keys)
         if not cuts:
-            return cls(tuple(keys), tuple(order), rows, None)
+            return cls(tuple(keys), tuple(order), in_small_tasks(rows, keys, ordinary_count), None)
         hot = profile.is_hot(keys)
         number = _slice_number(rows.select(*keys, *order).schema, [*keys, order[0]], cuts)
         sliced = rows.where(hot).withColumn(_SLICE, number)
-        return cls(tuple(keys), tuple(order), rows.where(~hot) if keys else None, sliced)
+        ordinary = in_small_tasks(rows.where(~hot), keys, ordinary_count) if keys else None
+        return cls(tuple(keys), tuple(order), ordinary, sliced, hot_count)
 
     @property
     def rows(self) -> DataFrame:
@@ -265,7 +268,7 @@ class OrderedGroups:
             return replace(self, _ordinary=ordinary)
         # Before the first scan of a global order, the stored table would only be a copy of the input.
         source = materialize(self._sliced) if self._keys or self._scanned else self._sliced
-        sliced = windowed(source, _SLICE)
+        sliced = windowed(in_small_tasks(source, [*self._keys, _SLICE], self._sliced_count), _SLICE)
         for keys, family in families.items():
             sliced = self._with_carries(sliced, source, keys, family)
         return replace(self, _ordinary=ordinary, _sliced=sliced, _scanned=True)
