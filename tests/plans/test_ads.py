@@ -9,6 +9,7 @@ import pytest
 
 from signalmill.functions.hashing import random_choice
 from signalmill.models.trees import TreeModel
+from signalmill.models.wide import WideLearner, WideModel
 from signalmill.operators import ordered
 from signalmill.plans import ads
 from signalmill.plans.ads.conversion_models import SPLIT_CHANCES
@@ -247,6 +248,20 @@ def test_leaves_decide_the_score_and_late_labels_do_not(spark, data, tmp_path, j
     assert (valid.groupby(valid.leaves.map(tuple))[["tree_prob", "prob"]].nunique() == 1).all(axis=None)
 
 
+def test_the_leaf_machine_learns_each_pattern_once_for_all_its_clicks(spark, data, monkeypatch):
+    learned = []
+
+    def record(_, rows, keys, importance):
+        learned.extend(rows_of(rows.select("leaves", "label", importance)))
+        return WideModel.constant(spark, 0.5)
+
+    monkeypatch.setattr(WideLearner, "fit", record)
+    ads.conversion_leaf_factorization(spark, data, trees=1)
+    clicks = query(data, "SELECT label FROM ad_clicks WHERE label IN (0, 1) AND click_time < 30000000")
+    counted = pd.DataFrame(learned, columns=["leaves", "label", "clicks"]).groupby("label").clicks.sum()
+    assert len(learned) <= 2 * 2**3 and counted.to_dict() == clicks.label.value_counts().to_dict()
+
+
 def test_the_random_search_resumes_and_picks_the_best_trial(spark, data, tmp_path):
     output = str(tmp_path / "out")
     one_trial = partial(ads.conversion_random_search, trials=1)
