@@ -80,11 +80,11 @@ def _refined(edges: DataFrame, points: DataFrame, count: int, width: int, degree
     pivots = math.ceil(min(fitting, count / parallelism(edges.sparkSession)))
     inward = top_k(edges, ["neighbour_id"], [F.desc("cosine"), "id"], degree).select("neighbour_id", "id", "fresh")
     seats = edges.select("id", "neighbour_id", "fresh").union(inward).toDF("pivot", "id", "fresh")
-    seats = store(seats.groupBy("pivot", "id").agg(F.bool_and("fresh").alias("fresh")))
+    seats = seats.repartition("pivot").groupBy("pivot", "id").agg(F.bool_and("fresh").alias("fresh"))
+    seats = store(seats.join(points.select(*named(pivot="id", tile=int_div("place", pivots).cast("int"))), "pivot"))
     floors = edges.where(F.col("rank") == degree).select("id", *named(floor="cosine"))
     members = points.select("id", "vector").join(floors, "id", "left").fillna(-1.0, ["floor"])
-    placed = seats.join(points.select(*named(pivot="id", tile=int_div("place", pivots).cast("int"))), "pivot")
-    listed = store(placed.groupBy("tile", "id").agg(F.collect_list(F.struct("pivot", "fresh")).alias("seats")))
+    listed = store(seats.groupBy("tile", "id").agg(F.collect_list(F.struct("pivot", "fresh")).alias("seats")))
 
     def introduce(tile: pa.Table) -> pa.Table:
         return _introduce(tile, width, degree)
@@ -93,7 +93,9 @@ def _refined(edges: DataFrame, points: DataFrame, count: int, width: int, degree
     dealt = lookup(listed, members, ["id"], "inner").repartitionById(tasks, "tile")
     offered = dealt.groupBy("tile").applyInArrow(introduce, _EDGES).withColumn("fresh", F.lit(True))
     known = offered.unionByName(edges.drop("rank").withColumn("fresh", F.lit(False)))
-    distinct = known.groupBy("id", "neighbour_id").agg(*named(cosine=F.max("cosine"), fresh=F.bool_and("fresh")))
+    # One shuffle by vector serves both the merging of equal edges and the choice of the best.
+    alike = known.repartition("id").groupBy("id", "neighbour_id")
+    distinct = alike.agg(*named(cosine=F.max("cosine"), fresh=F.bool_and("fresh")))
     best = store(top_k(distinct, ["id"], [F.desc("cosine"), "neighbour_id"], degree))
     work = seats.groupBy("pivot").agg((F.count_if("fresh") * F.count("*")).alias("pairs"))
     return best, work.agg(or_else(F.sum("pairs"), 0)).first()[0]

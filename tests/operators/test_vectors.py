@@ -11,7 +11,8 @@ from signalmill.operators.neighbours import NeighbourIndex
 from signalmill.operators.resampling import edit_by_neighbours, synthesize_between_neighbours
 from signalmill.operators.subcells import Subcells
 from signalmill.operators.top_items import top_unseen_items
-from tests.support import assert_same_rows, ranks_follow, rows_of
+from signalmill.sources import storage
+from tests.support import assert_same_rows, plan_of, ranks_follow, rows_of
 
 
 @pytest.fixture
@@ -162,3 +163,16 @@ def test_refinement_lifts_a_rough_graph_to_the_wanted_recall(table):
     assert progress[0].recall < 0.7 and 0.95 < recall == pytest.approx(progress[-1].recall, abs=0.02)
     assert progress[-1].compared_share < 0.5
     assert neighbour_graph(vectors.limit(1), 12, k=5)[0].isEmpty()
+
+
+def test_a_graph_shuffles_its_offered_edges_once(vectors, monkeypatch):
+    plans, write = [], storage._write_scratch
+
+    def recording(rows, *arguments):
+        if {"fresh", "rank"} <= set(rows.columns):
+            plans.append(plan_of(rows))
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(storage, "_write_scratch", recording)
+    neighbour_graph(vectors(np.random.default_rng(6).normal(size=(400, 16))), 16, 3, recall=1.0, max_rounds=1)
+    assert [plan.partition("Union")[0].count("Exchange") for plan in plans] == [1]
