@@ -8,6 +8,7 @@ import pytest
 from signalmill.models import ensembles, training
 from signalmill.models.training import Predictor
 from signalmill.models.trees import random_forest
+from signalmill.operators.sampling import ClassBalance
 from signalmill.plans import ads
 from signalmill.runtime import CONCURRENT_ACTIONS, parallelism
 
@@ -52,3 +53,9 @@ def test_large_fold_models_and_refits_take_turns(spark, alone):
     ensembles.FoldModels.fit(rows, estimators, 2)
     ensembles.refitted_scores(rows, estimators, rows)
     assert alone == [True] * 6
+
+
+def test_large_bags_take_turns(spark, alone):
+    rows = spark.range(2000).selectExpr("id", "id as features", "int(id % 4 = 0) as label")
+    ensembles.balanced_bag_scores(rows, ClassBalance.of(rows, "label"), rows, "id", random_forest(1, 1), 3)
+    assert alone == [True] * 3
