@@ -21,6 +21,7 @@ def small_tasks(rough, monkeypatch):
     [
         ads.prior_click_counts,
         ads.install_history_features,
+        ads.neighbour_click_features,
     ],
 )
 def test_windows_get_tasks_by_their_rows(spark, rough, at_scale, small_tasks, job):
