@@ -5,8 +5,9 @@ import re
 import pytest
 
 from signalmill.operators import skew
+from signalmill.operators.joins import attach_tables
 from signalmill.plans import ads
-from tests.support import assert_matches_sql, plan_of, query
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, query
 
 
 @pytest.fixture
@@ -29,3 +30,18 @@ def test_windows_get_tasks_by_their_rows(spark, rough, at_scale, small_tasks, jo
     tasks = re.findall(r"hashpartitioning\(user_id[^)]*, (\d+)\), REPARTITION_BY_NUM", plan_of(result))
     assert len(tasks) == 2 and sum(map(int, tasks)) >= 20
     assert_matches_sql(job, result, rough)
+
+
+def test_broadcast_columns_stay_out_of_the_shuffle_of_a_large_join(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    monkeypatch.setattr(skew, "parallelism", lambda _: 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    rows = spark.range(2000).selectExpr("id", "id % 3 as kind")
+    small = spark.range(2).selectExpr("id as kind", "id + 7 as rate")
+    large = spark.range(1, 2000).selectExpr("id + 1 as id", "-id as gap")
+    joined = attach_tables(rows, [(["kind"], small), (["id"], large)], "id")
+    plan = plan_of(joined)
+    assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
+    assert re.findall(r"hashpartitioning\(id[^)]*, (\d+)\)", plan) == ["20", "20"]
+    assert joined.columns == ["id", "kind", "rate", "gap"]
+    assert_same_rows(joined, [(n, n % 3, [7, 8, None][n % 3], 1 - n if n > 1 else None) for n in range(2000)])
