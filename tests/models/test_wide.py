@@ -189,3 +189,32 @@ def test_shared_lists_give_the_model_of_their_copies(table, small_blocks, at_sca
     expected = learner.fit(table(EXAMPLES, copied), ["id"], 1 + F.col("id") % 2)
     assert model.losses == pytest.approx(expected.losses, rel=1e-12)
     assert_same_rows(model.weights, expected.weights)
+
+
+def test_a_large_model_writes_and_shuffles_each_step_once_and_reaches_the_same_weights(spark, table, monkeypatch):
+    monkeypatch.setattr(blocks, "SHARD_WEIGHTS", 20)
+    monkeypatch.setattr(quasi_newton, "REMEMBERED_STEPS", 2)
+    matrix = sparse_matrix(100, 12)
+    rows = table(EXAMPLES, examples(matrix, matrix[:, 0] * matrix[:, 1] + matrix[:, 2]))
+    learner = WideLearner(factors=2, factor_penalty=0.1, tolerance=1e-12, max_passes=7)
+    expected = learner.fit(rows, ["id"])
+    write, numbers, shuffles, folders = storage._write_scratch, [], [], []
+
+    def recording(rows, folder, *arguments):
+        stored = write(rows, folder, *arguments)
+        if "basis" in rows.columns:
+            cells = [cell for row in stored.drop("shard", "figures").collect() for cell in row]
+            numbers.append(sum(map(len, cells)) // 8)
+            shuffles.append(plan_of(rows).count("ENSURE_REQUIREMENTS"))
+            folders.append(folder)
+            assert sum(storage.exists(spark, earlier) for earlier in folders) <= quasi_newton.REMEMBERED_STEPS + 2
+        return stored
+
+    monkeypatch.setattr(storage, "_write_scratch", recording)
+    monkeypatch.setattr(quasi_newton, "REWRITTEN_WEIGHTS", 0)
+    model = learner.fit(rows, ["id"])
+    # Twelve features and the intercept have three weights each, and a weight has a value, a step and a gradient.
+    assert len(numbers) == 7 and max(numbers) == 13 * 3 * 3 and not any(shuffles[1:])
+    assert not any(storage.exists(spark, folder) for folder in folders)
+    assert model.losses == pytest.approx(expected.losses, rel=1e-12)
+    assert_same_rows(model.weights, expected.weights)
