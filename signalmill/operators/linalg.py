@@ -43,12 +43,16 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-def random_signs(ids: np.ndarray, width: int) -> np.ndarray:
-    """Random signs that depend only on each id, by the SplitMix64 finaliser."""
+def random_bits(ids: np.ndarray, width: int) -> np.ndarray:
+    """Random 64-bit numbers that depend only on each id, by the SplitMix64 finaliser. The high bits are the best."""
     state = ids.astype(np.uint64)[:, None] + np.arange(1, width + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (state >> np.uint64(63)).astype(np.float32) * 2 - 1
+    return (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+
+
+def random_signs(ids: np.ndarray, width: int) -> np.ndarray:
+    """Random signs that depend only on each id."""
+    return (random_bits(ids, width) >> np.uint64(63)).astype(np.float32) * 2 - 1
 
 
 def best_per_group(groups: np.ndarray, keys: np.ndarray, tie_breakers: np.ndarray, k: int) -> np.ndarray:

@@ -1,12 +1,10 @@
 """Choosing a churn model among several families by a grid search."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +12,9 @@ from pyspark.sql import functions as F
 from signalmill.functions.columns import named
 from signalmill.functions.numeric import flag
 from signalmill.models.ensembles import search_settings
+from signalmill.models.forests import forest_scores
 from signalmill.models.logit import penalised_logistic
-from signalmill.models.training import SEED, Predictor, training_set
+from signalmill.models.training import Predictor, training_set
 from signalmill.operators.evaluation import class_report, confusion_matrix
 from signalmill.operators.neighbours import NeighbourIndex
 from signalmill.operators.skew import lookup
@@ -26,8 +25,6 @@ from signalmill.sources.storage import materialize
 from signalmill.sources.workspace import Workspace
 
 TEST_FOLD, SEARCH_FOLDS = 0, (1, 2, 3)
-# Spark's trees cannot grow deeper than this, so it stands for no limit.
-DEEPEST = 30
 _RESULT = """family string, setting string, user_id bigint, fold int, active int, prob double,
     accuracy double, best boolean"""
 
@@ -45,25 +42,19 @@ def _name(setting: tuple) -> str:
     return " ".join(f"{value:g}" if isinstance(value, float) else str(value).lower() for value in setting)
 
 
-def _fitted(split: _Split, settings: Sequence[tuple], estimator: Callable[..., Estimator]) -> list[DataFrame]:
+def _logits(split: _Split, settings: Sequence[tuple]) -> list[DataFrame]:
     with training_set(split.training, ["user_id"], count=split.count) as training:
 
         def score(setting: tuple) -> DataFrame:
-            scored = Predictor.fit(estimator(*setting), training).score(split.tested, "prob")
+            scored = Predictor.fit(penalised_logistic(*setting, split.count), training).score(split.tested, "prob")
             return materialize(scored.select("user_id", "prob"))
 
         return map_concurrently(training.sparkSession, score, settings)
 
 
-def _logits(split: _Split, settings: Sequence[tuple]) -> list[DataFrame]:
-    return _fitted(split, settings, lambda penalty, inverse: penalised_logistic(penalty, inverse, split.count))
-
-
 def _forests(split: _Split, settings: Sequence[tuple]) -> list[DataFrame]:
-    def forest(impurity: str, trees: int, depth: int | None) -> Estimator:
-        return RandomForestClassifier(impurity=impurity, numTrees=trees, maxDepth=depth or DEEPEST, seed=SEED)
-
-    return _fitted(split, settings, forest)
+    scores = forest_scores(split.training, split.tested, "user_id", settings)
+    return [scores.select("user_id", F.col("probs")[place].alias("prob")) for place in range(len(settings))]
 
 
 def _neighbours(split: _Split, settings: Sequence[tuple]) -> list[DataFrame]:
