@@ -218,3 +218,25 @@ def test_a_large_model_writes_and_shuffles_each_step_once_and_reaches_the_same_w
     assert not any(storage.exists(spark, folder) for folder in folders)
     assert model.losses == pytest.approx(expected.losses, rel=1e-12)
     assert_same_rows(model.weights, expected.weights)
+
+
+def test_a_large_model_stores_its_weights_only_when_the_last_copy_is_forgotten(table, monkeypatch):
+    monkeypatch.setattr(quasi_newton, "REMEMBERED_STEPS", 2)
+    matrix = sparse_matrix(100, 12)
+    rows = table(EXAMPLES, examples(matrix, matrix @ np.linspace(-1, 1, 12)))
+    learner = WideLearner(tolerance=1e-12, max_passes=6)
+    expected = learner.fit(rows, ["id"])
+    write, with_weights = storage._write_scratch, []
+
+    def recording(rows, folder, *arguments):
+        stored = write(rows, folder, *arguments)
+        if "basis" in rows.columns:
+            with_weights.append(len(stored.first().weights) > 0)
+        return stored
+
+    monkeypatch.setattr(storage, "_write_scratch", recording)
+    monkeypatch.setattr(quasi_newton, "REWRITTEN_WEIGHTS", 0)
+    model = learner.fit(rows, ["id"])
+    assert with_weights == [True, False, False] * 2
+    assert model.losses == pytest.approx(expected.losses, rel=1e-12)
+    assert_same_rows(model.weights, expected.weights)
