@@ -176,3 +176,14 @@ def test_a_graph_shuffles_its_offered_edges_once(vectors, monkeypatch):
     monkeypatch.setattr(storage, "_write_scratch", recording)
     neighbour_graph(vectors(np.random.default_rng(6).normal(size=(400, 16))), 16, 3, recall=1.0, max_rounds=1)
     assert [plan.partition("Union")[0].count("Exchange") for plan in plans] == [1]
+
+
+def test_many_random_signs_are_made_where_they_are_multiplied(spark, table, monkeypatch):
+    monkeypatch.setattr(linalg, "TILE_FLOATS", 500)
+    # The first row is longer than an Arrow batch.
+    dense = np.random.default_rng(6).integers(1, 4, (6, 12_000)) * (np.arange(12_000) % np.arange(1, 7)[:, None] == 0)
+    entries = table("row bigint, col bigint, weight int", [(r, c, dense[r, c]) for r, c in zip(*dense.nonzero())])
+    product = SparseMatrix.of(entries).times_signs(spark.range(12_000), 12_000, 7)
+    assert plan_of(product).count("Exchange") == 1 and "Range" not in plan_of(product)
+    signs = linalg.random_signs(np.arange(12_000), 7)
+    assert_same_rows(product, [(n, float(row.sum()), (row @ signs).tolist()) for n, row in enumerate(dense)])
