@@ -1,10 +1,13 @@
 """Tiled vector operators against brute force, with tiles so small that every path is taken."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from signalmill.operators import linalg, neighbours
+from signalmill.operators import linalg, neighbours, top_items
 from signalmill.operators.linalg import SparseMatrix
 from signalmill.operators.neighbour_graph import neighbour_graph
 from signalmill.operators.neighbours import NeighbourIndex
@@ -187,3 +190,30 @@ def test_many_random_signs_are_made_where_they_are_multiplied(spark, table, monk
     assert plan_of(product).count("Exchange") == 1 and "Range" not in plan_of(product)
     signs = linalg.random_signs(np.arange(12_000), 7)
     assert_same_rows(product, [(n, float(row.sum()), (row @ signs).tolist()) for n, row in enumerate(dense)])
+
+
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_streamed_tile_holds_its_vectors_once():
+    def batches():
+        for ids in np.arange(20_000).reshape(20, -1):
+            numbers = linalg.to_vectors(ids.astype(np.float32)[:, None].repeat(200, axis=1))
+            yield pa.record_batch({"id": ids, "cols": pa.nulls(len(ids)), "numbers": numbers})
+        weights = linalg.to_vectors(np.float32([[2, 1]]))
+        yield pa.record_batch({"id": [7], "cols": [[3, 19_999]], "numbers": weights, "tile": [0]})
+
+    found = []
+    assert peak_bytes(lambda: found.extend(linalg._streamed_products(batches()))) < 1.5 * 20_000 * 200 * 4
+    assert [batch.to_pylist() for batch in found] == [[{"id": 7, "weight": 3, "vector": [20_005] * 200, "tile": 0}]]
+
+
+def test_score_bounds_make_no_copy_of_their_tile():
+    users, items = np.random.default_rng(7).normal(size=(2, 20_000, 64))
+    assert peak_bytes(lambda: top_items._Bounds.of(users, items)) < users.nbytes / 2
