@@ -56,3 +56,9 @@ def test_merged_leaves_give_the_regression_of_all_rows(training, monkeypatch):
     model = LeafModel.fit(training, ["id"], booster, fit_head, copies="copies")
     assert sizes[0] <= 100 + 2 * 4 * 4 and sizes[1:] == [14_000, 140]
     assert_same_rows(model.score(training), expected.score(training), tolerance=1e-6)
+
+
+@pytest.mark.parametrize(("limit", "stops_early"), [(12, True), (2, False)])
+def test_packed_rows_stop_where_spark_ml_does(training, monkeypatch, tmp_path, limit, stops_early):
+    booster = boosted_trees(limit, 4, 0.5, min_leaf=100, validationIndicatorCol="checked", validationTol=0.015)
+    assert (assert_trees_of_spark_ml(booster, training, monkeypatch, tmp_path) < limit) == stops_early
