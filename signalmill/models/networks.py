@@ -1,6 +1,7 @@
 """Feed-forward classifiers that train for as long as held-back rows gain from it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
@@ -8,11 +9,27 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.models.packed_networks import fit_packed, packed
 from signalmill.models.training import SEED
+from signalmill.runtime import cached
 
+# With fewer rows a pass is too short to repay the start of its Python tasks.
+MIN_PACKED_ROWS = 200_000
 _LEAST_CHANCE = 1e-15
 
 
+@contextmanager
+def _fitting(
+    estimator: MultilayerPerceptronClassifier, rows: DataFrame
+) -> Iterator[Callable[[int], MultilayerPerceptronClassificationModel]]:
+    """A function that fits the estimator for some steps. Many rows are packed, once for all its calls."""
+    if rows.count() < MIN_PACKED_ROWS:
+        yield lambda steps: estimator.setMaxIter(steps).fit(rows)
+    else:
+        with cached(packed(rows, estimator)) as blocks:
+            yield lambda steps: fit_packed(estimator.setMaxIter(steps), blocks)
+
+
 def _log_loss(network: MultilayerPerceptronClassificationModel, rows: DataFrame) -> float:
     chance = vector_to_array("probability")[F.col("label").cast("int")]
     return network.transform(rows).agg(-F.avg(F.log(F.greatest(chance, F.lit(_LEAST_CHANCE))))).first()[0]
@@ -35,19 +52,21 @@ def fit_network(
     estimator = MultilayerPerceptronClassifier(layers=list(layers), seed=SEED)
     learned, checked = training.where(~held_back), training.where(held_back)
     if learned.isEmpty() or checked.isEmpty():
-        return estimator.setMaxIter(max_steps).fit(training), []
+        with _fitting(estimator, training) as fit:
+            return fit(max_steps), []
     best, least, curve = None, float("inf"), []
-    for done in range(0, max_steps, steps_per_check):
-        steps = min(steps_per_check, max_steps - done)
-        network = estimator.setMaxIter(steps).fit(learned)
-        loss = _log_loss(network, checked)
-        curve.append((done + steps, loss))
-        gain = least - loss
-        if gain > 0:
-            best, least = network, loss
-        if gain < min_gain:
-            break
-        estimator.setInitialWeights(network.weights)
+    with _fitting(estimator, learned) as fit:
+        for done in range(0, max_steps, steps_per_check):
+            steps = min(steps_per_check, max_steps - done)
+            network = fit(steps)
+            loss = _log_loss(network, checked)
+            curve.append((done + steps, loss))
+            gain = least - loss
+            if gain > 0:
+                best, least = network, loss
+            if gain < min_gain:
+                break
+            estimator.setInitialWeights(network.weights)
     return best, curve
 
 
@@ -60,7 +79,8 @@ def refit_network(
     """
     estimator = MultilayerPerceptronClassifier(layers=list(layers), seed=SEED)
     best, _ = min(curve, key=lambda check: check[1])
-    for done, reached in pairwise([0, *(steps for steps, _ in curve if steps <= best)]):
-        network = estimator.setMaxIter(reached - done).fit(training)
-        estimator.setInitialWeights(network.weights)
+    with _fitting(estimator, training) as fit:
+        for done, reached in pairwise([0, *(steps for steps, _ in curve if steps <= best)]):
+            network = fit(reached - done)
+            estimator.setInitialWeights(network.weights)
     return network

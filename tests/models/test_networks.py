@@ -1,9 +1,11 @@
 """Early stopping of feed-forward classifiers."""
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from signalmill.models import networks, packed_networks
 from signalmill.models.networks import fit_network, refit_network
 from tests.support import log_loss
 
@@ -33,3 +35,20 @@ def test_the_refitted_network_has_learned_the_held_back_rows_too(examples):
     network = refit_network(examples, [1, 3, 2], [(10, 0.9), (30, 0.5), (40, 0.6)])
     chances = network.transform(examples.where("id < 2")).toPandas().probability.map(lambda both: both[1])
     assert chances.tolist() == pytest.approx([1 / 6, 5 / 6], abs=0.01)
+
+
+def test_packed_rows_give_the_network_of_spark_ml(table, monkeypatch):
+    points = np.random.default_rng(0).normal(size=(700, 3))
+    labels = (points[:, 0] * points[:, 1] > 0) * 1 + (points[:, 2] > 1)
+    rows = table("id int, point array<double>, label int", zip(range(700), points.tolist(), labels.tolist()))
+    rows = rows.withColumn("features", array_to_vector("point")).coalesce(2)
+    settings = {"layers": [3, 5, 3], "held_back": F.col("id") % 9 == 0, "max_steps": 14, "steps_per_check": 12}
+    expected, expected_curve = fit_network(rows, **settings)
+    made = []
+    monkeypatch.setattr(networks, "MIN_PACKED_ROWS", 1)
+    monkeypatch.setattr(networks, "packed", lambda *given: made.append(packed_networks.packed(*given)) or made[-1])
+    network, curve = fit_network(rows, **settings)
+    assert np.allclose(network.weights.toArray(), expected.weights.toArray(), rtol=0, atol=1e-4)
+    assert len(curve) == 2 and np.allclose(curve, expected_curve, rtol=1e-5, atol=0)
+    (blocks,) = made
+    assert blocks.agg(F.sum(F.length("inputs"))).first()[0] == 622 * 3 * 4
