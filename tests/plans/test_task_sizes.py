@@ -7,6 +7,7 @@ import pytest
 from signalmill.operators import skew
 from signalmill.operators.joins import attach_tables
 from signalmill.plans import ads
+from signalmill.sources import storage
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, query
 
 
@@ -45,3 +46,13 @@ def test_broadcast_columns_stay_out_of_the_shuffle_of_a_large_join(spark, at_sca
     assert re.findall(r"hashpartitioning\(id[^)]*, (\d+)\)", plan) == ["20", "20"]
     assert joined.columns == ["id", "kind", "rate", "gap"]
     assert_same_rows(joined, [(n, n % 3, [7, 8, None][n % 3], 1 - n if n > 1 else None) for n in range(2000)])
+
+
+def test_installs_are_grouped_once_and_in_small_tasks(spark, rough, at_scale, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", len(query(rough, "FROM app_installs")) // 3 + 1)
+    monkeypatch.setattr(skew, "parallelism", lambda _: 1)
+    write, plans = storage._write_scratch, []
+    monkeypatch.setattr(storage, "_write_scratch", lambda rows, *to: plans.append(plan_of(rows)) or write(rows, *to))
+    plans.append(plan_of(ads.install_history_features(spark, rough)))
+    (grouping,) = [plan for plan in plans if "install_time" in plan]
+    assert re.findall(r"Exchange .*, (\d+)\), (\w+)", grouping) == [("3", "REPARTITION_BY_NUM")] * 2
