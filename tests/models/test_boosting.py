@@ -11,7 +11,7 @@ from signalmill.models import boosting, ensembles
 from signalmill.models.ensembles import LeafModel, with_leaves
 from signalmill.models.logit import ridge_logistic
 from signalmill.models.training import Predictor, training_set
-from signalmill.models.trees import MISSING_NUMBER, boosted_trees
+from signalmill.models.trees import MISSING_NUMBER, TreeEncoder, TreeModel, boosted_trees
 from tests.support import assert_same_rows
 
 
@@ -62,3 +62,21 @@ def test_merged_leaves_give_the_regression_of_all_rows(training, monkeypatch):
 def test_packed_rows_stop_where_spark_ml_does(training, monkeypatch, tmp_path, limit, stops_early):
     booster = boosted_trees(limit, 4, 0.5, min_leaf=100, validationIndicatorCol="checked", validationTol=0.015)
     assert (assert_trees_of_spark_ml(booster, training, monkeypatch, tmp_path) < limit) == stops_early
+
+
+def test_raw_rows_are_packed_without_a_training_set_of_vectors(spark, monkeypatch):
+    """With gaps, repeated rows, null keys, and more rows than the sample for thresholds."""
+    number = "case id % 19 when 0 then null when 1 then double('nan') when 2 then 1e300 else randn(3) end"
+    rows = spark.range(0, 26_000, 1, 3).selectExpr("id", "nullif(id % 70, 5) as shop", f"{number} as x")
+    label = "int(ifnull(shop, 1) % 3 + if(abs(x) < 9, x, 1) + randn(4) > 2) as label"
+    rows = rows.selectExpr("nullif(id, 3) as id", "shop", "x", label, "id % 11 = 0 as checked").localCheckpoint()
+    rows = rows.union(rows.where("id % 50 = 0 or id is null"))
+    encoder = TreeEncoder.fit(rows, ["shop"], ["x"])
+    booster = boosted_trees(3, 3, 0.5, min_leaf=100, validationIndicatorCol="checked", validationTol=1e-4)
+    expected = TreeModel.fit(rows, ["id"], encoder, booster)
+    monkeypatch.setattr(boosting, "MIN_ROWS", 1)
+    monkeypatch.setattr("signalmill.models.trees.training_set", lambda *_, **__: pytest.fail("vectors were cached"))
+    fitted = TreeModel.fit(rows, ["id"], encoder, booster)
+    assert fitted.predictor.model.getNumTrees == expected.predictor.model.getNumTrees == 3
+    assert_same_rows(*(model.score(rows, "prob").select("id", "prob") for model in (fitted, expected)))
+    assert fitted.importances() == pytest.approx(expected.importances())
